@@ -58,7 +58,8 @@ def stream_hourly_scan_counts(
     """
     changed_hours = activity.hourly_counts(_stream_scans(spark, scans))
     counts = results.hourly_counts(spark, store)
-    return [for_each_batch(changed_hours, lambda batch: batch.merge_into(counts), restart, interval, "update")]
+    # A replayed batch must run again to rebuild the query's state. Upserting its hours again is harmless.
+    return [for_each_batch(changed_hours, lambda batch: counts.merge(batch.rows), restart, interval, "update")]
 
 
 def stream_plate_visits(

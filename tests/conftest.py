@@ -2,7 +2,11 @@ import os
 
 import pytest
 
+from citeplate import schemas
 from citeplate.session import build_session
+from citeplate.sources.tables import table_path
+from tests import odd_tables
+from tests.builders import write_parquet
 from tests.support import session_settings
 
 
@@ -21,9 +25,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data folders."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_data():
+    """A data folder of realistic tables, large enough to judge estimates and models on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    odd_tables.write(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name, schema in schemas.TABLES.items():
+        write_parquet(table_path(folder, name), [], schema)
+    return folder
 
 
 @pytest.fixture
@@ -38,3 +57,13 @@ def either_size(request):
     """Run a test with the operators' direct forms, and again with their skew-proof forms."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def tiny_limits(as_if_large, monkeypatch):
+    """Also shrink what counts as hot or crowded, so that a few hundred rows get salted and tiled."""
+    monkeypatch.setattr("citeplate.operators.joins.PROFILE_FRACTION", 1.0)
+    monkeypatch.setattr("citeplate.operators.joins.HOT_KEY_MIN_ROWS", 10)
+    monkeypatch.setattr("citeplate.operators.joins.TILE_ROWS", 4)
+    monkeypatch.setattr("citeplate.operators.components.MIN_LINKS_PER_TASK", 10)
+    monkeypatch.setattr("citeplate.plates.requests.SLICE_PAGE_SIZE", 3)

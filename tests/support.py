@@ -1,15 +1,18 @@
 """Helpers for comparing results."""
 
+import io
 import math
 import sys
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeplate import schemas
+from citeplate.sources import filesystem
 from citeplate.sources.tables import table_path
 
 
@@ -25,6 +28,28 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopped_before_publishing(table_name):
+    """Within this block, an update of the named stored table dies after writing its rows."""
+    publish = filesystem.publish_text
+
+    def publish_unless_stopped(spark, path, text):
+        if f"/{table_name}/versions/" in path:
+            raise Stopped(path)
+        publish(spark, path, text)
+
+    return patch.object(filesystem, "publish_text", publish_unless_stopped)
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(data_folder):
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -54,10 +79,11 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(frame, data_folder, sql):
-    """The frame has the statement's column names, types and rows."""
+    """Check that the frame has the statement's column names, types and rows, and return their number."""
     expected = connect(data_folder).sql(sql).to_arrow_table()
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(frame.toArrow().to_pylist(), expected.to_pylist())
+    return expected.num_rows
 
 
 def text_lines(folder):
