@@ -16,7 +16,7 @@ from citeplate.functions import ColumnOrName
 from citeplate.functions.ratios import percentage, share
 from citeplate.functions.text import null_if_empty
 from citeplate.operators.joins import lookup_join
-from citeplate.workspace import materialize
+from citeplate.workspace import checkpoint_and_measure, materialize
 
 ATTRIBUTES = ("country", "postate", "assignee", "nclass", "subcat", "cat")
 LAG_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -49,9 +49,10 @@ def state_flows(patents: DataFrame, citations: DataFrame) -> DataFrame:
 
     ``lift`` compares a flow with what the two states' volumes alone would give; 1 means no affinity.
     """
-    flows = _located(patents, citations).groupBy("citing_state", "cited_state").agg(F.count("*").alias("n_citations"))
+    pairs = _located(patents, citations).groupBy("citing_state", "cited_state")
+    flows, found = checkpoint_and_measure(pairs.agg(F.count("*").alias("n_citations")), total=F.sum("n_citations"))
     share_received = share("n_citations", _citations_per("cited_state"))
-    share_made = share(_citations_per("citing_state"), _citations_per())
+    share_made = share(_citations_per("citing_state"), F.lit(found["total"]))
     return flows.withColumns({"share_received": share_received, "lift": share_received / share_made})
 
 
@@ -171,5 +172,5 @@ def _cited_state() -> Column:
     return F.col("cited_state").alias("state")
 
 
-def _citations_per(*group: str) -> Column:
-    return F.sum("n_citations").over(Window.partitionBy(*group))
+def _citations_per(state: str) -> Column:
+    return F.sum("n_citations").over(Window.partitionBy(state))

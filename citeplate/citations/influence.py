@@ -1,7 +1,6 @@
 """What passes along chains of citations: influence, descent and depth. Numbers needn't be known patents."""
 
 import itertools
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from citeplate.citations import graph
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.walks import EdgeCache, walk
-from citeplate.workspace import materialize, materialize_and_measure
+from citeplate.workspace import checkpoint, checkpoint_and_measure, materialize
 
 
 def pagerank(citations: DataFrame, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -42,17 +41,17 @@ def generations(patents: DataFrame, citations: DataFrame, n_roots: int = 5) -> D
     """
     citers = materialize(_citers(citations))
     roots = citers.groupBy("node").count().orderBy(F.desc("count"), "node").limit(n_roots)
-    reached = [materialize(roots.select("node", F.col("node").alias("root"), F.lit(0).alias("generation")))]
+    reached = checkpoint(roots.select("node", F.col("node").alias("root"), F.lit(0).alias("generation")))
     with EdgeCache(citers) as cache:
-        for generation in itertools.count(1):
-            citing = cache.send(reached[-1].drop("generation")).distinct()
-            new = citing.join(reduce(DataFrame.unionByName, reached), ["node", "root"], "left_anti")
-            new, found = materialize_and_measure(new.withColumn("generation", F.lit(generation)), n_new=F.count("*"))
-            if not found["n_new"]:
+        for generation in itertools.count():
+            newest = reached.where(F.col("generation") == generation)
+            citing = cache.send(newest.withColumn("generation", F.col("generation") + 1))
+            nearest = reached.unionByName(citing).groupBy("node", "root").agg(F.min("generation").alias("generation"))
+            reached, found = checkpoint_and_measure(nearest, last=F.max("generation"))
+            if found["last"] != generation + 1:
                 break
-            reached.append(new)
 
-    descents = reduce(DataFrame.unionByName, reached).where("generation > 0").toDF("citing", "cited", "generation")
+    descents = reached.where("generation > 0").toDF("citing", "cited", "generation")
     return (
         graph.join_ends(descents, graph.nodes_with_state(patents), citing="left", cited="left")
         .groupBy(F.col("cited").alias("root"), "generation")

@@ -1,5 +1,7 @@
 """Small working samples of the citation graph, and what sampling does to the locality figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from citeplate.citations.locality import count_matches
 from citeplate.functions.ratios import percentage
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, in_hash_sample, random_sample
+from citeplate.operators.sizing import fits_broadcast
 from citeplate.workspace import materialize
 
 SAMPLING_METHODS = ("hash", "random")
@@ -28,23 +31,31 @@ def sample_patents(
     raise ValueError(f"the sampling method must be one of {SAMPLING_METHODS}, not {method!r}")
 
 
-def citations_touching(citations: DataFrame, sample: DataFrame, once: bool = False) -> DataFrame:
+def citations_touching(
+    citations: DataFrame, sample: DataFrame, once: bool = False, may_be_sampled: Callable[[str], Column] | None = None
+) -> DataFrame:
     """``citing, cited, matched_end``: each citations row, once for each end that is in the sample.
 
     A citation within the sample therefore appears twice. That doubles the sample's counts and leaves
     its percentages alone. With ``once`` it appears for its citing end only; true repeats still stay.
     Rows without a citing number, such as headers, are dropped.
+
+    ``may_be_sampled`` is a test that every sampled number passes, such as a hash sample's own. If the
+    sample is too large to broadcast, only the citations that pass it are shuffled.
     """
     numbered = citations.where(F.col("citing").isNotNull())
     sampled = graph.nodes(sample)
+    screen = may_be_sampled and not fits_broadcast(sampled)
 
-    def matching(rows: DataFrame, end: str, how: str = "left_semi") -> DataFrame:
-        return lookup_join(rows, graph.as_end(sampled, end), end, how, profile=numbered).select("citing", "cited")
+    def sampled_at(end: str) -> DataFrame:
+        candidates = numbered.where(may_be_sampled(end)) if screen else numbered
+        matched = lookup_join(candidates, graph.as_end(sampled, end), end, "left_semi", profile=numbered)
+        return matched.select("citing", "cited", F.lit(end).alias("matched_end"))
 
-    by_citing, by_cited = matching(numbered, "citing"), matching(numbered, "cited")
+    by_citing, by_cited = sampled_at("citing"), sampled_at("cited")
     if once:
-        by_cited = matching(by_cited, "citing", "left_anti")
-    return by_citing.withColumn("matched_end", F.lit("citing")).union(by_cited.withColumn("matched_end", F.lit("cited")))
+        by_cited = lookup_join(by_cited, graph.as_end(sampled, "citing"), "citing", "left_anti", profile=numbered)
+    return by_citing.unionByName(by_cited)
 
 
 def sample_error(

@@ -40,9 +40,9 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def unquote(text: Column) -> Column:
-    """Remove one pair of enclosing double quotes."""
-    return F.when(text.like('"%"'), F.substring(text, 2, F.length(text) - 2)).otherwise(text)
+def unquote_fields(line: ColumnOrName) -> Column:
+    """The line without the pair of double quotes, if there is one, that encloses each field."""
+    return F.regexp_replace(line, '(?<![^,])"([^,]*)"(?![^,])', "$1")
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

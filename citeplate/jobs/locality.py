@@ -4,13 +4,15 @@ Where a job has ``from_text``, its inputs are typed Parquet tables by default an
 comma-separated files with it. Quotes in those files are then ordinary characters.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeplate import schemas
 from citeplate.citations import audit, locality, samples, staging
 from citeplate.jobs import quarantine
-from citeplate.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED
+from citeplate.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, in_hash_sample
 from citeplate.sources.filesystem import refuse_existing
 from citeplate.sources.sinks import print_rows, write_csv, write_delimited, write_key_value, write_table, write_together
 from citeplate.sources.stored import StoredTable
@@ -86,7 +88,8 @@ def sample_citation_graph(
     refuse_existing(spark, patents_output, citations_output)
     all_patents, all_citations = _read_graph(spark, patents, citations, from_text)
     sample = samples.sample_patents(all_patents, fraction, seed, method)
-    touching = samples.citations_touching(all_citations, sample, once)
+    may_be_sampled = partial(in_hash_sample, fraction=fraction, seed=seed) if method == "hash" else None
+    touching = samples.citations_touching(all_citations, sample, once, may_be_sampled)
     write_together(
         spark,
         lambda: write_csv(sample, patents_output),

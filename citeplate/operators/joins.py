@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.operators.sizing import fits_broadcast, has_small_input, shuffle_partitions
+from citeplate.operators.sizing import fits_broadcast, has_small_input, shuffle_partitions, task_count
 from citeplate.workspace import materialize_and_measure
 
 SALT = "_salt"
@@ -126,5 +126,5 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     if tiles:
         left, right = tiled(left, *tiles), tiled(right, *reversed(tiles))
     # The work lies in the matches, not in the bytes, so the partitions must not be merged by size.
-    spread = left.repartition(shuffle_partitions(left.sparkSession), *key, *tiles)
+    spread = left.repartition(task_count(left), *key, *tiles)
     return spread.join(right.hint("merge"), key + tiles).drop("_left_tile", "_right_tile")

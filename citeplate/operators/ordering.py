@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citeplate.functions import ColumnOrName
-from citeplate.operators.sizing import has_small_input, shuffle_partitions
+from citeplate.operators.sizing import has_small_input, task_count
 from citeplate.workspace import materialize
 
 _GROUP = "_group"
@@ -58,7 +58,7 @@ def with_preceding(
         return _in_blocks(rows, key or [F.lit(0)], order, columns, carry=lambda name: F.lit(None))
 
     # Range borders come from a sample, so the blocks are stored: every reader must see the same ones.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+    ranges = rows.repartitionByRange(task_count(rows), *key, *order)
     blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
     blocks = blocks.withColumn(_GROUP, F.struct(*key or [F.lit(0)]))
 

@@ -1,11 +1,13 @@
-"""Size checks that decide between the direct form of an operator and its skew-proof form.
+"""Size checks that pick an operator's form and its number of tasks. They go by file sizes, so no job runs.
 
-Both compare with ``spark.sql.autoBroadcastJoinThreshold``; at -1 nothing is small. They go by file
-sizes, so no job runs.
+"Small" means within ``spark.sql.autoBroadcastJoinThreshold``; with that set to -1 nothing is small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Compressed bytes. Narrow rows such as edges take only a few each.
+INPUT_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the result's size is small. It errs towards large after a join."""
@@ -14,14 +16,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that ``rows`` is computed from is so small that no key can hold a task up."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
-    return n_bytes <= _small_bytes(rows.sparkSession)
+    return _input_bytes(rows) <= _small_bytes(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Partitions for a shuffle that adaptive execution won't merge: the session's, or fewer for little input."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // INPUT_BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+
+
 def _small_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.operators.joins import SALT, Salting
-from citeplate.operators.sizing import shuffle_partitions
-from citeplate.workspace import materialize_and_measure
+from citeplate.operators.sizing import task_count
+from citeplate.workspace import checkpoint_and_measure, materialize
 
-# Steps that are planned together before the lineage is cut. More would save little and slow planning.
-STEPS_PER_TABLE = 4
+# A longer walk combines its steps so far into one table, which keeps the final plan small.
+MAX_SEPARATE_STEPS = 64
 
 
 class EdgeCache:
@@ -20,14 +20,13 @@ class EdgeCache:
 
     Each join then moves only the values of nodes. The edges of hubs are salted over several
     partitions; ``profile`` is as in ``lookup_join``. Use the cache in a ``with`` block, and
-    materialize what must outlive the block.
+    checkpoint what must outlive the block.
     """
 
     def __init__(self, edges: DataFrame, profile: DataFrame | None = None):
         self._salting = Salting.profile(edges if profile is None else profile, ["node"])
         key = self._salting.join_key
-        spread = self._salting.scatter(edges).repartition(shuffle_partitions(edges.sparkSession), *key)
-        self._edges = spread.sortWithinPartitions(*key)
+        self._edges = self._salting.scatter(edges).repartition(task_count(edges), *key).sortWithinPartitions(*key)
 
     def __enter__(self) -> "EdgeCache":
         self._edges.persist()
@@ -47,18 +46,12 @@ def walk(start: DataFrame, step: Callable[[DataFrame], DataFrame], n_steps: int
 
     The walk ends when a step leaves no rows, or after ``n_steps`` if that is given.
     """
-    step_numbers = itertools.count(1) if n_steps is None else iter(range(1, n_steps + 1))
-    tables = [start.withColumn("step_no", F.lit(0))]
-    current = start
-    while numbers := list(itertools.islice(step_numbers, STEPS_PER_TABLE)):
-        levels = []
-        for step_no in numbers:
-            current = step(current)
-            levels.append(current.withColumn("step_no", F.lit(step_no)))
-        is_last = F.col("step_no") == numbers[-1]
-        table, found = materialize_and_measure(reduce(DataFrame.union, levels), n_left=F.count_if(is_last))
-        tables.append(table)
-        if not found["n_left"]:
+    steps, current = [start.withColumn("step_no", F.lit(0))], start
+    for step_no in itertools.islice(itertools.count(1), n_steps):
+        current, found = checkpoint_and_measure(step(current), n_rows=F.count("*"))
+        if not found["n_rows"]:
             break
-        current = table.where(is_last).drop("step_no")
-    return reduce(DataFrame.unionByName, tables)
+        steps.append(current.withColumn("step_no", F.lit(step_no)))
+        if len(steps) > MAX_SEPARATE_STEPS:
+            steps = [materialize(reduce(DataFrame.unionByName, steps))]
+    return reduce(DataFrame.unionByName, steps)

@@ -30,7 +30,9 @@ class PhotoIndex:
         entries = plates_per_scan(scans, threshold).selectExpr(
             *KEY, "seq AS first_seq", "1L AS n_scans", "confidence AS best_confidence"
         )
-        self._ledger.merge(entries.join(self._ledger.read(), "first_seq", "left_anti"))
+        # The semi join lets a small increment be broadcast over the ledger, which then isn't shuffled.
+        seen = self._ledger.read().join(scans.selectExpr("seq AS first_seq"), "first_seq", "left_semi")
+        self._ledger.merge(entries.join(seen, "first_seq", "left_anti"))
         self._index.follow(self._ledger, _combine)
 
 

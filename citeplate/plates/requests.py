@@ -93,18 +93,19 @@ def replay(sightings: DataFrame, requests: DataFrame) -> DataFrame:
     Requests and additions are sorted into one timeline per list, so they are never paired up.
     """
     dated = postings(sightings.where(F.col("uploaded_at").isNotNull()), "uploaded_at")
-    items = materialize(dated.groupBy(*ITEM_KEY).agg(F.min("uploaded_at").alias("at")).select(*LIST_KEY, "at"))
-    additions = lookup_join(items, _asked_keys(requests), LIST_KEY, "left_semi").withColumn("added_at", F.col("at"))
+    items = dated.groupBy(*ITEM_KEY).agg(F.min("uploaded_at").alias("at"))
+    additions = materialize(items.groupBy(*LIST_KEY, "at").agg(F.count("*").alias("n_added")))
+    additions = lookup_join(additions, _asked_keys(requests), LIST_KEY, "left_semi")
+    lengths = additions.groupBy(*LIST_KEY).agg(F.sum("n_added").alias("length"))
     asked = requests.select(*LIST_KEY, F.col("requested_at").alias("at"), "request_id")
-    asked = lookup_with_defaults(asked, additions.groupBy(*LIST_KEY).agg(F.count("*").alias("length")), LIST_KEY, length=0)
 
     # An addition has no request_id, and so sorts before a request made at the same instant.
     timeline = with_preceding(
-        additions.unionByName(asked, allowMissingColumns=True),
+        additions.unionByName(lookup_with_defaults(asked, lengths, LIST_KEY, length=0), allowMissingColumns=True),
         LIST_KEY,
         ["at", "request_id"],
-        n_then=Preceding.sum(F.col("added_at").isNotNull().cast("int")),
-        last_added_at=Preceding.max("added_at"),
+        n_then=Preceding.sum("n_added"),
+        last_added_at=Preceding.max(F.when(F.col("n_added") > 0, F.col("at"))),
     )
     answered = timeline.where(F.col("request_id").isNotNull())
     return answered.selectExpr("request_id", "n_then", "length - n_then AS n_later", "last_added_at")

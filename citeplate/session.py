@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The jobs are correct without them too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,16 @@ def build_session(
     """Get or create a session. Leave ``master`` out when ``spark-submit`` supplies it."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings for a block. A streaming query keeps those that it was started with."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

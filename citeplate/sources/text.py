@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeplate import schemas
 from citeplate.functions.filenames import name_in_uri
-from citeplate.functions.text import parse_field, split_fields, unquote
+from citeplate.functions.text import parse_field, split_fields, unquote_fields
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.ordering import Preceding, with_preceding
 from citeplate.sources.tables import MAX_BYTES_PER_BATCH, is_table, read_table, stream_table
@@ -67,12 +67,11 @@ def parse_delimited(lines: DataFrame, fields: Mapping[str, str], keep_quotes: bo
     a job. Every comma separates, also between quotes. One pair of quotes around a field is removed
     unless ``keep_quotes`` makes them ordinary characters.
     """
-    split = lines.withColumn("_fields", split_fields("line"))
-    texts = {name: F.get("_fields", position) for position, name in enumerate(fields)}
-    if not keep_quotes:
-        texts = {name: unquote(text) for name, text in texts.items()}
-    typed = {name: parse_field(name, kind) for name, kind in fields.items()}
-    return split.withColumns(texts).withColumns(typed).drop("_fields")
+    # Behind an explode, a line is split once. Otherwise every filter on a field would split it again.
+    texts = split_fields("line" if keep_quotes else unquote_fields("line"))
+    split = lines.withColumn("_fields", F.explode(F.array(texts)))
+    typed = {name: parse_field(F.get("_fields", place), kind) for place, (name, kind) in enumerate(fields.items())}
+    return split.withColumns(typed).drop("_fields")
 
 
 def read_delimited(spark: SparkSession, path: str, fields: Mapping[str, str], keep_quotes: bool = False) -> DataFrame:

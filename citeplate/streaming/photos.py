@@ -9,6 +9,7 @@ from citeplate.photos import exif, recognition
 from citeplate.photos.recognizers import CommandRecognizer, Recognizer
 from citeplate.photos.uploads import admitted_messages, direct_messages, receipts, rejected_uploads
 from citeplate.plates.sightings import distinct_sightings, explode_plates
+from citeplate.session import session_settings
 from citeplate.sources.folders import stream_files
 from citeplate.sources.tables import stream_table
 from citeplate.streaming import results
@@ -38,7 +39,10 @@ def stream_folder_publish(
     spark: SparkSession, folder: str, landing: str, restart: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append every file that arrives in a folder to a landing table, with no check of names."""
-    return [append_to(direct_messages(stream_files(spark, folder)), landing, restart, interval)]
+    # By default Spark would look up the many small files of a batch in one task each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with session_settings(spark, listing):
+        return [append_to(direct_messages(stream_files(spark, folder)), landing, restart, interval)]
 
 
 def stream_photo_worker(

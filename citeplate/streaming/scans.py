@@ -112,8 +112,9 @@ def _has_result(subscriber: str) -> Column:
 
 def _around(events: DataFrame, new: DataFrame, within: timedelta) -> DataFrame:
     """At least those ``events`` that lie within reach of a ``new`` one for the same plate."""
-    # The overall time range lets the scan skip the files of the distant past.
-    earliest, latest = new.agg(F.min("at") - within).scalar(), new.agg(F.max("at") + within).scalar()
+    # The overall time range lets the scan skip the distant past. The extra day covers any clock change.
+    margin = within + timedelta(days=1)
+    earliest, latest = new.agg(F.min("at") - margin).scalar(), new.agg(F.max("at") + margin).scalar()
     period = time_slot("at", within)
     recent = events.where(F.col("at").between(earliest, latest)).withColumn("period", period)
     touched = new.select("plate", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()

@@ -1,5 +1,7 @@
 """Running totals over arriving records and citations. Each batch goes through the batch job's own code."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +13,7 @@ from citeplate.sources.tables import read_table, stream_table
 from citeplate.sources.text import read_numbered_lines, stream_lines
 from citeplate.streaming import results
 from citeplate.streaming.runner import Batch, for_each_batch
+from citeplate.workspace import materialize
 
 
 def stream_lookup_adjusted_sum(
@@ -18,17 +21,21 @@ def stream_lookup_adjusted_sum(
 ) -> list[StreamingQuery]:
     """Keep lookup-adjusted totals per key while record files keep arriving, and set bad lines aside.
 
-    The side file is read when the job starts.
+    The side file is read once, when the job starts.
     """
     listings = totals.parse_listings(read_numbered_lines(spark, side_file))
-    amounts = totals.winning_amounts(listings)
-    results.rejected_listings(spark, store).replace(totals.bad_listings(listings))
+    amounts, _ = write_together(
+        spark,
+        lambda: materialize(totals.winning_amounts(listings)),
+        lambda: results.rejected_listings(spark, store).replace(totals.bad_listings(listings)),
+    )
+    running_totals, rejected = results.adjusted_totals(spark, store), results.rejected_records(spark, store)
 
     def handle(batch: Batch) -> None:
         write_together(
             spark,
-            lambda: batch.merge_into(results.adjusted_totals(spark, store), lambda rows: totals.adjusted_totals(rows, amounts)),
-            lambda: batch.merge_into(results.rejected_records(spark, store), totals.bad_records),
+            lambda: batch.merge_into(running_totals, partial(totals.adjusted_totals, amounts=amounts)),
+            lambda: batch.merge_into(rejected, totals.bad_records),
         )
 
     return [for_each_batch(totals.parse_records(stream_lines(spark, records)), handle, restart, interval)]
@@ -37,10 +44,13 @@ def stream_lookup_adjusted_sum(
 def stream_same_state_percent(
     spark: SparkSession, patents: str, citations: str, store: str, restart: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the same-state counts current while citations keep arriving, against a fixed patent table."""
-    records = locality.domestic_records(read_table(spark, patents, schemas.PATENTS))
+    """Keep the same-state counts current while citations keep arriving.
+
+    The patents are read once, when the job starts.
+    """
+    records = materialize(locality.domestic_records(read_table(spark, patents, schemas.PATENTS)))
 
     def handle(batch: Batch) -> None:
-        batch.merge_into(results.state_counts(spark, store), lambda rows: locality.count_pairings(rows, records))
+        batch.merge_into(results.state_counts(spark, store), partial(locality.count_pairings, records=records))
 
     return [for_each_batch(stream_table(spark, citations, schemas.CITATIONS), handle, restart, interval)]

@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,15 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and compute whole-table aggregates in the same pass."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a reliable checkpoint. For a short report, that is quicker than a table."""
+    """Compute ``rows`` once, as a reliable checkpoint.
+
+    It is quicker to make than a table, which suits short reports and the steps of an iteration.
+    """
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
@@ -74,6 +70,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with whole-table aggregates computed in the same pass."""
+    return _save_and_measure(materialize, rows, aggregates)
+
+
+def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``checkpoint``, with whole-table aggregates computed in the same pass."""
+    return _save_and_measure(checkpoint, rows, aggregates)
+
+
+def _save_and_measure(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    saved = save(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, observation.get
+
+
 @functools.cache
 def _application_folder(context: SparkContext, parent: str) -> TemporaryFolder:
     return TemporaryFolder(context, parent)

@@ -3,11 +3,10 @@ import os
 import pytest
 
 from citeplate import schemas
-from citeplate.session import build_session
+from citeplate.session import build_session, session_settings
 from citeplate.sources.tables import table_path
 from tests import odd_tables
 from tests.builders import write_parquet
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

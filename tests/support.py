@@ -3,7 +3,7 @@
 import io
 import math
 import sys
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -16,18 +16,6 @@ from citeplate.sources import filesystem
 from citeplate.sources.tables import table_path
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 

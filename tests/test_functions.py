@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from citeplate import schemas
 from citeplate.functions import filenames, geo, images, ratios, reports, text, times
+from citeplate.session import session_settings
 from tests.builders import PNG, frame, report
-from tests.support import assert_same_rows, rows, session_settings
+from tests.support import assert_same_rows, rows
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -49,8 +50,9 @@ def test_strip_removes_control_characters_but_not_other_spaces(check):
     check(text.strip("given"), [("\t\0 a b\r ", "a b"), ("\xa0a\x7f", "\xa0a\x7f"), ("  ", "")])
 
 
-def test_unquote_removes_one_whole_pair(check):
-    check(text.unquote(F.col("given")), [('"a"', "a"), ('""a""', '"a"'), ('""', ""), ('"', '"'), ('"a" ', '"a" ')])
+def test_each_field_loses_one_whole_pair_of_quotes(check):
+    cases = [('"a"', "a"), ('""a""', '"a"'), ('""', ""), ('"a","",b,"c"', "a,,b,c")]
+    check(text.unquote_fields("given"), cases + [(line, line) for line in ('"', '"a" ', 'x"a"', '"a,b"', '","')])
 
 
 def test_a_pattern_must_match_the_whole_text(check):

@@ -14,8 +14,9 @@ from citeplate.operators import bags, components, joins, key_filter, sampling
 from citeplate.operators.logistic import fit_probability
 from citeplate.operators.ordering import Preceding, with_position, with_preceding
 from citeplate.operators.walks import EdgeCache, walk
+from citeplate.session import session_settings
 from tests.builders import frame
-from tests.support import assert_same_rows, physical_plan, rows, session_settings
+from tests.support import assert_same_rows, physical_plan, rows
 
 
 @pytest.fixture

@@ -3,7 +3,8 @@
 import pytest
 
 from citeplate.plans import catalog
-from tests.support import assert_matches_sql, session_settings, sql_for
+from citeplate.session import session_settings
+from tests.support import assert_matches_sql, sql_for
 
 PLANS = catalog()
 with_sql = pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if sql_for(plan)])

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from citeplate import workspace
+from citeplate.session import session_settings
 from citeplate.sources import sinks, text
 from citeplate.sources.folders import read_files
 from tests.builders import frame, write_text_files
-from tests.support import assert_same_rows, rows, session_settings, text_lines
+from tests.support import assert_same_rows, rows, text_lines
 
 
 def test_lines_are_numbered_in_reading_order_across_files_and_splits(spark, either_size, tmp_path):
