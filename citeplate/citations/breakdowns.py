@@ -68,7 +68,8 @@ def by_attribute(patents: DataFrame, citations: DataFrame, attributes: Sequence[
         .select(F.inline(comparisons).alias("attribute_name", "citing_value", "cited_value"))
         .dropna()
     )
-    return count_matches(compared, graph.is_same("value"), "attribute_name", F.col("cited_value").alias("attribute_value"))
+    counts = count_matches(compared, graph.is_same("value"), "attribute_name", "cited_value")
+    return counts.withColumnRenamed("cited_value", "attribute_value")
 
 
 def trend(patents: DataFrame, citations: DataFrame) -> DataFrame:
@@ -142,7 +143,9 @@ def matched_controls(patents: DataFrame, citations: DataFrame) -> DataFrame:
     cohort = ["citing_nclass", "citing_gyear"]
     cited_in_cohort = (graph.is_same("nclass") & graph.is_same("gyear")).cast("int").alias("cited_in_cohort")
     classed = graph.join_ends(graph.edges(citations), located, profile=citations).dropna(subset=cohort)
-    citers = materialize(count_matches(classed, graph.is_same("state"), "cited", _cited_state(), cited_in_cohort, *cohort))
+    citers = materialize(
+        count_matches(classed, graph.is_same("state"), "cited", _cited_state(), cited_in_cohort, *cohort)
+    )
 
     members = graph.as_end(located, "citing").withColumnRenamed("citing_state", "state")
     cohort_sizes = members.groupBy(*cohort).agg(F.count("*").alias("n_members"))

@@ -47,5 +47,7 @@ def same_state_components(patents: DataFrame, citations: DataFrame) -> DataFrame
     located = materialize(graph.nodes_with_state(patents))
     local = graph.join_ends(citations, located).where(graph.is_same("state")).select("citing", "cited")
     members = label_components(located, "ipatent", local)
-    webs = members.groupBy("component").agg(F.min("ipatent").alias("component_id"), F.count("*").alias("component_size"))
+    webs = members.groupBy("component").agg(
+        F.min("ipatent").alias("component_id"), F.count("*").alias("component_size")
+    )
     return lookup_join(members, webs, "component").drop("component")

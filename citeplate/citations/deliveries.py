@@ -22,7 +22,8 @@ def parse_citation_lines(lines: DataFrame) -> DataFrame:
     """Add ``citing``, ``cited`` and a ``status``: ``ok``, ``no_citing``, ``no_cited`` or ``no_ids``."""
     no_citing, no_cited = F.col("citing").isNull(), F.col("cited").isNull()
     status = F.when(no_citing & no_cited, "no_ids").when(no_citing, "no_citing").when(no_cited, "no_cited")
-    return parse_delimited(lines, schemas.CITATION_FIELDS, keep_quotes=True).withColumn("status", status.otherwise("ok"))
+    pairs = parse_delimited(lines, schemas.CITATION_FIELDS, keep_quotes=True)
+    return pairs.withColumn("status", status.otherwise("ok"))
 
 
 class Store:

@@ -17,11 +17,10 @@ def patent_measures(patents: DataFrame, citations: DataFrame) -> DataFrame:
     """
     known = graph.nodes(patents, "nclass", "gyear")
     joined = graph.join_ends(graph.edges(citations), known, citing="left", cited="left", profile=citations)
-    described = materialize(
-        joined.selectExpr("citing", "cited", "citing_nclass", "cited_nclass", "bigint(citing_gyear) - cited_gyear AS lag")
-    )
-    made = _measure_end(described, "citing", "cited_nclass").toDF("ipatent", "n_made", "originality", "backward_lag")
-    received = _measure_end(described, "cited", "citing_nclass").toDF("ipatent", "n_received", "generality", "forward_lag")
+    lag = F.col("citing_gyear").cast("bigint") - F.col("cited_gyear")
+    described = materialize(joined.select("citing", "cited", "citing_nclass", "cited_nclass", lag.alias("lag")))
+    made = _measure_end(described, "citing", "cited").toDF("ipatent", "n_made", "originality", "backward_lag")
+    received = _measure_end(described, "cited", "citing").toDF("ipatent", "n_received", "generality", "forward_lag")
     return (
         graph.nodes(patents)
         .join(made, "ipatent", "left")
@@ -40,11 +39,13 @@ def top_cited(patents: DataFrame, citations: DataFrame, n_places: int = 10) -> D
     )
     # Spark applies the limit within each task first, so a large state's patents aren't sorted together.
     place = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("n_citers"), "ipatent"))
-    return cited.select("state", place.alias("place"), "ipatent", "n_citers", "n_local").where(F.col("place") <= n_places)
+    placed = cited.select("state", place.alias("place"), "ipatent", "n_citers", "n_local")
+    return placed.where(F.col("place") <= n_places)
 
 
-def _measure_end(described: DataFrame, end: str, other_class: str) -> DataFrame:
+def _measure_end(described: DataFrame, end: str, other_end: str) -> DataFrame:
     """Per patent at ``end``: its number of citations, their spread over classes and their mean lag."""
+    other_class = f"{other_end}_nclass"
     per_class = described.groupBy(end, other_class).agg(
         F.count("*").alias("n_citations"),
         F.count(other_class).cast("double").alias("n_classed"),
@@ -52,4 +53,5 @@ def _measure_end(described: DataFrame, end: str, other_class: str) -> DataFrame:
         F.sum("lag").alias("lag_sum"),
     )
     concentration = share(F.sum(F.col("n_classed") ** 2), F.sum("n_classed") ** 2)
-    return per_class.groupBy(end).agg(F.sum("n_citations"), 1 - concentration, share(F.sum("lag_sum"), F.sum("n_dated")))
+    mean_lag = share(F.sum("lag_sum"), F.sum("n_dated"))
+    return per_class.groupBy(end).agg(F.sum("n_citations"), 1 - concentration, mean_lag)

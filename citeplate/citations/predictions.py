@@ -85,6 +85,7 @@ def _neighbour_votes(targets: DataFrame, labelled: DataFrame, citations: DataFra
 
 def _owner_votes(targets: DataFrame, labelled: DataFrame) -> DataFrame:
     owned = labelled.where(F.col("owner").isNotNull())
-    portfolios = owned.groupBy("owner", "cat").count().join(owned.groupBy("owner").agg(F.count("*").alias("size")), "owner")
+    sizes = owned.groupBy("owner").agg(F.count("*").alias("size"))
+    portfolios = owned.groupBy("owner", "cat").count().join(sizes, "owner")
     weights = portfolios.select("owner", "cat", (F.col("count") / F.col("size")).alias("weight"))
     return lookup_join(targets.select("ipatent", "owner"), weights, "owner").drop("owner")

@@ -11,7 +11,7 @@ from citeplate import schemas
 from citeplate.citations import deliveries
 from citeplate.jobs import quarantine
 from citeplate.sources.filesystem import refuse_existing
-from citeplate.sources.sinks import write_table, write_together
+from citeplate.sources.sinks import write_table
 from citeplate.sources.tables import read_table
 from citeplate.sources.text import read_numbered_lines
 
@@ -26,10 +26,7 @@ def load_patent_files(spark: SparkSession, delivery: str, output: str) -> DataFr
     refuse_existing(spark, output)
     parsed = deliveries.parse_patent_lines(read_numbered_lines(spark, delivery))
     typed = parsed.where(F.col("ipatent").isNotNull()).select("line_no", *schemas.PATENT_FIELDS)
-    loaded, _ = write_together(
-        spark, lambda: write_table(typed, f"{output}/patents"), lambda: _reject_patent_lines(parsed, output)
-    )
-    return loaded
+    return quarantine.set_aside_while(lambda: write_table(typed, f"{output}/patents"), _unnumbered(parsed), output)
 
 
 def load_citation_files(spark: SparkSession, delivery: str, output: str) -> DataFrame:
@@ -60,10 +57,8 @@ def merge_patent_delivery(spark: SparkSession, delivery: str, store: str, output
     """
     refuse_existing(spark, output)
     parsed = deliveries.parse_patent_lines(read_numbered_lines(spark, delivery))
-    merged, _ = write_together(
-        spark, lambda: deliveries.Store(spark, store).merge_patents(parsed), lambda: _reject_patent_lines(parsed, output)
-    )
-    return merged
+    tables = deliveries.Store(spark, store)
+    return quarantine.set_aside_while(lambda: tables.merge_patents(parsed), _unnumbered(parsed), output)
 
 
 def merge_citation_delivery(spark: SparkSession, delivery: str, store: str, output: str) -> DataFrame:
@@ -71,10 +66,8 @@ def merge_citation_delivery(spark: SparkSession, delivery: str, store: str, outp
     refuse_existing(spark, output)
     parsed = deliveries.parse_citation_lines(read_numbered_lines(spark, delivery))
     rejected = parsed.where(F.col("status") != "ok").select(*LINE_COLUMNS, F.col("status").alias("reason"))
-    merged, _ = write_together(
-        spark, lambda: deliveries.Store(spark, store).merge_citations(parsed), lambda: quarantine.set_aside(rejected, output)
-    )
-    return merged
+    tables = deliveries.Store(spark, store)
+    return quarantine.set_aside_while(lambda: tables.merge_citations(parsed), rejected, output)
 
 
 def refresh_same_state_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -82,6 +75,5 @@ def refresh_same_state_counts(spark: SparkSession, store: str) -> DataFrame:
     return deliveries.Store(spark, store).refresh_counts()
 
 
-def _reject_patent_lines(parsed: DataFrame, output: str) -> None:
-    rejected = parsed.where(F.col("ipatent").isNull()).select(*LINE_COLUMNS, F.lit("no number").alias("reason"))
-    quarantine.set_aside(rejected, output)
+def _unnumbered(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("ipatent").isNull()).select(*LINE_COLUMNS, F.lit("no number").alias("reason"))

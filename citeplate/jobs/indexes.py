@@ -12,7 +12,7 @@ from citeplate.plates.indexes import INDEXES, LIST_KEY, LISTS, build_lists, post
 from citeplate.plates.photo_index import PhotoIndex, with_actions
 from citeplate.plates.requests import look_up, responses
 from citeplate.sources.filesystem import refuse_existing
-from citeplate.sources.sinks import write_table, write_together
+from citeplate.sources.sinks import write_table
 from citeplate.sources.tables import read_table
 from citeplate.workspace import materialize
 
@@ -21,16 +21,12 @@ def extract_sightings(spark: SparkSession, scans: str, output: str, threshold: f
     """Write one row per likely plate to ``sightings``, and the unreadable reports to ``rejected``."""
     refuse_existing(spark, output)
     parsed = sightings.with_report_outcome(read_table(spark, scans, schemas.SCANS), threshold)
-    unreadable = ~F.col("is_readable")
-    parsed = materialize(
-        parsed.select("seq", "filename", "digest", "is_readable", "plates", F.when(unreadable, F.col("report")).alias("report"))
-    )
-    found, _ = write_together(
-        spark,
-        lambda: write_table(sightings.explode_plates(parsed).select(*sightings.SIGHTING_COLUMNS), f"{output}/sightings"),
-        lambda: quarantine.set_aside(parsed.where(unreadable).drop("is_readable", "plates"), output),
-    )
-    return found
+    text_if_unreadable = F.when(~F.col("is_readable"), F.col("report")).alias("report")
+    parsed = materialize(parsed.select("seq", "filename", "digest", "is_readable", "plates", text_if_unreadable))
+
+    found = sightings.explode_plates(parsed).select(*sightings.SIGHTING_COLUMNS)
+    unreadable = parsed.where("NOT is_readable").drop("is_readable", "plates")
+    return quarantine.set_aside_while(lambda: write_table(found, f"{output}/sightings"), unreadable, output)
 
 
 def build_indexes(
@@ -48,7 +44,8 @@ def build_indexes(
 def answer_lookups(spark: SparkSession, indexes: str, requests: str, output: str) -> DataFrame:
     """Answer a table of requests from stored indexes, with one JSON line per distinct lookup in ``responses``."""
     refuse_existing(spark, output)
-    answers = materialize(look_up(read_table(spark, indexes, LISTS), read_table(spark, requests, schemas.INDEX_REQUESTS)))
+    asked = read_table(spark, requests, schemas.INDEX_REQUESTS)
+    answers = materialize(look_up(read_table(spark, indexes, LISTS), asked))
     responses(answers).select("response").write.text(f"{output}/responses")
     return answers
 

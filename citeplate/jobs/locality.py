@@ -21,7 +21,9 @@ from citeplate.sources.text import read_csv, read_delimited, read_lines, read_nu
 from citeplate.workspace import checkpoint
 
 
-def same_state_percent(spark: SparkSession, patents: str, citations: str, output: str, from_text: bool = False) -> DataFrame:
+def same_state_percent(
+    spark: SparkSession, patents: str, citations: str, output: str, from_text: bool = False
+) -> DataFrame:
     """Per cited state, count the citations between domestic patents and those from the same state.
 
     Prints (state,total,same) for every state and writes state,pct lines to ``percent``.
@@ -42,13 +44,14 @@ def same_state_fraction(
     refuse_existing(spark, output)
     pairs = locality.citations_as_text(read_lines(spark, citations))
     state_lines = locality.parse_state_lines(read_numbered_lines(spark, patents))
-    rejected = state_lines.where(F.col("state").isNull()).select("file_name", "line", F.lit("short line").alias("reason"))
+    short_lines = state_lines.where(F.col("state").isNull())
+    rejected = short_lines.select("file_name", "line", F.lit("short line").alias("reason"))
     if strict:
         quarantine.fail_on_any(rejected)
 
     counts = locality.same_state_fraction(locality.latest_states(state_lines), pairs, by)
     fractions = counts.select("state", F.col("fraction").cast("float"))
-    fractions, _ = write_together(spark, lambda: checkpoint(fractions), lambda: quarantine.set_aside(rejected, output))
+    fractions = quarantine.set_aside_while(lambda: checkpoint(fractions), rejected, output)
     write_key_value(fractions, f"{output}/fraction")
     return fractions
 
@@ -114,7 +117,9 @@ def sampled_same_state_percent(
     """
     refuse_existing(spark, sample_folder, output)
     stored_patents, stored_citations = f"{sample_folder}/patents", f"{sample_folder}/citations"
-    sample_citation_graph(spark, patents, citations, stored_patents, stored_citations, fraction, seed, from_text=from_text)
+    sample_citation_graph(
+        spark, patents, citations, stored_patents, stored_citations, fraction, seed, from_text=from_text
+    )
     return _report_percent(
         read_csv(spark, stored_patents, schemas.PATENTS),
         read_delimited(spark, stored_citations, schemas.CITATION_FIELDS),
@@ -152,8 +157,13 @@ def _report_percent(patents: DataFrame, citations: DataFrame, output: str) -> Da
     return figures
 
 
-def _read_graph(spark: SparkSession, patents: str, citations: str, from_text: bool = False) -> tuple[DataFrame, DataFrame]:
-    return _read(spark, patents, schemas.PATENT_FIELDS, from_text), _read(spark, citations, schemas.CITATION_FIELDS, from_text)
+def _read_graph(
+    spark: SparkSession, patents: str, citations: str, from_text: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    return (
+        _read(spark, patents, schemas.PATENT_FIELDS, from_text),
+        _read(spark, citations, schemas.CITATION_FIELDS, from_text),
+    )
 
 
 def _read(spark: SparkSession, path: str, fields: dict[str, str], from_text: bool) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from citeplate.jobs import quarantine
 from citeplate.lookups import profile, totals
 from citeplate.sources.filesystem import refuse_existing
-from citeplate.sources.sinks import write_key_value, write_table, write_together
+from citeplate.sources.sinks import write_key_value, write_table
 from citeplate.sources.text import read_lines, read_numbered_lines
 from citeplate.workspace import materialize
 
 
-def lookup_adjusted_sum(spark: SparkSession, records: str, side_file: str, output: str, strict: bool = False) -> DataFrame:
+def lookup_adjusted_sum(
+    spark: SparkSession, records: str, side_file: str, output: str, strict: bool = False
+) -> DataFrame:
     """Add its key's side-file amount to every record's value, and total per key.
 
     Writes ``totals``, key<TAB>total lines in byte order of key, and the bad lines of both inputs to
@@ -28,7 +30,7 @@ def lookup_adjusted_sum(spark: SparkSession, records: str, side_file: str, outpu
         quarantine.fail_on_any(rejected)
 
     adjusted = totals.adjusted_totals(parsed, totals.winning_amounts(listings)).select("record_key", "total")
-    adjusted, _ = write_together(spark, lambda: materialize(adjusted), lambda: quarantine.set_aside(rejected, output))
+    adjusted = quarantine.set_aside_while(lambda: materialize(adjusted), rejected, output)
     write_key_value(adjusted, f"{output}/totals")
     return adjusted
 
@@ -40,7 +42,9 @@ def check_field_counts(spark: SparkSession, inputs: list[str], output: str, expe
     the others with their text under ``accepted=false``. Trailing empty fields don't count.
     """
     refuse_existing(spark, output)
-    sources = [read_numbered_lines(spark, path).withColumn("source", F.lit(PurePosixPath(path).stem)) for path in inputs]
+    sources = [
+        read_numbered_lines(spark, path).withColumn("source", F.lit(PurePosixPath(path).stem)) for path in inputs
+    ]
     checked = profile.with_field_counts(reduce(DataFrame.union, sources), expected)
     accepted = F.col("accepted")
     contents = {f"field_{place}": F.when(accepted, F.get("fields", place)) for place in range(expected)}

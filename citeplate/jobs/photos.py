@@ -8,13 +8,13 @@ from citeplate.functions.images import content_digest
 from citeplate.functions.reports import DEFAULT_THRESHOLD
 from citeplate.jobs import quarantine
 from citeplate.photos import exif, recognition
-from citeplate.photos.recognizers import CommandRecognizer, Recognizer
+from citeplate.photos.recognizers import DEFAULT_RECOGNIZER, Recognizer
 from citeplate.photos.uploads import admitted_messages, direct_messages, rejected_uploads
 from citeplate.plates import indexes
 from citeplate.plates.sightings import explode_plates
 from citeplate.sources.filesystem import exists, refuse_existing
 from citeplate.sources.folders import read_files
-from citeplate.sources.sinks import write_table, write_together
+from citeplate.sources.sinks import write_table
 from citeplate.sources.tables import read_table
 
 
@@ -34,7 +34,7 @@ def index_photos(
     spark: SparkSession,
     uploads: str,
     output: str,
-    recognizer: Recognizer = CommandRecognizer(),
+    recognizer: Recognizer = DEFAULT_RECOGNIZER,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Admit uploads, recognise their plates and build the four indexes.
@@ -45,10 +45,8 @@ def index_photos(
     refuse_existing(spark, output)
     files = read_table(spark, uploads, schemas.UPLOADS)
     recognized = recognition.with_plates(admitted_messages(files), recognizer, threshold).drop("content")
-    recognized, _ = write_together(
-        spark,
-        lambda: write_table(recognized, f"{output}/recognitions"),
-        lambda: quarantine.set_aside(rejected_uploads(files), output),
+    recognized = quarantine.set_aside_while(
+        lambda: write_table(recognized, f"{output}/recognitions"), rejected_uploads(files), output
     )
     return indexes.write_lists(indexes.build_lists(explode_plates(recognized)), f"{output}/indexes")
 
@@ -57,7 +55,7 @@ def recognize_plates(
     spark: SparkSession,
     uploads: str,
     output: str,
-    recognizer: Recognizer = CommandRecognizer(),
+    recognizer: Recognizer = DEFAULT_RECOGNIZER,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Write every file's status, likely plates and reason for failure to ``recognitions``."""
@@ -66,7 +64,9 @@ def recognize_plates(
     return write_table(recognized.select("seq", "status", "plates", "error"), f"{output}/recognitions")
 
 
-def archive_reports(spark: SparkSession, uploads: str, output: str, recognizer: Recognizer = CommandRecognizer()) -> DataFrame:
+def archive_reports(
+    spark: SparkSession, uploads: str, output: str, recognizer: Recognizer = DEFAULT_RECOGNIZER
+) -> DataFrame:
     """Run a recogniser over every image and write its raw output, or its error, to ``reports``.
 
     The jobs over scans can read that table, so thresholds can be tried without recognising again.

@@ -1,7 +1,11 @@
 """What happens to the input lines that a job can't use."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from citeplate.sources.sinks import write_together
+
 
 class BadInput(ValueError):
     """A strict run met a line that it can't use."""
@@ -16,3 +20,9 @@ def fail_on_any(rejected: DataFrame) -> None:
 def set_aside(rejected: DataFrame, output: str) -> None:
     """Keep rejected rows as the table ``rejected`` of a job's output folder."""
     rejected.write.parquet(f"{output}/rejected")
+
+
+def set_aside_while(work: Callable[[], DataFrame], rejected: DataFrame, output: str) -> DataFrame:
+    """Do a job's main work and set its rejected rows aside at the same time. Returns the work's result."""
+    result, _ = write_together(rejected.sparkSession, work, lambda: set_aside(rejected, output))
+    return result

@@ -11,9 +11,23 @@ BARE_MARKERS = {0x01, *range(0xD0, 0xD9)}
 EXIF_LABEL = b"Exif\0\0"
 BYTE_ORDERS = {b"II": "<", b"MM": ">"}
 EXIF_POINTER, GPS_POINTER = 34665, 34853
-# The TIFF value types, as struct formats of one value. Type 2 is text; 5 and 10 are fractions.
+# The TIFF value types, each with the struct format of one value.
 TEXT_TYPE = 2
-VALUE_FORMATS = {1: "B", 2: "B", 3: "H", 4: "I", 5: "II", 6: "b", 7: "B", 8: "h", 9: "i", 10: "ii", 11: "f", 12: "d", 13: "I"}
+VALUE_FORMATS = {
+    1: "B",  # byte
+    2: "B",  # text
+    3: "H",  # short
+    4: "I",  # long
+    5: "II",  # fraction
+    6: "b",  # signed byte
+    7: "B",  # undefined
+    8: "h",  # signed short
+    9: "i",  # signed long
+    10: "ii",  # signed fraction
+    11: "f",  # float
+    12: "d",  # double
+    13: "I",  # directory offset
+}
 
 
 class DamagedFile(ValueError):

@@ -12,24 +12,25 @@ from citeplate.photos.jpeg import COMMENT, first_segment
 
 Recognizer = Callable[[bytes], str]
 
-# The OpenALPR command line that reads an image from standard input and prints its report as JSON.
-DEFAULT_COMMAND = ("alpr", "--json", "-")
-
 
 @dataclass(frozen=True)
 class CommandRecognizer:
     """Runs a program, installed on every executor, that takes the image on its standard input."""
 
-    command: Sequence[str] = DEFAULT_COMMAND
+    command: Sequence[str]
     timeout_seconds: float = 60.0
 
     def __call__(self, content: bytes) -> str:
-        run = subprocess.run(self.command, input=content, capture_output=True, timeout=self.timeout_seconds, check=False)
+        run = subprocess.run(self.command, input=content, capture_output=True, timeout=self.timeout_seconds)
         if run.returncode:
             raise RuntimeError(f"exit status {run.returncode}: {run.stderr.decode(errors='replace').strip()}")
         return run.stdout.decode()
 
 
+# OpenALPR, reading the image from standard input and printing its report as JSON.
+DEFAULT_RECOGNIZER = CommandRecognizer(("alpr", "--json", "-"))
+
+
 def embedded_report(content: bytes) -> str:
     """Return the report in a JPEG's first comment segment, where a camera or a test has left one.
 

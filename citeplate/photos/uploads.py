@@ -35,7 +35,9 @@ def receipts(messages: DataFrame) -> DataFrame:
 
 def classify_formats(uploads: DataFrame) -> DataFrame:
     """``seq, image_format, named_format, mismatch``: what each file is, and what its name claims."""
-    formats = uploads.select("seq", image_format("content").alias("image_format"), named_format("filename").alias("named_format"))
+    formats = uploads.select(
+        "seq", image_format("content").alias("image_format"), named_format("filename").alias("named_format")
+    )
     return formats.withColumn("mismatch", ~F.equal_null("image_format", "named_format"))
 
 

@@ -9,21 +9,20 @@ that makes no attempt to scale, which the tests compare the plan with.
 
 import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("lookups", "locality", "samples", "deliveries", "graph", "bags", "photos", "indexes", "plates", "streams", "steps")
-
 
 def catalog() -> dict[str, Plan]:
     """All plans by name."""
-    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
-    return {
-        name: plan
-        for module in modules
-        for name, plan in vars(module).items()
-        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
-    }
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {name: plan for module in modules for name, plan in vars(module).items() if _is_plan(name, plan)}
+
+
+def _is_plan(name: str, value: object) -> bool:
+    is_public_function = inspect.isfunction(value) and not name.startswith("_")
+    return is_public_function and list(inspect.signature(value).parameters) == ["spark", "sf_dir"]

@@ -66,7 +66,9 @@ EDGES = "SELECT DISTINCT citing, cited FROM citations WHERE citing <> cited"
 IS_SAMPLED = "('0x' || substr(md5('42:' || ipatent), 1, 8))::BIGINT < 214748365"
 
 # A FROM clause: the citations between patents with a state, ``a`` the citing and ``b`` the cited one.
-LOCATED_CITATIONS = f"citations JOIN ({LOCATED_PATENTS}) a ON citing = a.ipatent JOIN ({LOCATED_PATENTS}) b ON cited = b.ipatent"
+LOCATED_CITATIONS = f"""
+citations JOIN ({LOCATED_PATENTS}) a ON citing = a.ipatent JOIN ({LOCATED_PATENTS}) b ON cited = b.ipatent
+"""
 
 MESSAGES = r"""
 SELECT seq, md5(content) AS digest, content,
@@ -119,7 +121,8 @@ FROM (
     SELECT seq,
         {degrees("gps.latitude")} * if(gps.latitude_ref = 'N', 1, -1) AS lat,
         {degrees("gps.longitude")} * if(gps.longitude_ref = 'E', 1, -1) AS lon,
-        CASE WHEN len(gps.latitude) > 0 AND len(gps.longitude) > 0 AND gps.latitude_ref <> '' AND gps.longitude_ref <> ''
+        CASE WHEN len(gps.latitude) > 0 AND gps.latitude_ref <> ''
+            AND len(gps.longitude) > 0 AND gps.longitude_ref <> ''
             THEN if(lat + lon IS NULL, 'error', 'ok') ELSE 'no_gps' END AS status
     FROM scans
 )

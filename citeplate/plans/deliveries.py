@@ -73,7 +73,11 @@ def refresh_same_state_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         lambda: jobs.import_citations(spark, table_path(sf_dir, "citations"), store),
     )
     before = jobs.refresh_same_state_counts(spark, store)
-    write_together(spark, lambda: _deliver_patents(spark, sf_dir, store), lambda: _deliver_citations(spark, sf_dir, store))
+    write_together(
+        spark,
+        lambda: _deliver_patents(spark, sf_dir, store),
+        lambda: _deliver_citations(spark, sf_dir, store),
+    )
     return compare_counts(before, jobs.refresh_same_state_counts(spark, store))
 
 
@@ -99,8 +103,10 @@ GROUP BY b.postate
 
 
 def _deliver_patents(spark: SparkSession, sf_dir: str, store: str) -> DataFrame:
-    return jobs.merge_patent_delivery(spark, table_path(sf_dir, "patent_lines"), store, scratch_path(spark, "merge"))
+    delivery = table_path(sf_dir, "patent_lines")
+    return jobs.merge_patent_delivery(spark, delivery, store, scratch_path(spark, "merge"))
 
 
 def _deliver_citations(spark: SparkSession, sf_dir: str, store: str) -> DataFrame:
-    return jobs.merge_citation_delivery(spark, table_path(sf_dir, "citation_lines"), store, scratch_path(spark, "merge"))
+    delivery = table_path(sf_dir, "citation_lines")
+    return jobs.merge_citation_delivery(spark, delivery, store, scratch_path(spark, "merge"))

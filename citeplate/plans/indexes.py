@@ -27,7 +27,8 @@ def index_plates_by_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 INDEX_PLATES_BY_DIGEST_SQL = f"""
-SELECT index_key AS digest, list_pos, entry AS plate, confidence FROM ({sql.LISTS}) WHERE index_name = 'plates_by_digest'
+SELECT index_key AS digest, list_pos, entry AS plate, confidence
+FROM ({sql.LISTS}) WHERE index_name = 'plates_by_digest'
 """
 
 
@@ -37,7 +38,8 @@ def index_plates_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 INDEX_PLATES_BY_NAME_SQL = f"""
-SELECT index_key AS filename, list_pos, entry AS plate, confidence FROM ({sql.LISTS}) WHERE index_name = 'plates_by_name'
+SELECT index_key AS filename, list_pos, entry AS plate, confidence
+FROM ({sql.LISTS}) WHERE index_name = 'plates_by_name'
 """
 
 
@@ -92,7 +94,8 @@ FROM (
     SELECT DISTINCT index_name, index_key, coalesce(start_pos, 0) AS start_pos, coalesce(end_pos, -1) AS end_pos
     FROM index_requests
 )
-JOIN (SELECT *, count(*) OVER (PARTITION BY index_name, index_key) AS n FROM ({sql.LISTS})) USING (index_name, index_key)
+JOIN (SELECT *, count(*) OVER (PARTITION BY index_name, index_key) AS n FROM ({sql.LISTS}))
+    USING (index_name, index_key)
 WHERE list_pos BETWEEN start_pos + if(start_pos < 0, n, 0) AND end_pos + if(end_pos < 0, n, 0)
 """
 

@@ -147,7 +147,8 @@ def locality_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LOCALITY_TREND_SQL = f"""
 WITH yearly AS (
-    SELECT b.state, a.gyear AS citing_year, {_COUNTS} FROM {sql.LOCATED_CITATIONS} WHERE a.gyear IS NOT NULL GROUP BY ALL
+    SELECT b.state, a.gyear AS citing_year, {_COUNTS}
+    FROM {sql.LOCATED_CITATIONS} WHERE a.gyear IS NOT NULL GROUP BY ALL
 )
 SELECT *, same / total * 100 AS pct, (
     SELECT sum(same) / sum(total) * 100 FROM yearly

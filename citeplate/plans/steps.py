@@ -38,7 +38,8 @@ def join_lookup_default(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 JOIN_LOOKUP_DEFAULT_SQL = f"""
-SELECT record_key, value, coalesce(amount, 0) AS amount FROM ({sql.RECORDS}) LEFT JOIN ({sql.AMOUNTS}) USING (record_key)
+SELECT record_key, value, coalesce(amount, 0) AS amount
+FROM ({sql.RECORDS}) LEFT JOIN ({sql.AMOUNTS}) USING (record_key)
 """
 
 
@@ -113,7 +114,8 @@ def join_inner(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 JOIN_INNER_SQL = f"""
 SELECT cited, citing, postate AS cited_postate, cited_copies
-FROM citations JOIN (SELECT ipatent, postate, count(*) AS cited_copies FROM ({_DOMESTIC}) GROUP BY ALL) ON cited = ipatent
+FROM citations
+JOIN (SELECT ipatent, postate, count(*) AS cited_copies FROM ({_DOMESTIC}) GROUP BY ALL) ON cited = ipatent
 """
 
 
@@ -324,7 +326,9 @@ def signed_lat_lon(spark: SparkSession, sf_dir: str) -> DataFrame:
     return positions.select("seq", "gps.latitude_ref", "lat", "gps.longitude_ref", "lon")
 
 
-SIGNED_LAT_LON_SQL = f"SELECT seq, gps.latitude_ref, lat, gps.longitude_ref, lon FROM scans JOIN ({sql.POSITIONS}) USING (seq)"
+SIGNED_LAT_LON_SQL = f"""
+SELECT seq, gps.latitude_ref, lat, gps.longitude_ref, lon FROM scans JOIN ({sql.POSITIONS}) USING (seq)
+"""
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def stream_fanout_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the plate reader and the geotagger have each noted for every scan."""
     store, restart = _new_folders(spark)
     log = table_path(sf_dir, "scans")
-    wait_for([query for name in scans.SUBSCRIBERS for query in scans.stream_subscriber(spark, name, log, store, restart)])
+    reading, geotagging = (scans.stream_subscriber(spark, name, log, store, restart) for name in scans.SUBSCRIBERS)
+    wait_for(reading + geotagging)
     plates, geotags = (read_table(spark, f"{store}/{name}", scans.DELIVERIES) for name in scans.SUBSCRIBERS)
     return plates.union(geotags)
 

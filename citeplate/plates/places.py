@@ -55,7 +55,9 @@ def tracks(scans: DataFrame) -> DataFrame:
     """
     step = ["taken_at", "seq", "lat", "lon"]
     steps = located_photos(scans).where(F.col("taken_at").isNotNull()).select(F.explode("plates").alias("plate"), *step)
-    ordered = with_preceding(steps, ["plate"], step[:2], n_before=Preceding.count(), previous=Preceding.max(F.struct(*step)))
+    ordered = with_preceding(
+        steps, ["plate"], ["taken_at", "seq"], n_before=Preceding.count(), previous=Preceding.max(F.struct(*step))
+    )
     moves = ordered.select(
         "plate",
         (F.col("n_before") + 1).alias("step_no"),
@@ -91,7 +93,8 @@ def density_grid(scans: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) ->
     """Photos, photos with a plate, and distinct plates per map cell, at each number of cells per degree."""
 
     def cell(degrees: str) -> Column:
-        return F.floor(F.col(degrees) * F.col("cells_per_degree") + BORDER_TOLERANCE).cast("int").alias(f"cell_{degrees}")
+        in_cells = F.col(degrees) * F.col("cells_per_degree")
+        return F.floor(in_cells + BORDER_TOLERANCE).cast("int").alias(f"cell_{degrees}")
 
     return (
         located_photos(scans)
@@ -123,11 +126,13 @@ def seen_together(scans: DataFrame, max_km: float = 0.2, max_gap: timedelta = ti
     axes = {name: (value, max_km / geo.EARTH_RADIUS_KM) for name, value in geo.unit_vector("lat", "lon").items()}
     axes["t"] = (F.unix_micros("taken_at"), micros(max_gap) + 1)
 
+    # One side stays in its own cell; the other goes to every cell that lies within its reach.
     homes = reaches = spots
     for name, (value, radius) in axes.items():
-        lowest, own, highest = (F.floor((value + shift) / (CELL_WIDTH_IN_RADII * radius)) for shift in (-radius, 0, radius))
-        homes = homes.withColumn(name, own)
-        reaches = reaches.withColumn(name, F.explode(F.sequence(lowest, highest)))
+        width = CELL_WIDTH_IN_RADII * radius
+        within_reach = F.sequence(F.floor((value - radius) / width), F.floor((value + radius) / width))
+        homes = homes.withColumn(name, F.floor(value / width))
+        reaches = reaches.withColumn(name, F.explode(within_reach))
 
     spot = F.struct(*spots.columns)
     return (

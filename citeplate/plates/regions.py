@@ -1,18 +1,20 @@
 """Grouping geotagged photos into regions, by k-means on the unit sphere."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.functions import geo
 from citeplate.plates.places import located_photos
-from citeplate.workspace import materialize, materialize_and_measure
+from citeplate.workspace import checkpoint_and_measure, materialize_and_measure
 
-# Centres are fitted to the weighted means of map cells, whose number doesn't grow with the photos.
-CELLS_PER_DEGREE = 2
+AXES = ("x", "y", "z")
+# Centres are fitted to the weighted means of grid cells, this many to the photos' standard deviation.
+CELLS_PER_DEVIATION = 100
 
 
 def photo_regions(scans: DataFrame, max_regions: int = 20, seed: int = 0) -> DataFrame:
@@ -20,26 +22,34 @@ def photo_regions(scans: DataFrame, max_regions: int = 20, seed: int = 0) -> Dat
 
     Distances are straight lines between points on the unit sphere, so the 180th meridian is no border.
     """
-    located = located_photos(scans, with_plates=False).select("digest", "lat", "lon")
-    photos = materialize(located).withColumns(geo.unit_vector("lat", "lon"))
-
-    options = []
-    for region_id, (x, y, z) in enumerate(_fit_centres(photos, max_regions, seed)):
-        lat, lon = math.atan2(z, math.hypot(x, y)), math.atan2(y, x)
-        closeness = f"x * {math.cos(lat) * math.cos(lon)}D + y * {math.cos(lat) * math.sin(lon)}D + z * {math.sin(lat)}D"
-        options.append(
-            f"struct({closeness} AS closeness, {region_id} AS region_id, "
-            f"{math.degrees(lat)}D AS centre_lat, {math.degrees(lon)}D AS centre_lon)"
-        )
-    nearest = F.expr(f"array_max(array({', '.join(options)}))")
-    return photos.select("digest", nearest.alias("region")).select("digest", "region.*").drop("closeness")
-
-
-def _fit_centres(photos: DataFrame, max_regions: int, seed: int) -> list:
-    cell = F.floor(F.col("lat") * CELLS_PER_DEGREE), F.floor(F.col("lon") * CELLS_PER_DEGREE)
-    means = photos.groupBy(*cell).agg(F.array(*map(F.avg, "xyz")).alias("mean"), F.count("*").alias("n_photos"))
-    cells, found = materialize_and_measure(means.select("mean", "n_photos"), n_cells=F.count("*"))
+    points = located_photos(scans, with_plates=False).withColumns(geo.unit_vector("lat", "lon"))
+    points, found = materialize_and_measure(points.select("digest", *AXES), variance=sum(map(F.var_pop, AXES)))
+    cell_width = math.sqrt(found["variance"] or 1.0) / CELLS_PER_DEVIATION
+
+    centres = _fit_centres(points, cell_width, max_regions, seed)
+    nearest = F.array_min(F.array(*(_region(region_id, *centre) for region_id, centre in enumerate(centres))))
+    return points.select("digest", nearest.alias("region")).select("digest", "region.*").drop("distance")
+
+
+def _fit_centres(points: DataFrame, cell_width: float, max_regions: int, seed: int) -> list[Sequence[float]]:
+    """The directions of at least one centre. They are in cell widths, which suits k-means' tolerance."""
+    scaled = [F.col(axis) / cell_width for axis in AXES]
+    means = points.groupBy(*map(F.floor, scaled)).agg(
+        F.array(*map(F.avg, scaled)).alias("mean"), F.count("*").alias("n_photos")
+    )
+    cells, found = checkpoint_and_measure(means.select("mean", "n_photos"), n_cells=F.count("*"))
     if found["n_cells"] <= max_regions:
         return sorted(row["mean"] for row in cells.take(max_regions)) or [(1.0, 0.0, 0.0)]
-    learner = KMeans(k=max_regions, weightCol="n_photos", seed=seed)
+    learner = KMeans(k=max_regions, weightCol="n_photos", tol=0.1, seed=seed)
     return learner.fit(cells.withColumn("features", array_to_vector("mean"))).clusterCenters()
+
+
+def _region(region_id: int, x: float, y: float, z: float) -> Column:
+    """The region centred where that direction meets the surface, led by a point's distance from there."""
+    lat, lon = math.atan2(z, math.hypot(x, y)), math.atan2(y, x)
+    centre = math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+    squared_distance = " + ".join(f"pow({axis} - double({value}), 2)" for axis, value in zip(AXES, centre))
+    return F.expr(
+        f"struct({squared_distance} AS distance, {region_id} AS region_id, "
+        f"double({math.degrees(lat)}) AS centre_lat, double({math.degrees(lon)}) AS centre_lon)"
+    )

@@ -13,7 +13,7 @@ from citeplate.functions.times import micros, micros_between
 from citeplate.operators.bags import collect_sorted, page_of
 from citeplate.operators.joins import lookup_join, lookup_with_defaults
 from citeplate.operators.ordering import Preceding, with_preceding
-from citeplate.plates.indexes import INDEXES, ITEM_KEY, LIST_KEY, is_keyed_by_plate, postings
+from citeplate.plates.indexes import INDEXES, ITEM_KEY, LIST_KEY, Index, is_keyed_by_plate, postings
 from citeplate.workspace import materialize
 
 # The most items in one JSON document. A longer list continues in further documents.
@@ -45,13 +45,7 @@ def responses(answers: DataFrame, page_size: int = RESPONSE_PAGE_SIZE) -> DataFr
         .groupBy(*LIST_KEY, page_of(F.zeroifnull("list_pos"), page_size).alias("page_no"))
         .agg(F.when(F.count("list_pos") > 0, collect_sorted(item, "list_pos")).alias("items"))
     )
-    documents = []
-    for index in INDEXES:
-        items = F.col("items" if index.lists_plates else "items.plate")
-        members = F.col("index_key").alias(index.key_member), items.alias(index.list_member)
-        document = F.when(F.col("page_no") == 0, _json(*members)).otherwise(_json(*members, F.col("page_no").alias("page")))
-        documents.append(F.when(F.col("index_name") == index.name, document))
-    return pages.select(*LIST_KEY, "page_no", F.coalesce(*documents).alias("response"))
+    return pages.select(*LIST_KEY, "page_no", F.coalesce(*map(_response_if_of, INDEXES)).alias("response"))
 
 
 def slices(lists: DataFrame, requests: DataFrame) -> DataFrame:
@@ -134,5 +128,11 @@ def _asked_keys(requests: DataFrame) -> DataFrame:
     return requests.select(*LIST_KEY).distinct()
 
 
-def _json(*members: Column) -> Column:
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+def _response_if_of(index: Index) -> Column:
+    """A page of ``items`` as JSON under the index's member names; null for a page of another index."""
+    items = F.col("items" if index.lists_plates else "items.plate")
+    first = F.struct(F.col("index_key").alias(index.key_member), items.alias(index.list_member))
+    further = first.withField("page", F.col("page_no"))
+    keep_nulls = {"ignoreNullFields": "false"}
+    response = F.when(F.col("page_no") == 0, F.to_json(first, keep_nulls)).otherwise(F.to_json(further))
+    return F.when(F.col("index_name") == index.name, response)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.functions import ColumnOrName
-from citeplate.functions.reports import DEFAULT_THRESHOLD, first_candidates, likely_plates, report_results, sighted_plates
+from citeplate.functions.reports import (
+    DEFAULT_THRESHOLD,
+    first_candidates,
+    likely_plates,
+    report_results,
+    sighted_plates,
+)
 from citeplate.operators.dedupe import first_per_key
 
 SIGHTINGS = "seq bigint, pos int, filename string, digest string, plate string, confidence double"

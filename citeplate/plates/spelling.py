@@ -27,8 +27,9 @@ def near_matches(sightings: DataFrame, asked: DataFrame) -> DataFrame:
     matches = _with_signatures(wanted, "asked_plate", other="plate").join(
         _with_signatures(sighted, "plate", other="asked_plate"), "signature"
     )
-    measured = matches.select("asked_plate", "plate", F.levenshtein("asked_plate", "plate", 1).alias("distance"), "n_photos")
-    return measured.where("distance >= 0").distinct()
+    distance = F.levenshtein("asked_plate", "plate", threshold=1).alias("distance")
+    # A distance of -1 is beyond the threshold, and means that two hashes collided.
+    return matches.select("asked_plate", "plate", distance, "n_photos").where("distance >= 0").distinct()
 
 
 def alias_groups(scans: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -37,10 +38,11 @@ def alias_groups(scans: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
     Plates that one scan sighted together are rivals, and so are rivals of rivals. A group's main plate
     is the one in most photos, ties by byte order.
     """
-    rivals = scans.select("digest", sighted_plates("report", threshold)["plate"].alias("plates"))
+    rivals = scans.select("digest", F.array_distinct(sighted_plates("report", threshold)["plate"]).alias("plates"))
+    readings = materialize(rivals).withColumn("plate", F.explode("plates"))
     # Linking each reading to its scan's first connects the same plates as linking all of them would.
-    readings = materialize(rivals.select("digest", F.get("plates", 0).alias("first"), F.explode(F.array_distinct("plates")).alias("plate")))
-    members = label_components(photo_counts(readings), "plate", readings.select("first", "plate").where("first != plate").distinct())
+    links = readings.select(F.get("plates", 0).alias("first"), "plate").where("first != plate").distinct()
+    members = label_components(photo_counts(readings), "plate", links)
     groups = members.groupBy("component").agg(
         F.min_by("plate", F.struct(-F.col("n_photos"), "plate")).alias("main_plate"),
         F.count("*").alias("group_size"),

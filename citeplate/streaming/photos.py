@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citeplate import schemas
 from citeplate.functions.reports import DEFAULT_THRESHOLD
 from citeplate.photos import exif, recognition
-from citeplate.photos.recognizers import CommandRecognizer, Recognizer
+from citeplate.photos.recognizers import DEFAULT_RECOGNIZER, Recognizer
 from citeplate.photos.uploads import admitted_messages, direct_messages, receipts, rejected_uploads
 from citeplate.plates.sightings import distinct_sightings, explode_plates
 from citeplate.session import session_settings
@@ -50,7 +50,7 @@ def stream_photo_worker(
     landing: str,
     store: str,
     restart: str,
-    recognizer: Recognizer = CommandRecognizer(),
+    recognizer: Recognizer = DEFAULT_RECOGNIZER,
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
 ) -> list[StreamingQuery]:

@@ -66,7 +66,8 @@ def visits(spark: SparkSession, store: str) -> StoredTable:
 
 def watch_events(spark: SparkSession, store: str) -> StoredTable:
     """Every watch and every sighting so far, since a partner for either may still arrive."""
-    return StoredTable(spark, f"{store}/watch_events", "plate string, at timestamp, request_id bigint, seq bigint, digest string")
+    schema = "plate string, at timestamp, request_id bigint, seq bigint, digest string"
+    return StoredTable(spark, f"{store}/watch_events", schema)
 
 
 def alerts(spark: SparkSession, store: str) -> StoredTable:

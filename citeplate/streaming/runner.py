@@ -43,7 +43,9 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(run), restart, interval)
 
 
-def append_to(rows: DataFrame, path: str, restart: str, interval: str | None, file_format: str = "parquet") -> StreamingQuery:
+def append_to(
+    rows: DataFrame, path: str, restart: str, interval: str | None, file_format: str = "parquet"
+) -> StreamingQuery:
     """Start a query that appends to a folder. Spark's readers see each row there exactly once."""
     return _start(rows.writeStream.format(file_format).option("path", path), restart, interval)
 

@@ -86,14 +86,15 @@ def stream_plate_watch(
     Instead both streams feed one timeline, and each batch is matched with the stretches around it.
     """
     within = timedelta(hours=watch_hours)
-    watches = plate_requests(stream_table(spark, requests, schemas.INDEX_REQUESTS)).withColumnRenamed("requested_at", "at")
+    asked = plate_requests(stream_table(spark, requests, schemas.INDEX_REQUESTS))
+    watches = asked.withColumnRenamed("requested_at", "at")
     dated = _stream_scans(spark, scans).where(F.col("uploaded_at").isNotNull())
     photos = sightings(dated).select("plate", F.col("uploaded_at").alias("at"), "seq", "digest")
-    events = results.watch_events(spark, store)
+    events, alerts = results.watch_events(spark, store), results.alerts(spark, store)
 
     def handle(batch: Batch) -> None:
         batch.merge_into(events)
-        results.alerts(spark, store).follow(events, lambda new: next_sightings(_around(events.read(), new, within), within))
+        alerts.follow(events, lambda new: next_sightings(_around(events.read(), new, within), within))
 
     return [for_each_batch(watches.unionByName(photos, allowMissingColumns=True), handle, restart, interval)]
 

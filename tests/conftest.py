@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data():
-    """A data folder of realistic tables, large enough to judge estimates and models on."""
+    """A data folder of realistic tables, large enough to measure estimates and models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

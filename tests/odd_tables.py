@@ -14,7 +14,7 @@ from tests import builders as build
 BAD_NUMBERS = ["", " 7", "7 ", "+7", "007", "-0", "7.0", "1e2", "D7", '"7"', "٧", "2147483648", "9" * 20]
 KEYS = ["", " a", "a ", "A", "é", "é", '"q"', "🚲", "ｚ", " n", "k" * 500, "b", "c"]
 PLATES = ["AB124", "AB12", "XAB123", "BA123", "ab123", " AB123", "ÄB123", "🚗B123", "", "ZZ9", "ZZ8", "Q", "LONE1"]
-NAMES = [None, "", "jpg", ".jpg", "a.JPG", "a.jpg.exe", "a.png ", "../lot 7 (2).jpg", "é\t/ x_.tar.gif", "_.txt", "a.jpg\n"]
+NAMES = [None, "", "jpg", ".jpg", "a.JPG", "a.jpg.exe", "a.png ", "../a (2).jpg", "é\t/ x_.tar.gif", "_.txt", "a.jpg\n"]
 BROKEN_REPORTS = [
     None,
     "",
@@ -45,7 +45,12 @@ BROKEN_TAGS = [
     build.gps(91, 10),
 ]
 # Pairs of sites within 200 metres of each other, across the equator, both meridians and the pole.
-SITES = [(0.0005, -0.0005), (-0.0005, 0.0005), (10, 179.9995), (10, -179.9995), (89.9995, 0), (89.9995, 180), (40.1, -80)]
+SITES = [
+    *[(0.0005, -0.0005), (-0.0005, 0.0005)],
+    *[(10, 179.9995), (10, -179.9995)],
+    *[(89.9995, 0), (89.9995, 180)],
+    (40.1, -80),
+]
 
 
 def write(folder):
@@ -84,13 +89,15 @@ def _record(number):
 
 def _patents(chance):
     unique = [build.patent(number, **_record(number)) for number in range(-1, 110)]
-    return [build.patent(None, "COUNTRY", "POSTATE"), build.patent(None, "US", "CA")] * 2 + unique + chance.choices(unique, k=40)
+    unnumbered = [build.patent(None, "COUNTRY", "POSTATE"), build.patent(None, "US", "CA")]
+    return unnumbered * 2 + unique + chance.choices(unique, k=40)
 
 
 def _citations(chance):
     numbers = [None, *range(-1, 120)]
     pairs = [(_skewed(chance, 100, numbers), _skewed(chance, 3, numbers)) for _ in range(1500)]
-    follow_ups = [(citing, cited) for citing, last in ((200, 10), (201, 8), (202, 7), (203, 10)) for cited in range(last)]
+    list_lengths = {200: 10, 201: 8, 202: 7, 203: 10}
+    follow_ups = [(citing, cited) for citing, length in list_lengths.items() for cited in range(length)]
     return pairs + follow_ups + [(None, None)] * 2 + [(2**63 - 1, -(2**63))]
 
 
@@ -112,7 +119,8 @@ def _patent_lines(chance):
     resent = [build.patent_line(number, **_record(number)) for number in range(10, 50)]
     resent = [line for line in resent if "\n" not in line]
     header = ",".join(f'"{name.upper()}"' for name in schemas.PATENT_FIELDS)
-    return build.numbered({"a.txt": [header, *resent, *(line() for _ in range(80))], "b.txt": [line() for _ in range(40)]})
+    new = [line() for _ in range(120)]
+    return build.numbered({"a.txt": [header, *resent, *new[:80]], "b.txt": new[80:]})
 
 
 def _citation_lines(chance):
@@ -137,31 +145,33 @@ def _lookup_lines(chance):
 
 
 def _uploads(chance):
-    contents = [b"", b"\xff\xd8", b"%PDF-1.4", b"GIF87a", b"GIF89a..", build.PNG, build.jpeg(), build.jpeg(comment="{}")]
+    contents = [b"", b"\xff\xd8", b"%PDF", b"GIF87a", b"GIF89a..", build.PNG, build.jpeg(), build.jpeg(comment="{}")]
     photo = build.jpeg(comment=build.report([("AB123", 90)]))
     return [
-        (seq * 2, chance.choice([None, build.START]), _skewed(chance, "photo.jpg", NAMES), _skewed(chance, photo, contents))
-        for seq in range(80)
+        (seq, chance.choice([None, build.START]), _skewed(chance, "photo.jpg", NAMES), _skewed(chance, photo, contents))
+        for seq in range(0, 160, 2)
     ]
 
 
 def _moment(chance):
-    return build.at(days=chance.randrange(4), minutes=chance.choice([-5, 0, 0, 5, 30, 35, 65]), microseconds=chance.choice([0, 0, 1]))
+    days, minutes = chance.randrange(4), chance.choice([-5, 0, 0, 5, 30, 35, 65])
+    return build.at(days=days, minutes=minutes, microseconds=chance.choice([0, 0, 1]))
 
 
 def _scans(chance):
     def vehicle():
         confidences = [None, 70, 84.99, 85, 85.0, 90.5, 90.5, 99]
-        return [(_skewed(chance, "AB123", [*PLATES, None]), chance.choice(confidences)) for _ in range(chance.randrange(4))]
+        plates = [_skewed(chance, "AB123", [*PLATES, None]) for _ in range(chance.randrange(4))]
+        return [(plate, chance.choice(confidences)) for plate in plates]
 
     def row(seq):
-        is_broken = chance.random() < 0.2
+        report = build.report(*(vehicle() for _ in range(chance.randint(1, 3))))
         return (
             seq,
             chance.choice([None, *[_moment(chance)] * 9]),
             _skewed(chance, "photo.jpg", [f"{n}.jpg" for n in range(20)] + ["", "Photo.jpg"]),
             _digest(_skewed(chance, 0, range(400))),
-            chance.choice(BROKEN_REPORTS) if is_broken else build.report(*(vehicle() for _ in range(chance.randint(1, 3)))),
+            chance.choice(BROKEN_REPORTS) if chance.random() < 0.2 else report,
             chance.choice([None, build.at(days=-30000), *[_moment(chance)] * 12]),
             chance.choice(BROKEN_TAGS) if chance.random() < 0.2 else build.gps(*chance.choice(SITES)),
         )
@@ -170,7 +180,8 @@ def _scans(chance):
 
 
 def _plate_labels(chance):
-    return [(_digest(_skewed(chance, 0, range(450))), _skewed(chance, "AB123", [*PLATES, None, None])) for _ in range(400)]
+    digests = [_digest(_skewed(chance, 0, range(450))) for _ in range(400)]
+    return [(digest, _skewed(chance, "AB123", [*PLATES, None, None])) for digest in digests]
 
 
 def _index_requests(chance):

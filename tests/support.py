@@ -76,7 +76,7 @@ def assert_matches_sql(frame, data_folder, sql):
 
 def text_lines(folder):
     """The lines of a folder's part files, in name order."""
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode().split("\n")[:-1]
 
 
 def _sorted_rows(values):
@@ -104,4 +104,5 @@ def _is_close(left, right):
         return True
     if isinstance(left, (tuple, list)) and isinstance(right, (tuple, list)):
         return len(left) == len(right) and all(map(_is_close, left, right))
-    return isinstance(left, float) and isinstance(right, float) and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
+    both_floats = isinstance(left, float) and isinstance(right, float)
+    return both_floats and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)

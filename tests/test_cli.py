@@ -3,7 +3,7 @@
 import pytest
 
 from citeplate import cli, schemas
-from citeplate.photos.recognizers import CommandRecognizer, embedded_report
+from citeplate.photos.recognizers import DEFAULT_RECOGNIZER, CommandRecognizer, embedded_report
 from citeplate.streaming import results
 from tests.builders import scan, write_parquet, write_text_files
 from tests.support import rows, text_lines
@@ -22,7 +22,7 @@ def test_options_get_the_types_of_the_jobs_parameters():
 @pytest.mark.parametrize(
     ("arguments", "recognizer"),
     [
-        ([], CommandRecognizer()),
+        ([], DEFAULT_RECOGNIZER),
         (["--recognizer", "citeplate.photos.recognizers:embedded_report"], embedded_report),
         (["--recognizer-command", "read 'a b'"], CommandRecognizer(("read", "a b"))),
     ],

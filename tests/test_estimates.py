@@ -89,7 +89,7 @@ def test_random_sample_has_the_expected_size_and_only_real_rows(spark, data):
 
 
 def test_estimated_percentages_are_within_sampling_error(spark, sample_data):
-    truth = exact(sample_data, f"SELECT state, total, pct FROM ({samples.SAMPLE_ERROR_BY_STATE_SQL}) WHERE total >= 1000")
+    truth = exact(sample_data, f"SELECT state, total, pct FROM ({samples.SAMPLE_ERROR_BY_STATE_SQL}) WHERE total > 999")
     found = {state: figures for state, *figures in rows(samples.estimate_same_state_percent(spark, sample_data))}
 
     assert truth

@@ -33,7 +33,8 @@ def test_integers_are_a_sign_and_ascii_digits_that_fit(check):
 
 def test_decimals_exclude_words_padding_and_suffixes(check):
     good = [("0.5", 0.5), (".5", 0.5), ("-2.", -2.0), ("25e-2", 0.25)]
-    check(text.parse_field("given", "float"), good + [(value, None) for value in ("NaN", "inf", "1f", " 1", ".", "0x1")])
+    bad = ["NaN", "inf", "1f", " 1", ".", "0x1"]
+    check(text.parse_field("given", "float"), good + [(value, None) for value in bad])
 
 
 def test_trailing_empty_fields_are_not_counted(check):

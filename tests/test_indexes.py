@@ -49,7 +49,8 @@ def test_lists_are_newest_first_and_a_repeat_keeps_its_place(either_size, lists)
 
 
 def test_sightings_take_a_threshold_and_list_unreadable_reports(spark, scans, tmp_path):
-    assert rows(jobs.extract_sightings(spark, scans, str(tmp_path / "out"), threshold=95)) == [(2, 0, "b.jpg", "d2", "P1", 95.0)]
+    found = jobs.extract_sightings(spark, scans, str(tmp_path / "out"), threshold=95)
+    assert rows(found) == [(2, 0, "b.jpg", "d2", "P1", 95.0)]
     assert rows(spark.read.parquet(str(tmp_path / "out/rejected"))) == [(5, "e.jpg", "d4", "unreadable")]
 
 

@@ -12,7 +12,8 @@ from tests.builders import frame, patent, patent_line, write_parquet, write_text
 from tests.support import assert_same_rows, rows, text_lines
 
 # Foreign, stateless and unknown patents, a self-citation and a repeated citation.
-PATENTS = [(1, "US", "CA"), (2, "US", "CA"), (3, "US", "NY"), (4, "US", "TX"), (5, "JP", None), (6, "US", None), (7, "DE", None)]
+PATENTS = [(1, "US", "CA"), (2, "US", "CA"), (3, "US", "NY"), (4, "US", "TX")]
+PATENTS += [(5, "JP", None), (6, "US", None), (7, "DE", None)]
 CITATIONS = [(2, 1), (3, 1), (5, 1), (99, 1), (6, 1), (1, 3), (4, 4), (4, 4), (1, 5), (7, 5), (1, 6), (1, 98)]
 
 
@@ -55,7 +56,8 @@ def test_percent_from_text_keeps_quotes_and_adds_none(spark, folders, out):
 
 def test_repeated_records_multiply_the_percent_counts(spark):
     patents = frame(spark, [patent(1, postate="CA")] * 3 + [patent(2, postate="CA")] * 2, schemas.PATENTS)
-    assert rows(locality.same_state_percent(patents, frame(spark, [(2, 1)], schemas.CITATIONS))) == [("CA", 6, 6, 100.0)]
+    citations = frame(spark, [(2, 1)], schemas.CITATIONS)
+    assert rows(locality.same_state_percent(patents, citations)) == [("CA", 6, 6, 100.0)]
 
 
 def test_fraction_counts_foreign_and_unknown_citers(spark, folders, out):
@@ -89,7 +91,9 @@ def test_fraction_fails_without_the_patent_files(spark, folders, out):
 
 def test_citations_within_a_sample_come_twice_unless_asked_for_once(spark, either_size):
     sample = frame(spark, [patent(*PATENTS[place]) for place in (0, 1, 3)], schemas.PATENTS)
-    twice, once = (samples.citations_touching(frame(spark, CITATIONS, schemas.CITATIONS), sample, flag) for flag in (False, True))
+    citations = frame(spark, CITATIONS, schemas.CITATIONS)
+    twice = samples.citations_touching(citations, sample)
+    once = samples.citations_touching(citations, sample, once=True)
 
     assert (twice.count(), once.count()) == (14, 11)
     assert rows(locality.same_state_percent(sample, twice)) == [("CA", 2, 2, 100.0), ("TX", 4, 4, 100.0)]
@@ -109,7 +113,8 @@ def test_one_sample_feeds_both_written_files(spark, tables, out, method):
 
 
 def test_a_whole_sample_of_text_files_doubles_the_counts(spark, folders, tmp_path, out):
-    figures = jobs.sampled_same_state_percent(spark, *folders, str(tmp_path / "sample"), out, fraction=1, from_text=True)
+    sample = str(tmp_path / "sample")
+    figures = jobs.sampled_same_state_percent(spark, *folders, sample, out, fraction=1, from_text=True)
     assert [row[:3] for row in rows(figures)] == [('""', 2, 0), ('"CA"', 6, 2), ('"NY"', 2, 0), ('"TX"', 4, 4)]
 
 

@@ -45,7 +45,9 @@ def test_bad_lines_are_set_aside(spark, run, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("record", "listing", "message"), [("a,x", "a,1", "bad value in f"), ("a,1", "a", "bad amount")])
+@pytest.mark.parametrize(
+    ("record", "listing", "message"), [("a,x", "a,1", "bad value in f"), ("a,1", "a", "bad amount in amounts")]
+)
 def test_a_strict_run_fails_before_writing(run, tmp_path, record, listing, message):
     with pytest.raises(BadInput, match=message):
         run({"f": [record]}, [listing], strict=True)
@@ -69,6 +71,6 @@ def test_field_check_passes_good_lines_on_and_keeps_the_text_of_the_rest(spark,
     report = lookups.check_field_counts(spark, [folder], str(tmp_path / "out"))
 
     assert [row[2:] for row in rows(report)] == [(0, 1, 4, False), (1, 1, 2, False), (2, 2, 1, True), (3, 1, 5, False)]
-    accepted, rejected = (spark.read.parquet(str(tmp_path / f"out/lines/accepted={flag}")) for flag in ("true", "false"))
+    accepted, rejected = (spark.read.parquet(f"{tmp_path}/out/lines/accepted={flag}") for flag in ("true", "false"))
     assert rows(accepted.select("source", "field_0", "field_1")) == [("pairs", "", "b"), ("pairs", "a", "1")]
     assert rows(rejected.select("line_no", "line")) == [(2, "a,,"), (4, ",,"), (5, "a,b,c")]

@@ -60,8 +60,10 @@ def test_lookup_join_refuses_a_join_that_salting_would_break(spark):
 
 
 def test_tiled_join_gives_every_match_once(spark, tiny_limits):
-    left = frame(spark, [(key, n) for key, size in ((1, 13), (2, 1), (3, 9), (None, 9)) for n in range(size)], "key int, a int")
-    right = frame(spark, [(key, n) for key, size in ((1, 6), (2, 11), (4, 9), (None, 9)) for n in range(size)], "key int, b int")
+    def side(column, sizes):
+        return frame(spark, [(key, n) for key, size in sizes.items() for n in range(size)], f"key int, {column} int")
+
+    left, right = side("a", {1: 13, 2: 1, 3: 9, None: 9}), side("b", {1: 6, 2: 11, 4: 9, None: 9})
     assert rows(joins.tiled_join(left, right, ["key"])) == rows(left.join(right, "key"))
 
 
@@ -72,7 +74,8 @@ def test_tiled_join_spreads_a_crowded_key(spark, tiny_limits):
 
 def test_running_aggregates_carry_over_block_borders(spark, either_size):
     chance = random.Random(0)
-    data = [(chance.choice(["hot", "hot", "hot", None, f"k{n % 9}"]), n, chance.choice([None, n % 7 - 3])) for n in range(300)]
+    keys = [chance.choice(["hot", "hot", "hot", None, f"k{n % 9}"]) for n in range(300)]
+    data = [(key, n, chance.choice([None, n % 7 - 3])) for n, key in enumerate(keys)]
     result = with_preceding(
         frame(spark, data, "key string, n int, value int"),
         ["key"],
@@ -102,7 +105,11 @@ def test_bags_are_cut_into_full_pages_even_within_a_run_of_copies(spark, either_
     data = [(key, value) for key, bag in values.items() for value in reversed(bag)]
     pages = bags.paged_bags(frame(spark, data, "key string, value int"), "key", "value", page_size=4)
 
-    expected = [(key, n, list(page), len(bag)) for key, bag in values.items() for n, page in enumerate(itertools.batched(bag, 4))]
+    expected = [
+        (key, page_no, list(page), len(bag))
+        for key, bag in values.items()
+        for page_no, page in enumerate(itertools.batched(bag, 4))
+    ]
     assert_same_rows(rows(pages), expected)
     assert_same_rows(rows(bags.flatten(pages.select("key", "bag"), "bag", "value")), data)
 
@@ -113,7 +120,8 @@ def test_flattening_a_cogroups_left_bag_is_a_semi_join(spark):
     grouped = bags.cogroup(left, right, "key", "item", "other")
 
     assert rows(grouped) == [(1, [None, "a", "a"], [5, 5])]
-    assert rows(bags.flatten(grouped.drop("right_bag"), "left_bag", "item")) == rows(left.join(right, "key", "left_semi"))
+    flattened = bags.flatten(grouped.drop("right_bag"), "left_bag", "item")
+    assert rows(flattened) == rows(left.join(right, "key", "left_semi"))
 
 
 def brute_force_components(links):
@@ -156,7 +164,8 @@ def test_key_filter_is_small_and_rarely_wrong(spark, either_size, tmp_path):
     key_filter.build_key_filters(keys, "name", "key").write.parquet(str(tmp_path / "filters"))
     probes = spark.range(100_000).selectExpr("explode(array('a', 'unknown')) AS name", "string(id) AS key")
     probed = key_filter.probe_key_filters(probes, spark.read.parquet(str(tmp_path / "filters")), "name", "key", "maybe")
-    passed = {(name, member): n for name, member, n in rows(probed.where("maybe").groupBy("name", F.expr("key < 50000")).count())}
+    counts = probed.where("maybe").groupBy("name", F.expr("key < 50000")).count()
+    passed = {(name, is_member): count for name, is_member, count in rows(counts)}
 
     assert passed.pop(("a", True)) == 50_000
     assert passed.pop(("a", False), 0) < 50

@@ -36,7 +36,8 @@ def run(spark, tmp_path):
     def run_job(job, files, *options):
         named = [file if isinstance(file, tuple) else ("a.jpg", file) for file in files]
         uploads = [(seq, None, name, content) for seq, (name, content) in enumerate(named)]
-        return job(spark, build.write_parquet(tmp_path / "in.parquet", uploads, schemas.UPLOADS), str(tmp_path / "out"), *options)
+        table = build.write_parquet(tmp_path / "in.parquet", uploads, schemas.UPLOADS)
+        return job(spark, table, str(tmp_path / "out"), *options)
 
     return run_job
 
@@ -171,10 +172,13 @@ def test_indexing_sets_rejected_uploads_aside_and_stores_four_indexes(spark, run
     photo = jpeg(comment=report([("P1", 90)]))
     run(jobs.index_photos, [("../my car.jpg", photo), ("a.JPG", photo), (None, photo), ("b.png", PNG)], embedded_report)
 
-    assert rows(spark.read.parquet(str(tmp_path / "out/rejected")).select("seq", "reason")) == [(1, "ending not allowed"), (2, "no name")]
-    assert rows(spark.read.parquet(str(tmp_path / "out/recognitions")).select("seq", "status")) == [(0, "ok"), (3, "failed")]
+    def written(name):
+        return spark.read.parquet(f"{tmp_path}/out/{name}")
+
+    assert rows(written("rejected").select("seq", "reason")) == [(1, "ending not allowed"), (2, "no name")]
+    assert rows(written("recognitions").select("seq", "status")) == [(0, "ok"), (3, "failed")]
     assert len(list((tmp_path / "out/indexes").glob("index_name=*"))) == 4
-    assert rows(spark.read.parquet(str(tmp_path / "out/indexes/index_name=names_by_plate"))) == [("P1", 0, "my_car.jpg", None, 0)]
+    assert rows(written("indexes/index_name=names_by_plate")) == [("P1", 0, "my_car.jpg", None, 0)]
 
 
 def test_publishing_a_folder_appends_its_files_unchecked(spark, tmp_path):

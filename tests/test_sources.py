@@ -43,7 +43,7 @@ def test_csv_reads_back_unchanged_but_for_empty_text(spark, tmp_path):
     texts = ["plain", " padded\t", "a,b", '"CA"', '""', "back\\slash", "two\nlines", "cr\rlf\r\n", "#", "é", None]
     data = [(place, value, 0.1) for place, value in enumerate(texts)]
     table = frame(spark, data, "id bigint, text string, ratio float")
-    sinks.write_csv(table.union(frame(spark, [(-1, "", None)], "id bigint, text string, ratio float")), str(tmp_path / "out"))
+    sinks.write_csv(table.union(spark.sql("SELECT -1, '', NULL")), str(tmp_path / "out"))
 
     assert rows(text.read_csv(spark, str(tmp_path / "out"), table.schema)) == [(-1, None, None), *rows(table)]
     assert {"-1,,", "0,plain,0.1"} <= set(text_lines(tmp_path / "out"))
@@ -51,8 +51,9 @@ def test_csv_reads_back_unchanged_but_for_empty_text(spark, tmp_path):
 
 def test_key_value_output_is_in_byte_order_across_its_files(spark, tmp_path):
     keys = ["", " a", '"q"', "B", "a", "é", "ｚ", "🚲"]
+    pairs = frame(spark, [(key, 1) for key in reversed(keys)], "k string, v int")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sinks.write_key_value(frame(spark, [(key, 1) for key in reversed(keys)], "k string, v int"), str(tmp_path / "out"))
+        sinks.write_key_value(pairs, str(tmp_path / "out"))
 
     assert len(list((tmp_path / "out").glob("part-*"))) > 1
     assert text_lines(tmp_path / "out") == [f"{key}\t1" for key in keys]
@@ -80,7 +81,11 @@ def test_a_failed_write_is_raised_after_the_others_have_ended(spark):
 
 @pytest.mark.parametrize(
     "files",
-    [{"a b+%41.jpg": b"one", "empty é": b"", "_DSC 0001.JPG": b"two", ".hidden.gz": b"three", "_none": b""}, {"only": b""}, {}],
+    [
+        {"a b+%41.jpg": b"one", "empty é": b"", "_DSC 0001.JPG": b"two", ".hidden.gz": b"three", "_none": b""},
+        {"only": b""},
+        {},
+    ],
 )
 def test_every_file_of_a_folder_is_read(spark, tmp_path, files):
     for name, content in files.items():

@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,10 +25,14 @@ from tests.support import assert_matches_sql, rows, stopped_before_publishing
 N_ARRIVALS = 3
 
 
+class Folders(NamedTuple):
+    store: str
+    restart: str
+
+
 @pytest.fixture
 def folders(tmp_path):
-    """A job's store and restart folder."""
-    return str(tmp_path / "store"), str(tmp_path / "restart")
+    return Folders(str(tmp_path / "store"), str(tmp_path / "restart"))
 
 
 @pytest.fixture
@@ -59,33 +64,40 @@ def run_with_restarts(start, restart):
         wait_for(start(part))
 
 
+def test_indexes_end_at_the_batch_result(spark, odd_data, arrive, folders):
+    run_with_restarts(lambda part: scans.stream_index_append(spark, arrive("scans", part), *folders), folders.restart)
+    lists = to_lists(results.index_items(spark, folders.store).read())
+    assert_matches_sql(lists, odd_data, expected.STREAM_INDEX_APPEND_SQL)
+
+
 @pytest.mark.parametrize(
-    ("job", "read", "sql"),
+    ("job", "table", "sql"),
     [
-        (scans.stream_index_append, lambda *store: to_lists(results.index_items(*store).read()), expected.STREAM_INDEX_APPEND_SQL),
-        (scans.stream_hourly_scan_counts, lambda *store: results.hourly_counts(*store).read(), expected.STREAM_HOURLY_SCAN_COUNTS_SQL),
-        (scans.stream_plate_visits, lambda *store: results.visits(*store).read(), expected.STREAM_PLATE_VISITS_SQL),
+        (scans.stream_hourly_scan_counts, results.hourly_counts, expected.STREAM_HOURLY_SCAN_COUNTS_SQL),
+        (scans.stream_plate_visits, results.visits, expected.STREAM_PLATE_VISITS_SQL),
     ],
-    ids=["indexes", "hourly counts", "visits"],
+    ids=["hourly counts", "visits"],
 )
-def test_scans_in_any_order_give_the_batch_result(spark, odd_data, arrive, folders, job, read, sql):
-    run_with_restarts(lambda part: job(spark, arrive("scans", part), *folders), folders[1])
-    assert_matches_sql(read(spark, folders[0]), odd_data, sql)
+def test_late_scans_count_however_late(spark, odd_data, arrive, folders, job, table, sql):
+    run_with_restarts(lambda part: job(spark, arrive("scans", part), *folders), folders.restart)
+    assert_matches_sql(table(spark, folders.store).read(), odd_data, sql)
 
 
 def test_watches_match_photos_whichever_arrives_first(spark, odd_data, arrive, folders):
     def start(part):
         return scans.stream_plate_watch(spark, arrive("scans", part), arrive("index_requests", part), *folders)
 
-    run_with_restarts(start, folders[1])
-    assert_matches_sql(results.alerts(spark, folders[0]).read(), odd_data, expected.STREAM_PLATE_WATCH_SQL)
+    run_with_restarts(start, folders.restart)
+    assert_matches_sql(results.alerts(spark, folders.store).read(), odd_data, expected.STREAM_PLATE_WATCH_SQL)
 
 
 def test_citations_are_counted_once(spark, odd_data, arrive, folders):
-    patents = table_path(odd_data, "patents")
-    run_with_restarts(lambda part: totals.stream_same_state_percent(spark, patents, arrive("citations", part), *folders), folders[1])
+    def start(part):
+        citations = arrive("citations", part)
+        return totals.stream_same_state_percent(spark, table_path(odd_data, "patents"), citations, *folders)
 
-    figures = with_percentage(results.state_counts(spark, folders[0]).read())
+    run_with_restarts(start, folders.restart)
+    figures = with_percentage(results.state_counts(spark, folders.store).read())
     assert_matches_sql(figures, odd_data, expected.STREAM_SAME_STATE_PERCENT_SQL)
 
 
@@ -97,10 +109,10 @@ def test_arriving_text_files_update_the_totals_and_the_quarantine(spark, tmp_pat
         records = build.write_text_files(tmp_path / "records", {f"f{part}": files[part]})
         return totals.stream_lookup_adjusted_sum(spark, records, side_file, *folders)
 
-    run_with_restarts(start, folders[1])
-    assert rows(results.adjusted_totals(spark, folders[0]).read()) == [("a", 3, 33), ("b", 1, 2), ("c", 1, 3)]
-    assert rows(results.rejected_records(spark, folders[0]).read()) == [("f1", "a,x", "bad value")]
-    assert rows(results.rejected_listings(spark, folders[0]).read()) == [("amounts", "broken", "bad amount")]
+    run_with_restarts(start, folders.restart)
+    assert rows(results.adjusted_totals(spark, folders.store).read()) == [("a", 3, 33), ("b", 1, 2), ("c", 1, 3)]
+    assert rows(results.rejected_records(spark, folders.store).read()) == [("f1", "a,x", "bad value")]
+    assert rows(results.rejected_listings(spark, folders.store).read()) == [("amounts", "broken", "bad amount")]
 
 
 def test_a_late_scan_joins_two_visits_while_the_job_runs(spark, tmp_path, folders):
@@ -113,29 +125,35 @@ def test_a_late_scan_joins_two_visits_while_the_job_runs(spark, tmp_path, folder
     [query] = scans.stream_plate_visits(spark, str(tmp_path / "scans"), *folders, interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert results.visits(spark, folders[0]).read().count() == 2
+        assert results.visits(spark, folders.store).read().count() == 2
         send(3, 30)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(results.visits(spark, folders[0]).read()) == [("A", build.START, build.at(minutes=60), 3, 93.0)]
+    assert rows(results.visits(spark, folders.store).read()) == [("A", build.START, build.at(minutes=60), 3, 93.0)]
 
 
 def test_a_subscriber_that_was_away_catches_up(spark, odd_data, arrive, folders):
+    def subscribe(name, part):
+        return scans.stream_subscriber(spark, name, arrive("scans", part), *folders)
+
     store, restart = folders
-    wait_for(scans.stream_subscriber(spark, "geotags", log := arrive("scans", 0), *folders))
-    run_with_restarts(lambda part: scans.stream_subscriber(spark, "plates", arrive("scans", part), *folders), f"{restart}/plates")
+    wait_for(subscribe("geotags", 0))
+    run_with_restarts(lambda part: subscribe("plates", part), f"{restart}/plates")
     assert spark.read.parquet(f"{store}/geotags").count() < spark.read.parquet(f"{store}/plates").count()
 
-    wait_for(scans.stream_subscriber(spark, "geotags", log, *folders))
+    wait_for(subscribe("geotags", N_ARRIVALS - 1))
     both = spark.read.parquet(f"{store}/plates").union(spark.read.parquet(f"{store}/geotags"))
     assert_matches_sql(both, odd_data, expected.STREAM_FANOUT_SUBSCRIBERS_SQL)
 
 
 def test_every_upload_is_published_with_a_receipt_or_rejected_once(spark, odd_data, arrive, tmp_path, folders):
     (store, restart), landing = folders, str(tmp_path / "landing")
-    run_with_restarts(lambda part: photos.stream_upload_publish(spark, arrive("uploads", part), landing, *folders), f"{restart}/landing")
 
+    def start(part):
+        return photos.stream_upload_publish(spark, arrive("uploads", part), landing, *folders)
+
+    run_with_restarts(start, f"{restart}/landing")
     messages = spark.read.parquet(landing).selectExpr("seq", "filename", "digest", "bigint(length(content)) AS n_bytes")
     assert_matches_sql(messages, odd_data, expected.STREAM_UPLOAD_PUBLISH_SQL)
     receipts = [json.loads(line) for (line,) in rows(spark.read.text(f"{store}/receipts"))]
@@ -150,11 +168,12 @@ def test_arriving_files_are_published_once_and_only_by_their_stream(spark, tmp_p
 
     def start(part):
         (folder / f"photo {part}").write_bytes(b"abc")
-        return photos.stream_folder_publish(spark, str(folder), landing, folders[1])
+        return photos.stream_folder_publish(spark, str(folder), landing, folders.restart)
 
-    run_with_restarts(start, folders[1])
+    run_with_restarts(start, folders.restart)
     digest = hashlib.md5(b"abc").hexdigest()
-    assert rows(spark.read.parquet(landing).drop("seq")) == [(f"photo {part}", digest, b"abc") for part in range(N_ARRIVALS)]
+    published = rows(spark.read.parquet(landing).drop("seq"))
+    assert published == [(f"photo {part}", digest, b"abc") for part in range(N_ARRIVALS)]
     with pytest.raises(ValueError, match="a stream writes"):
         publish_photo_folder(spark, str(folder), landing)
 
@@ -171,13 +190,13 @@ def test_the_worker_survives_bad_files_late_messages_and_a_stop_between_its_writ
         work("first", (5, "a.jpg", "d1", photo), (6, "b.jpg", "d1", photo), (7, "c.txt", "d2", b"text"))
     work("second", (1, "a.jpg", "d1", photo), (8, "d.png", "d3", build.PNG))
 
-    assert rows(results.sightings(spark, folders[0]).read()) == [
+    assert rows(results.sightings(spark, folders.store).read()) == [
         (1, 0, "a.jpg", "d1", "A", 90.0),
         (1, 1, "a.jpg", "d1", "B", 90.0),
         (6, 0, "b.jpg", "d1", "A", 90.0),
         (6, 1, "b.jpg", "d1", "B", 90.0),
     ]
-    assert rows(results.worker_log(spark, folders[0]).read().select("seq", "status", "geotag")) == [
+    assert rows(results.worker_log(spark, folders.store).read().select("seq", "status", "geotag")) == [
         *((seq, "ok", ("ok", 1.5, -2.0)) for seq in (1, 5, 6)),
         (7, "not_image", ("error", None, None)),
         (8, "failed", ("error", None, None)),
