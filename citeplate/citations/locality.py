@@ -12,6 +12,7 @@ from citeplate.citations import graph
 from citeplate.functions import ColumnOrName
 from citeplate.functions.ratios import percentage, share
 from citeplate.functions.text import null_if_empty, split_fields, split_key_value, strip
+from citeplate.operators.bags import collect_sorted
 from citeplate.operators.joins import lookup_join
 from citeplate.schemas import PATENT_FIELDS
 
@@ -42,29 +43,37 @@ def domestic_records(patents: DataFrame) -> DataFrame:
 def count_pairings(citations: DataFrame, records: DataFrame) -> DataFrame:
     """``state, total, same`` by cited state, over the citations between ``domestic_records``.
 
-    A citation counts once for every combination of its two patents' records. The combinations are
-    multiplied out as weights, so that a much-repeated record doesn't multiply rows.
+    A citation counts once for every combination of its two patents' records. Copies are multiplied out
+    as weights, so that a much-repeated record doesn't multiply rows.
     """
-    pairings = F.col("citing_copies") * F.col("cited_copies")
-    return (
-        graph.join_ends(citations, records)
-        .groupBy(F.col("cited_postate").alias("state"))
-        .agg(
-            F.sum(F.when(F.col("cited_postate").isNotNull(), pairings)).alias("total"),
-            F.sum(F.when(graph.is_same("postate"), pairings).otherwise(0)).alias("same"),
-        )
-        # A filter on the state would be pushed into one of the joins, and they could no longer share a lookup.
-        .where("total > 0")
-    )
+    return _weigh_pairings(graph.join_ends(citations, records).withColumn("count", F.lit(1)))
+
+
+def count_pairings_of_variants(citations: DataFrame, records: DataFrame) -> DataFrame:
+    """``count_pairings`` for records in which one number may have many different states.
+
+    Numbers with the same records form a class, and only the class goes through the joins. Its records,
+    at most one per state, are paired up once the citations have been counted per pair of classes.
+    """
+    variants = records.groupBy("ipatent").agg(collect_sorted(F.struct("postate", "copies")).alias("variants"))
+    classified = variants.withColumn("class", F.unhex(F.md5(F.to_json("variants"))))
+    joined = graph.join_ends(citations, classified.select("ipatent", "class"))
+    between_classes = joined.groupBy("citing_class", "cited_class").count().toDF("citing", "cited", "count")
 
+    class_records = classified.select(F.col("class").alias("ipatent"), F.inline("variants")).distinct()
+    with_cited = between_classes.join(graph.as_end(class_records, "cited"), "cited")
+    return _weigh_pairings(with_cited.join(graph.as_end(class_records, "citing"), "citing"))
 
-def same_state_percent(patents: DataFrame, citations: DataFrame) -> DataFrame:
+
+def same_state_percent(patents: DataFrame, citations: DataFrame, has_variants: bool = False) -> DataFrame:
     """``state, total, same, pct``: per cited state, its domestic citations and those from itself.
 
     A cited patent with a null state is left out, while a citing one counts in the total. States
-    compare exactly, and the empty string is one.
+    compare exactly, and the empty string is one. Set ``has_variants`` if the records of one number can
+    differ, as in a delivery; that changes the plan but not the result.
     """
-    return with_percentage(count_pairings(citations, domestic_records(patents)))
+    count = count_pairings_of_variants if has_variants else count_pairings
+    return with_percentage(count(citations, domestic_records(patents)))
 
 
 def same_state_fraction(states: DataFrame, citations: DataFrame, by: str = "cited") -> DataFrame:
@@ -103,3 +112,13 @@ def citations_as_text(citation_lines: DataFrame) -> DataFrame:
     """``citing, cited`` as the untrimmed text around each line's first comma."""
     citing, cited = split_key_value("line")
     return citation_lines.select(citing.alias("citing"), cited.alias("cited"))
+
+
+def _weigh_pairings(pairings: DataFrame) -> DataFrame:
+    weight = F.col("count") * F.col("citing_copies") * F.col("cited_copies")
+    counts = pairings.groupBy(F.col("cited_postate").alias("state")).agg(
+        F.sum(F.when(F.col("cited_postate").isNotNull(), weight)).alias("total"),
+        F.sum(F.when(graph.is_same("postate"), weight).otherwise(0)).alias("same"),
+    )
+    # A filter on the state would be pushed into one of the two joins, which then couldn't share their lookup.
+    return counts.where("total > 0")

@@ -29,7 +29,8 @@ def same_state_percent(
     Prints (state,total,same) for every state and writes state,pct lines to ``percent``.
     """
     refuse_existing(spark, output)
-    return _report_percent(*_read_graph(spark, patents, citations, from_text), output)
+    inputs = _read_graph(spark, patents, citations, from_text)
+    return _report(locality.same_state_percent(*inputs, has_variants=from_text), output)
 
 
 def same_state_fraction(
@@ -120,11 +121,9 @@ def sampled_same_state_percent(
     sample_citation_graph(
         spark, patents, citations, stored_patents, stored_citations, fraction, seed, from_text=from_text
     )
-    return _report_percent(
-        read_csv(spark, stored_patents, schemas.PATENTS),
-        read_delimited(spark, stored_citations, schemas.CITATION_FIELDS),
-        output,
-    )
+    sample = read_csv(spark, stored_patents, schemas.PATENTS)
+    touching = _read(spark, stored_citations, schemas.CITATION_FIELDS, from_text=True)
+    return _report(locality.same_state_percent(sample, touching, has_variants=from_text), output)
 
 
 def stage_citation_states(spark: SparkSession, patents: str, citations: str, staging_folder: str) -> DataFrame:
@@ -150,8 +149,8 @@ def audit_citation_graph(spark: SparkSession, patents: str, citations: str, outp
     return audit.summarize(*faults)
 
 
-def _report_percent(patents: DataFrame, citations: DataFrame, output: str) -> DataFrame:
-    figures = checkpoint(locality.same_state_percent(patents, citations).orderBy("state"))
+def _report(figures: DataFrame, output: str) -> DataFrame:
+    figures = checkpoint(figures.orderBy("state"))
     print_rows(figures.select("state", "total", "same"))
     write_delimited(figures.select("state", "pct"), f"{output}/percent")
     return figures

@@ -1,6 +1,8 @@
 """Jobs over photos. ``uploads`` is a Parquet table of ``schemas.UPLOADS``; a landing table will do too."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeplate import schemas
@@ -17,6 +19,8 @@ from citeplate.sources.folders import read_files
 from citeplate.sources.sinks import write_table
 from citeplate.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def publish_photo_folder(spark: SparkSession, folder: str, landing: str) -> DataFrame:
     """Append every file of a folder to a landing table as a message, with no check of names or content.
@@ -46,7 +50,7 @@ def index_photos(
     files = read_table(spark, uploads, schemas.UPLOADS)
     recognized = recognition.with_plates(admitted_messages(files), recognizer, threshold).drop("content")
     recognized = quarantine.set_aside_while(
-        lambda: write_table(recognized, f"{output}/recognitions"), rejected_uploads(files), output
+        lambda: _write_outcomes(recognized, f"{output}/recognitions"), rejected_uploads(files), output
     )
     return indexes.write_lists(indexes.build_lists(explode_plates(recognized)), f"{output}/indexes")
 
@@ -61,7 +65,7 @@ def recognize_plates(
     """Write every file's status, likely plates and reason for failure to ``recognitions``."""
     refuse_existing(spark, output)
     recognized = recognition.with_plates(read_table(spark, uploads, schemas.UPLOADS), recognizer, threshold)
-    return write_table(recognized.select("seq", "status", "plates", "error"), f"{output}/recognitions")
+    return _write_outcomes(recognized.select("seq", "status", "plates", "error"), f"{output}/recognitions")
 
 
 def archive_reports(
@@ -74,7 +78,7 @@ def archive_reports(
     refuse_existing(spark, output)
     reports = recognition.with_reports(read_table(spark, uploads, schemas.UPLOADS), recognizer)
     images = reports.where(F.col("image_format").isNotNull()).withColumn("digest", content_digest("content"))
-    return write_table(images.drop("content"), f"{output}/reports")
+    return _write_outcomes(images.drop("content"), f"{output}/reports")
 
 
 def geotag_photos(spark: SparkSession, uploads: str, output: str) -> DataFrame:
@@ -93,3 +97,13 @@ def extract_exif(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     tagged = write_table(tagged, f"{output}/exif")
     quarantine.set_aside(exif.damaged_files(tagged), output)
     return exif.tag_rows(tagged)
+
+
+def _write_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
+    """Store a recogniser's outcomes. Its failures don't stop the job, so a warning says how many there were."""
+    written = Observation()
+    failures = F.count("error").alias("n_failed"), F.min("error").alias("example")
+    stored = write_table(outcomes.observe(written, *failures), path)
+    if written.get["n_failed"]:
+        logger.warning("recognition failed for %(n_failed)d images, for example with: %(example)s", written.get)
+    return stored

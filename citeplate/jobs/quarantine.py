@@ -1,11 +1,15 @@
 """What happens to the input lines that a job can't use."""
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from citeplate.sources.sinks import write_together
 
+logger = logging.getLogger(__name__)
+
 
 class BadInput(ValueError):
     """A strict run met a line that it can't use."""
@@ -19,7 +23,10 @@ def fail_on_any(rejected: DataFrame) -> None:
 
 def set_aside(rejected: DataFrame, output: str) -> None:
     """Keep rejected rows as the table ``rejected`` of a job's output folder."""
-    rejected.write.parquet(f"{output}/rejected")
+    written = Observation()
+    rejected.observe(written, F.count("*").alias("n_rows")).write.parquet(f"{output}/rejected")
+    if n_rows := written.get["n_rows"]:
+        logger.warning("%d rows were set aside in %s/rejected", n_rows, output)
 
 
 def set_aside_while(work: Callable[[], DataFrame], rejected: DataFrame, output: str) -> DataFrame:

@@ -54,10 +54,13 @@ def test_percent_from_text_keeps_quotes_and_adds_none(spark, folders, out):
     assert text_lines(f"{out}/percent") == ['"",0.0', '"CA",33.33333333333333', '"NY",0.0', '"TX",100.0']
 
 
-def test_repeated_records_multiply_the_percent_counts(spark):
-    patents = frame(spark, [patent(1, postate="CA")] * 3 + [patent(2, postate="CA")] * 2, schemas.PATENTS)
-    citations = frame(spark, [(2, 1)], schemas.CITATIONS)
-    assert rows(locality.same_state_percent(patents, citations)) == [("CA", 6, 6, 100.0)]
+@pytest.mark.parametrize("has_variants", [False, True])
+def test_repeated_and_differing_records_multiply_the_percent_counts(spark, has_variants):
+    records = [patent(1, postate="CA")] * 3 + [patent(2, postate="CA")] * 2 + [patent(2, postate="NY"), patent(2)]
+    citations = frame(spark, [(2, 1), (1, 2), (1, 2)], schemas.CITATIONS)
+
+    figures = locality.same_state_percent(frame(spark, records, schemas.PATENTS), citations, has_variants)
+    assert rows(figures) == [("CA", 24, 18, 75.0), ("NY", 6, 0, 0.0)]
 
 
 def test_fraction_counts_foreign_and_unknown_citers(spark, folders, out):
