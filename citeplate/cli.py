@@ -26,7 +26,7 @@ def run_plan(spark: SparkSession, plan: str, data_folder: str, output: str) -> N
     """Run a ready-made plan over a data folder and write its result as a Parquet table."""
     known = plans.catalog()
     if plan not in known:
-        raise ValueError(f"there is no plan named {plan!r}; choose from {', '.join(known)}")
+        raise ValueError(f"there is no plan named {plan!r}; run-plan --help lists them")
     refuse_existing(spark, output)
     known[plan](spark, data_folder).write.parquet(output)
 
@@ -94,9 +94,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citeplate", description="Run one of the library's jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in (*BATCH_JOBS, *STREAMING_JOBS):
-        description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=_plan_list() if job is run_plan else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -104,6 +107,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _plan_list() -> str:
+    return "plans:\n" + "\n".join(f"  {name}\n      {_summary(plan)}" for name, plan in plans.catalog().items())
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A parameter without a default is a positional argument; any other is an option."""
     name, kind, default = parameter.name, parameter.annotation, parameter.default

@@ -11,6 +11,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark.sparkContext, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if an output would land on an earlier result."""
     for path in paths:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeplate import schemas
+from citeplate.sources import filesystem
 
 TABLE_ENDING = ".parquet"
 
@@ -15,11 +16,6 @@ def table_path(data_folder: str, name: str) -> str:
     return f"{str(data_folder).rstrip('/')}/{name}{TABLE_ENDING}"
 
 
-def is_table(path: str) -> bool:
-    """Inputs that may come as text or as Parquet are told apart by the ending of their path."""
-    return path.rstrip("/").endswith(TABLE_ENDING)
-
-
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -31,7 +27,7 @@ def load(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table as a stream of the files that are added to it."""
-    if is_table(path):
-        # A file stream accepts a folder or a pattern; as a pattern, the table may be a single file too.
-        path = path.rstrip("/").removesuffix(TABLE_ENDING) + "{" + TABLE_ENDING + "}"
+    if filesystem.is_file(spark, path):
+        # A file stream accepts a folder or a pattern, so a single file is given as a pattern for itself.
+        path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)

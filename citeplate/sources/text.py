@@ -15,7 +15,7 @@ from citeplate.functions.filenames import name_in_uri
 from citeplate.functions.text import parse_field, split_fields, unquote_fields
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.ordering import Preceding, with_preceding
-from citeplate.sources.tables import MAX_BYTES_PER_BATCH, is_table, read_table, stream_table
+from citeplate.sources.tables import MAX_BYTES_PER_BATCH, TABLE_ENDING, read_table, stream_table
 from citeplate.workspace import materialize
 
 # Quotes only the values that need it and keeps white space, so that written rows read back unchanged.
@@ -24,14 +24,14 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line``: the lines of a text input, in no particular order."""
-    if is_table(path):
+    if _is_archive(path):
         return read_table(spark, path, schemas.LINES).select("file_name", "line")
     return spark.read.text(path).select(*_line_columns())
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` as a stream of the files that keep arriving."""
-    if is_table(path):
+    if _is_archive(path):
         return stream_table(spark, path, schemas.LINES).select("file_name", "line")
     files = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(path)
     return files.select(*_line_columns())
@@ -44,7 +44,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     line counts turn those into numbers over the folder. That costs a stored copy of the lines, so
     prefer ``read_lines`` where order doesn't matter.
     """
-    if is_table(path):
+    if _is_archive(path):
         return read_table(spark, path, schemas.LINES)
     split = ["file_path", "file_block_start"]
     lines = materialize(
@@ -84,5 +84,9 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=True, lineSep="\n")
 
 
+def _is_archive(path: str) -> bool:
+    return path.rstrip("/").endswith(TABLE_ENDING)
+
+
 def _line_columns() -> list[Column]:
     return [name_in_uri("_metadata.file_path").alias("file_name"), F.col("value").alias("line")]

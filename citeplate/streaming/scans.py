@@ -14,6 +14,7 @@ from citeplate.operators.joins import lookup_join
 from citeplate.plates import activity, indexes
 from citeplate.plates.requests import next_sightings, plate_requests
 from citeplate.plates.sightings import SIGHTING_COLUMNS, sightings
+from citeplate.session import session_settings
 from citeplate.sources.tables import stream_table
 from citeplate.streaming import results
 from citeplate.streaming.runner import Batch, append_to, for_each_batch
@@ -21,6 +22,9 @@ from citeplate.streaming.runner import Batch, append_to, for_each_batch
 SUBSCRIBERS = ("plates", "geotags")
 DELIVERIES = "subscriber string, seq bigint, digest string, has_result boolean"
 
+# Tasks reduce their scans to one row per hour, and every state partition costs a file per batch.
+HOURLY_STATE_PARTITIONS = 8
+
 
 def stream_index_append(
     spark: SparkSession,
@@ -58,8 +62,9 @@ def stream_hourly_scan_counts(
     """
     changed_hours = activity.hourly_counts(_stream_scans(spark, scans))
     counts = results.hourly_counts(spark, store)
-    # A replayed batch must run again to rebuild the query's state. Upserting its hours again is harmless.
-    return [for_each_batch(changed_hours, lambda batch: counts.merge(batch.rows), restart, interval, "update")]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": HOURLY_STATE_PARTITIONS}):
+        # A replayed batch must run again to rebuild the query's state. Upserting its hours again is harmless.
+        return [for_each_batch(changed_hours, lambda batch: counts.merge(batch.rows), restart, interval, "update")]
 
 
 def stream_plate_visits(

@@ -4,6 +4,7 @@ import pytest
 
 from citeplate import cli, schemas
 from citeplate.photos.recognizers import DEFAULT_RECOGNIZER, CommandRecognizer, embedded_report
+from citeplate.plans import catalog
 from citeplate.streaming import results
 from tests.builders import scan, write_parquet, write_text_files
 from tests.support import rows, text_lines
@@ -55,3 +56,10 @@ def test_a_plan_runs_by_name(spark, odd_data, tmp_path):
     assert cli.main(["run-plan", "no_such_plan", odd_data, str(tmp_path / "out")]) == 1
     assert cli.main(["run-plan", "locality_by_lag", odd_data, str(tmp_path / "out")]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "out")))
+
+
+def test_help_lists_every_plan_with_its_purpose(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        parse("run-plan", "--help")
+    printed = capsys.readouterr().out
+    assert all(f"  {name}\n      {plan.__doc__[:30]}" in printed for name, plan in catalog().items())

@@ -10,8 +10,10 @@ import pytest
 
 from citeplate import schemas
 from citeplate.citations import communities, predictions
+from citeplate.citations.samples import estimate_percent
 from citeplate.plans import common_sql as sql
 from citeplate.plans import graph, indexes, locality, lookups, plates, samples
+from citeplate.plans.inputs import graph_tables
 from citeplate.plates.regions import photo_regions
 from tests.builders import frame, gps, patent, scan
 from tests.support import assert_same_rows, connect, rows
@@ -100,6 +102,12 @@ def test_estimated_percentages_are_within_sampling_error(spark, sample_data):
         assert std_error == pytest.approx(math.sqrt(est_pct * (100 - est_pct) / n_sampled))
 
 
+def test_an_estimate_from_all_citations_is_exact(spark, odd_data):
+    found = estimate_percent(*graph_tables(spark, odd_data), fraction=1).drop("std_error")
+    truth = exact(odd_data, f"SELECT state, total, pct FROM ({samples.SAMPLE_ERROR_BY_STATE_SQL})")
+    assert_same_rows(rows(found), truth)
+
+
 def modularity(links, community):
     inside = sum(community[low] == community[high] for low, high in links)
     volumes = Counter(community[end] for link in links for end in link)
@@ -128,6 +136,12 @@ def test_communities_never_split_a_clique(spark, tiny_limits):
     assert modularity(links, community) >= 0.35
 
 
+def test_pieces_that_no_walk_reaches_are_communities_of_their_own(spark):
+    triangles = [(start + n, start + (n + 1) % 3) for start in range(0, 90, 3) for n in range(3)]
+    found = communities.communities(frame(spark, triangles, schemas.CITATIONS), n_seeds=2)
+    assert rows(found) == [(number, number - number % 3, 3) for number in range(90)]
+
+
 def test_same_state_model_scores_every_held_out_citation(spark, data):
     statement = f"""
         SELECT DISTINCT citing, cited, a.state = b.state FROM {sql.LOCATED_CITATIONS}
@@ -228,3 +242,12 @@ def test_a_region_can_span_the_180th_meridian(spark):
 
     assert first[1:] == second[1:] != third[1:] == fourth[1:]
     assert abs(first[3]) == pytest.approx(180)
+
+
+def test_regions_are_found_within_one_town(spark):
+    sites = [(48 + 0.01 * (n % 3) + 0.0001 * n, 11) for n in range(15)]
+    scans = frame(spark, [scan(seq, tags=gps(*site)) for seq, site in enumerate(sites)], schemas.SCANS)
+    region = {int(digest[1:]): region_id for digest, region_id, *_ in rows(photo_regions(scans, max_regions=3))}
+
+    assert len(set(region.values())) == 3
+    assert all(region[n] == region[n % 3] for n in region)

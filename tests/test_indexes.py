@@ -6,11 +6,12 @@ import pytest
 
 from citeplate import schemas
 from citeplate.jobs import indexes as jobs
+from citeplate.plans import indexes as plans
 from citeplate.plates import indexes, requests
 from citeplate.plates.photo_index import PhotoIndex
 from citeplate.plates.sightings import sightings
 from tests.builders import START, frame, scan, write_parquet
-from tests.support import Stopped, rows, stopped_before_publishing, text_lines
+from tests.support import Stopped, assert_same_rows, connect, rows, stopped_before_publishing, text_lines
 
 SCANS = [
     scan(1, ("P1", 90), ("P2", 86), filename="a.jpg", digest="d1"),
@@ -84,6 +85,18 @@ def test_each_distinct_lookup_of_a_known_index_gets_one_json_response(spark, sca
     ]
 
 
+def test_responses_to_odd_requests_parse_back_to_their_lists(spark, odd_data):
+    statement = f"""
+        SELECT index_name, index_key, list(entry ORDER BY list_pos) FILTER (entry IS NOT NULL)
+        FROM ({plans.INDEX_LOOKUP_SQL}) WHERE index_name <> 'plates_by_owner' GROUP BY ALL"""
+
+    found = []
+    for index_name, _, _, response in rows(plans.results_to_json(spark, odd_data)):
+        key, items = json.loads(response).values()
+        found.append((index_name, key, items and [item["plate"] if isinstance(item, dict) else item for item in items]))
+    assert_same_rows(found, connect(odd_data).sql(statement).fetchall())
+
+
 def test_a_long_list_continues_in_further_responses(spark, lists):
     answers = requests.look_up(lists, frame(spark, request_rows(("names_by_plate", "P1")), schemas.INDEX_REQUESTS))
     assert [json.loads(row[-1]) for row in rows(requests.responses(answers, page_size=2))] == [

@@ -255,3 +255,17 @@ def test_sample_positions_follow_from_the_extracted_tags(spark, sample_data):
     located = plans.photo_geotags(spark, sample_data).where("status = 'ok'").drop("status")
     assert_same_rows(rows(located), [row for row in expected if None not in row])
     assert not located.isEmpty()
+
+
+def test_the_worker_logs_every_admitted_upload_as_the_batch_jobs_see_it(spark, odd_data):
+    admitted = connect(odd_data).sql(f"SELECT seq, filename, digest FROM ({sql.MESSAGES})").fetchall()
+    status = dict(rows(plans.recognize_plates(spark, odd_data).drop("plates")))
+
+    logged = streams.stream_consume(spark, odd_data).select("seq", "filename", "digest", "status")
+    assert_same_rows(rows(logged), [(*message, status[message[0]]) for message in admitted])
+
+
+def test_every_image_gets_the_external_programs_report_or_an_error(spark, odd_data):
+    images = plans.classify_image_format(spark, odd_data).where("image_format IS NOT NULL")
+    archived = plans.recognize_plates_from_pixels(spark, odd_data).where("(report IS NULL) != (error IS NULL)")
+    assert rows(archived.select("seq")) == rows(images.select("seq"))
