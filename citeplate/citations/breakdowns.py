@@ -16,6 +16,7 @@ from citeplate.functions import ColumnOrName
 from citeplate.functions.ratios import percentage, share
 from citeplate.functions.text import null_if_empty
 from citeplate.operators.joins import lookup_join
+from citeplate.operators.sizing import measured
 from citeplate.workspace import checkpoint_and_measure, materialize
 
 ATTRIBUTES = ("country", "postate", "assignee", "nclass", "subcat", "cat")
@@ -150,8 +151,8 @@ def matched_controls(patents: DataFrame, citations: DataFrame) -> DataFrame:
     members = graph.as_end(located, "citing").withColumnRenamed("citing_state", "state")
     cohort_sizes = members.groupBy(*cohort).agg(F.count("*").alias("n_members"))
     state_sizes = members.groupBy(*cohort, "state").agg(F.count("*").alias("n_local_members"))
-    sized = lookup_join(citers, cohort_sizes, cohort)
-    sized = lookup_join(sized, state_sizes, [*cohort, "state"], "left", profile=citers)
+    sized = lookup_join(citers, measured(cohort_sizes), cohort)
+    sized = lookup_join(sized, measured(state_sizes), [*cohort, "state"], "left", profile=citers)
 
     n_controls = F.col("n_members") - F.col("total") - F.col("cited_in_cohort")
     n_local_controls = F.zeroifnull("n_local_members") - F.col("same") - F.col("cited_in_cohort")

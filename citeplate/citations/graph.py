@@ -77,5 +77,7 @@ def join_ends(
     most rows in ``profile``, by default in ``citations`` itself.
     """
     profile = citations if profile is None else profile
-    with_cited = lookup_join(citations, as_end(patent_nodes, "cited"), "cited", cited, profile)
-    return lookup_join(with_cited, as_end(patent_nodes, "citing"), "citing", citing, profile)
+    # An inner join goes first, so that fewer rows are left for the other.
+    for end, how in sorted([("cited", cited), ("citing", citing)], key=lambda join: join[1] != "inner"):
+        citations = lookup_join(citations, as_end(patent_nodes, end), end, how, profile)
+    return citations

@@ -14,10 +14,10 @@ from citeplate.workspace import checkpoint, checkpoint_and_measure, materialize
 def pagerank(citations: DataFrame, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``ipatent, score`` after exactly ``n_iterations`` of PageRank from equal scores. They sum to 1.
 
-    In every iteration, what isn't passed along a citation is shared equally by all nodes. That share
-    depends on a sum over the whole graph, which would force a stop after each iteration. So instead one
-    unit is sent out from every node and followed step by step, and the steps are weighted afterwards.
-    Few chains of citations are long, so the later steps touch only a small part of the graph.
+    In every iteration, what isn't passed along a citation is shared equally by all nodes, so a score is
+    a weighted sum of what reaches the node over 0, 1, 2, ... citations. One unit is therefore sent out
+    from every node and followed step by step, and the steps are weighted afterwards. Few chains of
+    citations are long, so the later steps shuffle only a small part of the graph.
     """
     edges = materialize(graph.edges(citations).toDF("node", "target"))
     ends = edges.select("node", F.lit(1).alias("n_out")).union(edges.select("target", F.lit(0)))

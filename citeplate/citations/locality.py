@@ -14,6 +14,7 @@ from citeplate.functions.ratios import percentage, share
 from citeplate.functions.text import null_if_empty, split_fields, split_key_value, strip
 from citeplate.operators.bags import collect_sorted
 from citeplate.operators.joins import lookup_join
+from citeplate.operators.sizing import measured
 from citeplate.schemas import PATENT_FIELDS
 
 STATE_COUNTS = "state string, total bigint, same bigint"
@@ -96,7 +97,7 @@ def parse_state_lines(patent_lines: DataFrame) -> DataFrame:
     """
     headers = patent_lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")).select("line_no")
     fields = split_fields("line")
-    return lookup_join(patent_lines, headers, "line_no", "left_anti").withColumns(
+    return lookup_join(patent_lines, measured(headers), "line_no", "left_anti").withColumns(
         {"ipatent": strip(F.get(fields, 0)), "state": strip(F.get(fields, STATE_FIELD))}
     )
 

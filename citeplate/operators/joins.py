@@ -26,7 +26,7 @@ class Salting:
     """Spreads the rows of hot keys over ``n_salts`` join keys. Without hot keys it changes nothing."""
 
     key: Sequence[str]
-    hot_hashes: Sequence[int] = ()
+    is_hot: Column | None = None
     n_salts: int = 1
 
     @classmethod
@@ -34,8 +34,10 @@ class Salting:
         """Find the most frequent keys of ``rows``, null included."""
         if has_small_input(rows):
             return cls(key)
+        # Hashes depend on the type, and both sides of a join must agree on which keys are hot.
+        key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
         hottest = (
-            rows.select(F.xxhash64(*key).alias("hash"))
+            rows.select(key_hash.alias("hash"))
             .sample(PROFILE_FRACTION, seed=0)
             .groupBy("hash")
             .count()
@@ -43,30 +45,33 @@ class Salting:
             .orderBy(F.desc("count"), "hash")
             .take(MAX_HOT_KEYS)
         )
+        if not hottest:
+            return cls(key)
         # Salts land on partitions by hash, so several per partition are needed to even them out.
-        return cls(key, [row["hash"] for row in hottest], 4 * shuffle_partitions(rows.sparkSession))
+        return cls(key, key_hash.isin([row["hash"] for row in hottest]), 4 * shuffle_partitions(rows.sparkSession))
 
     @property
     def join_key(self) -> list[str]:
-        return [*self.key, SALT] if self.hot_hashes else list(self.key)
+        return list(self.key) if self.is_hot is None else [*self.key, SALT]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one salt. The input partition parts exact copies, and is the same on a retry."""
-        if not self.hot_hashes:
+        """Give each row one salt.
+
+        It comes from the row and its input partition, so exact copies are spread too, and a retried
+        task sends every row where the first attempt did.
+        """
+        if self.is_hot is None:
             return rows
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.n_salts))
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt that ``scatter`` can give its key."""
-        if not self.hot_hashes:
+        if self.is_hot is None:
             return rows
-        last_salt = F.when(self._is_hot(), self.n_salts - 1).otherwise(0)
+        last_salt = F.when(self.is_hot, self.n_salts - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin(*self.hot_hashes)
-
 
 def lookup_join(
     rows: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.operators.joins import lookup_join
+from citeplate.operators.sizing import measured
 
 # 64 bytes of bits and a block number per 24 keys: 3 bytes a key, and about 3 false hits in 10,000.
 WORDS_PER_BLOCK = 8
@@ -24,7 +25,7 @@ def build_key_filters(keys: DataFrame, name: str, key: str) -> DataFrame:
     """One filter per value of column ``name``, sized for its number of rows. ``keys`` is read twice."""
     sizes = keys.groupBy(name).agg(F.ceil(F.count("*") / KEYS_PER_BLOCK).alias("n_blocks"))
     return (
-        lookup_join(keys, sizes, name)
+        lookup_join(keys, measured(sizes), name)
         .withColumns(_placement(key))
         .groupBy(name, "n_blocks", "block_no")
         .agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()))
@@ -33,7 +34,7 @@ def build_key_filters(keys: DataFrame, name: str, key: str) -> DataFrame:
 
 def probe_key_filters(probes: DataFrame, filters: DataFrame, name: str, key: str, result: str) -> DataFrame:
     """Add ``result`` to distinct ``probes``: false if the key is surely absent or its filter unknown."""
-    placed = lookup_join(probes, filters.select(name, "n_blocks").distinct(), name, "left")
+    placed = lookup_join(probes, measured(filters.select(name, "n_blocks").distinct()), name, "left")
     matched = placed.withColumns(_placement(key)).join(filters.drop("n_blocks"), [name, "block_no"], "left")
     all_set = F.expr(" AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items()))
     return matched.select(*probes.columns, F.ifnull(all_set, F.lit(False)).alias(result))

@@ -1,10 +1,12 @@
-"""Size checks that pick an operator's form and its number of tasks. They go by file sizes, so no job runs.
+"""Size checks that pick an operator's form and its number of tasks. They go by the sizes of files.
 
 "Small" means within ``spark.sql.autoBroadcastJoinThreshold``; with that set to -1 nothing is small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeplate.workspace import materialize
+
 # Compressed bytes. Narrow rows such as edges take only a few each.
 INPUT_BYTES_PER_TASK = 4 * 1024 * 1024
 
@@ -14,6 +16,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _small_bytes(rows.sparkSession)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows``, stored first if its estimate is large.
+
+    Spark expects an aggregate to be as large as its input. Storing one that is likely to be tiny gives
+    it its real size, so that a join can broadcast it instead of shuffling the other side.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that ``rows`` is computed from is so small that no key can hold a task up."""
     return _input_bytes(rows) <= _small_bytes(rows.sparkSession)
@@ -31,8 +42,10 @@ def task_count(rows: DataFrame) -> int:
 
 
 def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+    """The size of the tables that ``rows`` is computed from, each counted once."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(table.stats().sizeInBytes() for table in tables.values())
 
 
 def _small_bytes(spark: SparkSession) -> int:

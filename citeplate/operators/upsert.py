@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.sources.stored import StoredTable
-from citeplate.workspace import materialize
+from citeplate.workspace import materialize, materialize_and_measure
 
 
 def classify_delivery(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,7 +29,10 @@ def upsert(table: StoredTable, delivered: DataFrame, key: Sequence[str]) -> Data
     Extra columns of ``delivered`` are returned but not stored.
     """
     before = table.read()
-    outcome = materialize(classify_delivery(before, materialize(delivered), key))
-    table.merge(outcome.where(F.col("action") != "unchanged").select(*before.columns))
+    is_change = F.col("action") != "unchanged"
+    classified = classify_delivery(before, materialize(delivered), key)
+    outcome, found = materialize_and_measure(classified, n_changes=F.count_if(is_change))
+    if found["n_changes"]:
+        table.merge(outcome.where(is_change).select(*before.columns))
     kept = before.join(outcome, list(key), "left_anti").withColumn("action", F.lit("kept"))
     return outcome.unionByName(kept, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from citeplate.functions.filenames import name_in_uri
 from citeplate.functions.text import parse_field, split_fields, unquote_fields
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.ordering import Preceding, with_preceding
+from citeplate.operators.sizing import measured
 from citeplate.sources.tables import MAX_BYTES_PER_BATCH, TABLE_ENDING, read_table, stream_table
 from citeplate.workspace import materialize
 
@@ -57,7 +58,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
     starts = with_preceding(splits, [], split, lines_before=Preceding.sum("n_lines"))
     line_no = F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1
-    return lookup_join(lines, starts, split).select(line_no.alias("line_no"), "file_name", "line")
+    return lookup_join(lines, measured(starts), split).select(line_no.alias("line_no"), "file_name", "line")
 
 
 def parse_delimited(lines: DataFrame, fields: Mapping[str, str], keep_quotes: bool = False) -> DataFrame:

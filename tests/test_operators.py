@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citeplate.operators import bags, components, joins, key_filter, sampling
 from citeplate.operators.logistic import fit_probability
 from citeplate.operators.ordering import Preceding, with_position, with_preceding
+from citeplate.operators.sizing import fits_broadcast, measured
 from citeplate.operators.walks import EdgeCache, walk
 from citeplate.session import session_settings
 from tests.builders import frame
@@ -41,6 +42,11 @@ def test_salted_lookup_equals_a_plain_join(spark, tiny_limits, how):
     assert rows(joined) == rows(facts.join(lookup, "key", how))
 
 
+def test_salting_keeps_the_matches_between_keys_of_different_types(spark, tiny_limits):
+    facts = frame(spark, [(1, n) for n in range(30)], "key int, value int")
+    assert joins.lookup_join(facts, frame(spark, [(1,), (2**40,)], "key bigint"), "key").count() == 30
+
+
 def test_lookup_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark, skewed):
     lookup = spark.range(5000).selectExpr("id AS key", "id AS value")
     assert largest_partition_share(skewed.join(lookup, "key")) > 0.5
@@ -54,6 +60,12 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(joins.lookup_join(facts, spark.range(1_000_000_000), "id", "left"))
 
 
+def test_a_small_aggregate_of_a_large_table_is_broadcast_once_measured(spark):
+    parities = spark.range(3_000_000).groupBy((F.col("id") % 2).alias("id")).count()
+    assert not fits_broadcast(parities)
+    assert fits_broadcast(measured(parities))
+
+
 def test_lookup_join_refuses_a_join_that_salting_would_break(spark):
     with pytest.raises(ValueError, match="full"):
         joins.lookup_join(spark.range(1), spark.range(1), "id", "full")
