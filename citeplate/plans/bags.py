@@ -1,4 +1,4 @@
-"""Plans that nest the citation graph into bags."""
+"""Plans that nest rows into bags, or take bags apart."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +42,12 @@ GROUP BY postate, page_no, n_values
 
 
 def flatten_bag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per patent again, with the page of its state's bag that it is on."""
-    return flatten(group_to_bags(spark, sf_dir).drop("n_values"), "bag", "ipatent")
+    """One row per fraction in the scans' latitude tags, for tracking down cameras that write bad ones."""
+    fractions = flatten(load(spark, sf_dir, "scans").select("seq", "gps.latitude"), "latitude", "fraction")
+    return fractions.select("seq", "fraction.*")
 
 
-FLATTEN_BAG_SQL = f"SELECT postate, page_no, unnest(bag) AS ipatent FROM ({GROUP_TO_BAGS_SQL})"
+FLATTEN_BAG_SQL = "SELECT seq, unnest(gps.latitude, recursive := true) FROM scans"
 
 
 def cogroup_patent_citations(spark: SparkSession, sf_dir: str) -> DataFrame:
