@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from citeplate import plans
-from citeplate.jobs import deliveries, indexes, locality, lookups, photos
+from citeplate.jobs import deliveries, indexes, locality, lookups, photos, stores
 from citeplate.photos.recognizers import CommandRecognizer, Recognizer
 from citeplate.session import build_session
 from citeplate.sources.filesystem import refuse_existing
@@ -60,6 +60,8 @@ BATCH_JOBS = (
     indexes.build_key_filters,
     indexes.screen_lookups,
     indexes.merge_index_increment,
+    stores.answer_live_lookups,
+    stores.export_stream_table,
     run_plan,
 )
 STREAMING_JOBS = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeplate.functions import ColumnOrName, as_column
 
 # The file endings that the upload service admits. Case matters.
-ALLOWED_ENDINGS = ("gif", "jpeg", "jpg", "pdf", "png", "txt")
+ALLOWED_ENDINGS = ("txt", "pdf", "png", "jpg", "jpeg", "gif")
 
 
 def file_ending(name: ColumnOrName) -> Column:

@@ -45,7 +45,12 @@ def answer_lookups(spark: SparkSession, indexes: str, requests: str, output: str
     """Answer a table of requests from stored indexes, with one JSON line per distinct lookup in ``responses``."""
     refuse_existing(spark, output)
     asked = read_table(spark, requests, schemas.INDEX_REQUESTS)
-    answers = materialize(look_up(read_table(spark, indexes, LISTS), asked))
+    return write_responses(look_up(read_table(spark, indexes, LISTS), asked), output)
+
+
+def write_responses(answers: DataFrame, output: str) -> DataFrame:
+    """The last step of the lookup jobs: write the answers' JSON responses, and return the answers."""
+    answers = materialize(answers)
     responses(answers).select("response").write.text(f"{output}/responses")
     return answers
 

@@ -74,7 +74,7 @@ MESSAGES = r"""
 SELECT seq, md5(content) AS digest, content,
     trim(regexp_replace(regexp_replace(uploads.filename, '[/ \t-\r]+', '_', 'g'), '[^A-Za-z0-9_.-]', '', 'g'), '._')
         AS filename
-FROM uploads WHERE regexp_matches(uploads.filename, '\.(gif|jpeg|jpg|pdf|png|txt)$')
+FROM uploads WHERE regexp_matches(uploads.filename, '\.(txt|pdf|png|jpg|jpeg|gif)$')
 """
 
 IS_READABLE = "coalesce(CASE WHEN json_valid(report) THEN json_type(report) = 'OBJECT' END, false)"

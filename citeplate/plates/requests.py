@@ -22,6 +22,11 @@ RESPONSE_PAGE_SIZE = 100_000
 SLICE_PAGE_SIZE = 256
 
 
+def asked_for(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """The items of the lists that some request names."""
+    return lookup_join(items, requests.select(*LIST_KEY).distinct(), LIST_KEY, "left_semi")
+
+
 def look_up(lists: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct lookup with its whole list and its ``n_requests``.
 
@@ -56,7 +61,7 @@ def slices(lists: DataFrame, requests: DataFrame) -> DataFrame:
     """
     bounds = [*LIST_KEY, "start_pos", "end_pos"]
     asked = requests.select(*bounds).fillna({"start_pos": 0, "end_pos": -1}).distinct()
-    items = lookup_join(lists, _asked_keys(requests), LIST_KEY, "left_semi")
+    items = asked_for(lists, requests)
     sized = lookup_join(asked, items.groupBy(*LIST_KEY).agg(F.count("*").alias("length")), LIST_KEY)
     stretches = sized.selectExpr(
         *bounds,
@@ -88,8 +93,7 @@ def replay(sightings: DataFrame, requests: DataFrame) -> DataFrame:
     """
     dated = postings(sightings.where(F.col("uploaded_at").isNotNull()), "uploaded_at")
     items = dated.groupBy(*ITEM_KEY).agg(F.min("uploaded_at").alias("at"))
-    additions = materialize(items.groupBy(*LIST_KEY, "at").agg(F.count("*").alias("n_added")))
-    additions = lookup_join(additions, _asked_keys(requests), LIST_KEY, "left_semi")
+    additions = asked_for(materialize(items.groupBy(*LIST_KEY, "at").agg(F.count("*").alias("n_added"))), requests)
     lengths = additions.groupBy(*LIST_KEY).agg(F.sum("n_added").alias("length"))
     asked = requests.select(*LIST_KEY, F.col("requested_at").alias("at"), "request_id")
 
@@ -124,10 +128,6 @@ def next_sightings(events: DataFrame, within: timedelta) -> DataFrame:
     return answered.select("request_id", "plate", "photo.seq", "photo.digest", "photo.uploaded_at")
 
 
-def _asked_keys(requests: DataFrame) -> DataFrame:
-    return requests.select(*LIST_KEY).distinct()
-
-
 def _response_if_of(index: Index) -> Column:
     """A page of ``items`` as JSON under the index's member names; null for a page of another index."""
     items = F.col("items" if index.lists_plates else "items.plate")

@@ -17,7 +17,8 @@ def adjusted_totals(spark: SparkSession, store: str) -> StoredTable:
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("record_key").agg(F.sum("n_records").alias("n_records"), F.sum("total").alias("total"))
 
-    return StoredTable(spark, f"{store}/totals", "record_key string, n_records bigint, total bigint", fold_with(add_up))
+    schema = "record_key string, n_records bigint, total bigint"
+    return StoredTable(spark, f"{store}/adjusted_totals", schema, fold_with(add_up))
 
 
 def rejected_records(spark: SparkSession, store: str) -> StoredTable:
@@ -40,7 +41,7 @@ def worker_log(spark: SparkSession, store: str) -> StoredTable:
         "seq bigint, filename string, digest string, image_format string, report string, error string, "
         f"status string, plates {CANDIDATES}, geotag struct<status: string, lat: double, lon: double>"
     )
-    return StoredTable(spark, f"{store}/log", schema)
+    return StoredTable(spark, f"{store}/worker_log", schema)
 
 
 def sightings(spark: SparkSession, store: str) -> StoredTable:
@@ -75,3 +76,18 @@ def alerts(spark: SparkSession, store: str) -> StoredTable:
     schema = "request_id bigint, plate string, seq bigint, digest string, uploaded_at timestamp"
     earliest = fold_with(lambda found: first_per_key(found, ["request_id"], "uploaded_at", "seq"))
     return StoredTable(spark, f"{store}/alerts", schema, earliest)
+
+
+# The tables that are of use outside their job, by name.
+TABLES = {
+    "adjusted_totals": adjusted_totals,
+    "rejected_records": rejected_records,
+    "rejected_listings": rejected_listings,
+    "state_counts": state_counts,
+    "worker_log": worker_log,
+    "sightings": sightings,
+    "index_items": index_items,
+    "hourly_counts": hourly_counts,
+    "visits": visits,
+    "alerts": alerts,
+}

@@ -5,8 +5,7 @@ import pytest
 from citeplate import cli, schemas
 from citeplate.photos.recognizers import DEFAULT_RECOGNIZER, CommandRecognizer, embedded_report
 from citeplate.plans import catalog
-from citeplate.streaming import results
-from tests.builders import scan, write_parquet, write_text_files
+from tests.builders import START, jpeg, report, write_parquet, write_text_files
 from tests.support import rows, text_lines
 
 
@@ -46,10 +45,24 @@ def test_a_missing_input_gives_a_failing_exit_status(spark, tmp_path):
     assert cli.main(["same-state-fraction", *(str(tmp_path / name) for name in ("citations", "patents", "out"))]) == 1
 
 
-def test_a_streaming_command_waits_until_it_has_caught_up(spark, tmp_path):
-    scans = write_parquet(tmp_path / "scans.parquet", [scan(1, ("A", 90))], schemas.SCANS)
-    assert cli.main(["stream-index-append", scans, str(tmp_path / "store"), str(tmp_path / "restart")]) == 0
-    assert results.index_items(spark, str(tmp_path / "store")).read().count() == 4
+def test_an_upload_can_be_looked_up_once_the_streams_have_caught_up(spark, tmp_path):
+    def run(command, *arguments):
+        return cli.main([command, *(argument.format(tmp_path) for argument in arguments)])
+
+    upload = (1, START, "my car.jpg", jpeg(comment=report([("P1", 90)])))
+    write_parquet(tmp_path / "uploads/first", [upload], schemas.UPLOADS)
+    write_parquet(tmp_path / "requests/first", [(1, START, "names_by_plate", "P1")], schemas.INDEX_REQUESTS)
+    recognizer = "--recognizer=citeplate.photos.recognizers:embedded_report"
+
+    assert run("stream-upload-publish", "{}/uploads", "{}/landing", "{}/front", "{}/front-restart") == 0
+    assert run("stream-photo-worker", "{}/landing", "{}/worker", "{}/worker-restart", recognizer) == 0
+    assert run("answer-live-lookups", "{}/mistyped", "{}/requests", "{}/answers") == 1
+    assert run("answer-live-lookups", "{}/worker", "{}/requests", "{}/answers") == 0
+    assert text_lines(tmp_path / "answers/responses") == ['{"license":"P1","filenames":["my_car.jpg"]}']
+
+    assert run("export-stream-table", "{}/worker", "no_such_table", "{}/export") == 1
+    assert run("export-stream-table", "{}/worker", "worker_log", "{}/export") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/export/worker_log").select("seq", "status")) == [(1, "ok")]
 
 
 def test_a_plan_runs_by_name(spark, odd_data, tmp_path):

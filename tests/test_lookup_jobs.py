@@ -20,11 +20,11 @@ def run(spark, tmp_path):
 
 
 def test_the_amount_is_added_once_per_record(run, tmp_path):
-    files = {"one": ["hello,1", "world,1", "!,3"], "two": ["hello,1", "spark,1", "world,1", "!,2"]}
-    totals = run(files, ["hello,1", "world,1", "spark,1"])
+    files = {"one": ["hello,1", "world,1", "!,3"], "two": ["hello,1", "hadoop,1", "world,1", "!,2"]}
+    totals = run(files, ["hello,1", "world,1", "hadoop,1"])
 
-    assert rows(totals) == [("!", 5), ("hello", 4), ("spark", 2), ("world", 4)]
-    assert text_lines(tmp_path / "out/totals") == ["!\t5", "hello\t4", "spark\t2", "world\t4"]
+    assert rows(totals) == [("!", 5), ("hadoop", 2), ("hello", 4), ("world", 4)]
+    assert text_lines(tmp_path / "out/totals") == ["!\t5", "hadoop\t2", "hello\t4", "world\t4"]
 
 
 def test_the_last_good_listing_wins_and_only_listings_are_trimmed(run):

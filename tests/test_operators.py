@@ -164,7 +164,8 @@ def test_components_follow_long_chains_and_hubs_across_tasks(spark, tiny_limits,
 
 
 @pytest.mark.parametrize(("n_steps", "last"), [(None, 9), (6, 6), (0, 0)])
-def test_a_walk_ends_when_it_runs_out_or_is_told_to(spark, n_steps, last):
+def test_a_walk_ends_when_it_runs_out_or_is_told_to(spark, monkeypatch, n_steps, last):
+    monkeypatch.setattr("citeplate.operators.walks.MAX_SEPARATE_STEPS", 4)
     edges = frame(spark, [(n, n + 1) for n in range(9)], "node int, target int")
     with EdgeCache(edges) as cache:
         steps = walk(frame(spark, [(0,)], "node int"), cache.send, n_steps)

@@ -13,8 +13,10 @@ from pyspark.errors import StreamingQueryException
 from citeplate import schemas
 from citeplate.citations.locality import with_percentage
 from citeplate.jobs.photos import publish_photo_folder
+from citeplate.jobs.stores import answer_live_lookups
 from citeplate.photos.recognizers import embedded_report
 from citeplate.plans import streams as expected
+from citeplate.plans.indexes import INDEX_LOOKUP_SQL
 from citeplate.plates.indexes import to_lists
 from citeplate.sources.tables import table_path
 from citeplate.streaming import photos, results, scans, totals
@@ -64,11 +66,14 @@ def run_with_restarts(start, restart):
         wait_for(start(part))
 
 
-def test_indexes_end_at_the_batch_result(spark, odd_data, arrive, folders):
+def test_indexes_end_at_the_batch_result_and_answer_lookups(spark, odd_data, arrive, folders, tmp_path):
     run_with_restarts(lambda part: scans.stream_index_append(spark, arrive("scans", part), *folders), folders.restart)
     lists = to_lists(results.index_items(spark, folders.store).read())
     assert_matches_sql(lists, odd_data, expected.STREAM_INDEX_APPEND_SQL)
 
+    answers = answer_live_lookups(spark, folders.store, table_path(odd_data, "index_requests"), str(tmp_path / "out"))
+    assert_matches_sql(answers, odd_data, INDEX_LOOKUP_SQL)
+
 
 @pytest.mark.parametrize(
     ("job", "table", "sql"),
