@@ -11,7 +11,6 @@ from citeplate.lookups import profile, totals
 from citeplate.sources.filesystem import refuse_existing
 from citeplate.sources.sinks import write_key_value, write_table
 from citeplate.sources.text import read_lines, read_numbered_lines
-from citeplate.workspace import materialize
 
 
 def lookup_adjusted_sum(
@@ -23,15 +22,14 @@ def lookup_adjusted_sum(
     ``rejected``. A strict run fails on a bad line instead.
     """
     refuse_existing(spark, output)
-    parsed = totals.parse_records(read_lines(spark, records))
     listings = totals.parse_listings(read_numbered_lines(spark, side_file))
-    rejected = totals.bad_listings(listings).union(totals.bad_records(parsed))
+    sums, bad_records = totals.sums_and_bad_records(totals.parse_records(read_lines(spark, records)))
+    rejected = totals.bad_listings(listings).union(bad_records)
     if strict:
         quarantine.fail_on_any(rejected)
 
-    adjusted = totals.adjusted_totals(parsed, totals.winning_amounts(listings)).select("record_key", "total")
-    adjusted = quarantine.set_aside_while(lambda: materialize(adjusted), rejected, output)
-    write_key_value(adjusted, f"{output}/totals")
+    adjusted = totals.adjusted_totals(sums, totals.winning_amounts(listings)).select("record_key", "total")
+    quarantine.set_aside_while(lambda: write_key_value(adjusted, f"{output}/totals"), rejected, output)
     return adjusted
 
 

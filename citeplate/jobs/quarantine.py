@@ -29,7 +29,7 @@ def set_aside(rejected: DataFrame, output: str) -> None:
         logger.warning("%d rows were set aside in %s/rejected", n_rows, output)
 
 
-def set_aside_while(work: Callable[[], DataFrame], rejected: DataFrame, output: str) -> DataFrame:
+def set_aside_while[Result](work: Callable[[], Result], rejected: DataFrame, output: str) -> Result:
     """Do a job's main work and set its rejected rows aside at the same time. Returns the work's result."""
     result, _ = write_together(rejected.sparkSession, work, lambda: set_aside(rejected, output))
     return result

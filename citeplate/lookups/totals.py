@@ -6,8 +6,10 @@ Keys compare exactly. Case, spaces and Unicode form matter, and the empty key is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeplate.functions import ColumnOrName
 from citeplate.functions.text import parse_field, split_fields, split_key_value, strip
 from citeplate.operators.joins import lookup_with_defaults
+from citeplate.workspace import materialize
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -29,10 +31,6 @@ def parse_listings(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"record_key": key, "amount": parse_field(amount, "int").cast("bigint")})
 
 
-def bad_records(records: DataFrame) -> DataFrame:
-    return records.where(F.col("value").isNull()).select("file_name", "line", F.lit("bad value").alias("reason"))
-
-
 def bad_listings(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("amount").isNull()).select("file_name", "line", F.lit("bad amount").alias("reason"))
 
@@ -49,8 +47,19 @@ def winning_amounts(listings: DataFrame) -> DataFrame:
 def sum_by_key(records: DataFrame) -> DataFrame:
     """``record_key, n_records, value_sum`` over the good records. Sums are 64 bits wide."""
     # The aggregates skip null values; filtering them out first would parse every line twice.
-    sums = records.groupBy("record_key").agg(F.count("value").alias("n_records"), F.sum("value").alias("value_sum"))
-    return sums.where("n_records > 0")
+    return _sum_values(records, "record_key").where("n_records > 0")
+
+
+def sums_and_bad_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sum_by_key``, and the bad lines as ``file_name, line, reason``, from a single pass over the records.
+
+    Each bad line goes through the aggregation as a group of its own.
+    """
+    kept = {"file_name": F.col("file_name"), "line": F.col("line"), "line_id": F.monotonically_increasing_id()}
+    if_bad = (F.when(F.col("value").isNull(), value).alias(name) for name, value in kept.items())
+    groups = materialize(_sum_values(records, "record_key", *if_bad))
+    bad_lines = groups.where("n_records = 0").select("file_name", "line", F.lit("bad value").alias("reason"))
+    return groups.where("n_records > 0").drop(*kept), bad_lines
 
 
 def with_amounts(rows: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -58,15 +67,14 @@ def with_amounts(rows: DataFrame, amounts: DataFrame) -> DataFrame:
     return lookup_with_defaults(rows, amounts.select("record_key", "amount"), "record_key", amount=0)
 
 
-def adjusted_totals(records: DataFrame, amounts: DataFrame) -> DataFrame:
-    """``record_key, n_records, total`` for every key with a good record.
+def adjusted_totals(sums: DataFrame, amounts: DataFrame) -> DataFrame:
+    """``record_key, n_records, total`` from the records' ``sum_by_key``.
 
     The amount is due once per record. Summing first and adding ``n_records * amount`` gives the same
     total, and leaves the join one row per key however skewed the records are.
     """
-    listed = sum_by_key(records).join(amounts, "record_key", "left")
     total = F.col("value_sum") + F.col("n_records") * F.zeroifnull("amount")
-    return listed.select("record_key", "n_records", total.alias("total"))
+    return sums.join(amounts, "record_key", "left").select("record_key", "n_records", total.alias("total"))
 
 
 def coverage(records: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -83,3 +91,7 @@ def coverage(records: DataFrame, amounts: DataFrame) -> DataFrame:
         .select("record_key", "n_records", "value_sum", "n_listings", "amount", status.alias("status"))
         .fillna(0, ["n_records", "value_sum", "n_listings"])
     )
+
+
+def _sum_values(records: DataFrame, *group: ColumnOrName) -> DataFrame:
+    return records.groupBy(*group).agg(F.count("value").alias("n_records"), F.sum("value").alias("value_sum"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.operators.joins import Salting, lookup_join
-from citeplate.operators.sizing import shuffle_partitions
+from citeplate.operators.sizing import task_count
 from citeplate.workspace import materialize, materialize_and_measure
 
 # A task holds its links in memory, so the upper bound decides the number of tasks on a large graph.
@@ -62,7 +62,7 @@ def _clusters_by_node(links: DataFrame, n_links: int, seed: int) -> DataFrame:
     n_tasks = max(
         1,
         math.ceil(n_links / MAX_LINKS_PER_TASK),
-        min(n_links // MIN_LINKS_PER_TASK, shuffle_partitions(links.sparkSession)),
+        min(n_links // MIN_LINKS_PER_TASK, task_count(links)),
     )
     both_ways = links.union(links.select("other", "node"))
     salting = Salting.profile(both_ways, ["node"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citeplate.functions.filenames import name_in_uri
 from citeplate.sources import filesystem
-from citeplate.sources.tables import MAX_BYTES_PER_BATCH
+from citeplate.sources.tables import STREAM_OPTIONS
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -40,8 +40,8 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     Empty files and names that start with an underscore or a dot count as unfinished, so a sender can
     write under such a name and rename the file when it is whole.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).load(folder).select(_filename(), "content")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES).options(**STREAM_OPTIONS)
+    return reader.load(folder).select(_filename(), "content")
 
 
 def _filename() -> Column:

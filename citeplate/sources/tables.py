@@ -7,8 +7,12 @@ from citeplate.sources import filesystem
 
 TABLE_ENDING = ".parquet"
 
-# Keeps a stream's micro-batches bounded while it catches up on a backlog.
-MAX_BYTES_PER_BATCH = 256 * 1024**3
+STREAM_OPTIONS = {
+    # Keeps the micro-batches bounded while a stream catches up on a backlog.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default a stream ignores a new file whose date is over a week before the newest that it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 def table_path(data_folder: str, name: str) -> str:
@@ -30,4 +34,4 @@ def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # A file stream accepts a folder or a pattern, so a single file is given as a pattern for itself.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(path)

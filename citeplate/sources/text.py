@@ -16,7 +16,7 @@ from citeplate.functions.text import parse_field, split_fields, unquote_fields
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.ordering import Preceding, with_preceding
 from citeplate.operators.sizing import measured
-from citeplate.sources.tables import MAX_BYTES_PER_BATCH, TABLE_ENDING, read_table, stream_table
+from citeplate.sources.tables import STREAM_OPTIONS, TABLE_ENDING, read_table, stream_table
 from citeplate.workspace import materialize
 
 # Quotes only the values that need it and keeps white space, so that written rows read back unchanged.
@@ -34,8 +34,7 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` as a stream of the files that keep arriving."""
     if _is_archive(path):
         return stream_table(spark, path, schemas.LINES).select("file_name", "line")
-    files = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(path)
-    return files.select(*_line_columns())
+    return spark.readStream.options(**STREAM_OPTIONS).text(path).select(*_line_columns())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

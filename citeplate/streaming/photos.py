@@ -64,7 +64,7 @@ def stream_photo_worker(
     log = results.worker_log(spark, store)
 
     def handle(batch: Batch) -> None:
-        batch.merge_into(log)
+        batch.merge_once(log, batch.rows)
         results.sightings(spark, store).follow(log, lambda logged: distinct_sightings(explode_plates(logged)))
 
     return [for_each_batch(scanned.drop("content"), handle, restart, interval)]

@@ -20,13 +20,13 @@ class Batch:
     stream_id: str
     number: int
 
-    def merge_into(self, table: StoredTable, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Merge what ``derive`` makes of the rows, unless the table has had this batch already.
+    def merge_once(self, table: StoredTable, update: DataFrame) -> None:
+        """Merge this batch's ``update`` into a table, unless the table has had the batch already.
 
         For stateless queries only: one with state can't go on after a batch that was skipped.
         """
         if table.manifest().progress.get(self.stream_id, -1) < self.number:
-            table.merge(derive(self.rows), {self.stream_id: self.number})
+            table.merge(update, {self.stream_id: self.number})
 
 
 def for_each_batch(

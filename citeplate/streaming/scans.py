@@ -36,8 +36,11 @@ def stream_index_append(
 ) -> list[StreamingQuery]:
     """Keep the four indexes up to date. An item that its list already has keeps its first place."""
     arriving = sightings(_stream_scans(spark, scans), threshold).select(*SIGHTING_COLUMNS)
-    items = results.index_items(spark, store)
-    return [for_each_batch(arriving, lambda batch: batch.merge_into(items, indexes.index_items), restart, interval)]
+
+    def handle(batch: Batch) -> None:
+        batch.merge_once(results.index_items(spark, store), indexes.index_items(batch.rows))
+
+    return [for_each_batch(arriving, handle, restart, interval)]
 
 
 def stream_subscriber(
@@ -72,8 +75,11 @@ def stream_plate_visits(
 ) -> list[StreamingQuery]:
     """Group sightings into visits per plate. A late scan may extend a visit or join two into one."""
     arriving = _stream_scans(spark, scans).select("report", "taken_at")
-    visits = results.visits(spark, store)
-    return [for_each_batch(arriving, lambda batch: batch.merge_into(visits, activity.visits), restart, interval)]
+
+    def handle(batch: Batch) -> None:
+        batch.merge_once(results.visits(spark, store), activity.visits(batch.rows))
+
+    return [for_each_batch(arriving, handle, restart, interval)]
 
 
 def stream_plate_watch(
@@ -98,7 +104,7 @@ def stream_plate_watch(
     events, alerts = results.watch_events(spark, store), results.alerts(spark, store)
 
     def handle(batch: Batch) -> None:
-        batch.merge_into(events)
+        batch.merge_once(events, batch.rows)
         alerts.follow(events, lambda new: next_sightings(_around(events.read(), new, within), within))
 
     return [for_each_batch(watches.unionByName(photos, allowMissingColumns=True), handle, restart, interval)]

@@ -1,7 +1,5 @@
 """Running totals over arriving records and citations. Each batch goes through the batch job's own code."""
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,10 +30,11 @@ def stream_lookup_adjusted_sum(
     running_totals, rejected = results.adjusted_totals(spark, store), results.rejected_records(spark, store)
 
     def handle(batch: Batch) -> None:
+        sums, bad_records = totals.sums_and_bad_records(batch.rows)
         write_together(
             spark,
-            lambda: batch.merge_into(running_totals, partial(totals.adjusted_totals, amounts=amounts)),
-            lambda: batch.merge_into(rejected, totals.bad_records),
+            lambda: batch.merge_once(running_totals, totals.adjusted_totals(sums, amounts)),
+            lambda: batch.merge_once(rejected, bad_records),
         )
 
     return [for_each_batch(totals.parse_records(stream_lines(spark, records)), handle, restart, interval)]
@@ -51,6 +50,6 @@ def stream_same_state_percent(
     records = materialize(locality.domestic_records(read_table(spark, patents, schemas.PATENTS)))
 
     def handle(batch: Batch) -> None:
-        batch.merge_into(results.state_counts(spark, store), partial(locality.count_pairings, records=records))
+        batch.merge_once(results.state_counts(spark, store), locality.count_pairings(batch.rows, records))
 
     return [for_each_batch(stream_table(spark, citations, schemas.CITATIONS), handle, restart, interval)]

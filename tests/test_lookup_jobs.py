@@ -37,9 +37,11 @@ def test_totals_pass_32_bits(run):
 
 
 def test_bad_lines_are_set_aside(spark, run, tmp_path):
-    assert rows(run({"f": ["a,1", "b", "b,1,2"]}, ["a"])) == [("a", 1)]
+    assert rows(run({"f": ["a,1", "a,x", "b", "b", "b,1,2"]}, ["a"])) == [("a", 1)]
     assert rows(spark.read.parquet(str(tmp_path / "out/rejected"))) == [
         ("amounts", "a", "bad amount"),
+        ("f", "a,x", "bad value"),
+        ("f", "b", "bad value"),
         ("f", "b", "bad value"),
         ("f", "b,1,2", "bad value"),
     ]

@@ -36,7 +36,7 @@ def test_large_patent_tables_are_not_broadcast(spark, sample_data, as_if_large):
 def test_records_are_summed_before_they_meet_the_side_file(spark, sample_data):
     amounts = totals.winning_amounts(totals.parse_listings(load(spark, sample_data, "lookup_lines")))
     records = totals.parse_records(load(spark, sample_data, "record_lines"))
-    tree = physical_plan(totals.adjusted_totals(records, amounts)).split("\n\n")[0]
+    tree = physical_plan(totals.adjusted_totals(totals.sum_by_key(records), amounts)).split("\n\n")[0]
     assert tree.index("Join") < tree.index("Aggregate")
 
 

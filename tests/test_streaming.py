@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import random
 from pathlib import Path
 from typing import NamedTuple
@@ -173,6 +174,9 @@ def test_arriving_files_are_published_once_and_only_by_their_stream(spark, tmp_p
 
     def start(part):
         (folder / f"photo {part}").write_bytes(b"abc")
+        if part:
+            # A copied photo can keep the date on which it was taken.
+            os.utime(folder / f"photo {part}", (10**9, 10**9))
         return photos.stream_folder_publish(spark, str(folder), landing, folders.restart)
 
     run_with_restarts(start, folders.restart)
