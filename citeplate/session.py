@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has statistics, so a filter on a time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
