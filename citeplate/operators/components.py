@@ -20,9 +20,10 @@ from citeplate.operators.joins import Salting, lookup_join
 from citeplate.operators.sizing import task_count
 from citeplate.workspace import materialize, materialize_and_measure
 
-# A task holds its links in memory, so the upper bound decides the number of tasks on a large graph.
 MIN_LINKS_PER_TASK = 20_000
-MAX_LINKS_PER_TASK = 2_000_000
+LINKS_PER_TASK = 1_500_000
+# A task that gets more rows than this merges them in several chunks, each as if it were a task of its own.
+MAX_ROWS_IN_MEMORY = 4_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,10 +59,10 @@ def label_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
 
 
 def _clusters_by_node(links: DataFrame, n_links: int, seed: int) -> DataFrame:
-    """``node, clusters``: the clusters that the tasks put each node in, so at most one per task."""
+    """``node, clusters``: the clusters that the tasks put each node in, so at most one per chunk."""
     n_tasks = max(
         1,
-        math.ceil(n_links / MAX_LINKS_PER_TASK),
+        math.ceil(n_links / LINKS_PER_TASK),
         min(n_links // MIN_LINKS_PER_TASK, task_count(links)),
     )
     both_ways = links.union(links.select("other", "node"))
@@ -74,9 +75,18 @@ def _clusters_by_node(links: DataFrame, n_links: int, seed: int) -> DataFrame:
 
 
 def _merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
+    chunk, n_rows = [], 0
+    for batch in batches:
+        if chunk and n_rows + batch.num_rows > MAX_ROWS_IN_MEMORY:
+            yield from _merge_chunk(chunk)
+            chunk, n_rows = [], 0
+        chunk.append(batch)
+        n_rows += batch.num_rows
+    if chunk:
+        yield from _merge_chunk(chunk)
+
+
+def _merge_chunk(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first, second, first_priority, second_priority = pa.Table.from_batches(batches).columns
     ends = pa.concat_arrays(first.chunks + second.chunks).dictionary_encode()
     nodes, codes = ends.dictionary, ends.indices.to_numpy()

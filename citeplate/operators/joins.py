@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.operators.sizing import fits_broadcast, has_small_input, shuffle_partitions, task_count
+from citeplate.operators.sizing import fits_broadcast, has_small_input, looks_small, shuffle_partitions, task_count
 from citeplate.workspace import materialize_and_measure
 
 SALT = "_salt"
@@ -14,8 +14,10 @@ SALT = "_salt"
 # Hot keys are looked for in a sample. It only decides how rows are spread, never which are joined.
 PROFILE_FRACTION = 0.01
 HOT_KEY_MIN_ROWS = 10_000
-# A key that isn't among these holds under 1% of the rows; adaptive execution splits what skew remains.
-MAX_HOT_KEYS = 100
+# A hot key also holds at least this share of the rows, so there are at most a million of them to broadcast.
+HOT_KEY_MIN_SHARE = 1e-6
+# Salts land on partitions by hash, so even the smallest hot key needs this many to be sure of spreading.
+MIN_SALTS = 16
 
 # Rows per side in one task's share of a many-to-many join.
 TILE_ROWS = 2_000
@@ -23,36 +25,41 @@ TILE_ROWS = 2_000
 
 @dataclass(frozen=True)
 class Salting:
-    """Spreads the rows of hot keys over ``n_salts`` join keys. Without hot keys it changes nothing."""
+    """Spreads the rows of every hot key over several join keys, the more the hotter it is.
+
+    ``hot_keys`` is a stored table of ``_key_hash, _n_salts``. Without it nothing changes.
+    """
 
     key: Sequence[str]
-    is_hot: Column | None = None
-    n_salts: int = 1
+    key_hash: Column | None = None
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def profile(cls, rows: DataFrame, key: Sequence[str]) -> "Salting":
-        """Find the most frequent keys of ``rows``, null included."""
+        """Find the frequent keys of ``rows``, null included."""
         if has_small_input(rows):
             return cls(key)
         # Hashes depend on the type, and both sides of a join must agree on which keys are hot.
         key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-        hottest = (
-            rows.select(key_hash.alias("hash"))
+        frequent, found = materialize_and_measure(
+            rows.select(key_hash.alias("_key_hash"))
             .sample(PROFILE_FRACTION, seed=0)
-            .groupBy("hash")
-            .count()
-            .where(F.col("count") >= HOT_KEY_MIN_ROWS * PROFILE_FRACTION)
-            .orderBy(F.desc("count"), "hash")
-            .take(MAX_HOT_KEYS)
+            .groupBy("_key_hash")
+            .agg((F.count("*") / PROFILE_FRACTION).alias("n_rows"))
+            .where(F.col("n_rows") >= HOT_KEY_MIN_ROWS),
+            n_rows=F.sum("n_rows"),
         )
-        if not hottest:
+        if not found["n_rows"]:
             return cls(key)
-        # Salts land on partitions by hash, so several per partition are needed to even them out.
-        return cls(key, key_hash.isin([row["hash"] for row in hottest]), 4 * shuffle_partitions(rows.sparkSession))
+        least = max(HOT_KEY_MIN_ROWS, found["n_rows"] * HOT_KEY_MIN_SHARE)
+        most_salts = max(MIN_SALTS, 4 * shuffle_partitions(rows.sparkSession))
+        n_salts = F.least(F.ceil(MIN_SALTS * F.col("n_rows") / least), F.lit(most_salts)).cast("int")
+        hot_keys = frequent.where(F.col("n_rows") >= least).select("_key_hash", n_salts.alias("_n_salts"))
+        return cls(key, key_hash, hot_keys)
 
     @property
     def join_key(self) -> list[str]:
-        return list(self.key) if self.is_hot is None else [*self.key, SALT]
+        return list(self.key) if self.hot_keys is None else [*self.key, SALT]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt.
@@ -60,17 +67,18 @@ class Salting:
         It comes from the row and its input partition, so exact copies are spread too, and a retried
         task sends every row where the first attempt did.
         """
-        if self.is_hot is None:
-            return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.n_salts))
-        return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
+        return self._with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), "_n_salts"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt that ``scatter`` can give its key."""
-        if self.is_hot is None:
+        return self._with_salt(rows, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self.hot_keys is None:
             return rows
-        last_salt = F.when(self.is_hot, self.n_salts - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        sized = rows.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
+        salted = sized.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1))).withColumn(SALT, salt)
+        return salted.drop("_key_hash", "_n_salts")
 
 
 def lookup_join(
@@ -92,7 +100,11 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     salting = Salting.profile(rows if profile is None else profile, key)
-    return salting.scatter(rows).join(salting.replicate(lookup), salting.join_key, how).drop(SALT)
+    replicas = salting.replicate(lookup)
+    if looks_small(lookup):
+        # Left to its estimate, Spark would broadcast the table that the row count has just ruled out.
+        replicas = replicas.hint("merge")
+    return salting.scatter(rows).join(replicas, salting.join_key, how).drop(SALT)
 
 
 def lookup_with_defaults(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], **defaults) -> DataFrame:

@@ -10,8 +10,19 @@ from citeplate.workspace import materialize
 # Compressed bytes. Narrow rows such as edges take only a few each.
 INPUT_BYTES_PER_TASK = 4 * 1024 * 1024
 
+MAX_BROADCAST_ROWS = 3_000_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of distinct rows is small, both by Spark's estimate of its bytes and by its row count.
+
+    The estimate scales compressed file sizes by the columns read, so it can be under a byte per row.
+    The rows are therefore counted, unless their files have fewer bytes than the limit has rows.
+    """
+    return looks_small(rows) and (input_bytes(rows) <= MAX_BROADCAST_ROWS or rows.count() <= MAX_BROADCAST_ROWS)
+
+
+def looks_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the result's size is small. It errs towards large after a join."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _small_bytes(rows.sparkSession)
 
@@ -22,12 +33,12 @@ def measured(rows: DataFrame) -> DataFrame:
     Spark expects an aggregate to be as large as its input. Storing one that is likely to be tiny gives
     it its real size, so that a join can broadcast it instead of shuffling the other side.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if looks_small(rows) else materialize(rows)
 
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that ``rows`` is computed from is so small that no key can hold a task up."""
-    return _input_bytes(rows) <= _small_bytes(rows.sparkSession)
+    return input_bytes(rows) <= _small_bytes(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,11 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(rows: DataFrame) -> int:
     """Partitions for a shuffle that adaptive execution won't merge: the session's, or fewer for little input."""
     spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // INPUT_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // INPUT_BYTES_PER_TASK)
     return min(wanted, shuffle_partitions(spark))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` is computed from, each counted once."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
