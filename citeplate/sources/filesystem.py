@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -23,6 +24,28 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output already exists: {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark.sparkContext, path)
+    system.mkdirs(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    system, location = _resolve(spark.sparkContext, path)
+    return system.makeQualified(location).toString()
+
+
+def entry_pages(spark: SparkSession, folder: str, page_size: int) -> Iterator[list[str]]:
+    """The full paths of everything directly in ``folder``, hidden names included, a page at a time."""
+    system, location = _resolve(spark.sparkContext, folder)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    for start in range(0, len(paths), page_size):
+        # The listing stays in the JVM, and each page crosses over as one string and not as a call per file.
+        page = spark.sparkContext._gateway.new_array(spark._jvm.Object, min(page_size, len(paths) - start))
+        spark._jvm.System.arraycopy(paths, start, page, 0, len(page))
+        yield spark._jvm.org.apache.commons.lang3.StringUtils.join(page, "\0\0").split("\0\0")
+
+
 def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Full paths of the files directly in ``folder`` whose name matches a glob, in name order."""
     system, location = _resolve(spark.sparkContext, folder)

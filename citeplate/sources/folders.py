@@ -1,37 +1,64 @@
 """A folder of files as a table with one row per file."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citeplate.functions.filenames import name_in_uri
+from citeplate.operators.sizing import shuffle_partitions
 from citeplate.sources import filesystem
-from citeplate.sources.tables import STREAM_OPTIONS
+from citeplate.sources.tables import STREAM_OPTIONS, read_table
+from citeplate.workspace import scratch_path
 
+PATHS_PER_PAGE = 100_000
+BYTES_PER_BATCH = 32 * 1024 * 1024
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, filename`` for everything directly in ``folder``, as a table that is written a page at a time."""
+    table = scratch_path(spark, "paths")
+    filesystem.make_folder(spark, table)
+    for page in filesystem.entry_pages(spark, folder, PATHS_PER_PAGE):
+        spark.createDataFrame(pa.table({"path": page})).write.mode("append").parquet(table)
+    return read_table(spark, table, "path string").withColumn("filename", F.substring_index("path", "/", -1))
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``filename, content`` for every file directly in ``folder``, each read whole.
+    """``filename, content`` for every file directly in ``folder``, each read whole."""
+    return with_content(list_files(spark, folder))
 
-    Spark's reader passes over empty files, and over names that start with an underscore or a dot,
-    which cameras do produce (``_DSC0001.JPG``). Both kinds are added back.
-    """
-    files = spark.read.format("binaryFile").schema(BINARY_FILES).load(folder)
-    regular = files.where("length > 0").select(_filename(), "content")
-    listed = _paths(spark, files.inputFiles()).select(name_in_uri("path").alias("filename"))
-    empty = listed.join(regular, "filename", "left_anti").withColumn("content", F.lit(b""))
-    found = regular.unionByName(empty)
 
-    hidden = filesystem.matching_files(spark, folder, "[_.]*")
-    if not hidden:
-        return found
-    read = F.arrow_udf(_read_whole, "binary")
-    return found.union(_paths(spark, hidden).select(F.substring_index("path", "/", -1), read("path")))
+def with_content(files: DataFrame) -> DataFrame:
+    """Replace ``path`` by the file's ``content``, read on the executors. A row that names a folder is dropped."""
+    others = files.drop("path").schema
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), 1):
+                contents.append(_read_whole(path))
+                n_bytes += len(contents[-1] or b"")
+                if n_bytes > BYTES_PER_BATCH or end == batch.num_rows:
+                    rows = batch[end - len(contents) : end].select(others.names)
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "path")
+    return spread.mapInArrow(read, StructType(others.fields[:]).add("content", "binary")).where("content IS NOT NULL")
+
+
+def open_on_executor(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system that Python code reaches a file's qualified path through, and the path within it."""
+    folder, _, name = path.rpartition("/")
+    system, location = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
+    return system, f"{location}/{name}"
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,14 +75,9 @@ def _filename() -> Column:
     return name_in_uri("_metadata.file_path").alias("filename")
 
 
-def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-
-
-def _read_whole(paths: pa.Array) -> pa.Array:
-    contents = []
-    for path in paths.to_pylist():
-        system, location = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-        with system.open_input_stream(location, compression=None) as stream:
-            contents.append(stream.read())
-    return pa.array(contents, pa.binary())
+def _read_whole(path: str) -> bytes | None:
+    system, location = open_on_executor(path)
+    if system.get_file_info(location).type == pyarrow.fs.FileType.Directory:
+        return None
+    with system.open_input_stream(location, compression=None) as stream:
+        return stream.read()
