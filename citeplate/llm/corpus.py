@@ -20,6 +20,13 @@ TABLES = {
 # The characters that separate words, for use inside a regular expression's character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+STORING_SETTINGS = {
+    # The shuffles behind a stored table can be as large as the corpus and are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of a batch outside the heap, and Python works in small chunks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
+
 
 def load(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     """Read one of a data folder's corpus tables by name."""
@@ -32,14 +39,15 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``store``, with the number of rows.
+    """``store``, with the number of rows."""
+    return store_and_measure(rows, F.count("*"))
 
-    The shuffles behind the table can be as large as the corpus and are never read again, so their files
-    are released at once and not at the next garbage collection.
-    """
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        table, found = materialize_and_measure(rows, n_rows=F.count("*"))
-    return table, found["n_rows"]
+
+def store_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """``store``, with an aggregate over all rows."""
+    with session_settings(rows.sparkSession, STORING_SETTINGS):
+        table, found = materialize_and_measure(rows, value=aggregate)
+    return table, found["value"]
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from citeplate.llm.corpus import one_row_per_id
+from citeplate.llm.corpus import one_row_per_id, store_and_measure
 from citeplate.llm.tokens import ID_TYPE, Encoder
 from citeplate.llm.words import in_chunks, offsets_of
 from citeplate.operators.sizing import input_bytes
-from citeplate.workspace import materialize_and_measure
 
 PIECES = pa.schema(
     {
@@ -138,12 +137,12 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, packing: Packing = P
     work = partial(_pack_texts, tokenizer=tokenizer, end_id=end_id, packing=packing)
     rows, rounds = texts.coalesce(min(n_tasks, 2**_TASK_BITS)), []
     while True:
-        last_task = F.max(F.when(F.col("sequence_id").isNull(), F.col("task")))
-        placed, found = materialize_and_measure(rows.mapInArrow(work, from_arrow_schema(PIECES)), last_task=last_task)
+        packed = rows.mapInArrow(work, from_arrow_schema(PIECES))
+        placed, last_task = store_and_measure(packed, F.max(F.when(F.col("sequence_id").isNull(), F.col("task"))))
         rounds.append(placed.where("sequence_id IS NOT NULL").drop("task"))
-        if found["last_task"] is None:
+        if last_task is None:
             return reduce(DataFrame.union, rounds)
-        n_tasks = found["last_task"] // MERGE_FAN_IN + 1
+        n_tasks = last_task // MERGE_FAN_IN + 1
         leftovers = placed.where("sequence_id IS NULL").repartitionById(n_tasks, "task")
         rows = leftovers.sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids")
         work = partial(_merge_leftovers, round_no=len(rounds), packing=packing, is_last=n_tasks == 1)

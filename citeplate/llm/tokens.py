@@ -14,7 +14,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
 # Words whose ids a task remembers, at about 150 bytes each.
-MAX_REMEMBERED_WORDS = 700_000
+MAX_REMEMBERED_WORDS = 340_000
 MAX_REMEMBERED_CHARS = 40
 # Words that go to the tokenizer in one string, each followed by a rare sign that marks its end among the ids.
 WORDS_PER_CALL = 256
