@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeplate.operators.joins import lookup_join
+from citeplate.operators.sizing import MAX_BROADCAST_ROWS
 from citeplate.session import session_settings
 from citeplate.sources.tables import read_table, table_path
 from citeplate.workspace import materialize_and_measure
@@ -70,6 +71,16 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
 
 
+def filter_by_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents whose ``doc_id`` is (``left_semi``) or isn't (``left_anti``) among those of ``ids``.
+
+    The ids are counted. Up to ``MAX_BROADCAST_ROWS`` are broadcast, which spares the texts a shuffle.
+    """
+    stored, n_ids = store_and_count(ids.select("doc_id"))
+    listed = stored.hint("broadcast" if n_ids <= MAX_BROADCAST_ROWS else "merge")
+    return documents.join(listed, "doc_id", how).select(*map(quoted, documents.columns))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """At most ``max_examples`` documents, with their 0 or 1 from the column ``label`` of ``labels`` as ``label``.
 
@@ -109,11 +120,6 @@ def with_text(documents: DataFrame, edits: DataFrame, edit: Callable[[Column, Co
     return edited.select(*map(quoted, sorted(edited.columns, key=lambda column: order.get(column.lower(), len(order)))))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def quoted(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`{}`".format(name.replace("`", "``")))

@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.llm.corpus import identified_texts, let, one_row_per_id, quoted, store, store_and_count
+from citeplate.functions import let
+from citeplate.llm.corpus import filter_by_ids, identified_texts, one_row_per_id, store, store_and_count
 from citeplate.operators.joins import lookup_join
 
 # Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
@@ -85,8 +86,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 def decontaminate(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents that ``flag_contaminated`` finds clean, one row each, with all their columns."""
     distinct = one_row_per_id(documents)
-    contaminated = store(_overlaps(identified_texts(distinct), benchmark, overlap).select("doc_id").distinct())
-    return lookup_join(distinct, contaminated, "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    overlaps = _overlaps(identified_texts(distinct), benchmark, overlap)
+    return filter_by_ids(distinct, overlaps.select("doc_id").distinct(), "left_anti")
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:

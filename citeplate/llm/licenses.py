@@ -16,7 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.llm.corpus import let, with_fields
+from citeplate.functions import let
+from citeplate.llm.corpus import with_fields
 from citeplate.llm.license_signatures import SIGNATURES, Priority, Signature
 
 # Words are separated by every ASCII character but the digits and the letters, which are in lower case by then.

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeplate.functions import let
 from citeplate.llm import patience
-from citeplate.llm.corpus import identified_texts, let, one_row_per_id, store, with_text
+from citeplate.llm.corpus import identified_texts, one_row_per_id, store, with_text
 from citeplate.operators.joins import lookup_join
 
 PADDING = " \t\v\f\r"

@@ -15,7 +15,7 @@ shingles, and a document's sketch is its k smallest hashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.llm.corpus import identified_texts, one_row_per_id, quoted, store, store_and_count, with_fields
+from citeplate.llm.corpus import filter_by_ids, identified_texts, one_row_per_id, store, store_and_count, with_fields
 from citeplate.llm.shingles import Similarity
 from citeplate.operators.components import connected_components
 from citeplate.operators.joins import lookup_join, tiled_join
@@ -44,8 +44,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The documents that ``near_duplicate_groups`` keeps, one row each, with all their columns."""
     distinct = one_row_per_id(documents)
     texts = identified_texts(distinct)
-    duplicates = store(_duplicates(texts, _sketches(texts, similarity), similarity).select("doc_id"))
-    return distinct.join(duplicates, "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    return filter_by_ids(distinct, _duplicates(texts, _sketches(texts, similarity), similarity), "left_anti")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -60,7 +59,7 @@ def _duplicates(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     with_first = lookup_join(linkable.select("doc_id", "fingerprint"), repeated_sets, "fingerprint")
     copies = store(with_first.where("doc_id != first_id").select("doc_id", "first_id"))
 
-    components = _components(texts, linkable.join(copies, "doc_id", "left_anti"), similarity)
+    components = _components(texts, filter_by_ids(linkable, copies, "left_anti"), similarity)
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
     linked = store(lookup_join(components, smallest, "component").select(F.col("node").alias("first_id"), "component_id"))
     of_copies = lookup_join(copies, linked, "first_id", "left").select("doc_id", F.coalesce("component_id", "first_id"))
@@ -70,7 +69,8 @@ def _duplicates(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
 def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the representatives that have a link."""
     listed = store(_listed_values(sketches, similarity))
-    candidates = store(texts.join(sketches.select("doc_id", "sketch").join(listed, "doc_id"), "doc_id"))
+    described = sketches.select("doc_id", "sketch").join(listed.hint("merge"), "doc_id")
+    candidates = store(filter_by_ids(texts, listed, "left_semi").join(described.hint("merge"), "doc_id"))
     entries = _inverted_lists(candidates, similarity)
 
     to_pivots = entries.where("doc_id != pivot_id").select("doc_id", F.col("pivot_id").alias("other_id"))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeplate.llm.corpus import let
+from citeplate.functions import let
 from citeplate.llm.words import Words, list_column, offsets_of, ranges, span_hashes, text_function
 
 

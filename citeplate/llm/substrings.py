@@ -65,7 +65,8 @@ def _spans(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window must have at least one word")
     wanted = store(_shared_segments(texts, window))
-    segments = texts.join(wanted, "doc_id").mapInArrow(_segment_texts, "block bigint, doc_id bigint, start int, text string")
+    with_texts = texts.join(wanted.hint("merge"), "doc_id")
+    segments = with_texts.mapInArrow(_segment_texts, "block bigint, doc_id bigint, start int, text string")
     blocks = segments.repartition("block").sortWithinPartitions("block")
     found = store(blocks.mapInArrow(partial(_parse_blocks, window=window), from_arrow_schema(_FOUND)))
 
