@@ -4,20 +4,22 @@ A report holds one result per vehicle found, and each result a list of candidate
 that vehicle's plate, with a confidence from 0 to 100.
 """
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeplate.functions import ColumnOrName, as_column
+from citeplate.functions import ColumnOrName, as_column, let
 
 # The lowest confidence at which a candidate counts as a likely plate.
 DEFAULT_THRESHOLD = 85.0
 
-CANDIDATES = "array<struct<plate: string, confidence: double>>"
+CANDIDATE = "struct<plate: string, confidence: double>"
+CANDIDATES = f"array<{CANDIDATE}>"
 RESULTS = f"array<struct<candidates: {CANDIDATES}>>"
 
-_ENVELOPE = f"reports array<struct<results: {RESULTS}>>, closed boolean, mismatch string"
+# A name that no report can know, so none can imitate the envelope that it is parsed in.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,20 +30,29 @@ _STRICT_JSON = {
 def report_results(report: ColumnOrName) -> Column:
     """The report's results, empty if it has none. Null if the text isn't one valid JSON object.
 
+    A result or candidate that is no object keeps its place, with null fields.
+
     Spark's parser stops at the end of the first value, so the text is parsed inside an envelope whose
-    last member only a whole report leaves intact. The parser also raises one flag for both broken
-    syntax and members of an unexpected type; the few flagged reports get a second, syntax-only check.
+    seal only a whole report leaves in second place. The parser also raises one flag for both broken
+    syntax and members of an unexpected type; the few flagged reports are checked for syntax alone and
+    then read an element at a time.
     """
     report = as_column(report)
-    text = F.concat(F.lit('{"reports":['), report, F.lit('],"closed":true}'))
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), report, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def opened(*members: str) -> Column:
+        element = ", ".join([f"{_SEAL}: boolean", *members])
+        return F.from_json(text, f"{_SEAL} array<struct<{element}>>, mismatch string", _STRICT_JSON)
 
-    def results_if_readable(envelope: Column) -> Column:
-        reports = envelope["reports"]
-        one_object = envelope["closed"] & (F.size(reports) == 1) & report.rlike(r"\A\s*\{")
-        valid = envelope["mismatch"].isNull() | F.try_parse_json(text).isNotNull()
-        return F.when(one_object & valid, F.ifnull(F.get(reports, 0)["results"], F.array()))
+    def is_sealed(envelope: Column) -> Column:
+        return envelope["mismatch"].isNull() & F.get(envelope[_SEAL], 1)[_SEAL]
 
-    return _using(F.from_json(text, _ENVELOPE, _STRICT_JSON), results_if_readable)
+    def results(envelope: Column) -> Column:
+        as_typed = F.coalesce(F.get(envelope[_SEAL], 0)["results"], F.array())
+        by_element = F.coalesce(_results_by_element(report), F.array())
+        return F.when(is_sealed(envelope), as_typed).when(let(opened(), is_sealed), by_element)
+
+    return F.when(report.rlike(r"\A\s*\{"), let(opened(f"results: {RESULTS}"), results))
 
 
 def first_candidates(results: ColumnOrName) -> Column:
@@ -55,7 +66,7 @@ def likely_plates(candidates: ColumnOrName, threshold: Column | float = DEFAULT_
     If one of them lacks its plate, the report can't be trusted and gives none.
     """
     likely = F.filter(candidates, lambda candidate: candidate["confidence"] >= threshold)
-    return _using(
+    return let(
         likely,
         lambda kept: F.when(F.forall(kept, lambda each: each["plate"].isNotNull()), kept).otherwise(F.array()),
     )
@@ -66,6 +77,17 @@ def sighted_plates(report: ColumnOrName, threshold: float = DEFAULT_THRESHOLD) -
     return likely_plates(first_candidates(report_results(report)), threshold)
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
+def _results_by_element(report: Column) -> Column:
+    def candidates(result: Column) -> Column:
+        return F.transform(_elements(result, "candidates"), lambda text: F.from_json(text, CANDIDATE, _STRICT_JSON))
+
+    return F.transform(_elements(report, "results"), lambda result: F.struct(candidates(result).alias("candidates")))
+
+
+def _elements(json_object: Column, member: str) -> Column:
+    """The JSON text of each element of an array member.
+
+    Variants tell a string from the object that it may spell out, but refuse an object that repeats a name.
+    """
+    variants, texts = (F.from_json(json_object, f"{member} array<{kind}>")[member] for kind in ("variant", "string"))
+    return F.coalesce(F.transform(variants, lambda element: F.to_json(element)), texts)

@@ -1,5 +1,6 @@
 """Splitting, cleaning, parsing and joining the fields of comma-separated lines."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -59,7 +60,9 @@ def parse_field(text: ColumnOrName, kind: str) -> Column:
     if kind == "string":
         return null_if_empty(text)
     text = as_column(text)
-    return F.when(text.rlike(NUMBER_PATTERNS[kind]), text.try_cast(kind))
+    number, is_wellformed = text.try_cast(kind), text.rlike(NUMBER_PATTERNS[kind])
+    # An oversized integer fails its cast, but an oversized float becomes infinite.
+    return F.when(is_wellformed & (F.abs(number) < math.inf) if kind == "float" else is_wellformed, number)
 
 
 def join_fields(fields: Sequence[ColumnOrName], separator: str = ",") -> Column:

@@ -1,5 +1,6 @@
 """Column expressions, case by case. The reports and names here are made up, many corrupt on purpose."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -134,6 +135,25 @@ def test_only_the_first_vehicles_confident_candidates_are_sighted(check):
     check(reports.sighted_plates("given"), cases)
 
 
+def test_an_element_that_is_no_object_costs_only_itself(check):
+    good = '{"plate": "G", "confidence": 90}'
+    found = [("G", 90.0)]
+    cases = [
+        (f'{{"results": [{{"candidates": [{good}]}}, "x"]}}', found),
+        (f'{{"results": [{{"candidates": ["x", {good}, 7, null, []]}}]}}', found),
+        (f'{{"results": [{{"a": 1, "a": 2, "candidates": [{good}, "x"]}}]}}', found),
+        (f'{{"results": [{{"candidates": [{good}]}}, {{"candidates": 5}}]}}', found),
+        (f'{{"results": ["x", {{"candidates": [{good}]}}]}}', []),
+        (f'{{"results": [{{"candidates": [[{good}], {json.dumps(good)}]}}]}}', []),
+        (f'{{"results": {{"candidates": [{good}]}}}}', []),
+    ]
+    check(reports.sighted_plates("given"), cases)
+
+
+def test_an_oversized_float_is_null(check):
+    check(text.parse_field("given", "float"), [("1e39", None), ("-1e39", None), ("0.5", 0.5)])
+
+
 def test_the_threshold_is_a_parameter(check):
     check(reports.sighted_plates("given", 70), [(report([("A", 70), ("B", 69)]), [("A", 70.0)])])
 
@@ -143,4 +163,6 @@ def test_a_report_is_readable_if_it_is_one_json_object(check):
     readable = [whole, f" {whole}\n", "{}", '{"results": 5}', '{"results": [7]}', '{"a": 1, "a": 2}']
     unreadable = [None, "", "text", "null", "7", f"[{whole}]", whole[:-1], whole + "}", whole + " x", whole * 2]
     unreadable += [f"{whole},{whole}", whole.replace('"', "'"), whole.replace("90", "NaN"), whole.replace("90", "9x")]
+    readable.append('{"results": 5, "a": 1, "a": 2}')
+    unreadable += [whole + '],"x":[1', whole + '],"closed":true} junk', whole + ',{"seal":true}]}']
     check(reports.report_results("given").isNotNull(), [(each, each in readable) for each in readable + unreadable])
