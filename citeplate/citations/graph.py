@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from citeplate.functions import ColumnOrName
 from citeplate.functions.text import null_if_empty
-from citeplate.operators.joins import lookup_join
+from citeplate.operators.joins import Salting, lookup_join
+from citeplate.operators.sizing import fits_broadcast, measured
 
 # A patent is domestic if its country contains this text. Case matters: "AUS" qualifies and "us" doesn't.
 HOME_COUNTRY = "US"
@@ -73,11 +74,13 @@ def join_ends(
     """Attach the attributes of both patents to each citation, as ``citing_*`` and ``cited_*``.
 
     ``citing`` and ``cited`` are the join types: ``inner`` drops a citation whose patent at that end
-    isn't among the nodes, ``left`` keeps it. When the joins shuffle, they salt the patents with the
-    most rows in ``profile``, by default in ``citations`` itself.
+    isn't among the nodes, ``left`` keeps it. When the joins shuffle, the nodes are computed once, and one
+    pass finds the patents with the most rows in ``profile``, by default in ``citations`` itself.
     """
-    profile = citations if profile is None else profile
+    patent_nodes, saltings = measured(patent_nodes), {}
+    if not fits_broadcast(patent_nodes):
+        saltings = Salting.profile_each(citations if profile is None else profile, ["citing", "cited"])
     # An inner join goes first, so that fewer rows are left for the other.
     for end, how in sorted([("cited", cited), ("citing", citing)], key=lambda join: join[1] != "inner"):
-        citations = lookup_join(citations, as_end(patent_nodes, end), end, how, profile)
+        citations = lookup_join(citations, as_end(patent_nodes, end), end, how, saltings.get(end))
     return citations

@@ -16,6 +16,7 @@ from citeplate.operators.bags import collect_sorted
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.sizing import measured
 from citeplate.schemas import PATENT_FIELDS
+from citeplate.workspace import materialize
 
 STATE_COUNTS = "state string, total bigint, same bigint"
 STATE_FIELD = list(PATENT_FIELDS).index("postate")
@@ -57,7 +58,7 @@ def count_pairings_of_variants(citations: DataFrame, records: DataFrame) -> Data
     at most one per state, are paired up once the citations have been counted per pair of classes.
     """
     variants = records.groupBy("ipatent").agg(collect_sorted(F.struct("postate", "copies")).alias("variants"))
-    classified = variants.withColumn("class", F.unhex(F.md5(F.to_json("variants"))))
+    classified = materialize(variants.withColumn("class", F.unhex(F.md5(F.to_json("variants")))))
     joined = graph.join_ends(citations, classified.select("ipatent", "class"))
     between_classes = joined.groupBy("citing_class", "cited_class").count().toDF("citing", "cited", "count")
 

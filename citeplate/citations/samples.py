@@ -38,24 +38,22 @@ def citations_touching(
 
     A citation within the sample therefore appears twice. That doubles the sample's counts and leaves
     its percentages alone. With ``once`` it appears for its citing end only; true repeats still stay.
-    Rows without a citing number, such as headers, are dropped.
+    Rows without a citing number, such as headers, are dropped. Both ends are tested in one scan.
 
     ``may_be_sampled`` is a test that every sampled number passes, such as a hash sample's own. If the
     sample is too large to broadcast, only the citations that pass it are shuffled.
     """
     numbered = citations.where(F.col("citing").isNotNull())
     sampled = graph.nodes(sample)
-    screen = may_be_sampled and not fits_broadcast(sampled)
-
-    def sampled_at(end: str) -> DataFrame:
-        candidates = numbered.where(may_be_sampled(end)) if screen else numbered
-        matched = lookup_join(candidates, graph.as_end(sampled, end), end, "left_semi", profile=numbered)
-        return matched.select("citing", "cited", F.lit(end).alias("matched_end"))
-
-    by_citing, by_cited = sampled_at("citing"), sampled_at("cited")
-    if once:
-        by_cited = lookup_join(by_cited, graph.as_end(sampled, "citing"), "citing", "left_anti", profile=numbered)
-    return by_citing.unionByName(by_cited)
+    both = "stack(2, 'citing', citing, 'cited', cited) AS (matched_end, ipatent)"
+    ends = numbered.selectExpr("citing", "cited", both)
+    if may_be_sampled and not fits_broadcast(sampled):
+        ends = materialize(ends.where(may_be_sampled("ipatent")))
+    touching = materialize(lookup_join(ends, sampled, "ipatent", "left_semi").select("citing", "cited", "matched_end"))
+    if not once:
+        return touching
+    from_outside = lookup_join(touching, graph.as_end(sampled, "citing"), "citing", "left_anti")
+    return touching.where("matched_end = 'citing'").unionByName(from_outside)
 
 
 def sample_error(

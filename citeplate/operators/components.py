@@ -68,6 +68,9 @@ def _clusters_by_node(links: DataFrame, n_links: int, seed: int) -> DataFrame:
     both_ways = links.union(links.select("other", "node"))
     salting = Salting.profile(both_ways, ["node"])
     shares = salting.scatter(both_ways).repartition(n_tasks, *salting.join_key)
+    if 2 * n_links > MAX_ROWS_IN_MEMORY:
+        # A chunk only shrinks the graph if it has a node's links together.
+        shares = shares.sortWithinPartitions("node")
     ranked = shares.select("node", "other", *(F.xxhash64(end, F.lit(seed)) for end in ("node", "other")))
     node_type = links.schema["node"].dataType.simpleString()
     members = ranked.mapInArrow(_merge_share, f"node {node_type}, cluster {node_type}")

@@ -1,10 +1,11 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from citeplate.operators.sizing import fits_broadcast, has_small_input, looks_small, shuffle_partitions, task_count
 from citeplate.workspace import materialize_and_measure
@@ -31,7 +32,7 @@ class Salting:
     """
 
     key: Sequence[str]
-    key_hash: Column | None = None
+    key_types: Sequence[DataType] = ()
     hot_keys: DataFrame | None = None
 
     @classmethod
@@ -39,10 +40,9 @@ class Salting:
         """Find the frequent keys of ``rows``, null included."""
         if has_small_input(rows):
             return cls(key)
-        # Hashes depend on the type, and both sides of a join must agree on which keys are hot.
-        key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+        salting = cls(key, [rows.schema[name].dataType for name in key])
         frequent, found = materialize_and_measure(
-            rows.select(key_hash.alias("_key_hash"))
+            rows.select(salting._key_hash.alias("_key_hash"))
             .sample(PROFILE_FRACTION, seed=0)
             .groupBy("_key_hash")
             .agg((F.count("*") / PROFILE_FRACTION).alias("n_rows"))
@@ -55,7 +55,13 @@ class Salting:
         most_salts = max(MIN_SALTS, 4 * shuffle_partitions(rows.sparkSession))
         n_salts = F.least(F.ceil(MIN_SALTS * F.col("n_rows") / least), F.lit(most_salts)).cast("int")
         hot_keys = frequent.where(F.col("n_rows") >= least).select("_key_hash", n_salts.alias("_n_salts"))
-        return cls(key, key_hash, hot_keys)
+        return replace(salting, hot_keys=hot_keys)
+
+    @classmethod
+    def profile_each(cls, rows: DataFrame, names: Sequence[str]) -> dict[str, "Salting"]:
+        """A salting for each of several columns of one type, from one pass. A key is hot by its count in them all."""
+        together = cls.profile(rows.select(F.explode(F.array(*names)).alias("key")), ["key"])
+        return {name: replace(together, key=[name]) for name in names}
 
     @property
     def join_key(self) -> list[str]:
@@ -73,10 +79,15 @@ class Salting:
         """Repeat each row for every salt that ``scatter`` can give its key."""
         return self._with_salt(rows, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
 
+    @property
+    def _key_hash(self) -> Column:
+        """Hashes depend on the type, and both sides of a join must agree on which keys are hot."""
+        return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(self.key, self.key_types)))
+
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot_keys is None:
             return rows
-        sized = rows.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
+        sized = rows.withColumn("_key_hash", self._key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
         salted = sized.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1))).withColumn(SALT, salt)
         return salted.drop("_key_hash", "_n_salts")
 
@@ -86,20 +97,22 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    profile: DataFrame | None = None,
+    profile: DataFrame | Salting | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a table with at most a few rows per key.
 
     A small lookup table is broadcast. A larger one is joined by shuffle with the hot keys salted.
     Finding them takes a pass over the key columns; if ``rows`` is costly to compute, pass a cheaper
-    table with the same keys as ``profile``. ``how`` is inner, left, left_semi or left_anti.
+    table with the same keys as ``profile``, or a salting made earlier. ``how`` is inner, left, left_semi
+    or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps rows of its left side only, so it can't be {how!r}")
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    salting = Salting.profile(rows if profile is None else profile, key)
+    profile = rows if profile is None else profile
+    salting = profile if isinstance(profile, Salting) else Salting.profile(profile, key)
     replicas = salting.replicate(lookup)
     if looks_small(lookup):
         # Left to its estimate, Spark would broadcast the table that the row count has just ruled out.

@@ -28,12 +28,13 @@ def looks_small(rows: DataFrame) -> bool:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """``rows``, stored first if its estimate is large.
+    """``rows``, stored first if it is computed and its estimate is large.
 
     Spark expects an aggregate to be as large as its input. Storing one that is likely to be tiny gives
     it its real size, so that a join can broadcast it instead of shuffling the other side.
     """
-    return rows if looks_small(rows) else materialize(rows)
+    is_table = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    return rows if is_table or looks_small(rows) else materialize(rows)
 
 
 def has_small_input(rows: DataFrame) -> bool:
