@@ -31,9 +31,9 @@ MIN_SIGNIFICANCE = 8.0
 ASSUMED_CLEAN_USES = 4
 WEIGHT_PER_EDIT = 0.8
 
-EVIDENCE = ("exact", "misspelled", "quoted", "n_words")
+EVIDENCE = ("abuse", "misspelled", "quoted", "n_words")
 # The intercept and the coefficients of log(1 + evidence) that hold unless the examples say otherwise.
-PRIOR_COEFFICIENTS = (-3.0, 5.0, 5.0, 0.0, 0.0)
+PRIOR_COEFFICIENTS = (-3.0, 7.0, 0.0, 0.0, 0.0)
 PRIOR_STRENGTH = (0.1, 0.1, 1.0, 1.0, 10.0)
 
 _SCORES = "score: double, predicted: int, hits: array<struct<position: bigint, term: string, edits: int, quotation: double>>"
@@ -150,14 +150,17 @@ class _Tokens:
 
 
 def _evidence(words: Words, hits: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Each text's summed weights of exact and misspelled abuse and of quotation, and its length."""
+    """Each text's summed weights of abuse, of the misspelled part of it and of quotation, and its length.
+
+    Misspellings thus count like the terms themselves, unless the examples show that they shouldn't.
+    """
 
     def total(share: np.ndarray) -> np.ndarray:
         return np.bincount(words.rows[hits["position"]], hits["weight"] * share, words.n_texts).astype(np.float64)
 
     abuse = 1 - hits["quotation"]
     return {
-        "exact": total(abuse * (hits["edits"] == 0)),
+        "abuse": total(abuse),
         "misspelled": total(abuse * (hits["edits"] > 0)),
         "quoted": total(hits["quotation"]),
         "n_words": words.counts.astype(np.float64),
