@@ -112,7 +112,8 @@ def with_text(documents: DataFrame, edits: DataFrame, edit: Callable[[Column, Co
     name = "edit"
     while name in map(str.lower, documents.columns):
         name = f"_{name}"
-    joined = documents.join(edits.toDF("doc_id", name), "doc_id", "left")
+    # Edits grow with the corpus, and their lists compress too well for a file size to vouch for a broadcast.
+    joined = documents.join(edits.toDF("doc_id", name).hint("merge"), "doc_id", "left")
     edited = with_fields(joined, edit(F.col("text"), F.col(name))).drop(name)
     if "n_chars" in documents.columns:
         edited = edited.withColumn("n_chars", F.length("text").cast("bigint"))
