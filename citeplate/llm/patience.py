@@ -10,6 +10,7 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int
 
     Equal items at the start and the end are paired first. The longest increasing run of the items that
     are unique on both sides then anchors the rest, and the gaps between anchors are aligned the same way.
+    Where no item is unique on both sides, an item's first, second and later occurrences stand in.
     """
     pairs, gaps = [], [(0, len(left), 0, len(right))]
     while gaps:
@@ -22,8 +23,10 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int
             pairs.append((end, other_end))
         if start == end or other_start == other_end:
             continue
-        own, theirs = _unique_places(left, start, end), _unique_places(right, other_start, other_end)
-        anchors = _longest_increasing([(place, theirs[item]) for item, place in own.items() if item in theirs])
+        own, theirs = _occurrences(left, start, end), _occurrences(right, other_start, other_end)
+        common = [occurrence for occurrence in own if occurrence in theirs]
+        unique = [(item, n) for item, n in common if (item, 2) not in own and (item, 2) not in theirs]
+        anchors = _longest_increasing([(own[occurrence], theirs[occurrence]) for occurrence in unique or common])
         if anchors:
             pairs += anchors
             borders = zip([(start - 1, other_start - 1), *anchors], [*anchors, (end, other_end)])
@@ -31,9 +34,13 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int
     return sorted(pairs)
 
 
-def _unique_places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
-    counts = Counter(items[start:end])
-    return {items[place]: place for place in range(start, end) if counts[items[place]] == 1}
+def _occurrences(items: Sequence[Hashable], start: int, end: int) -> dict[tuple[Hashable, int], int]:
+    """The place of each ``item, n``, the item's nth occurrence in a stretch, in order."""
+    counts, places = Counter(), {}
+    for place in range(start, end):
+        counts[items[place]] += 1
+        places[items[place], counts[items[place]]] = place
+    return places
 
 
 def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
