@@ -136,12 +136,25 @@ def test_communities_never_split_a_clique(spark, tiny_limits):
     assert modularity(links, community) >= 0.35
 
 
-def test_pieces_that_no_walk_reaches_are_communities_of_their_own(spark):
+def test_separate_pieces_are_communities_of_their_own(spark):
     triangles = [(start + n, start + (n + 1) % 3) for start in range(0, 90, 3) for n in range(3)]
-    found = communities.communities(frame(spark, triangles, schemas.CITATIONS), n_seeds=2)
+    found = communities.communities(frame(spark, triangles, schemas.CITATIONS))
     assert rows(found) == [(number, number - number % 3, 3) for number in range(90)]
 
 
+def test_hundreds_of_planted_fields_are_found(spark):
+    n_fields, size, chance = 300, 20, np.random.default_rng(0)
+    citing = np.repeat(np.arange(n_fields * size), 9)
+    is_within = np.arange(len(citing)) % 9 < 5
+    within, anywhere = (chance.integers(0, n, len(citing)) for n in (size, n_fields * size))
+    cited = np.where(is_within, citing - citing % size + within, anywhere)
+    links = list({(min(pair), max(pair)) for pair in zip(citing.tolist(), cited.tolist()) if pair[0] != pair[1]})
+    found = {number: name for number, name, _ in rows(communities.communities(frame(spark, links, schemas.CITATIONS)))}
+
+    assert modularity(links, found) >= modularity(links, {number: number // size for number in found}) - 0.03
+    assert len(set(found.values())) >= 100
+
+
 def test_same_state_model_scores_every_held_out_citation(spark, data):
     statement = f"""
         SELECT DISTINCT citing, cited, a.state = b.state FROM {sql.LOCATED_CITATIONS}
