@@ -1,14 +1,12 @@
 """What passes along chains of citations: influence, descent and depth. Numbers needn't be known patents."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.citations import graph
 from citeplate.operators.joins import lookup_join
-from citeplate.operators.walks import EdgeCache, walk
-from citeplate.workspace import checkpoint, checkpoint_and_measure, materialize
+from citeplate.operators.walks import EdgeCache, follow_chains, walk
+from citeplate.workspace import checkpoint, materialize
 
 
 def pagerank(citations: DataFrame, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -41,17 +39,11 @@ def generations(patents: DataFrame, citations: DataFrame, n_roots: int = 5) -> D
     """
     citers = materialize(_citers(citations))
     roots = citers.groupBy("node").count().orderBy(F.desc("count"), "node").limit(n_roots)
-    reached = checkpoint(roots.select("node", F.col("node").alias("root"), F.lit(0).alias("generation")))
+    start = checkpoint(roots.select("node", F.col("node").alias("root")))
     with EdgeCache(citers) as cache:
-        for generation in itertools.count():
-            newest = reached.where(F.col("generation") == generation)
-            citing = cache.send(newest.withColumn("generation", F.col("generation") + 1))
-            nearest = reached.unionByName(citing).groupBy("node", "root").agg(F.min("generation").alias("generation"))
-            reached, found = checkpoint_and_measure(nearest, last=F.max("generation"))
-            if found["last"] != generation + 1:
-                break
-
-    descents = reached.where("generation > 0").toDF("citing", "cited", "generation")
+        reached = walk(start, lambda newest: cache.send(newest).distinct(), skip_visited=True)
+
+    descents = reached.where("step_no > 0").selectExpr("node AS citing", "root AS cited", "step_no AS generation")
     return (
         graph.join_ends(descents, graph.nodes_with_state(patents), citing="left", cited="left")
         .groupBy(F.col("cited").alias("root"), "generation")
@@ -62,17 +54,44 @@ def generations(patents: DataFrame, citations: DataFrame, n_roots: int = 5) -> D
 def chain_depths(citations: DataFrame) -> DataFrame:
     """``ipatent, chain_depth, oldest_ancestor`` over the citations of lower numbers, to any depth.
 
-    Step k of the walk holds the numbers with a chain of exactly k citations behind them, and the lowest
-    number at the far end of such a chain. A number's depth is the last step that holds it.
+    A number that cites just one other takes its figures from the end of that plain chain, which is found
+    in a logarithmic number of jumps. Any other is settled once, when all that it cites is settled, so
+    each citation is followed once.
     """
     citers = materialize(_citers(citations))
-    cited = citers.select("node", F.col("node").alias("ancestor")).distinct()
-    with EdgeCache(citers) as cache:
-        steps = walk(cited, lambda ends: cache.send(ends).groupBy("node").agg(F.min("ancestor").alias("ancestor")))
-    return steps.groupBy(F.col("node").alias("ipatent")).agg(
-        F.max("step_no").alias("chain_depth"),
-        F.min(F.when(F.col("step_no") > 0, F.col("ancestor"))).alias("oldest_ancestor"),
+    ends = citers.selectExpr("stack(2, target, node, node, bigint(NULL)) AS (node, cited)")
+    numbers = materialize(ends.groupBy("node").agg(F.count("cited").alias("n_cited"), F.min("cited").alias("cited")))
+    chains = follow_chains(numbers.where("n_cited = 1").select("node", "cited"))
+
+    # An edge into a number that cites several starts where the plain chain behind it ends.
+    forks = lookup_join(citers, numbers.where("n_cited > 1").selectExpr("node AS target", "n_cited"), "target")
+    shortcuts = lookup_join(forks, chains, "node", "left", profile=citers).selectExpr(
+        "coalesce(end, node) AS node", "target", "n_cited", "coalesce(length, 0) + 1 AS length"
     )
+    oldest = numbers.where("n_cited = 0").selectExpr("node", "0 AS depth", "node AS ancestor")
+    settled = materialize(_settle(oldest, materialize(shortcuts)))
+    chained = lookup_join(chains, settled.withColumnRenamed("node", "end"), "end")
+    return settled.union(chained.selectExpr("node", "depth + length", "ancestor")).selectExpr(
+        "node AS ipatent", "depth AS chain_depth", "if(depth > 0, ancestor, NULL) AS oldest_ancestor"
+    )
+
+
+def _settle(oldest: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, depth, ancestor`` for the ``oldest`` and for every target of the edges.
+
+    Each step holds the numbers that it settles, and those that have heard from only some of what they cite.
+    """
+    is_settled = F.col("n_heard") == F.col("n_cited")
+    with EdgeCache(edges) as cache:
+
+        def step(current: DataFrame) -> DataFrame:
+            sent = cache.send(current.where(is_settled).select(*oldest.columns))
+            news = sent.selectExpr("node", "depth + length AS depth", "ancestor", "n_cited", "1L AS n_heard")
+            merged = news.unionByName(current.where(~is_settled)).groupBy("node", "n_cited")
+            return merged.agg(*map(F.expr, ["max(depth) depth", "min(ancestor) ancestor", "sum(n_heard) n_heard"]))
+
+        steps = walk(oldest.selectExpr("*", "0L AS n_cited", "0L AS n_heard"), step, keep=is_settled)
+    return steps.select(*oldest.columns)
 
 
 def _citers(citations: DataFrame) -> DataFrame:

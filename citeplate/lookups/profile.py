@@ -9,6 +9,8 @@ from citeplate.functions.text import split_filled_fields, split_key_value
 
 # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all rows.
 SKETCH_ERROR_FACTOR = 3.5
+# The tasks' sketches are first merged in this many groups, so the last merge has a bounded input.
+SKETCH_GROUPS = 1_024
 
 
 def with_field_counts(lines: DataFrame, expected: int = 2) -> DataFrame:
@@ -37,10 +39,13 @@ def frequent_keys(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     n_tracked = math.ceil(SKETCH_ERROR_FACTOR / max_error)
     n_reportable = math.ceil(2 / min_share)
     key, _ = split_key_value("line")
-    sketch = lines.select(key.alias("record_key")).agg(
-        F.expr(f"approx_top_k(record_key, {n_reportable}, {n_tracked})").alias("top"),
-        F.count("*").alias("n_lines"),
+    keys = lines.select(key.alias("record_key"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+    groups = keys.groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(record_key, {n_tracked}) AS sketch"), F.count("*").alias("n_lines")
     )
+    sketch = groups.agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.sum("n_lines").alias("n_lines")
+    ).withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {n_reportable})"))
     return (
         sketch.select(F.inline("top").alias("record_key", "est_lines"), "n_lines")
         .where(F.col("est_lines") >= F.col("n_lines") * (min_share - max_error))

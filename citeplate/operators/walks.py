@@ -4,12 +4,12 @@ import itertools
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.operators.joins import SALT, Salting
+from citeplate.operators.joins import SALT, Salting, lookup_join
 from citeplate.operators.sizing import task_count
-from citeplate.workspace import checkpoint_and_measure, materialize
+from citeplate.workspace import checkpoint_and_measure, materialize, materialize_and_measure
 
 # A longer walk combines its steps so far into one table, which keeps the final plan small.
 MAX_SEPARATE_STEPS = 64
@@ -41,17 +41,46 @@ class EdgeCache:
         return sent.drop("node", SALT).withColumnRenamed("target", "node")
 
 
-def walk(start: DataFrame, step: Callable[[DataFrame], DataFrame], n_steps: int | None = None) -> DataFrame:
+def walk(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    n_steps: int | None = None,
+    skip_visited: bool = False,
+    keep: Column | str = "true",
+) -> DataFrame:
     """``start``, ``step(start)``, ``step(step(start))`` and so on, in one table, numbered by ``step_no``.
 
-    The walk ends when a step leaves no rows, or after ``n_steps`` if that is given.
+    The walk ends when a step leaves no rows, or after ``n_steps`` if that is given. With ``skip_visited``
+    a step loses the rows that an earlier one had, so each row is stored once. Rows that don't meet
+    ``keep`` only go on to the next step.
     """
-    steps, current = [start.withColumn("step_no", F.lit(0))], start
+    steps, current = [start.where(keep).withColumn("step_no", F.lit(0))], start
     for step_no in itertools.islice(itertools.count(1), n_steps):
-        current, found = checkpoint_and_measure(step(current), n_rows=F.count("*"))
+        current = step(current)
+        if skip_visited:
+            current = current.join(reduce(DataFrame.unionByName, steps), start.columns, "left_anti")
+        current, found = checkpoint_and_measure(current, n_rows=F.count("*"))
         if not found["n_rows"]:
             break
-        steps.append(current.withColumn("step_no", F.lit(step_no)))
+        steps.append(current.where(keep).withColumn("step_no", F.lit(step_no)))
         if len(steps) > MAX_SEPARATE_STEPS:
             steps = [materialize(reduce(DataFrame.unionByName, steps))]
     return reduce(DataFrame.unionByName, steps)
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """``node, end, length``: where each node's chain of ``node, next`` links ends, and after how many.
+
+    A node has at most one link, and there are no cycles. Each pass doubles the lengths that are covered.
+    """
+    going, ended = links.toDF("node", "end").withColumn("length", F.lit(1)), []
+    while True:
+        onward = reduce(DataFrame.union, [going, *ended]).toDF("end", "next_end", "more")
+        jumped = lookup_join(going, onward, "end", "left").selectExpr(
+            "node", "coalesce(next_end, end) AS end", "length + coalesce(more, 0) AS length", "more IS NULL AS is_over"
+        )
+        jumped, found = materialize_and_measure(jumped, n_going=F.count_if(~F.col("is_over")))
+        ended.append(jumped.where("is_over").drop("is_over"))
+        if not found["n_going"]:
+            return reduce(DataFrame.union, ended)
+        going = jumped.where("NOT is_over").drop("is_over")

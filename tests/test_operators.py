@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from citeplate.operators import bags, components, joins, key_filter, sampling
+from citeplate.operators import bags, components, joins, key_filter, sampling, walks
 from citeplate.operators.logistic import fit_probability
 from citeplate.operators.ordering import Preceding, with_position, with_preceding
 from citeplate.operators.sizing import fits_broadcast, measured
@@ -54,6 +55,22 @@ def test_lookup_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark, skewed
     assert largest_partition_share(joins.lookup_join(skewed.select("key"), lookup, "key")) < 0.35
 
 
+def test_every_one_of_many_hubs_is_spread(spark, tiny_limits):
+    edges = spark.range(500 * 40).selectExpr("id % 500 AS node", "id AS target")
+    with EdgeCache(edges) as cache:
+        sent = cache.send(spark.range(500).selectExpr("id AS node", "id AS hub"))
+        spread = sent.select("hub", F.spark_partition_id()).distinct().groupBy("hub").count()
+        assert [n_partitions > 1 for _, n_partitions in rows(spread)] == [True] * 500
+
+
+def test_a_table_of_too_many_rows_is_not_broadcast_however_small_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("citeplate.operators.sizing.MAX_BROADCAST_ROWS", 999)
+    spark.range(1_000).write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    assert "Broadcast" not in physical_plan(joins.lookup_join(spark.range(10), keys, "id", "left"))
+    assert fits_broadcast(keys.where("id > 0"))
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     facts = spark.range(10)
     assert "BroadcastHashJoin" in physical_plan(joins.lookup_join(facts, spark.range(1_000), "id", "left"))
@@ -163,6 +180,29 @@ def test_components_follow_long_chains_and_hubs_across_tasks(spark, tiny_limits,
     assert all(component in group for component, group in groups.items())
 
 
+def test_a_task_merges_a_large_share_in_bounded_chunks(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(components, "MAX_ROWS_IN_MEMORY", 1_000)
+    stars = spark.range(500, 10_000).selectExpr("id % 500", "id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
+        found = components.connected_components(stars)
+    assert rows(found.groupBy(F.col("node") % 500, "component").count().select("count")) == [(20,)] * 500
+    assert found.select("component").distinct().count() == 500
+
+
+def test_a_walk_can_skip_what_it_has_visited(spark):
+    edges = frame(spark, [(0, 1), (0, 2), (1, 2), (2, 3), (3, 0)], "node int, target int")
+    with EdgeCache(edges) as cache:
+        steps = walk(frame(spark, [(0,)], "node int"), cache.send, skip_visited=True)
+    assert rows(steps) == [(0, 0), (1, 1), (2, 1), (3, 2)]
+
+
+def test_a_long_chain_is_followed_in_few_passes(spark):
+    links = spark.range(1, 200).selectExpr("id", "id - 1")
+    with patch.object(walks, "materialize_and_measure", wraps=walks.materialize_and_measure) as passes:
+        assert rows(walks.follow_chains(links)) == [(n, 0, n) for n in range(1, 200)]
+    assert passes.call_count <= 9
+
+
 @pytest.mark.parametrize(("n_steps", "last"), [(None, 9), (6, 6), (0, 0)])
 def test_a_walk_ends_when_it_runs_out_or_is_told_to(spark, monkeypatch, n_steps, last):
     monkeypatch.setattr("citeplate.operators.walks.MAX_SEPARATE_STEPS", 4)

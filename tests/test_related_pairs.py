@@ -33,8 +33,9 @@ def overlaps(pairs):
     ]
 
 
-@pytest.mark.parametrize("min_shared", [2, 5])
-def test_co_cited_pairs_at_other_minimums(spark, citations, min_shared):
+@pytest.mark.parametrize(("min_shared", "short_list"), [(2, 0), (5, 0), (3, 11), (3, 64)])
+def test_co_cited_pairs_at_other_minimums(spark, citations, monkeypatch, min_shared, short_list):
+    monkeypatch.setattr(related, "SHORT_LIST", short_list)
     expected = [row[:4] for row in overlaps(map(reversed, citations)) if row[2] >= min_shared]
     assert expected
     assert_same_rows(rows(related.co_cited_pairs(frame(spark, citations, schemas.CITATIONS), min_shared)), expected)
