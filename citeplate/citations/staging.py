@@ -1,11 +1,13 @@
 """Citations with the states of both ends, as lines of text that a following job can pick up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeplate import schemas
 from citeplate.citations import graph
 from citeplate.functions.text import join_fields, null_if_empty, split_fields
+from citeplate.sources.stored import StoredTable
+from citeplate.sources.tables import read_table
 
 STAGED_FIELDS = {"citing": "bigint", "citing_state": "string", "cited": "bigint", "cited_state": "string"}
 
@@ -16,22 +18,42 @@ def with_states(patents: DataFrame, citations: DataFrame) -> DataFrame:
     return joined.select(*STAGED_FIELDS)
 
 
-def to_staged_lines(rows: DataFrame) -> DataFrame:
-    """One comma-separated ``line`` per row. A row with a comma or line break in a state becomes JSON."""
-    is_ambiguous = F.concat_ws("", "citing_state", "cited_state").rlike(r"[,\r\n]")
-    line = F.when(is_ambiguous, F.to_json(F.struct(*STAGED_FIELDS))).otherwise(join_fields(list(STAGED_FIELDS)))
-    return rows.select(line.alias("line"))
-
-
-def from_staged_lines(lines: DataFrame) -> DataFrame:
-    """The rows that ``to_staged_lines`` was given, each with its comma-separated ``staged_line``."""
-    as_json = F.when(F.col("line").startswith("{"), F.from_json("line", schemas.declare(STAGED_FIELDS)))
-    split = lines.select(as_json.alias("row"), split_fields("line").alias("fields"))
-    as_fields = F.struct(
-        *(
+class Stage:
+    """A folder with one comma-separated line per citation, which each run replaces in one step.
+
+    Nothing is quoted, so a line can't be taken apart again if a state holds a comma or a line break.
+    The rows of such lines are also kept in a side table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self.table = spark, StoredTable(spark, folder, "line string", file_format="text", history=0)
+
+    def replace(self, patents: DataFrame, citations: DataFrame) -> None:
+        rows = with_states(patents, citations)
+        ambiguous = rows.where(_is_ambiguous("citing_state") | _is_ambiguous("cited_state"))
+        if patents.where(_is_ambiguous("postate")).isEmpty():
+            ambiguous = rows.limit(0)
+        self.table.replace(rows.select(_line()), ambiguous=ambiguous)
+
+    def read(self) -> DataFrame:
+        """The staged rows, each with its ``staged_line``."""
+        [folder] = self.table.folders()
+        lines = self._spark.read.text(folder).toDF("line")
+        ambiguous = read_table(self._spark, f"{folder}/_ambiguous/*.parquet", schemas.declare(STAGED_FIELDS))
+        if not ambiguous.isEmpty():
+            as_written = F.regexp_replace(_line(), r"\r\z", "")
+            lines = lines.exceptAll(ambiguous.select(F.explode(F.split(as_written, r"\r\n|\r|\n"))))
+        typed = (
             null_if_empty(F.get("fields", place)).try_cast(kind).alias(name)
             for place, (name, kind) in enumerate(STAGED_FIELDS.items())
         )
-    )
-    rows = split.select(F.coalesce("row", as_fields).alias("row")).select("row.*")
-    return rows.withColumn("staged_line", join_fields(list(STAGED_FIELDS)))
+        rows = lines.select(split_fields("line").alias("fields")).select(*typed)
+        return rows.union(ambiguous).withColumn("staged_line", _line())
+
+
+def _line() -> Column:
+    return join_fields(list(STAGED_FIELDS)).alias("line")
+
+
+def _is_ambiguous(state: str) -> Column:
+    return F.col(state).rlike(r"[,\r\n]")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from citeplate import schemas
 from citeplate.citations import audit, locality, samples, staging
-from citeplate.jobs import quarantine
+from citeplate.jobs import quarantine, upkeep
 from citeplate.operators.sampling import DEFAULT_FRACTION, DEFAULT_SEED, in_hash_sample
 from citeplate.sources.filesystem import refuse_existing
 from citeplate.sources.sinks import print_rows, write_csv, write_delimited, write_key_value, write_table, write_together
-from citeplate.sources.stored import StoredTable
 from citeplate.sources.tables import read_table
 from citeplate.sources.text import read_csv, read_delimited, read_lines, read_numbered_lines
 from citeplate.workspace import checkpoint
@@ -130,11 +129,12 @@ def stage_citation_states(spark: SparkSession, patents: str, citations: str, sta
     """Stage every citation with both patents' states as text lines, and return them as read back.
 
     The lines replace those of an earlier run as the folder's newest version, in one step, so a reader
-    never meets a half-written stage.
+    never meets a half-written stage. If another application wrote the old lines, a warning names their folder.
     """
-    stage = StoredTable(spark, staging_folder, "line string", file_format="text")
-    stage.replace(staging.to_staged_lines(staging.with_states(*_read_graph(spark, patents, citations))))
-    return staging.from_staged_lines(stage.read())
+    stage = staging.Stage(spark, staging_folder)
+    stage.replace(*_read_graph(spark, patents, citations))
+    upkeep.drop_history(stage.table)
+    return stage.read()
 
 
 def audit_citation_graph(spark: SparkSession, patents: str, citations: str, output: str) -> DataFrame:

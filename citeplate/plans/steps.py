@@ -215,7 +215,7 @@ DUMP_COUNTS_SQL = f"SELECT state, total, same FROM ({SAME_STATE_PERCENT_SQL})"
 
 def stage_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of each patent's state, saved as a stage and read back."""
-    stage = StoredTable(spark, scratch_path(spark, "stage"), "ipatent bigint, state string")
+    stage = StoredTable(spark, scratch_path(spark, "stage"), "ipatent bigint, state string", history=0)
     stage.replace(graph.nodes_with_state(load(spark, sf_dir, "patents")))
     return stage.read()
 

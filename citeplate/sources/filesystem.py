@@ -46,13 +46,13 @@ def entry_pages(spark: SparkSession, folder: str, page_size: int) -> Iterator[li
         yield spark._jvm.org.apache.commons.lang3.StringUtils.join(page, "\0\0").split("\0\0")
 
 
-def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Full paths of the files directly in ``folder`` whose name matches a glob, in name order."""
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly in ``folder`` that match a glob, in order."""
     system, location = _resolve(spark.sparkContext, folder)
     if not system.exists(location):
         return []
     found = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().toString() for status in found if status.isFile())
+    return sorted(status.getPath().getName() for status in found)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -78,19 +78,37 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer created {path}")
 
 
-class TemporaryFolder:
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a finished file into a folder that has none of its name."""
+    system, location = _resolve(spark.sparkContext, path)
+    _, target = _resolve(spark.sparkContext, f"{folder}/{location.getName()}")
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"{path} can't be moved into {folder}")
+
+
+class OwnFolder:
     """A folder that this object creates, under a fresh name. It is the only kind the library removes."""
 
-    def __init__(self, context: SparkContext, parent: str):
-        self.path = f"{parent.rstrip('/')}/citeplate-{uuid.uuid4().hex}"
+    def __init__(self, context: SparkContext, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _resolve(context, self.path)
         self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An ``OwnFolder`` that is removed when the application ends, if not before."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        super().__init__(context, parent, "citeplate-")
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Remove the folder now, not when the application ends."""
         self._system.cancelDeleteOnExit(self._location)
-        self._system.delete(self._location, True)
+        super().remove()
 
 
 def _resolve(context: SparkContext, path: str):

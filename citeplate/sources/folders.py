@@ -1,4 +1,8 @@
-"""A folder of files as a table with one row per file."""
+"""A folder of files as a table with one row per file.
+
+Spark's own file readers pass over empty files, and over names that start with an underscore or a dot,
+which cameras do produce (``_DSC0001.JPG``). So the folder is listed into a table, and tasks read the files.
+"""
 
 import re
 from collections.abc import Iterator
@@ -6,19 +10,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citeplate.functions.filenames import name_in_uri
-from citeplate.operators.sizing import shuffle_partitions
 from citeplate.sources import filesystem
-from citeplate.sources.tables import STREAM_OPTIONS, read_table
+from citeplate.sources.tables import read_table
 from citeplate.workspace import scratch_path
 
 PATHS_PER_PAGE = 100_000
+FILES_PER_TASK = 500
 BYTES_PER_BATCH = 32 * 1024 * 1024
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +38,10 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """Replace ``path`` by the file's ``content``, read on the executors. A row that names a folder is dropped."""
+    """Replace ``path`` by the file's ``content``, read on the executors.
+
+    A row is dropped if its path is a folder, or a file that has been taken away since it was listed.
+    """
     others = files.drop("path").schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +55,9 @@ def with_content(files: DataFrame) -> DataFrame:
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
                     contents, n_bytes = [], 0
 
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "path")
+    n_files = files.count()
+    n_tasks = max(1, n_files // FILES_PER_TASK, min(n_files, files.sparkSession.sparkContext.defaultParallelism))
+    spread = files.repartition(n_tasks, "path")
     return spread.mapInArrow(read, StructType(others.fields[:]).add("content", "binary")).where("content IS NOT NULL")
 
 
@@ -61,23 +68,9 @@ def open_on_executor(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return system, f"{location}/{name}"
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``filename, content`` for the files that keep arriving in ``folder``.
-
-    Empty files and names that start with an underscore or a dot count as unfinished, so a sender can
-    write under such a name and rename the file when it is whole.
-    """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES).options(**STREAM_OPTIONS)
-    return reader.load(folder).select(_filename(), "content")
-
-
-def _filename() -> Column:
-    return name_in_uri("_metadata.file_path").alias("filename")
-
-
 def _read_whole(path: str) -> bytes | None:
     system, location = open_on_executor(path)
-    if system.get_file_info(location).type == pyarrow.fs.FileType.Directory:
+    if system.get_file_info(location).type != pyarrow.fs.FileType.File:
         return None
     with system.open_input_stream(location, compression=None) as stream:
         return stream.read()

@@ -1,14 +1,19 @@
-"""Job outputs. No writer here touches an existing path: each fails instead."""
+"""Job outputs. No writer here replaces a file, and those that don't append fail on an existing path."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext, inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from citeplate.functions.text import join_fields
-from citeplate.sources.text import CSV_DIALECT
+from citeplate.sources import filesystem
+from citeplate.sources.folders import open_on_executor
+from citeplate.sources.text import CSV_DIALECT, LINE_BREAKS_MARKER
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -31,9 +36,58 @@ def write_key_value(rows: DataFrame, path: str) -> None:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write headerless comma-separated text that ``text.read_csv`` can read back.
 
-    Unlike ``write_delimited``, it quotes a value that holds a comma, a quote or a line break.
+    Unlike ``write_delimited``, it quotes a value that holds a comma, a quote or a line break. Files with
+    a line break inside a value can't be read in splits, so a marker file tells the reader if there is one.
     """
-    rows.write.options(**CSV_DIALECT).csv(path, emptyValue="")
+    written = Observation()
+    n_broken = F.count_if(join_fields(rows.columns).rlike(r"[\r\n]")).alias("n_broken")
+    rows.observe(written, n_broken).write.options(**CSV_DIALECT).csv(path, emptyValue="")
+    if written.get["n_broken"]:
+        filesystem.publish_text(rows.sparkSession, f"{path}/{LINE_BREAKS_MARKER}", "")
+
+
+def append_once(rows: DataFrame, path: str, batch: str, file_format: str = "parquet") -> DataFrame:
+    """Add rows to a folder of plain files, unless it has the named batch already. Returns the batch as stored.
+
+    The files are written to a hidden draft, recorded under the batch's name, and only then moved into
+    sight. A repeat finishes what a stopped call began, and any number of writers can share the folder.
+    """
+    spark, record = rows.sparkSession, f"{path}/_batches/{batch}.json"
+    draft = None if filesystem.exists(spark, record) else filesystem.OwnFolder(spark.sparkContext, f"{path}/_drafts")
+    if draft:
+        rows.write.format(file_format).mode("append").save(draft.path)
+        files = filesystem.matching_names(spark, draft.path, "part-*")
+        filesystem.publish_text(spark, record, json.dumps({"draft": draft.name, "files": files}))
+
+    recorded = json.loads(filesystem.read_text(spark, record))
+    waiting = f"{path}/_drafts/{recorded['draft']}"
+    for name in filesystem.matching_names(spark, waiting, "part-*"):
+        filesystem.move_into(spark, f"{waiting}/{name}", path)
+    if draft:
+        draft.remove()
+    return spark.read.format(file_format).schema(rows.schema).load([f"{path}/{name}" for name in recorded["files"]])
+
+
+def append_long_lines(fragments: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add one line per ``key`` to a folder of text, from rows of ``fragment_no, is_last, fragment``.
+
+    Each line is streamed to its file a fragment at a time, so it may be longer than any row can be.
+    """
+    folder = filesystem.qualified(fragments.sparkSession, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        system, location = open_on_executor(f"{folder}/part-long-{task.partitionId():05}.txt")
+        _, draft = open_on_executor(f"{folder}/_attempt-{task.taskAttemptId()}")
+        with system.open_output_stream(draft, compression=None) as file:
+            for batch in batches:
+                for fragment, is_last in zip(batch["fragment"], batch["is_last"].to_pylist()):
+                    file.write(fragment.as_py().encode() + b"\n" * is_last)
+                yield batch.select(["is_last"])
+        system.move(draft, location)
+
+    ordered = fragments.repartition(*key).sortWithinPartitions(*key, "fragment_no").select("fragment", "is_last")
+    ordered.mapInArrow(write, "is_last boolean").write.format("noop").mode("append").save()
 
 
 def print_rows(rows: DataFrame) -> None:

@@ -3,10 +3,12 @@
 An update writes its rows to a new folder and then publishes a small numbered manifest that lists the
 table's folders. Readers follow the newest manifest, so a stopped update leaves the old table as it
 was, and an update costs only as much as the rows it brings. A table has one writer at a time.
+
+A run removes the folders that it wrote itself once no version in use lists them. It never removes those
+of an earlier run; ``superseded`` names them, for whoever looks after the storage.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -20,6 +22,12 @@ from citeplate.sources import filesystem
 # Once this many folders hold equally many updates, the next update rewrites them as one.
 COMPACTION_FAN_IN = 8
 
+# With this name Spark's own readers take a table's folder for a partition, so they can read a table of one folder.
+PART_PREFIX = "part=p"
+
+# The folders that this run has written and may remove, by path.
+_own_parts: dict[str, filesystem.OwnFolder] = {}
+
 # Combines a table's parts, oldest first. It must give the same rows however the parts are bracketed.
 MergeRule = Callable[[Sequence[DataFrame]], DataFrame]
 
@@ -63,7 +71,8 @@ class Manifest:
 class StoredTable:
     """A versioned table at ``path``. It is empty, at version 0, until its first update.
 
-    The rows of one update must need no merging among themselves. Old versions stay readable.
+    The rows of one update must need no merging among themselves. ``history`` is the number of earlier
+    versions that are sure to stay readable; by default all do.
     """
 
     spark: SparkSession
@@ -71,6 +80,7 @@ class StoredTable:
     schema: str
     rule: MergeRule = keep_all
     file_format: str = "parquet"
+    history: int | None = None
 
     def manifest(self, version: int | None = None) -> Manifest:
         version = self._newest_version() if version is None else version
@@ -86,10 +96,21 @@ class StoredTable:
         """The rows written after version ``since``, up to and including version ``until``."""
         return self._merged([list(self.manifest(v).parts)[-1] for v in range(since + 1, until + 1)])
 
-    def replace(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        current = self.manifest()
-        self._publish(current, {self._write_part(rows): 0}, progress)
+    def folders(self) -> list[str]:
+        """The paths of the newest version's folders."""
+        return [self._part_path(part) for part in self.manifest().parts]
+
+    def superseded(self) -> list[str]:
+        """The paths of the folders that the newest version doesn't use: replaced, compacted or never published."""
+        present = filesystem.matching_names(self.spark, self.path, f"{PART_PREFIX}*")
+        return sorted(set(map(self._part_path, present)) - set(self.folders()))
+
+    def replace(self, rows: DataFrame, progress: dict[str, int] | None = None, **side_tables: DataFrame) -> None:
+        """Make ``rows`` the whole table. A side table goes into their folder, under its name after an underscore."""
+        current, part = self.manifest(), self._write_part(rows)
+        for name, side_rows in side_tables.items():
+            side_rows.write.parquet(f"{self._part_path(part)}/_{name}")
+        self._publish(current, {part: 0}, progress)
 
     def merge(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
         """Add ``rows`` under the table's merge rule. With nothing to record, the version stays."""
@@ -98,6 +119,12 @@ class StoredTable:
         part = self._write_part(rows.observe(written, F.count("*").alias("n_rows")))
         if progress or written.get["n_rows"]:
             self._publish(current, {**self._compacted(current.parts), part: 1}, progress)
+        else:
+            _remove_if_own(self._part_path(part))
+
+    def forget_history(self) -> list[str]:
+        """Remove the ``superseded`` folders that this run wrote, and return those of earlier runs."""
+        return [path for path in self.superseded() if not _remove_if_own(path)]
 
     def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Merge what ``derive`` makes of the rows that ``source`` has gained since the last call."""
@@ -122,13 +149,21 @@ class StoredTable:
         return self.rule(frames).select(*frames[0].columns)
 
     def _write_part(self, rows: DataFrame) -> str:
-        part = uuid.uuid4().hex
-        rows.write.format(self.file_format).save(self._part_path(part))
-        return part
+        folder = filesystem.OwnFolder(self.spark.sparkContext, self.path, PART_PREFIX)
+        try:
+            rows.write.format(self.file_format).mode("append").save(folder.path)
+        except Exception:
+            folder.remove()
+            raise
+        _own_parts[folder.path] = folder
+        return folder.name
 
     def _publish(self, current: Manifest, parts: dict[str, int], progress: dict[str, int] | None) -> None:
         manifest = Manifest(current.version + 1, parts, {**current.progress, **(progress or {})})
         filesystem.publish_text(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+        if self.history is not None and (oldest := manifest.version - self.history) > 1:
+            for part in self.manifest(oldest - 1).parts.keys() - self.manifest(oldest).parts.keys():
+                _remove_if_own(self._part_path(part))
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the newest without listing a long history."""
@@ -141,7 +176,13 @@ class StoredTable:
         return version
 
     def _part_path(self, part: str) -> str:
-        return f"{self.path}/parts/{part}"
+        return f"{self.path.rstrip('/')}/{part}"
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version:010d}.json"
+        return f"{self.path}/_versions/{version:010d}.json"
+
+
+def _remove_if_own(path: str) -> bool:
+    if folder := _own_parts.pop(path, None):
+        folder.remove()
+    return folder is not None

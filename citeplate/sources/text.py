@@ -16,11 +16,13 @@ from citeplate.functions.text import parse_field, split_fields, unquote_fields
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.ordering import Preceding, with_preceding
 from citeplate.operators.sizing import measured
+from citeplate.sources import filesystem
 from citeplate.sources.tables import STREAM_OPTIONS, TABLE_ENDING, read_table, stream_table
 from citeplate.workspace import materialize
 
 # Quotes only the values that need it and keeps white space, so that written rows read back unchanged.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+LINE_BREAKS_MARKER = "_LINE_BREAKS"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +83,8 @@ def read_delimited(spark: SparkSession, path: str, fields: Mapping[str, str], ke
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back what ``sinks.write_csv`` wrote. Empty fields are null."""
-    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=True, lineSep="\n")
+    has_line_breaks = filesystem.exists(spark, f"{path}/{LINE_BREAKS_MARKER}")
+    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=has_line_breaks, lineSep="\n")
 
 
 def _is_archive(path: str) -> bool:

@@ -25,7 +25,7 @@ def stopped_before_publishing(table_name):
     publish = filesystem.publish_text
 
     def publish_unless_stopped(spark, path, text):
-        if f"/{table_name}/versions/" in path:
+        if f"/{table_name}/_versions/" in path:
             raise Stopped(path)
         publish(spark, path, text)
 

@@ -5,11 +5,12 @@ from pyspark.errors import AnalysisException
 
 from citeplate import schemas
 from citeplate.citations import locality, samples
+from citeplate.citations.staging import Stage
 from citeplate.jobs import locality as jobs
 from citeplate.jobs.quarantine import BadInput
 from citeplate.sources.text import read_csv
 from tests.builders import frame, patent, patent_line, write_parquet, write_text_files
-from tests.support import assert_same_rows, rows, text_lines
+from tests.support import Stopped, assert_same_rows, rows, stopped_before_publishing, text_lines
 
 # Foreign, stateless and unknown patents, a self-citation and a repeated citation.
 PATENTS = [(1, "US", "CA"), (2, "US", "CA"), (3, "US", "NY"), (4, "US", "TX")]
@@ -145,6 +146,21 @@ def test_a_new_stage_replaces_the_old_one(spark, tables, tmp_path, out):
 
     staged = jobs.stage_citation_states(spark, tables[0], fewer, out)
     assert rows(staged) == [(None, None, 5, None, ",,5,"), (3, "NY", 1, "CA", "3,NY,1,CA")]
+    assert rows(spark.read.text(out).select("value")) == [(",,5,",), ("3,NY,1,CA",)]
+    assert spark.read.text(out, recursiveFileLookup=True).count() == 2
+
+    with stopped_before_publishing("out"), pytest.raises(Stopped):
+        jobs.stage_citation_states(spark, *tables, out)
+    assert rows(Stage(spark, out).read()) == rows(staged)
+
+
+def test_a_state_with_a_comma_is_staged_unquoted_and_read_back_whole(spark, tmp_path, out):
+    patents = [patent(1, postate="A,B"), patent(2, postate="C\nD\r"), patent(3, postate="E")]
+    citations = write_parquet(tmp_path / "c.parquet", [(1, 3), (1, 3), (3, 2), (3, 3)], schemas.CITATIONS)
+    staged = jobs.stage_citation_states(spark, write_parquet(tmp_path / "p", patents, schemas.PATENTS), citations, out)
+
+    assert rows(staged.drop("staged_line")) == [*[(1, "A,B", 3, "E")] * 2, (3, "E", 2, "C\nD\r"), (3, "E", 3, "E")]
+    assert spark.read.text(out).where("value = '1,A,B,3,E'").count() == 2
 
 
 def test_the_audit_writes_each_offending_row_with_its_checks(spark, tables, out):

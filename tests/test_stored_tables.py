@@ -84,6 +84,30 @@ def test_compaction_bounds_the_parts_and_keeps_rows_and_history(spark, tmp_path,
     assert rows(table.updates_between(3, 5)) == [(0, 3), (1, 4)]
 
 
+def test_compacted_folders_go_once_no_kept_version_lists_them(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("citeplate.sources.stored.COMPACTION_FAN_IN", 2)
+    table = StoredTable(spark, str(tmp_path), PAIRS, history=1)
+    for n in range(3):
+        table.merge(pairs((n, n)))
+    assert len(table.superseded()) == 2
+    assert rows(table.read(version=2)) == [(0, 0), (1, 1)]
+
+    table.merge(pairs((3, 3)))
+    assert table.superseded() == []
+    assert table.read().count() == 4
+
+
+def test_the_folders_of_an_earlier_run_are_named_but_never_removed(table, pairs, monkeypatch):
+    table.replace(pairs((1, 10)))
+    earlier = table.folders()
+    monkeypatch.setattr("citeplate.sources.stored._own_parts", {})
+    table.replace(pairs((2, 20)))
+    table.replace(pairs((3, 30)))
+
+    assert table.forget_history() == earlier == table.superseded()
+    assert rows(table.read(version=1)) == [(1, 10)]
+
+
 def test_a_follower_takes_up_each_update_once(spark, tmp_path, pairs):
     source = StoredTable(spark, str(tmp_path / "source"), PAIRS)
     sums = StoredTable(spark, str(tmp_path / "sums"), PAIRS, fold_with(add_up))
