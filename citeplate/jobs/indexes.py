@@ -1,6 +1,6 @@
 """Jobs that build the plate indexes from the scan log and answer lookups against them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeplate import schemas
@@ -10,9 +10,9 @@ from citeplate.operators import key_filter
 from citeplate.plates import sightings
 from citeplate.plates.indexes import INDEXES, LIST_KEY, LISTS, build_lists, postings, write_lists
 from citeplate.plates.photo_index import PhotoIndex, with_actions
-from citeplate.plates.requests import look_up, responses
+from citeplate.plates.requests import look_up, response_fragments
 from citeplate.sources.filesystem import refuse_existing
-from citeplate.sources.sinks import write_table
+from citeplate.sources.sinks import append_long_lines, write_table
 from citeplate.sources.tables import read_table
 from citeplate.workspace import materialize
 
@@ -50,8 +50,12 @@ def answer_lookups(spark: SparkSession, indexes: str, requests: str, output: str
 
 def write_responses(answers: DataFrame, output: str) -> DataFrame:
     """The last step of the lookup jobs: write the answers' JSON responses, and return the answers."""
-    answers = materialize(answers)
-    responses(answers).select("response").write.text(f"{output}/responses")
+    fragments, is_whole = response_fragments(answers), F.col("is_last") & (F.col("fragment_no") == 0)
+    rendered = Observation()
+    counted = fragments.observe(rendered, F.count_if(~is_whole).alias("n_partial"))
+    counted.where(is_whole).select("fragment").write.text(f"{output}/responses")
+    if rendered.get["n_partial"]:
+        append_long_lines(fragments.where(~is_whole), f"{output}/responses", LIST_KEY)
     return answers
 
 

@@ -1,16 +1,51 @@
-"""Jobs that read the store of a streaming job. They can run while it does, and see its last whole batch."""
+"""Jobs over a store of growing indexes, which a streaming job or ``merge_scans`` keeps up to date.
+
+Those that only read can run beside the stream, and see its last whole batch.
+"""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeplate import schemas
+from citeplate.functions.reports import DEFAULT_THRESHOLD
+from citeplate.jobs import upkeep
 from citeplate.jobs.indexes import write_responses
 from citeplate.plates import indexes
-from citeplate.plates.requests import asked_for, look_up
-from citeplate.sources.filesystem import refuse_existing
+from citeplate.plates.requests import asked_for, look_up, slices_and_key_tests
+from citeplate.plates.sightings import SIGHTING_COLUMNS, sightings
+from citeplate.sources.filesystem import exists, refuse_existing
 from citeplate.sources.sinks import write_table
 from citeplate.sources.stored import StoredTable
 from citeplate.sources.tables import read_table
 from citeplate.streaming import results
+from citeplate.workspace import materialize
+
+
+def merge_scans(
+    spark: SparkSession, scans: str, store: str, where: str = "true", threshold: float = DEFAULT_THRESHOLD
+) -> None:
+    """Merge the scans that meet the SQL condition ``where`` into a store's four indexes, as their next version.
+
+    Scans may come in any order and more than once: the lists always equal a full rebuild.
+    """
+    table = results.index_items(spark, store)
+    found = sightings(read_table(spark, scans, schemas.SCANS).where(where), threshold)
+    table.merge(indexes.index_items(found), {"merges": table.manifest().progress.get("merges", 0) + 1})
+
+
+def serve_lookups(spark: SparkSession, store: str, requests: str, output: str, where: str = "true") -> DataFrame:
+    """Answer key tests and paged lookups from stored indexes alone, and write them to ``answers``.
+
+    ``store`` belongs to ``merge-scans``, an index stream or a photo worker, or is the output of a job
+    that builds ``indexes``. Only the requests that meet the SQL condition ``where`` are answered.
+    """
+    refuse_existing(spark, output)
+    asked = read_table(spark, requests, schemas.INDEX_REQUESTS).where(where)
+    version, lists = _lists_asked_for(spark, store, asked)
+    answers = slices_and_key_tests(lists, asked).select(F.lit(version).alias("index_version"), "*")
+    return write_table(answers, f"{output}/answers")
 
 
 def answer_live_lookups(spark: SparkSession, store: str, requests: str, output: str) -> DataFrame:
@@ -20,12 +55,29 @@ def answer_live_lookups(spark: SparkSession, store: str, requests: str, output:
     """
     refuse_existing(spark, output)
     asked = read_table(spark, requests, schemas.INDEX_REQUESTS)
-    sightings = results.sightings(spark, store)
-    if sightings.manifest().version:
-        items = indexes.first_appearances(asked_for(indexes.postings(sightings.read(), "seq", "pos"), asked))
-    else:
-        items = asked_for(_read_existing(results.index_items(spark, store)), asked)
-    return write_responses(look_up(indexes.to_lists(items), asked), output)
+    _, lists = _lists_asked_for(spark, store, asked)
+    return write_responses(look_up(lists, asked), output)
+
+
+def expire_scans(
+    spark: SparkSession, store: str, scans: str, before: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Remove from a store's indexes what only scans uploaded ``before`` an ISO date or time put there.
+
+    The time is in UTC unless it names an offset, and scans without one remain. Returns each item with its
+    old place and its new one, or null. The same date again changes nothing. The old files are removed if
+    this application wrote them; otherwise a warning names the folders that still hold expired items.
+    """
+    table, log, moment = results.index_items(spark, store), read_table(spark, scans, schemas.SCANS), _instant(before)
+    is_expired = F.ifnull(F.col("uploaded_at") < moment, F.lit(False))
+    old, expired = materialize(_read_existing(table)), materialize(log.where(is_expired).select("seq"))
+    new = old
+    if not old.join(expired, "seq", "left_semi").isEmpty():
+        remaining = materialize(sightings(log.where(~is_expired), threshold).select(*SIGHTING_COLUMNS))
+        table.replace(indexes.without_scans(old, expired, remaining))
+        new = table.read()
+    upkeep.drop_history(table)
+    return indexes.moves(old, new)
 
 
 def export_stream_table(spark: SparkSession, store: str, table: str, output: str) -> DataFrame:
@@ -36,8 +88,25 @@ def export_stream_table(spark: SparkSession, store: str, table: str, output: str
     return write_table(_read_existing(results.TABLES[table](spark, store)), f"{output}/{table}")
 
 
-def _read_existing(table: StoredTable) -> DataFrame:
+def _lists_asked_for(spark: SparkSession, store: str, asked: DataFrame) -> tuple[int, DataFrame]:
+    """The version of a store's indexes, and at least those of their lists that the requests name."""
+    if exists(spark, f"{store}/indexes"):
+        return 1, read_table(spark, f"{store}/indexes", indexes.LISTS)
+    found, items = results.sightings(spark, store), results.index_items(spark, store)
+    if version := found.manifest().version:
+        postings = indexes.postings(found.read(version), "seq", "pos")
+        return version, indexes.to_lists(indexes.first_appearances(asked_for(postings, asked)))
+    version = items.manifest().version
+    return version, indexes.to_lists(asked_for(_read_existing(items, version), asked))
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _read_existing(table: StoredTable, version: int | None = None) -> DataFrame:
     """A mistyped store must not pass for one without any rows."""
-    if not table.manifest().version:
-        raise FileNotFoundError(f"no stream has written {table.path}")
-    return table.read()
+    if not table.manifest(version).version:
+        raise FileNotFoundError(f"no job has written {table.path}")
+    return table.read(version)

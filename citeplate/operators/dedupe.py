@@ -16,6 +16,18 @@ def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     return _pick(rows, key, order, F.max_by)
 
 
+def lowest_pair_per_key(rows: DataFrame, key: Sequence[str], major: str, minor: str) -> DataFrame:
+    """Each key's lowest ``major, minor``, a bigint and a non-negative int.
+
+    The two are packed into one number of fixed width. Spark can aggregate that in a hash table, whereas
+    it has to sort the rows for the minimum of a struct.
+    """
+    packed = F.col(major).cast("decimal(19, 0)") * 2**31 + F.col(minor)
+    lowest = rows.groupBy(*key).agg(F.min(packed).alias("_packed"))
+    rest = f"pmod(_packed, {2**31})"
+    return lowest.selectExpr(*key, f"(_packed - {rest}) div {2**31} AS {major}", f"int({rest}) AS {minor}")
+
+
 def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
     rest = [name for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(choose(F.struct(*rest), F.struct(*order)).alias("_row"))

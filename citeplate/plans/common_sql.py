@@ -108,13 +108,19 @@ UNION ALL SELECT 'digests_by_plate', plate, digest, NULL, seq, pos, uploaded_at
 UNION ALL SELECT 'names_by_plate', plate, filename, NULL, seq, pos, uploaded_at FROM s
 """
 
-LISTS = f"""
+
+def lists(scan_condition: str) -> str:
+    """SQL for the four indexes of the scans that meet a condition on ``uploaded_at``."""
+    return f"""
 SELECT index_name, index_key,
     (row_number() OVER (PARTITION BY index_name, index_key ORDER BY min([seq, pos]) DESC) - 1)::INT AS list_pos,
     entry, confidence, min(seq) AS first_seq
-FROM ({POSTINGS}) GROUP BY index_name, index_key, entry, confidence
+FROM ({POSTINGS}) WHERE {scan_condition} GROUP BY index_name, index_key, entry, confidence
 """
 
+
+LISTS = lists("true")
+
 POSITIONS = f"""
 SELECT seq, status, if(status = 'ok', lat, NULL) AS lat, if(status = 'ok', lon, NULL) AS lon
 FROM (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeplate.jobs import indexes as jobs
+from citeplate.jobs import stores
 from citeplate.plans import common_sql as sql
 from citeplate.plates import indexes, requests, spelling
 from citeplate.plates.sightings import sightings
@@ -11,6 +12,8 @@ from citeplate.workspace import scratch_path
 
 # The scans that an index holds before the increment arrives.
 STORED_SCANS = "uploaded_at < TIMESTAMP '2025-04-01 00:00:00Z'"
+EARLY_REQUESTS = "requested_at < TIMESTAMP '2025-04-01 00:00:00Z'"
+RETENTION_DATE = "2025-03-15"
 
 
 def plate_sightings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,8 +82,9 @@ LEFT JOIN ({sql.LISTS}) USING (index_name, index_key)
 
 
 def results_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The JSON response to each distinct lookup of a known index."""
-    return requests.responses(requests.look_up(_build_all(spark, sf_dir), load(spark, sf_dir, "index_requests")))
+    """The JSON response to each distinct lookup of a known index. A long one comes in fragments to be joined."""
+    answers = requests.look_up(_build_all(spark, sf_dir), load(spark, sf_dir, "index_requests"))
+    return requests.response_fragments(answers)
 
 
 def index_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,6 +178,53 @@ FROM ({sql.SIGHTINGS}) GROUP BY plate, digest
 """
 
 
+def serve_stored_indexes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Key tests and paged lookups, answered from stored indexes before and after April's scans are merged in."""
+    store, answers = scratch_path(spark, "store"), []
+    for test in ("IS TRUE", "IS NOT TRUE"):
+        stores.merge_scans(spark, table_path(sf_dir, "scans"), store, where=f"({STORED_SCANS}) {test}")
+        asked, output = table_path(sf_dir, "index_requests"), scratch_path(spark, "answers")
+        answers.append(stores.serve_lookups(spark, store, asked, output, where=f"({EARLY_REQUESTS}) {test}"))
+    return DataFrame.union(*answers)
+
+
+SERVE_STORED_INDEXES_SQL = f"""
+WITH lists AS (
+    SELECT *, count(*) OVER (PARTITION BY index_version, index_name, index_key) AS n FROM (
+        SELECT 1 AS index_version, * FROM ({sql.lists("uploaded_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'")})
+        UNION ALL SELECT 2, * FROM ({sql.LISTS})
+    )
+), asked AS (
+    SELECT if(requested_at < TIMESTAMPTZ '2025-04-01 00:00:00+00', 1, 2) AS index_version, index_name, index_key,
+        coalesce(start_pos, 0) AS start_pos, coalesce(end_pos, -1) AS end_pos, count(*) AS n_requests
+    FROM index_requests GROUP BY ALL
+)
+SELECT a.index_version, a.index_name, a.index_key, start_pos, end_pos,
+    (a.index_version, a.index_name, a.index_key) IN (SELECT (index_version, index_name, index_key) FROM lists)
+        AS indexed,
+    list_pos, entry, confidence, n_requests
+FROM asked a LEFT JOIN lists l
+    ON a.index_version = l.index_version AND a.index_name = l.index_name AND a.index_key = l.index_key
+    AND list_pos BETWEEN start_pos + if(start_pos < 0, n, 0) AND end_pos + if(end_pos < 0, n, 0)
+"""
+
+
+def expire_indexed_scans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stored index item's place before and after the scans up to 14 March 2025 expire."""
+    scans, store = table_path(sf_dir, "scans"), scratch_path(spark, "store")
+    stores.merge_scans(spark, scans, store)
+    return stores.expire_scans(spark, store, scans, RETENTION_DATE)
+
+
+EXPIRE_INDEXED_SCANS_SQL = f"""
+SELECT o.index_name, o.index_key, o.list_pos AS old_pos, o.entry, o.confidence, n.list_pos AS new_pos
+FROM ({sql.LISTS}) o
+LEFT JOIN ({sql.lists(f"(uploaded_at < TIMESTAMPTZ '{RETENTION_DATE} 00:00:00+00') IS NOT TRUE")}) n
+    ON o.index_name = n.index_name AND o.index_key = n.index_key AND o.entry = n.entry
+    AND o.confidence IS NOT DISTINCT FROM n.confidence
+"""
+
+
 def photo_name_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The file names shared by different photos, and the photos known under several names."""
     return indexes.name_conflicts(load(spark, sf_dir, "scans"))

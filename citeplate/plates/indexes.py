@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.operators.dedupe import first_per_key
+from citeplate.operators.dedupe import lowest_pair_per_key
+from citeplate.operators.joins import lookup_join
 from citeplate.operators.ordering import with_position
 from citeplate.sources.sinks import write_table
+from citeplate.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def postings(sightings: DataFrame, *carried: str, indexes: Sequence[Index] = IND
 
 def first_appearances(items: DataFrame) -> DataFrame:
     """Each distinct item with its lowest ``seq, pos``. It merges item tables in any order."""
-    return first_per_key(items, ITEM_KEY, "seq", "pos")
+    return lowest_pair_per_key(items, ITEM_KEY, "seq", "pos")
 
 
 def index_items(sightings: DataFrame, indexes: Sequence[Index] = INDEXES) -> DataFrame:
@@ -82,6 +84,25 @@ def build_lists(sightings: DataFrame, indexes: Sequence[Index] = INDEXES) -> Dat
     return to_lists(index_items(sightings, indexes))
 
 
+def without_scans(items: DataFrame, expired: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The ``ITEMS`` as if the scans with the ``seq`` values of ``expired`` had never been indexed.
+
+    Only the items that first appeared in such a scan are looked for among the ``remaining`` sightings.
+    """
+    # Inside a struct, null confidences are equal to each other.
+    item = F.struct(*ITEM_KEY).alias("item")
+    affected = materialize(lookup_join(items, expired, "seq", "left_semi").select(item))
+    renewed = lookup_join(postings(remaining, "seq", "pos").select("*", item), affected, "item", "left_semi")
+    return first_appearances(renewed).unionByName(lookup_join(items, expired, "seq", "left_anti"))
+
+
+def moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each of the items ``before`` with its ``old_pos``, and its ``new_pos`` among those ``after`` or null."""
+    old, new = (to_lists(items).select(F.struct(*ITEM_KEY).alias("item"), "list_pos") for items in (before, after))
+    both = old.toDF("item", "old_pos").join(new.toDF("item", "new_pos"), "item", "left").select("item.*", "*")
+    return both.select(*LIST_KEY, "old_pos", "entry", "confidence", "new_pos")
+
+
 def write_lists(lists: DataFrame, path: str) -> DataFrame:
     """Store one table per index under ``path``, sorted by key so that a lookup can skip row groups."""
     return write_table(lists.sortWithinPartitions(*LIST_KEY, "list_pos"), path, partition_by=["index_name"])

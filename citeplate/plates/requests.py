@@ -13,14 +13,16 @@ from citeplate.functions.times import micros, micros_between
 from citeplate.operators.bags import collect_sorted, page_of
 from citeplate.operators.joins import lookup_join, lookup_with_defaults
 from citeplate.operators.ordering import Preceding, with_preceding
-from citeplate.plates.indexes import INDEXES, ITEM_KEY, LIST_KEY, Index, is_keyed_by_plate, postings
+from citeplate.plates.indexes import INDEXES, ITEM_KEY, LIST_KEY, is_keyed_by_plate, postings
 from citeplate.workspace import materialize
 
-# The most items in one JSON document. A longer list continues in further documents.
-RESPONSE_PAGE_SIZE = 100_000
+# The most items in one fragment of a JSON response.
+FRAGMENT_SIZE = 10_000
 # Slices meet items by page, so a short slice of a long list is compared with this many items at most.
 SLICE_PAGE_SIZE = 256
 
+SLICE_KEY = [*LIST_KEY, "start_pos", "end_pos"]
+
 
 def asked_for(items: DataFrame, requests: DataFrame) -> DataFrame:
     """The items of the lists that some request names."""
@@ -33,24 +35,39 @@ def look_up(lists: DataFrame, requests: DataFrame) -> DataFrame:
     An unknown key or index gives one row with null ``list_pos``, ``entry`` and ``confidence``.
     """
     asked = requests.groupBy(*LIST_KEY).agg(F.count("*").alias("n_requests"))
-    found = lookup_join(lists.select(*LIST_KEY, "list_pos", "entry", "confidence"), asked, LIST_KEY)
+    found = materialize(lookup_join(lists.select(*LIST_KEY, "list_pos", "entry", "confidence"), asked, LIST_KEY))
     unknown = asked.join(found.where("list_pos = 0"), LIST_KEY, "left_anti")
     return found.unionByName(unknown, allowMissingColumns=True)
 
 
-def responses(answers: DataFrame, page_size: int = RESPONSE_PAGE_SIZE) -> DataFrame:
-    """``index_name, index_key, page_no, response``: the answers of ``look_up`` as JSON.
+def response_fragments(answers: DataFrame) -> DataFrame:
+    """``index_name, index_key, fragment_no, is_last, fragment``: the answers of ``look_up`` as JSON.
 
-    A response holds the key and its list, which is null for an unknown key. Unknown indexes get none.
-    A list of over ``page_size`` items continues in further responses, which also have a ``page`` member.
+    Each lookup of a known index has one response, with the key and its whole list, which is null for
+    an unknown key. It is the lookup's fragments joined in order, so no row has to hold a long list.
     """
-    item = F.struct(F.col("entry").alias("plate"), "confidence")
-    pages = (
+    place = F.zeroifnull("list_pos")
+    own = page_of(place, FRAGMENT_SIZE)
+    # A fragment's first item also visits the fragment before, which thereby learns that it isn't the last.
+    visited = F.array_distinct(F.array(own, page_of(F.greatest(place - 1, F.lit(0)), FRAGMENT_SIZE)))
+    is_own = F.col("fragment_no") == own
+    plate = F.to_json(F.struct(F.col("entry").alias("plate"), "confidence"))
+    item = F.when(is_keyed_by_plate(), _json("entry")).otherwise(plate)
+    fragments = (
         answers.where(F.col("index_name").isin(*(index.name for index in INDEXES)))
-        .groupBy(*LIST_KEY, page_of(F.zeroifnull("list_pos"), page_size).alias("page_no"))
-        .agg(F.when(F.count("list_pos") > 0, collect_sorted(item, "list_pos")).alias("items"))
+        .withColumn("fragment_no", F.explode(visited))
+        .groupBy(*LIST_KEY, "fragment_no")
+        .agg(
+            F.bool_and(is_own).alias("is_last"),
+            (F.count("list_pos") > 0).alias("is_known"),
+            F.array_join(collect_sorted(F.when(is_own, item), "list_pos"), ",").alias("items"),
+        )
     )
-    return pages.select(*LIST_KEY, "page_no", F.coalesce(*map(_response_if_of, INDEXES)).alias("response"))
+    start = F.format_string('{"%s":%s,"%s', _member("key_member"), _json("index_key"), _member("list_member"))
+    opening = F.when(F.col("fragment_no") == 0, F.concat(start, F.lit('":['))).otherwise(",")
+    listed = F.concat(opening, "items", F.when(F.col("is_last"), "]}").otherwise(""))
+    fragment = F.when(F.col("is_known"), listed).otherwise(F.concat(start, F.lit('":null}')))
+    return fragments.select(*LIST_KEY, "fragment_no", "is_last", fragment.alias("fragment"))
 
 
 def slices(lists: DataFrame, requests: DataFrame) -> DataFrame:
@@ -59,23 +76,19 @@ def slices(lists: DataFrame, requests: DataFrame) -> DataFrame:
     Bounds count from 0, both are included, and negative ones count from the tail. They default to the
     whole list and may overshoot it. Reversed bounds and unknown keys give no rows. ``lists`` is read twice.
     """
-    bounds = [*LIST_KEY, "start_pos", "end_pos"]
-    asked = requests.select(*bounds).fillna({"start_pos": 0, "end_pos": -1}).distinct()
     items = asked_for(lists, requests)
-    sized = lookup_join(asked, items.groupBy(*LIST_KEY).agg(F.count("*").alias("length")), LIST_KEY)
-    stretches = sized.selectExpr(
-        *bounds,
-        "greatest(if(start_pos < 0, start_pos + length, start_pos), 0) AS first_pos",
-        "least(if(end_pos < 0, end_pos + length, end_pos), length - 1) AS last_pos",
-    ).where("first_pos <= last_pos")
+    return _items_within(_stretches(items, requests), items).select(*SLICE_KEY, "list_pos", "entry", "confidence")
 
-    pages = F.sequence(page_of("first_pos", SLICE_PAGE_SIZE), page_of("last_pos", SLICE_PAGE_SIZE))
-    return (
-        stretches.withColumn("page_no", F.explode(pages))
-        .join(items.withColumn("page_no", page_of("list_pos", SLICE_PAGE_SIZE)), [*LIST_KEY, "page_no"])
-        .where("list_pos BETWEEN first_pos AND last_pos")
-        .select(*bounds, "list_pos", "entry", "confidence")
-    )
+
+def slices_and_key_tests(lists: DataFrame, requests: DataFrame) -> DataFrame:
+    """``slices``, with whether the key is ``indexed`` and with ``n_requests``.
+
+    A lookup without an item in its stretch gives one row with null ``list_pos``, ``entry`` and ``confidence``.
+    """
+    items = materialize(asked_for(lists, requests))
+    stretches = materialize(_stretches(items, requests))
+    answers = _items_within(stretches, items).unionByName(stretches.where("first_pos > last_pos"), True)
+    return answers.select(*SLICE_KEY, "indexed", "list_pos", "entry", "confidence", "n_requests")
 
 
 def has_key(items: DataFrame, requests: DataFrame) -> DataFrame:
@@ -128,11 +141,32 @@ def next_sightings(events: DataFrame, within: timedelta) -> DataFrame:
     return answered.select("request_id", "plate", "photo.seq", "photo.digest", "photo.uploaded_at")
 
 
-def _response_if_of(index: Index) -> Column:
-    """A page of ``items`` as JSON under the index's member names; null for a page of another index."""
-    items = F.col("items" if index.lists_plates else "items.plate")
-    first = F.struct(F.col("index_key").alias(index.key_member), items.alias(index.list_member))
-    further = first.withField("page", F.col("page_no"))
-    keep_nulls = {"ignoreNullFields": "false"}
-    response = F.when(F.col("page_no") == 0, F.to_json(first, keep_nulls)).otherwise(F.to_json(further))
-    return F.when(F.col("index_name") == index.name, response)
+def _stretches(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each distinct lookup's ``n_requests``, whether it is ``indexed``, and its ``first_pos`` and ``last_pos``."""
+    asked = requests.fillna({"start_pos": 0, "end_pos": -1}).groupBy(*SLICE_KEY).agg(F.count("*").alias("n_requests"))
+    lengths = items.groupBy(*LIST_KEY).agg(F.count("*").alias("length"))
+    return lookup_with_defaults(asked, lengths, LIST_KEY, length=0).selectExpr(
+        *asked.columns,
+        "length > 0 AS indexed",
+        "greatest(if(start_pos < 0, start_pos + length, start_pos), 0) AS first_pos",
+        "least(if(end_pos < 0, end_pos + length, end_pos), length - 1) AS last_pos",
+    )
+
+
+def _items_within(stretches: DataFrame, items: DataFrame) -> DataFrame:
+    pages = F.sequence(page_of("first_pos", SLICE_PAGE_SIZE), page_of("last_pos", SLICE_PAGE_SIZE))
+    return (
+        stretches.where("first_pos <= last_pos")
+        .withColumn("page_no", F.explode(pages))
+        .join(items.withColumn("page_no", page_of("list_pos", SLICE_PAGE_SIZE)), [*LIST_KEY, "page_no"])
+        .where("list_pos BETWEEN first_pos AND last_pos")
+    )
+
+
+def _member(kind: str) -> Column:
+    """What the row's index calls its ``key_member`` or its ``list_member``."""
+    return F.coalesce(*(F.when(F.col("index_name") == index.name, getattr(index, kind)) for index in INDEXES))
+
+
+def _json(text: str) -> Column:
+    return F.to_json(F.col(text).cast("variant"))

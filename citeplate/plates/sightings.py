@@ -11,7 +11,7 @@ from citeplate.functions.reports import (
     report_results,
     sighted_plates,
 )
-from citeplate.operators.dedupe import first_per_key
+from citeplate.operators.dedupe import first_per_key, lowest_pair_per_key
 
 SIGHTINGS = "seq bigint, pos int, filename string, digest string, plate string, confidence double"
 SIGHTING_COLUMNS = ["seq", "pos", "filename", "digest", "plate", "confidence"]
@@ -45,8 +45,7 @@ def plates_per_scan(scans: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
 
 def distinct_sightings(rows: DataFrame) -> DataFrame:
     """The first sighting of each ``filename, digest, plate, confidence``: all that the indexes need."""
-    first = first_per_key(rows.select(*SIGHTING_COLUMNS), SIGHTING_COLUMNS[2:], "seq", "pos")
-    return first.select(*SIGHTING_COLUMNS)
+    return lowest_pair_per_key(rows, SIGHTING_COLUMNS[2:], "seq", "pos").select(*SIGHTING_COLUMNS)
 
 
 def first_scans(scans: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import pytest
 
 from citeplate import schemas
 from citeplate.jobs import indexes as jobs
+from citeplate.jobs import stores
 from citeplate.plans import indexes as plans
 from citeplate.plates import indexes, requests
 from citeplate.plates.photo_index import PhotoIndex
 from citeplate.plates.sightings import sightings
-from tests.builders import START, frame, scan, write_parquet
+from citeplate.streaming import results
+from tests.builders import START, at, frame, scan, write_parquet
 from tests.support import Stopped, assert_same_rows, connect, rows, stopped_before_publishing, text_lines
 
 SCANS = [
@@ -91,18 +93,70 @@ def test_responses_to_odd_requests_parse_back_to_their_lists(spark, odd_data):
         FROM ({plans.INDEX_LOOKUP_SQL}) WHERE index_name <> 'plates_by_owner' GROUP BY ALL"""
 
     found = []
-    for index_name, _, _, response in rows(plans.results_to_json(spark, odd_data)):
+    for index_name, _, _, _, response in rows(plans.results_to_json(spark, odd_data)):
         key, items = json.loads(response).values()
         found.append((index_name, key, items and [item["plate"] if isinstance(item, dict) else item for item in items]))
     assert_same_rows(found, connect(odd_data).sql(statement).fetchall())
 
 
-def test_a_long_list_continues_in_further_responses(spark, lists):
+@pytest.mark.parametrize(("size", "n_fragments"), [(1, 3), (2, 2), (3, 1)])
+def test_a_responses_fragments_join_into_one_document(spark, lists, monkeypatch, size, n_fragments):
+    monkeypatch.setattr(requests, "FRAGMENT_SIZE", size)
     answers = requests.look_up(lists, frame(spark, request_rows(("names_by_plate", "P1")), schemas.INDEX_REQUESTS))
-    assert [json.loads(row[-1]) for row in rows(requests.responses(answers, page_size=2))] == [
-        {"license": "P1", "filenames": ["c.jpg", "b.jpg"]},
-        {"license": "P1", "filenames": ["a.jpg"], "page": 1},
+    *_, is_last, fragments = zip(*rows(requests.response_fragments(answers)))
+
+    assert is_last == (False,) * (n_fragments - 1) + (True,)
+    assert "".join(fragments) == '{"license":"P1","filenames":["c.jpg","b.jpg","a.jpg"]}'
+
+
+def test_a_very_long_list_is_one_response_that_no_row_holds(spark, tmp_path):
+    n_items = 250_000
+    key, place = f"if(id < {n_items}, 'busy', 'quiet') AS index_key", f"int(id % {n_items}) AS list_pos"
+    answers = spark.range(n_items + 1).selectExpr(
+        "'digests_by_plate' AS index_name", key, place, "string(id) AS entry", "double(NULL) AS confidence"
+    )
+    jobs.write_responses(answers, str(tmp_path))
+
+    assert [json.loads(line) for line in sorted(text_lines(tmp_path / "responses"))] == [
+        {"license": "busy", "digests": [str(n) for n in range(n_items)]},
+        {"license": "quiet", "digests": [str(n_items)]},
     ]
+    assert requests.response_fragments(answers).where("length(fragment) > 100000").isEmpty()
+
+
+def test_key_tests_and_slices_are_served_from_either_kind_of_stored_index(spark, scans, tmp_path):
+    lookups = [("names_by_plate", "P1", 1, 1)] * 2 + [("names_by_plate", "P1", 7, 9), ("names_by_plate", "p1", 0, 0)]
+    asked = write_parquet(tmp_path / "requests.parquet", request_rows(*lookups), schemas.INDEX_REQUESTS)
+    jobs.build_indexes(spark, scans, str(tmp_path / "built"))
+    for condition in ("seq > 2", "seq < 4"):
+        stores.merge_scans(spark, scans, str(tmp_path / "grown"), condition)
+
+    for store, version in (("built", 1), ("grown", 2)):
+        assert rows(stores.serve_lookups(spark, str(tmp_path / store), asked, str(tmp_path / f"from-{store}"))) == [
+            (version, "names_by_plate", "P1", 1, 1, True, 1, "b.jpg", None, 2),
+            (version, "names_by_plate", "P1", 7, 9, True, None, None, None, 1),
+            (version, "names_by_plate", "p1", 0, 0, False, None, None, None, 1),
+        ]
+
+
+def test_expiry_leaves_no_removed_item_in_any_file_and_can_be_stopped_and_repeated(spark, tmp_path):
+    log = [scan(1, ("OLD", 90), ("P", 90), digest="d1"), scan(2, ("P", 90), digest="d2", uploaded_at=None)]
+    log.append(scan(3, ("P", 90), digest="d1", uploaded_at=at(days=2)))
+    scans, store = write_parquet(tmp_path / "log.parquet", log, schemas.SCANS), str(tmp_path / "store")
+    stores.merge_scans(spark, scans, store)
+    table = results.index_items(spark, store)
+    before = rows(table.read())
+
+    with stopped_before_publishing("index_items"), pytest.raises(Stopped):
+        stores.expire_scans(spark, store, scans, "2025-04-01")
+    assert rows(table.read()) == before
+
+    moves = stores.expire_scans(spark, store, scans, "2025-04-01").where("index_name = 'digests_by_plate'")
+    expected = [("OLD", 0, "d1", None), ("P", 0, "d2", 1), ("P", 1, "d1", 0)]
+    assert rows(moves.drop("index_name", "confidence")) == expected
+    assert rows(spark.read.parquet(table.path).drop("part").select(*table.read().columns)) == rows(table.read())
+    stores.expire_scans(spark, store, scans, "2025-04-01")
+    assert table.manifest().version == 2
 
 
 def test_slices_include_their_end_and_count_negatives_from_the_tail(spark, lists):
