@@ -1,6 +1,7 @@
 """The command line. Every job is a command, and its parameters are the command's arguments."""
 
 import argparse
+import dataclasses
 import inspect
 import pkgutil
 import shlex
@@ -12,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from citeplate import plans
-from citeplate.jobs import deliveries, indexes, locality, lookups, photos, stores
+from citeplate.jobs import deliveries, indexes, locality, lookups, photos, stores, upkeep
 from citeplate.photos.recognizers import CommandRecognizer, Recognizer
 from citeplate.session import build_session
 from citeplate.sources.filesystem import refuse_existing
@@ -52,6 +53,8 @@ BATCH_JOBS = (
     photos.index_photos,
     photos.recognize_plates,
     photos.archive_reports,
+    photos.write_scan_log,
+    photos.retry_failed_photos,
     photos.geotag_photos,
     photos.extract_exif,
     indexes.extract_sightings,
@@ -60,8 +63,12 @@ BATCH_JOBS = (
     indexes.build_key_filters,
     indexes.screen_lookups,
     indexes.merge_index_increment,
+    stores.merge_scans,
+    stores.serve_lookups,
     stores.answer_live_lookups,
+    stores.expire_scans,
     stores.export_stream_table,
+    upkeep.list_superseded,
     run_plan,
 )
 STREAMING_JOBS = (
@@ -70,6 +77,7 @@ STREAMING_JOBS = (
     photo_streams.stream_upload_publish,
     photo_streams.stream_folder_publish,
     photo_streams.stream_photo_worker,
+    photo_streams.stream_photo_service,
     scan_streams.stream_index_append,
     scan_streams.stream_subscriber,
     scan_streams.stream_hourly_scan_counts,
@@ -78,10 +86,9 @@ STREAMING_JOBS = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command. The exit status is 1 if the job fails and 2 if the arguments are wrong."""
-    options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, options = parse_command(arguments, parser or build_parser())
     try:
         result = job(build_session(f"citeplate {job.__name__}"), **options)
         if job in STREAMING_JOBS:
@@ -92,10 +99,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="citeplate", description="Run one of the library's jobs on Spark.")
+def parse_command(arguments: Sequence[str] | None, parser: argparse.ArgumentParser) -> tuple[Callable, dict]:
+    """The job that a command line names, and the arguments to call it with."""
+    options = vars(parser.parse_args(arguments))
+    if (seconds := options.pop("recognizer_timeout", None)) is not None:
+        if not isinstance(options["recognizer"], CommandRecognizer):
+            parser.error("--recognizer-timeout applies to a program, not to a callable")
+        options["recognizer"] = dataclasses.replace(options["recognizer"], timeout_seconds=seconds)
+    return options.pop("job"), options
+
+
+def build_parser(
+    jobs: Sequence[Callable] = (*BATCH_JOBS, *STREAMING_JOBS), program: str = "citeplate"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one of the library's jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (*BATCH_JOBS, *STREAMING_JOBS):
+    for job in jobs:
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
             help=_summary(job),
@@ -129,6 +148,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         choice = command.add_mutually_exclusive_group()
         choice.add_argument(flag, type=pkgutil.resolve_name, default=default, help="a callable, as module:name")
         choice.add_argument(f"{flag}-command", dest=name, type=_command, default=default, help="a program to run")
+        command.add_argument(f"{flag}-timeout", type=float, help="the program's seconds per photo; 0 for no limit")
     else:
         command.add_argument(flag, type=_without_none(kind), default=default, help=f"default: {default}")
 

@@ -1,17 +1,25 @@
 """What a file is, judged by its bytes and by its name."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from citeplate.functions import ColumnOrName, as_column
 
 # The bytes that files of each format start with.
+JPEG_SIGNATURE = b"\xff\xd8\xff"
 SIGNATURES = {
-    b"\xff\xd8\xff": "JPEG",
+    JPEG_SIGNATURE: "JPEG",
     b"\x89PNG\r\n\x1a\n": "PNG",
     b"GIF87a": "GIF",
     b"GIF89a": "GIF",
 }
+# Formats that the upload service doesn't admit, but that a direct sender may publish.
+MORE_SIGNATURES = {b"II*\0": "TIFF", b"MM\0*": "TIFF", b"BM": "BMP", b"\0\0\0\x0cjP  ": "JPEG 2000"}
 # The name endings that claim each format, in any ASCII case.
 ENDING_PATTERNS = {"JPEG": r"(?i)\.jpe?g\z", "PNG": r"(?i)\.png\z", "GIF": r"(?i)\.gif\z"}
 
@@ -21,11 +29,21 @@ def content_digest(content: ColumnOrName) -> Column:
     return F.md5(content)
 
 
-def image_format(content: ColumnOrName) -> Column:
-    """``JPEG``, ``PNG`` or ``GIF`` by the file's signature; null for anything else."""
-    return F.coalesce(
-        *(F.when(F.startswith(content, F.lit(signature)), name) for signature, name in SIGNATURES.items())
-    )
+def image_format(content: ColumnOrName, more_formats: bool = False) -> Column:
+    """``JPEG``, ``PNG`` or ``GIF`` by the file's signature, or on request one of ``MORE_SIGNATURES``; else null."""
+    known = SIGNATURES | MORE_SIGNATURES if more_formats else SIGNATURES
+    return F.coalesce(*(F.when(F.startswith(content, F.lit(signature)), name) for signature, name in known.items()))
+
+
+def for_each_file(read: Callable[[bytes], object], result_type: str, where: Column) -> Column:
+    """``read(content)`` for the rows that meet a condition. For the others it is null, and no bytes leave the JVM."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def read_batch(contents: pa.Array) -> pa.Array:
+        return pa.array([read(content.as_py()) if content.is_valid else None for content in contents], arrow_type)
+
+    # Marked non-deterministic so that Spark never copies the call and reads a file twice.
+    return F.arrow_udf(read_batch, result_type).asNondeterministic()(F.when(where, F.col("content")))
 
 
 def named_format(filename: ColumnOrName) -> Column:

@@ -9,15 +9,18 @@ from citeplate import schemas
 from citeplate.functions.images import content_digest
 from citeplate.functions.reports import DEFAULT_THRESHOLD
 from citeplate.jobs import quarantine
+from citeplate.operators.joins import lookup_join
 from citeplate.photos import exif, recognition
+from citeplate.photos.direct_sender import DirectSender
 from citeplate.photos.recognizers import DEFAULT_RECOGNIZER, Recognizer
-from citeplate.photos.uploads import admitted_messages, direct_messages, rejected_uploads
+from citeplate.photos.uploads import admitted, admitted_messages, reads_photos, rejected_uploads
 from citeplate.plates import indexes
 from citeplate.plates.sightings import explode_plates
-from citeplate.sources.filesystem import exists, refuse_existing
-from citeplate.sources.folders import read_files
+from citeplate.sources.filesystem import refuse_existing
 from citeplate.sources.sinks import write_table
 from citeplate.sources.tables import read_table
+from citeplate.streaming import results
+from citeplate.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,15 +28,13 @@ logger = logging.getLogger(__name__)
 def publish_photo_folder(spark: SparkSession, folder: str, landing: str) -> DataFrame:
     """Append every file of a folder to a landing table as a message, with no check of names or content.
 
-    Returns the landing table. It can't be one that a stream writes, since readers of such a table only
-    see the stream's own files.
+    Returns the landing table. The upload stream may write to the same one.
     """
-    if exists(spark, f"{landing}/_spark_metadata"):
-        raise ValueError(f"a stream writes this landing table: {landing}")
-    direct_messages(read_files(spark, folder)).write.mode("append").parquet(landing)
+    DirectSender(spark, landing).publish_all(folder)
     return read_table(spark, landing, schemas.MESSAGES)
 
 
+@reads_photos
 def index_photos(
     spark: SparkSession,
     uploads: str,
@@ -55,6 +56,7 @@ def index_photos(
     return indexes.write_lists(indexes.build_lists(explode_plates(recognized)), f"{output}/indexes")
 
 
+@reads_photos
 def recognize_plates(
     spark: SparkSession,
     uploads: str,
@@ -68,6 +70,7 @@ def recognize_plates(
     return _write_outcomes(recognized.select("seq", "status", "plates", "error"), f"{output}/recognitions")
 
 
+@reads_photos
 def archive_reports(
     spark: SparkSession, uploads: str, output: str, recognizer: Recognizer = DEFAULT_RECOGNIZER
 ) -> DataFrame:
@@ -81,12 +84,57 @@ def archive_reports(
     return _write_outcomes(images.drop("content"), f"{output}/reports")
 
 
+@reads_photos
+def write_scan_log(
+    spark: SparkSession, uploads: str, output: str, recognizer: Recognizer = DEFAULT_RECOGNIZER
+) -> DataFrame:
+    """Write each admitted upload's report, camera time and GPS tags to ``scans``, for the jobs over scans.
+
+    The table also has each photo's recognition ``error`` and EXIF ``damage``, and neither costs the photo
+    its other fields. The uploads that weren't admitted go to ``rejected``.
+    """
+    refuse_existing(spark, output)
+    files = read_table(spark, uploads, schemas.UPLOADS)
+    scanned = recognition.with_reports(admitted(files), recognizer, with_camera=True)
+    digest = content_digest("content").alias("digest")
+    log = scanned.select("seq", "uploaded_at", "filename", digest, "report", "camera.*", "error")
+    quarantine.set_aside_while(lambda: _write_outcomes(log, f"{output}/scans"), rejected_uploads(files), output)
+    return read_table(spark, f"{output}/scans", schemas.SCANS)
+
+
+@reads_photos
+def retry_failed_photos(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    recognizer: Recognizer = DEFAULT_RECOGNIZER,
+    threshold: float = DEFAULT_THRESHOLD,
+    more_formats: bool = False,
+    log: str | None = None,
+) -> DataFrame:
+    """Scan the messages that a worker has logged as failed again, and repair its log and its sightings.
+
+    ``log`` is the worker's option of that name. Stop the worker first. A lasting failure keeps its newest
+    reason, and a stopped or repeated retry does no harm. Returns the new log rows.
+    """
+    entries = results.worker_log(spark, log or store)
+    if not (before := entries.manifest().version) and not read_table(spark, landing, schemas.MESSAGES).isEmpty():
+        raise FileNotFoundError(f"no worker has written {entries.path}")
+    failed = materialize(entries.read().where("status = 'failed'").select("seq"))
+    messages = lookup_join(read_table(spark, landing, schemas.MESSAGES), failed, "seq", "left_semi")
+    entries.merge(recognition.log_entries(messages, recognizer, threshold, more_formats))
+    results.take_up_sightings(spark, store, entries)
+    return entries.updates_between(before, entries.manifest().version)
+
+
+@reads_photos
 def geotag_photos(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     """Write every file's GPS position, or why it has none, to ``positions``."""
     refuse_existing(spark, output)
     return write_table(exif.geotags(read_table(spark, uploads, schemas.UPLOADS)), f"{output}/positions")
 
 
+@reads_photos
 def extract_exif(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     """Write every file's EXIF tags to ``exif``, and list the files with a damaged segment in ``rejected``.
 

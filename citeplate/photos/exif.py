@@ -1,29 +1,47 @@
 """Tables of EXIF tags and GPS positions from a table of photos. A damaged file never fails a job."""
 
+import re
+from datetime import UTC, datetime
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeplate import schemas
 from citeplate.functions import geo
-from citeplate.functions.images import image_format
-from citeplate.functions.text import null_if_empty
-from citeplate.photos.jpeg import DamagedFile, exif_tags
+from citeplate.functions.images import for_each_file, image_format
+from citeplate.photos.jpeg import DamagedFile, Tag, exif_tags
 from citeplate.photos.tag_names import GPS_TAG_NAMES, MAIN_TAG_NAMES
 
 EXIF = "struct<main: map<int, string>, gps: map<int, string>, damage: string>"
+CAMERA = f"struct<taken_at: timestamp, gps: {schemas.GPS}, damage: string>"
 TAG_NAMES = {"main": MAIN_TAG_NAMES, "gps": GPS_TAG_NAMES}
-GPS_TAGS = {name: number for number, name in GPS_TAG_NAMES.items()}
+
+# The tags that say when and where a photo was taken, the latter in the order of ``schemas.GPS``.
+DATE_TIME_ORIGINAL = 36867
+POSITION_TAGS = ((2, Tag.fractions), (1, Tag.text), (4, Tag.fractions), (3, Tag.text))
+CAMERA_TIME = re.compile(r"(\d{4}):(\d\d):(\d\d) (\d\d):(\d\d):(\d\d)", re.ASCII)
 
 
 def with_exif(photos: DataFrame) -> DataFrame:
     """Add ``exif``: the ``main`` and ``gps`` tag values by number, or the ``damage`` that hid them.
 
     Numbers are given in decimal and fractions as ``num/den``, joined by spaces. A JPEG without EXIF
-    data has empty maps. For other files all three fields are null, and their bytes stay in the JVM.
+    data has empty maps. Tags of an unknown type are named in ``damage``, and the others are still read.
+    For other files ``exif`` is null, and their bytes stay in the JVM.
     """
-    # Marked non-deterministic only so that Spark never copies the call and parses a photo twice.
-    read = F.arrow_udf(_read_exif, EXIF).asNondeterministic()
-    return photos.withColumn("exif", read(F.when(image_format("content") == "JPEG", F.col("content"))))
+    return photos.withColumn("exif", for_each_file(_read_tags, EXIF, image_format("content") == "JPEG"))
+
+
+def read_camera(content: bytes) -> tuple:
+    """A JPEG's ``CAMERA`` fields. Its clock is read as UTC, and ``gps`` is None without any of its four tags."""
+    try:
+        main, gps, _ = exif_tags(content)
+    except DamagedFile as damage:
+        return None, None, str(damage)
+    position = tuple(decode(gps[number]) if number in gps else None for number, decode in POSITION_TAGS)
+    taken_at = _camera_time(main[DATE_TIME_ORIGINAL].text()) if DATE_TIME_ORIGINAL in main else None
+    return taken_at, None if all(field is None for field in position) else position, None
 
 
 def tag_rows(tagged: DataFrame) -> DataFrame:
@@ -44,51 +62,40 @@ def tag_rows(tagged: DataFrame) -> DataFrame:
 
 
 def damaged_files(tagged: DataFrame) -> DataFrame:
-    """``seq, filename, damage`` for the JPEGs whose EXIF segment can't be read."""
+    """``seq, filename, damage`` for the JPEGs whose EXIF segment can't be read, or not all of it."""
     return tagged.select("seq", "filename", "exif.damage").where(F.col("damage").isNotNull())
 
 
-def with_geotag(tagged: DataFrame) -> DataFrame:
-    """Replace ``exif`` by ``geotag``, a struct of ``geo.position``'s status, lat and lon.
+def with_geotag(photos: DataFrame) -> DataFrame:
+    """Replace ``camera`` by ``geotag``, a struct of ``geo.position``'s status, lat and lon.
 
     A file that isn't a JPEG, or whose EXIF segment is damaged, has the status ``error``.
     """
-    position = geo.position("gps")
-    position["status"] = F.when(F.col("exif.gps").isNull(), "error").otherwise(position["status"])
+    position = geo.position("camera.gps")
+    is_readable = F.col("camera").isNotNull() & F.col("camera.damage").isNull()
+    position["status"] = F.when(is_readable, position["status"]).otherwise("error")
     geotag = F.struct(*(value.alias(name) for name, value in position.items()))
-    return tagged.withColumn("gps", _gps_fields(F.col("exif.gps"))).withColumn("geotag", geotag).drop("exif", "gps")
+    return photos.withColumn("geotag", geotag).drop("camera")
 
 
 def geotags(photos: DataFrame) -> DataFrame:
     """``seq, status, lat, lon`` for every file, from its bytes."""
-    return with_geotag(with_exif(photos.select("seq", "content"))).select("seq", "geotag.*")
-
+    camera = for_each_file(read_camera, CAMERA, image_format("content") == "JPEG")
+    return with_geotag(photos.select("seq", camera.alias("camera"))).select("seq", "geotag.*")
 
-def _gps_fields(tags: Column) -> Column:
-    """The four position tags as a struct of type ``schemas.GPS``."""
-
-    def fraction(text: Column) -> Column:
-        halves = F.split(text, "/").try_cast("array<bigint>")
-        return F.struct(F.get(halves, 0).alias("num"), F.get(halves, 1).alias("den"))
-
-    def fractions(name: str) -> Column:
-        return F.transform(F.split(null_if_empty(tags[GPS_TAGS[name]]), " "), fraction)
-
-    return F.struct(
-        fractions("GPSLatitude").alias("latitude"),
-        tags[GPS_TAGS["GPSLatitudeRef"]].alias("latitude_ref"),
-        fractions("GPSLongitude").alias("longitude"),
-        tags[GPS_TAGS["GPSLongitudeRef"]].alias("longitude_ref"),
-    )
 
+def _read_tags(content: bytes) -> tuple:
+    try:
+        *groups, skipped = exif_tags(content)
+    except DamagedFile as damage:
+        return None, None, str(damage)
+    note = f"tags of unknown type were skipped: {' '.join(map(str, skipped))}" if skipped else None
+    return *({number: tag.text() for number, tag in tags.items()} for tags in groups), note
 
-def _read_exif(contents: pa.Array) -> pa.Array:
-    def read(content: bytes | None) -> tuple:
-        try:
-            return (None, None, None) if content is None else (*exif_tags(content), None)
-        except DamagedFile as damage:
-            return None, None, str(damage)
 
-    tags = pa.map_(pa.int32(), pa.string())
-    kind = pa.struct({"main": tags, "gps": tags, "damage": pa.string()})
-    return pa.array([read(content.as_py()) for content in contents], kind)
+def _camera_time(text: str) -> datetime | None:
+    fields = CAMERA_TIME.fullmatch(text)
+    try:
+        return fields and datetime(*map(int, fields.groups()), tzinfo=UTC)
+    except ValueError:
+        return None

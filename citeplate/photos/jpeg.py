@@ -2,6 +2,7 @@
 
 import struct
 from collections.abc import Iterator
+from typing import NamedTuple
 
 # Segment markers of the JPEG format. Those of the last set carry no length and no data.
 APPLICATION_1, COMMENT = 0xE1, 0xFE
@@ -34,6 +35,35 @@ class DamagedFile(ValueError):
     """The segment that was asked for is there, but can't be read."""
 
 
+class Tag(NamedTuple):
+    """A tag's undecoded value. Only the tags that are asked for are ever decoded."""
+
+    kind: int
+    layout: str
+    data: memoryview
+
+    def text(self) -> str:
+        """Text up to its first NUL, or numbers in decimal and fractions as ``num/den``, joined by spaces."""
+        if self.kind == TEXT_TYPE:
+            return bytes(self.data).partition(b"\0")[0].decode(errors="replace")
+        if len(self.layout) == 2:
+            return " ".join(str(number) for (number,) in struct.iter_unpack(self.layout, self.data))
+        return " ".join(f"{num}/{den}" for num, den in self.fractions())
+
+    def fractions(self) -> list[tuple[int | None, int | None]]:
+        """The values as ``num, den``. Both are None if the tag holds another type."""
+        return [value if len(value) == 2 else (None, None) for value in struct.iter_unpack(self.layout, self.data)]
+
+
+class Tags(NamedTuple):
+    """A file's tags by number. The Exif directory counts as main."""
+
+    main: dict[int, Tag]
+    gps: dict[int, Tag]
+    skipped: list[int]
+    """The numbers of the tags whose type is unknown, so that their values can't be found."""
+
+
 def first_segment(content: bytes, marker: int, label: bytes = b"") -> bytes | None:
     """The data after ``label`` in the first segment with that marker and label; None if there is none.
 
@@ -54,36 +84,41 @@ def first_segment(content: bytes, marker: int, label: bytes = b"") -> bytes | No
     return None
 
 
-def exif_tags(content: bytes) -> tuple[dict[int, str], dict[int, str]]:
-    """The values of the main and the GPS tags, by tag number. The Exif directory counts as main."""
+def exif_tags(content: bytes) -> Tags:
+    """The tags of the first EXIF segment. Every tag is checked to lie within the segment."""
     segment = first_segment(content, APPLICATION_1, EXIF_LABEL)
     if segment is None:
-        return {}, {}
-    order = BYTE_ORDERS.get(segment[:2])
+        return Tags({}, {}, [])
+    order, skipped = BYTE_ORDERS.get(segment[:2]), []
     if order is None:
         raise DamagedFile("the segment has no byte order")
 
-    def follow(tags: dict[int, str], pointer: int) -> dict[int, str]:
-        return dict(_directory(segment, order, int(tags[pointer]))) if pointer in tags else {}
+    def read(start: int) -> dict[int, Tag]:
+        entries = list(_directory(memoryview(segment), order, start))
+        skipped.extend(number for number, tag in entries if tag is None)
+        return {number: tag for number, tag in entries if tag is not None}
+
+    def follow(tags: dict[int, Tag], pointer: int) -> dict[int, Tag]:
+        return read(int(tags[pointer].text())) if pointer in tags else {}
 
     try:
-        main = dict(_directory(segment, order, *struct.unpack_from(order + "I", segment, 4)))
+        main = read(*struct.unpack_from(order + "I", segment, 4))
         groups = main | follow(main, EXIF_POINTER), follow(main, GPS_POINTER)
-    except (struct.error, ValueError) as error:
+    except (struct.error, ValueError, OverflowError) as error:
         raise DamagedFile("the segment points outside itself") from error
-    return tuple({tag: tags[tag] for tag in tags.keys() - {EXIF_POINTER, GPS_POINTER}} for tags in groups)
+    return Tags(*({tag: tags[tag] for tag in tags.keys() - {EXIF_POINTER, GPS_POINTER}} for tags in groups), skipped)
 
 
-def _directory(segment: bytes, order: str, start: int) -> Iterator[tuple[int, str]]:
+def _directory(segment: memoryview, order: str, start: int) -> Iterator[tuple[int, Tag | None]]:
     (n_entries,) = struct.unpack_from(order + "H", segment, start)
     for entry in range(start + 2, start + 2 + 12 * n_entries, 12):
-        tag, kind, n_values, offset = struct.unpack_from(order + "HHII", segment, entry)
+        number, kind, n_values, offset = struct.unpack_from(order + "HHII", segment, entry)
         if kind not in VALUE_FORMATS:
+            yield number, None
             continue
         layout = order + VALUE_FORMATS[kind]
         size = n_values * struct.calcsize(layout)
-        (data,) = struct.unpack_from(f"{size}s", segment, entry + 8 if size <= 4 else offset)
-        if kind == TEXT_TYPE:
-            yield tag, data.partition(b"\0")[0].decode(errors="replace")
-        else:
-            yield tag, " ".join("/".join(map(str, value)) for value in struct.iter_unpack(layout, data))
+        data = segment[entry + 8 if size <= 4 else offset :][:size]
+        if len(data) < size:
+            raise ValueError(f"tag {number} ends after the segment")
+        yield number, Tag(kind, layout, data)

@@ -4,34 +4,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeplate.functions.images import image_format
+from citeplate.functions.images import JPEG_SIGNATURE, for_each_file, image_format
 from citeplate.functions.reports import DEFAULT_THRESHOLD, first_candidates, likely_plates, report_results
-from citeplate.photos.recognizers import Recognizer
+from citeplate.photos.exif import CAMERA, read_camera, with_geotag
+from citeplate.photos.recognizers import SETUP_ERRORS, Recognizer
 
 
-def with_reports(photos: DataFrame, recognizer: Recognizer) -> DataFrame:
+def with_reports(
+    photos: DataFrame, recognizer: Recognizer, with_camera: bool = False, more_formats: bool = False
+) -> DataFrame:
     """Add ``image_format``, the recogniser's raw ``report``, and the ``error`` that it raised instead.
 
-    Files that aren't images never reach the recogniser; all three columns are null for them.
+    Files that aren't images never reach the recogniser; all three columns are null for them. On request
+    a JPEG's ``camera`` fields (``exif.CAMERA``) are read in the same pass over its bytes.
     """
 
-    def recognize(content: bytes | None) -> tuple[str | None, str | None]:
-        if content is None:
-            return None, None
+    def scan(content: bytes) -> tuple:
+        camera = read_camera(content) if with_camera and content.startswith(JPEG_SIGNATURE) else None
         try:
-            return pa.scalar(recognizer(content), pa.string()).as_py(), None
+            return pa.scalar(recognizer(content), pa.string()).as_py(), None, camera
+        except SETUP_ERRORS:
+            raise
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+            return None, f"{type(error).__name__}: {error}".encode(errors="replace").decode(), camera
 
-    def recognize_batch(contents: pa.Array) -> pa.Array:
-        kind = pa.struct({"report": pa.string(), "error": pa.string()})
-        return pa.array([recognize(content.as_py()) for content in contents], kind)
+    classified = photos.withColumn("image_format", image_format("content", more_formats))
+    outcome = f"struct<report: string, error: string, camera: {CAMERA}>"
+    scanned = classified.withColumn("_outcome", for_each_file(scan, outcome, F.col("image_format").isNotNull()))
+    scanned = scanned.select(*classified.columns, "_outcome.*")
+    return scanned if with_camera else scanned.drop("camera")
 
-    # Non-deterministic, so Spark won't run the recogniser again for every use of its result.
-    run = F.arrow_udf(recognize_batch, "struct<report: string, error: string>").asNondeterministic()
-    images_only = F.when(F.col("image_format").isNotNull(), F.col("content"))
-    classified = photos.withColumn("image_format", image_format("content"))
-    return classified.withColumn("_outcome", run(images_only)).select(*classified.columns, "_outcome.*")
+
+def log_entries(messages: DataFrame, recognizer: Recognizer, threshold: float, more_formats: bool) -> DataFrame:
+    """What a worker logs for each message: ``with_plates`` and the ``geotag``, without the bytes."""
+    reports = with_reports(messages, recognizer, with_camera=True, more_formats=more_formats)
+    return with_geotag(_with_outcome(reports, threshold)).drop("content")
 
 
 def with_plates(photos: DataFrame, recognizer: Recognizer, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -40,11 +47,14 @@ def with_plates(photos: DataFrame, recognizer: Recognizer, threshold: float = DE
     The status is ``not_image``, ``ok``, or ``failed`` with the reason in ``error``. Unless it is ``ok``
     the plates are empty.
     """
+    return _with_outcome(with_reports(photos, recognizer), threshold)
+
+
+def _with_outcome(reports: DataFrame, threshold: float) -> DataFrame:
     is_image, is_readable = F.col("image_format").isNotNull(), F.col("_results").isNotNull()
     outcome = {
         "status": F.when(is_readable, "ok").when(is_image, "failed").otherwise("not_image"),
         "error": F.when(is_image & ~is_readable, F.ifnull("error", F.lit("the report is not a JSON object"))),
         "plates": likely_plates(first_candidates("_results"), threshold),
     }
-    parsed = with_reports(photos, recognizer).withColumn("_results", report_results("report"))
-    return parsed.withColumns(outcome).drop("_results")
+    return reports.withColumn("_results", report_results("report")).withColumns(outcome).drop("_results")

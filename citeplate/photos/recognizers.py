@@ -2,6 +2,9 @@
 
 ``functions.reports`` describes the report. A recogniser that needs a model should load it on its first
 call and keep it, since one copy serves all the photos of a task.
+
+An error counts against the photo alone, unless it is one of ``SETUP_ERRORS``. Those say that the recogniser
+can't work at all, and stop the job before any photo is recorded as done.
 """
 
 import subprocess
@@ -12,18 +15,36 @@ from citeplate.photos.jpeg import COMMENT, first_segment
 
 Recognizer = Callable[[bytes], str]
 
+# The exit statuses with which a shell or the loader says that it couldn't start a program.
+NOT_STARTED = (126, 127)
+
+
+class RecognizerUnavailable(RuntimeError):
+    """The recogniser can't be started, whatever the photo."""
+
+
+# A photo arrives as bytes, so a missing or forbidden file can only be the recogniser's own.
+SETUP_ERRORS = (RecognizerUnavailable, ImportError, FileNotFoundError, PermissionError)
+
 
 @dataclass(frozen=True)
 class CommandRecognizer:
-    """Runs a program, installed on every executor, that takes the image on its standard input."""
+    """Runs a program, installed on every executor, that takes the image on its standard input.
+
+    A photo fails if the program takes over ``timeout_seconds`` for it. With 0 there is no limit.
+    """
 
     command: Sequence[str]
     timeout_seconds: float = 60.0
 
     def __call__(self, content: bytes) -> str:
-        run = subprocess.run(self.command, input=content, capture_output=True, timeout=self.timeout_seconds)
+        try:
+            run = subprocess.run(self.command, input=content, capture_output=True, timeout=self.timeout_seconds or None)
+        except OSError as error:
+            raise RecognizerUnavailable(f"{self.command[0]} can't be started: {error}") from error
         if run.returncode:
-            raise RuntimeError(f"exit status {run.returncode}: {run.stderr.decode(errors='replace').strip()}")
+            failure = RecognizerUnavailable if run.returncode in NOT_STARTED else RuntimeError
+            raise failure(f"exit status {run.returncode}: {run.stderr.decode(errors='replace').strip()}")
         return run.stdout.decode()
 
 

@@ -1,25 +1,53 @@
 """From uploaded files to the messages that the scanning workers consume."""
 
-from pyspark.sql import DataFrame
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeplate.functions.filenames import clean_filename, has_allowed_ending
 from citeplate.functions.images import content_digest, image_format, named_format
+from citeplate.session import session_settings
+
+# Uploads keep their own seq, and files from a folder are numbered from here on, so both can share a landing table.
+FIRST_DIRECT_SEQ = 2**62
+
+# Spark reads Parquet 4,096 rows at a time, which for real photos would be gigabytes per task.
+PHOTOS_PER_READ = 64
+
 
+def reads_photos[Job: Callable](job: Job) -> Job:
+    """Make a job, whose first argument is the session, read its tables a few rows at a time."""
 
-def direct_messages(files: DataFrame) -> DataFrame:
-    """Messages for ``filename, content`` rows taken as they are, with no check of names.
+    @functools.wraps(job)
+    def run(spark: SparkSession, *arguments, **options):
+        with session_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": PHOTOS_PER_READ}):
+            return job(spark, *arguments, **options)
 
-    Their ``seq`` is the time of publishing in milliseconds, followed by 20 bits of the name's hash.
-    """
-    seq = F.shiftleft(F.unix_millis(F.current_timestamp()), 20) + F.pmod(F.hash("filename"), F.lit(1 << 20))
-    return _messages(files.withColumn("seq", seq))
+    return run
+
+
+def as_messages(files: DataFrame) -> DataFrame:
+    """``schemas.MESSAGES`` for ``seq, filename, content`` rows taken as they are, with no check of names."""
+    return files.select("seq", "filename", content_digest("content").alias("digest"), "content")
 
 
 def admitted_messages(uploads: DataFrame) -> DataFrame:
     """Messages for the uploads with an allowed ending. The name is checked first and cleaned after."""
-    admitted = uploads.where(has_allowed_ending("filename"))
-    return _messages(admitted.withColumn("filename", clean_filename("filename")))
+    return as_messages(admitted(uploads))
+
+
+def admitted(uploads: DataFrame) -> DataFrame:
+    """The uploads with an allowed ending, under their cleaned names."""
+    return uploads.where(has_allowed_ending("filename")).withColumn("filename", clean_filename("filename"))
+
+
+def with_sender(messages: DataFrame) -> DataFrame:
+    """Add the ``sender``, web or folder, and the ``source_key`` that it knows the message by."""
+    is_direct = F.col("seq") >= FIRST_DIRECT_SEQ
+    source_key = F.when(is_direct, F.col("filename")).otherwise(F.col("seq").cast("string"))
+    return messages.withColumns({"sender": F.when(is_direct, "folder").otherwise("web"), "source_key": source_key})
 
 
 def rejected_uploads(uploads: DataFrame) -> DataFrame:
@@ -39,7 +67,3 @@ def classify_formats(uploads: DataFrame) -> DataFrame:
         "seq", image_format("content").alias("image_format"), named_format("filename").alias("named_format")
     )
     return formats.withColumn("mismatch", ~F.equal_null("image_format", "named_format"))
-
-
-def _messages(files: DataFrame) -> DataFrame:
-    return files.select("seq", "filename", content_digest("content").alias("digest"), "content")

@@ -1,4 +1,4 @@
-"""Plans over the bytes of uploaded files. Unless one says otherwise, it reads the photos' embedded reports."""
+"""Plans over the bytes of uploaded files. Their recogniser reads the photos' embedded reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +21,9 @@ def recognize_plates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.recognize_plates(spark, table_path(sf_dir, "uploads"), output, embedded_report).drop("error")
 
 
-def recognize_plates_from_pixels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The external recognition program's raw report for every image; where it can't run, the error."""
-    return jobs.archive_reports(spark, table_path(sf_dir, "uploads"), scratch_path(spark, "reports"))
+def photo_scan_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The admitted uploads as a scan log, with each one's report, camera time and GPS tags."""
+    return jobs.write_scan_log(spark, table_path(sf_dir, "uploads"), scratch_path(spark, "log"), embedded_report)
 
 
 def photo_geotags(spark: SparkSession, sf_dir: str) -> DataFrame:

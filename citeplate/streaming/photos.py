@@ -1,21 +1,23 @@
 """The photo service as streams: publishers fill a landing table, and workers consume it."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeplate import schemas
 from citeplate.functions.reports import DEFAULT_THRESHOLD
-from citeplate.photos import exif, recognition
+from citeplate.photos import recognition
+from citeplate.photos.direct_sender import DirectSender
 from citeplate.photos.recognizers import DEFAULT_RECOGNIZER, Recognizer
-from citeplate.photos.uploads import admitted_messages, direct_messages, receipts, rejected_uploads
-from citeplate.plates.sightings import distinct_sightings, explode_plates
-from citeplate.session import session_settings
-from citeplate.sources.folders import stream_files
+from citeplate.photos.uploads import FIRST_DIRECT_SEQ, admitted_messages, reads_photos, receipts, rejected_uploads
+from citeplate.sources.filesystem import make_folder
+from citeplate.sources.sinks import append_once
 from citeplate.sources.tables import stream_table
 from citeplate.streaming import results
-from citeplate.streaming.runner import Batch, append_to, for_each_batch, wait_for
+from citeplate.streaming.runner import Batch, append_to, for_each_batch, on_each_trigger, wait_for
 
 
+@reads_photos
 def stream_upload_publish(
     spark: SparkSession, uploads: str, landing: str, store: str, restart: str, interval: str | None = None
 ) -> list[StreamingQuery]:
@@ -24,27 +26,41 @@ def stream_upload_publish(
     The store gets the ``rejected`` uploads and a JSON line per message in ``receipts``. Receipts are
     made from the landing table, so none is issued before its message is safe.
     """
+    make_folder(spark, landing)
     arriving = stream_table(spark, uploads, schemas.UPLOADS)
-    queries = [
-        append_to(admitted_messages(arriving), landing, f"{restart}/landing", interval),
+    taken = F.raise_error(f"an upload's seq must be below {FIRST_DIRECT_SEQ}, where the direct sender's numbers begin")
+    seq = F.when(F.col("seq") >= FIRST_DIRECT_SEQ, taken).otherwise(F.col("seq"))
+
+    def publish(batch: Batch) -> None:
+        published = append_once(batch.rows, landing, batch.name)
+        append_once(receipts(published), f"{store}/receipts", batch.name, "text")
+
+    return [
+        for_each_batch(admitted_messages(arriving).withColumn("seq", seq), publish, f"{restart}/landing", interval),
         append_to(rejected_uploads(arriving), f"{store}/rejected", f"{restart}/rejected", interval),
     ]
-    if interval is None:
-        wait_for(queries)
-    published = stream_table(spark, landing, schemas.MESSAGES)
-    return [*queries, append_to(receipts(published), f"{store}/receipts", f"{restart}/receipts", interval, "text")]
 
 
 def stream_folder_publish(
-    spark: SparkSession, folder: str, landing: str, restart: str, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    landing: str,
+    restart: str,
+    interval: str | None = None,
+    unfinished: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append every file that arrives in a folder to a landing table, with no check of names."""
-    # By default Spark would look up the many small files of a batch in one task each.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with session_settings(spark, listing):
-        return [append_to(direct_messages(stream_files(spark, folder)), landing, restart, interval)]
+    """Append every file that arrives in a folder to a landing table once, with no check of names or content.
+
+    A sender should move each file into the folder when it is whole. If it writes there under temporary
+    names instead, give a regular expression for them as ``unfinished``. The files that it holds back
+    are listed in the landing table's ``_sender/skipped``.
+    """
+    make_folder(spark, landing)
+    sender = DirectSender(spark, landing)
+    return [on_each_trigger(spark, lambda: sender.publish_new(folder, unfinished), restart, interval)]
 
 
+@reads_photos
 def stream_photo_worker(
     spark: SparkSession,
     landing: str,
@@ -53,18 +69,45 @@ def stream_photo_worker(
     recognizer: Recognizer = DEFAULT_RECOGNIZER,
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
+    more_formats: bool = False,
+    log: str | None = None,
 ) -> list[StreamingQuery]:
     """Recognise and geotag every published photo, log the outcome, and keep the distinct sightings.
 
     Sightings are taken from the log, so a photo that was logged before a stop isn't recognised again.
-    Any number of workers can follow one landing table, each with its own store and restart folder.
+    The log lies in the store, or in the folder ``log``. With ``more_formats``, TIFF, BMP and JPEG 2000
+    files reach the recogniser too. A recogniser that can't be started stops the worker with its batch
+    undone. Any number of workers can follow one landing table, each with its own store and restart folder.
     """
     messages = stream_table(spark, landing, schemas.MESSAGES)
-    scanned = exif.with_geotag(exif.with_exif(recognition.with_plates(messages, recognizer, threshold)))
-    log = results.worker_log(spark, store)
+    entries = results.worker_log(spark, log or store)
 
     def handle(batch: Batch) -> None:
-        batch.merge_once(log, batch.rows)
-        results.sightings(spark, store).follow(log, lambda logged: distinct_sightings(explode_plates(logged)))
+        batch.merge_once(entries, batch.rows)
+        results.take_up_sightings(spark, store, entries)
+
+    scanned = recognition.log_entries(messages, recognizer, threshold, more_formats)
+    return [for_each_batch(scanned, handle, restart, interval)]
+
 
-    return [for_each_batch(scanned.drop("content"), handle, restart, interval)]
+def stream_photo_service(
+    spark: SparkSession,
+    uploads: str,
+    folder: str,
+    landing: str,
+    store: str,
+    restart: str,
+    recognizer: Recognizer = DEFAULT_RECOGNIZER,
+    threshold: float = DEFAULT_THRESHOLD,
+    interval: str | None = None,
+    more_formats: bool = False,
+) -> list[StreamingQuery]:
+    """Run the whole service: the upload stream and the folder stream fill one landing table for one worker."""
+    senders = [
+        *stream_upload_publish(spark, uploads, landing, store, f"{restart}/web", interval),
+        *stream_folder_publish(spark, folder, landing, f"{restart}/folder", interval),
+    ]
+    if interval is None:
+        wait_for(senders)
+    options = recognizer, threshold, interval, more_formats
+    return [*senders, *stream_photo_worker(spark, landing, store, f"{restart}/worker", *options)]

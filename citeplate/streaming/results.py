@@ -7,8 +7,11 @@ from citeplate.citations import locality
 from citeplate.functions.reports import CANDIDATES
 from citeplate.operators.dedupe import first_per_key
 from citeplate.plates import activity, indexes
-from citeplate.plates.sightings import SIGHTINGS, distinct_sightings
-from citeplate.sources.stored import StoredTable, fold_with, keep_latest
+from citeplate.plates.sightings import SIGHTINGS, distinct_sightings, explode_plates
+from citeplate.sources.stored import MergeRule, StoredTable, fold_with, keep_all, keep_latest
+
+# A reader that has opened a table can finish while the stream writes this many further batches.
+HISTORY = 256
 
 
 def adjusted_totals(spark: SparkSession, store: str) -> StoredTable:
@@ -18,21 +21,21 @@ def adjusted_totals(spark: SparkSession, store: str) -> StoredTable:
         return totals.groupBy("record_key").agg(F.sum("n_records").alias("n_records"), F.sum("total").alias("total"))
 
     schema = "record_key string, n_records bigint, total bigint"
-    return StoredTable(spark, f"{store}/adjusted_totals", schema, fold_with(add_up))
+    return _table(spark, store, "adjusted_totals", schema, fold_with(add_up))
 
 
 def rejected_records(spark: SparkSession, store: str) -> StoredTable:
-    return StoredTable(spark, f"{store}/rejected_records", "file_name string, line string, reason string")
+    return _table(spark, store, "rejected_records", "file_name string, line string, reason string")
 
 
 def rejected_listings(spark: SparkSession, store: str) -> StoredTable:
     """The bad lines of the side file that the job was last started with."""
-    return StoredTable(spark, f"{store}/rejected_listings", "file_name string, line string, reason string")
+    return _table(spark, store, "rejected_listings", "file_name string, line string, reason string")
 
 
 def state_counts(spark: SparkSession, store: str) -> StoredTable:
     """Each cited state's domestic citations so far. ``locality.with_percentage`` adds the percentage."""
-    return StoredTable(spark, f"{store}/state_counts", locality.STATE_COUNTS, fold_with(locality.add_counts))
+    return _table(spark, store, "state_counts", locality.STATE_COUNTS, fold_with(locality.add_counts))
 
 
 def worker_log(spark: SparkSession, store: str) -> StoredTable:
@@ -41,12 +44,17 @@ def worker_log(spark: SparkSession, store: str) -> StoredTable:
         "seq bigint, filename string, digest string, image_format string, report string, error string, "
         f"status string, plates {CANDIDATES}, geotag struct<status: string, lat: double, lon: double>"
     )
-    return StoredTable(spark, f"{store}/worker_log", schema)
+    return _table(spark, store, "worker_log", schema, keep_latest("seq"))
 
 
 def sightings(spark: SparkSession, store: str) -> StoredTable:
     """The worker's distinct sightings. ``indexes.build_lists`` turns them into the four indexes."""
-    return StoredTable(spark, f"{store}/sightings", SIGHTINGS, fold_with(distinct_sightings))
+    return _table(spark, store, "sightings", SIGHTINGS, fold_with(distinct_sightings))
+
+
+def take_up_sightings(spark: SparkSession, store: str, log: StoredTable) -> None:
+    """Merge the sightings of whatever a worker's log has gained."""
+    sightings(spark, store).follow(log, lambda logged: distinct_sightings(explode_plates(logged)))
 
 
 def index_items(spark: SparkSession, store: str) -> StoredTable:
@@ -54,28 +62,32 @@ def index_items(spark: SparkSession, store: str) -> StoredTable:
 
     Positions aren't stored, because one new item would change all of those in its list.
     """
-    return StoredTable(spark, f"{store}/index_items", indexes.ITEMS, fold_with(indexes.first_appearances))
+    return _table(spark, store, "index_items", indexes.ITEMS, fold_with(indexes.first_appearances))
 
 
 def hourly_counts(spark: SparkSession, store: str) -> StoredTable:
-    return StoredTable(spark, f"{store}/hourly_counts", activity.HOURLY_COUNTS, keep_latest("hour_start"))
+    return _table(spark, store, "hourly_counts", activity.HOURLY_COUNTS, keep_latest("hour_start"))
 
 
 def visits(spark: SparkSession, store: str) -> StoredTable:
-    return StoredTable(spark, f"{store}/visits", activity.VISITS, fold_with(activity.merge_visits))
+    return _table(spark, store, "visits", activity.VISITS, fold_with(activity.merge_visits))
 
 
 def watch_events(spark: SparkSession, store: str) -> StoredTable:
     """Every watch and every sighting so far, since a partner for either may still arrive."""
     schema = "plate string, at timestamp, request_id bigint, seq bigint, digest string"
-    return StoredTable(spark, f"{store}/watch_events", schema)
+    return _table(spark, store, "watch_events", schema)
 
 
 def alerts(spark: SparkSession, store: str) -> StoredTable:
     """One alert per matched request: the earliest photo found for it so far."""
     schema = "request_id bigint, plate string, seq bigint, digest string, uploaded_at timestamp"
     earliest = fold_with(lambda found: first_per_key(found, ["request_id"], "uploaded_at", "seq"))
-    return StoredTable(spark, f"{store}/alerts", schema, earliest)
+    return _table(spark, store, "alerts", schema, earliest)
+
+
+def _table(spark: SparkSession, store: str, name: str, schema: str, rule: MergeRule = keep_all) -> StoredTable:
+    return StoredTable(spark, f"{store}/{name}", schema, rule, history=HISTORY)
 
 
 # The tables that are of use outside their job, by name.

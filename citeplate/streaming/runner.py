@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citeplate.sources import filesystem
@@ -20,6 +20,11 @@ class Batch:
     stream_id: str
     number: int
 
+    @property
+    def name(self) -> str:
+        """The same when the batch is handed over again, and different for every other batch of any stream."""
+        return f"{self.stream_id}-{self.number}"
+
     def merge_once(self, table: StoredTable, update: DataFrame) -> None:
         """Merge this batch's ``update`` into a table, unless the table has had the batch already.
 
@@ -43,6 +48,14 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(run), restart, interval)
 
 
+def on_each_trigger(
+    spark: SparkSession, work: Callable[[], None], restart: str, interval: str | None
+) -> StreamingQuery:
+    """Start a query that calls ``work`` at every interval, or once. The work keeps track of its own progress."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, lambda _: work(), restart, interval)
+
+
 def append_to(
     rows: DataFrame, path: str, restart: str, interval: str | None, file_format: str = "parquet"
 ) -> StreamingQuery:

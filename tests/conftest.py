@@ -1,6 +1,8 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from citeplate import schemas
 from citeplate.session import build_session, session_settings
@@ -26,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data():
     """A data folder of realistic tables, large enough to measure estimates and models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -65,4 +69,35 @@ def tiny_limits(as_if_large, monkeypatch):
     monkeypatch.setattr("citeplate.operators.joins.HOT_KEY_MIN_ROWS", 10)
     monkeypatch.setattr("citeplate.operators.joins.TILE_ROWS", 4)
     monkeypatch.setattr("citeplate.operators.components.MIN_LINKS_PER_TASK", 10)
+    monkeypatch.setattr("citeplate.citations.related.SHORT_LIST", 4)
+    monkeypatch.setattr("citeplate.plates.requests.FRAGMENT_SIZE", 3)
     monkeypatch.setattr("citeplate.plates.requests.SLICE_PAGE_SIZE", 3)
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """After every write and checkpoint, drop all shuffle output and cached blocks. Lists the shuffles lost."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, blocks = context.env().mapOutputTracker(), context.env().blockManager().master()
+    first_shuffle = context.newShuffleId()
+    lost = []
+
+    def lose_everything():
+        for shuffle in range(first_shuffle, context.newShuffleId()):
+            if tracker.getNumAvailableOutputs(shuffle):
+                lost.append(shuffle)
+        tracker.removeOutputsOnExecutor(context.env().executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            blocks.removeRdd(cached, True)
+
+    def followed_by_loss(action):
+        def run(*args, **options):
+            result = action(*args, **options)
+            lose_everything()
+            return result
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "checkpoint", followed_by_loss(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrameWriter, "parquet", followed_by_loss(DataFrameWriter.parquet))
+    return lost

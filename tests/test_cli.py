@@ -31,6 +31,11 @@ def test_a_recogniser_is_a_callable_or_a_program(arguments, recognizer):
     assert parse("index-photos", "in", "out", *arguments).recognizer == recognizer
 
 
+def test_a_programs_time_limit_is_an_option():
+    _, options = cli.parse_command(["index-photos", "in", "out", "--recognizer-timeout", "600"], cli.build_parser())
+    assert options["recognizer"] == CommandRecognizer(DEFAULT_RECOGNIZER.command, timeout_seconds=600)
+
+
 def test_a_job_succeeds_once_and_then_fails_on_its_own_output(spark, tmp_path, capsys):
     inputs = [write_text_files(tmp_path / name, {"f": ["a,1"]}) for name in ("records", "side")]
     command = ["lookup-adjusted-sum", *inputs, str(tmp_path / "out")]

@@ -8,15 +8,18 @@ import sys
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from citeplate import schemas
 from citeplate.jobs import indexes as index_jobs
 from citeplate.jobs import photos as jobs
+from citeplate.photos.exif import read_camera
 from citeplate.photos.jpeg import DamagedFile, exif_tags
 from citeplate.photos.recognizers import CommandRecognizer, embedded_report
 from citeplate.plans import common_sql as sql
 from citeplate.plans import photos as plans
 from citeplate.plans import streams
+from citeplate.plates import places
 from tests import builders as build
 from tests.builders import BYTE, FRACTION, LONG, PNG, SHORT, SIGNED_FRACTION, TEXT, exif_segment, jpeg, report, segment
 from tests.support import assert_same_rows, connect, rows
@@ -83,10 +86,18 @@ def test_no_damage_raises_anything_but_damaged_file(changes, length):
     for place, value in changes.items():
         photo[place] = value
     try:
-        main, gps = exif_tags(bytes(photo[:length]))
+        main, gps, _ = exif_tags(bytes(photo[:length]))
     except DamagedFile:
         return
-    assert all(isinstance(value, str) for value in [*main.values(), *gps.values()])
+    assert all(isinstance(tag.text(), str) for tag in [*main.values(), *gps.values()])
+    assert read_camera(bytes(photo[:length]))[-1] is None
+
+
+def test_a_tag_of_unknown_type_is_recorded_and_the_others_are_read(spark, run, tmp_path):
+    photo = jpeg(exif_segment([(271, TEXT, "Acme"), (300, 99, [1])]))
+    assert rows(run(jobs.extract_exif, [photo]).select("tag_name")) == [("Make",)]
+    recorded = spark.read.parquet(str(tmp_path / "out/rejected")).select("damage")
+    assert rows(recorded) == [("tags of unknown type were skipped: 300",)]
 
 
 def test_geotags_tell_missing_positions_from_unreadable_files(run):
@@ -265,7 +276,32 @@ def test_the_worker_logs_every_admitted_upload_as_the_batch_jobs_see_it(spark, o
     assert_same_rows(rows(logged), [(*message, status[message[0]]) for message in admitted])
 
 
-def test_every_image_gets_the_external_programs_report_or_an_error(spark, odd_data):
-    images = plans.classify_image_format(spark, odd_data).where("image_format IS NOT NULL")
-    archived = plans.recognize_plates_from_pixels(spark, odd_data).where("(report IS NULL) != (error IS NULL)")
-    assert rows(archived.select("seq")) == rows(images.select("seq"))
+@pytest.mark.parametrize("job", [jobs.index_photos, jobs.archive_reports])
+def test_a_missing_program_stops_the_job(run, job):
+    with pytest.raises(PySparkException, match="no-such-program can't be started"):
+        run(job, [jpeg()], CommandRecognizer(("no-such-program",)))
+
+
+def test_uploads_become_a_scan_log_that_reaches_the_tracks(run):
+    def photo(clock, position, **options):
+        return jpeg(exif_segment(exif=[(36867, TEXT, clock)], gps_tags=build.gps_directory(*position)), **options)
+
+    seen = report([("P1", 90)])
+    files = [
+        photo("2025:03:30 00:00:00", build.gps(0, 1), comment=seen),
+        photo("2025:03:30 01:00:00", build.gps(0, 2), comment=seen),
+        photo("2025:02:30 00:00:00", ([(1, 0)], "", None, None)),
+        jpeg(segment(0xE1, b"Exif\0\0??"), comment="not JSON"),
+        b"text",
+        ("refused.exe", b""),
+    ]
+    log = run(jobs.write_scan_log, files, embedded_report)
+
+    assert rows(log.select("seq", "report", "taken_at", "gps")) == [
+        (0, seen, build.START, build.gps(0, 1)),
+        (1, seen, build.at(hours=1), build.gps(0, 2)),
+        (2, None, None, ([(1, 0)], "", None, None)),
+        (3, "not JSON", None, None),
+        (4, None, None, None),
+    ]
+    assert rows(places.tracks(log).select("plate", "lon")) == [("P1", 1.0), ("P1", 2.0)]

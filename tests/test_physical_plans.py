@@ -1,11 +1,14 @@
 """What Spark is asked to do: pruned scans, shared lookups, one parse per row, and Python only on photos."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from citeplate import schemas
-from citeplate.citations import locality, measures
-from citeplate.lookups import totals
-from citeplate.photos import exif, recognition
+from citeplate.citations import locality, measures, samples
+from citeplate.functions.reports import report_results
+from citeplate.lookups import profile, totals
+from citeplate.operators.sampling import in_hash_sample
+from citeplate.photos import recognition
 from citeplate.photos.recognizers import embedded_report
 from citeplate.plans.inputs import graph_tables
 from citeplate.plates import activity, indexes, places, sightings
@@ -14,6 +17,23 @@ from citeplate.sources.text import parse_delimited
 from tests.support import physical_plan
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+def scans_of(columns, plans):
+    return sum(plan.count(f"ReadSchema: struct<{columns}>") for plan in plans)
+
+
 def test_the_percentage_reads_three_patent_columns_and_filters_in_the_scan(spark, sample_data):
     plan = physical_plan(locality.same_state_percent(*graph_tables(spark, sample_data)))
 
@@ -62,12 +82,38 @@ def test_filters_on_fields_do_not_split_a_line_again(spark, sample_data):
     ],
 )
 def test_a_report_is_parsed_once(spark, sample_data, transform):
-    assert physical_plan(transform(load(spark, sample_data, "scans"))).count("from_json(") == 1
+    scans = load(spark, sample_data, "scans")
+    once = physical_plan(scans.select(report_results("report").alias("results"))).count("from_json(")
+    assert physical_plan(transform(scans)).count("from_json(") == once
+
+
+def test_the_index_build_aggregates_by_hash(spark, sample_data):
+    plan = physical_plan(indexes.build_lists(sightings.sightings(load(spark, sample_data, "scans"))))
+    assert "HashAggregate" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_photo_bytes_go_to_python_once_and_are_not_shuffled(spark, sample_data):
+    entries = recognition.log_entries(load(spark, sample_data, "uploads"), embedded_report, 85, more_formats=False)
+    tree = physical_plan(entries).split("\n\n")[0]
+
+    assert tree.count("ArrowEvalPython") == 1
+    assert "Exchange" not in tree
+
+
+def test_the_sample_scans_the_citations_once(spark, sample_data, either_size, stored_plans):
+    patents, citations = graph_tables(spark, sample_data)
+    touching = samples.citations_touching(citations, samples.sample_patents(patents), may_be_sampled=in_hash_sample)
+    assert scans_of("citing:bigint,cited:bigint", [*stored_plans, physical_plan(touching)]) == 1
+
 
+def test_one_pass_finds_the_hot_patents_of_both_ends(spark, sample_data, as_if_large, stored_plans):
+    figures = locality.same_state_percent(*graph_tables(spark, sample_data), has_variants=True)
+    plans = [*stored_plans, physical_plan(figures)]
+    assert scans_of("citing:bigint,cited:bigint", plans) == 2
+    assert scans_of("ipatent:bigint,country:string,postate:string", plans) == 1
 
-def test_photo_bytes_are_not_shuffled(spark, sample_data):
-    recognized = recognition.with_plates(load(spark, sample_data, "uploads"), embedded_report)
-    plan = physical_plan(exif.with_geotag(exif.with_exif(recognized)))
 
-    assert "ArrowEvalPython" in plan
-    assert "Exchange" not in plan
+def test_sketches_are_merged_in_groups_before_they_meet_in_one_task(spark, sample_data):
+    plan = physical_plan(profile.frequent_keys(load(spark, sample_data, "record_lines")))
+    assert plan.index("hashpartitioning(group") < plan.index("SinglePartition")

@@ -6,16 +6,19 @@ import os
 import random
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from citeplate import schemas
 from citeplate.citations.locality import with_percentage
-from citeplate.jobs.photos import publish_photo_folder
+from citeplate.jobs.photos import publish_photo_folder, retry_failed_photos
 from citeplate.jobs.stores import answer_live_lookups
-from citeplate.photos.recognizers import embedded_report
+from citeplate.photos.direct_sender import DirectSender
+from citeplate.photos.recognizers import CommandRecognizer, embedded_report
+from citeplate.photos.uploads import FIRST_DIRECT_SEQ, with_sender
 from citeplate.plans import streams as expected
 from citeplate.plans.indexes import INDEX_LOOKUP_SQL
 from citeplate.plates.indexes import to_lists
@@ -23,7 +26,7 @@ from citeplate.sources.tables import table_path
 from citeplate.streaming import photos, results, scans, totals
 from citeplate.streaming.runner import wait_for
 from tests import builders as build
-from tests.support import assert_matches_sql, rows, stopped_before_publishing
+from tests.support import Stopped, assert_matches_sql, rows, stopped_before_publishing
 
 N_ARRIVALS = 3
 
@@ -168,23 +171,91 @@ def test_every_upload_is_published_with_a_receipt_or_rejected_once(spark, odd_da
     assert rows(handled) == rows(spark.read.parquet(table_path(odd_data, "uploads")).select("seq"))
 
 
-def test_arriving_files_are_published_once_and_only_by_their_stream(spark, tmp_path, folders):
+def test_hidden_empty_and_old_files_are_each_published_once_across_restarts(spark, tmp_path, folders):
     folder, landing = tmp_path / "photos", str(tmp_path / "landing")
-    folder.mkdir()
+    (folder / "a folder").mkdir(parents=True)
+    arrivals = [{"_DSC0001.JPG": b"abc", "empty": b""}, {".x.jpg": b"abc"}, {"photo 2": b"de"}]
 
     def start(part):
-        (folder / f"photo {part}").write_bytes(b"abc")
-        if part:
+        for name, content in arrivals[part].items():
+            (folder / name).write_bytes(content)
             # A copied photo can keep the date on which it was taken.
-            os.utime(folder / f"photo {part}", (10**9, 10**9))
+            os.utime(folder / name, (10**9 - part, 10**9 - part))
         return photos.stream_folder_publish(spark, str(folder), landing, folders.restart)
 
     run_with_restarts(start, folders.restart)
-    digest = hashlib.md5(b"abc").hexdigest()
-    published = rows(spark.read.parquet(landing).drop("seq"))
-    assert published == [(f"photo {part}", digest, b"abc") for part in range(N_ARRIVALS)]
-    with pytest.raises(ValueError, match="a stream writes"):
-        publish_photo_folder(spark, str(folder), landing)
+    files = [(name, hashlib.md5(content).hexdigest(), content) for part in arrivals for name, content in part.items()]
+    assert [message[1:] for message in rows(spark.read.parquet(landing))] == files
+
+
+def test_unfinished_files_are_held_back_only_on_request_and_listed(spark, tmp_path, folders):
+    folder, landing = build.write_text_files(tmp_path / "photos", {"a": [], "b.part": []}), str(tmp_path / "landing")
+    wait_for(photos.stream_folder_publish(spark, folder, landing, folders.restart, unfinished=r"\.part$"))
+
+    assert rows(spark.read.parquet(landing).select("filename")) == [("a",)]
+    assert rows(DirectSender(spark, landing).skipped.read().select("filename")) == [("b.part",)]
+
+
+@pytest.mark.parametrize("step", ["photos.direct_sender.append_once", "sources.filesystem.move_into"])
+def test_a_stopped_delivery_is_finished_with_distinct_numbers(spark, tmp_path, monkeypatch, step):
+    monkeypatch.setattr("citeplate.sources.folders.PATHS_PER_PAGE", 20)
+    folder = build.write_text_files(tmp_path / "photos", {f"{n:02}": [] for n in range(50)})
+    sender = DirectSender(spark, str(tmp_path / "landing"))
+    with patch(f"citeplate.{step}", side_effect=Stopped), pytest.raises(Stopped):
+        sender.publish_new(folder)
+    sender.publish_new(folder)
+
+    published = spark.read.parquet(str(tmp_path / "landing")).select("seq", "filename")
+    assert rows(published) == [(FIRST_DIRECT_SEQ + n, f"{n:02}") for n in range(50)]
+
+
+def test_one_worker_consumes_the_upload_stream_and_both_folder_senders(spark, tmp_path, folders):
+    def recognizer(content):
+        return json.dumps({"results": [{"candidates": [{"plate": content[:2].hex(), "confidence": 90}]}]})
+
+    landing = str(tmp_path / "landing")
+    publish_photo_folder(spark, build.write_text_files(tmp_path / "old", {"a.txt": ["text"]}), landing)
+    build.write_parquet(tmp_path / "uploads/first", [(7, None, "b c.png", build.PNG)], schemas.UPLOADS)
+    sources = str(tmp_path / "uploads"), build.write_text_files(tmp_path / "new", {"_d.bmp": ["BM"]})
+    for _ in range(2):
+        wait_for(photos.stream_photo_service(spark, *sources, landing, *folders, recognizer, more_formats=True))
+
+    log = with_sender(results.worker_log(spark, folders.store).read())
+    assert rows(log.select("sender", "source_key", "status")) == [
+        ("folder", "_d.bmp", "ok"),
+        ("folder", "a.txt", "not_image"),
+        ("web", "7", "ok"),
+    ]
+    found = results.sightings(spark, folders.store).read()
+    assert rows(found.select("filename", "plate")) == [("_d.bmp", "424d"), ("b_c.png", "8950")]
+
+
+def test_a_missing_recogniser_consumes_nothing_and_failed_photos_are_retried(spark, tmp_path, folders):
+    def during_outage(content):
+        if b"LATE" in content:
+            raise TimeoutError("no answer")
+        return embedded_report(content)
+
+    contents = [build.jpeg(comment=build.report([(plate, 90)])) for plate in ("EARLY", "LATE")] + [build.PNG]
+    messages = [(seq, f"{seq}.jpg", f"d{seq}", content) for seq, content in enumerate(contents)]
+    landing = str(Path(build.write_parquet(tmp_path / "landing/first", messages, schemas.MESSAGES)).parent)
+    log, missing = results.worker_log(spark, folders.store), CommandRecognizer(("no-such-program",))
+
+    with pytest.raises(StreamingQueryException, match="can't be started"):
+        wait_for(photos.stream_photo_worker(spark, landing, *folders, missing))
+    assert log.manifest().version == 0
+    wait_for(photos.stream_photo_worker(spark, landing, *folders, during_outage))
+    with pytest.raises(PySparkException, match="can't be started"):
+        retry_failed_photos(spark, landing, folders.store, missing)
+    assert rows(log.read().select("seq", "status")) == [(0, "ok"), (1, "failed"), (2, "failed")]
+
+    with stopped_before_publishing("sightings"), pytest.raises(Stopped):
+        retry_failed_photos(spark, landing, folders.store, embedded_report)
+    assert rows(retry_failed_photos(spark, landing, folders.store, embedded_report).select("seq")) == [(2,)]
+    lasting = "ValueError: only a JPEG can hold a report"
+    outcomes = [(0, "ok", None), (1, "ok", None), (2, "failed", lasting)]
+    assert rows(log.read().select("seq", "status", "error")) == outcomes
+    assert rows(results.sightings(spark, folders.store).read().select("seq", "plate")) == [(0, "EARLY"), (1, "LATE")]
 
 
 def test_the_worker_survives_bad_files_late_messages_and_a_stop_between_its_writes(spark, tmp_path, folders):
