@@ -99,7 +99,8 @@ class _Grower:
             split = max(splits, key=lambda candidate: candidate.gain)
             if split.gain > score + 1e-6:
                 direction = self._directions[split.feature]
-                bounds = [(low, split.midpoint), (split.midpoint, high)][::direction] if direction else [(low, high)] * 2
+                halves = [(low, split.midpoint), (split.midpoint, high)]
+                bounds = halves[::direction] if direction else [(low, high)] * 2
                 is_lower = self._bins[split.feature][rows] <= split.last_bin
                 sides = rows[is_lower], rows[~is_lower]
                 lower, upper = (self._features[side, split.feature] for side in sides)

@@ -99,7 +99,7 @@ class Trie:
 
 
 def _feed(states: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """The states after one letter: it matches, or at the cost of an edit is inserted, replaced or follows a deletion."""
+    """The states after one letter. It matches, or for an edit is inserted, substituted or followed by a deletion."""
     after = states << 1 & mask
     for edits in range(1, len(states)):
         after[edits] |= states[edits - 1] | (states[edits - 1] | after[edits - 1]) << 1

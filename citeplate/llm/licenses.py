@@ -75,7 +75,9 @@ def _matches(line: Column, rule: Column) -> Column:
 
         details = [rule[name].alias(name) for name in ("number", "priority", "label", "is_base")]
         return F.zip_with(
-            places("<"), places(">"), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"), *details)
+            places("<"),
+            places(">"),
+            lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"), *details),
         )
 
     return let(F.split(F.trim(F.regexp_replace(line, rule["pattern"], F.lit(" <$1>"))), " "), detections)

@@ -54,7 +54,7 @@ def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int) -> Da
     is_rare = (F.col("n_holders") <= max_rare_holders).alias("is_rare")
     shared = store(holders.where("n_holders > 1").select("hash", "source_id", is_rare))
 
-    lines = outlines.select("doc_id", F.posexplode("lines").alias("rank", "line")).withColumn("hash", F.col("line.hash"))
+    lines = outlines.select("doc_id", F.posexplode("lines").alias("rank", "line")).select("*", "line.hash")
     seen_before = store(lookup_join(lines, shared, "hash").where("doc_id > source_id").drop("hash"))
     pairs = store(seen_before.where("is_rare").select("doc_id", "source_id").distinct())
     common = _aligned_lines(pairs, outlines).unionByName(seen_before.where("NOT is_rare").drop("is_rare"))

@@ -61,7 +61,7 @@ def _duplicates(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
 
     components = _components(texts, filter_by_ids(linkable, copies, "left_anti"), similarity)
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    linked = store(lookup_join(components, smallest, "component").select(F.col("node").alias("first_id"), "component_id"))
+    linked = store(lookup_join(components, smallest, "component").selectExpr("node AS first_id", "component_id"))
     of_copies = lookup_join(copies, linked, "first_id", "left").select("doc_id", F.coalesce("component_id", "first_id"))
     return linked.where("first_id != component_id").toDF("doc_id", "component_id").union(of_copies)
 

@@ -43,12 +43,13 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWER_CASE}, {_WORD}) AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
 links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -85,7 +86,9 @@ places AS (
 REPEATED_PASSAGES_SQL = f"""
 WITH {_places_sql(35)},
 judged AS (SELECT *, count(phrase) OVER (PARTITION BY phrase) > 1 AS is_repeated FROM places),
-covered AS (SELECT *, bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes FROM judged)
+covered AS (
+    SELECT *, bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
@@ -144,7 +147,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 BASE_QUALITY_STATISTICS_SQL = f"""
 WITH {_places_sql(3)},
 judged AS (SELECT *, count(phrase) OVER (PARTITION BY doc_id, phrase) > 1 AS is_repeated FROM places),
-covered AS (SELECT *, bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS is_in FROM judged),
+covered AS (
+    SELECT *, bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS is_in FROM judged
+),
 lines AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM documents),
 repeats AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n FROM lines WHERE regexp_matches(line, {_WORD}) GROUP BY doc_id

@@ -43,7 +43,8 @@ def quotation_scores(words: Words, positions: np.ndarray) -> np.ndarray:
         return seen[np.minimum(positions + CUE_WINDOW + 1, end)] > seen[np.maximum(positions - CUE_WINDOW, first)]
 
     score = IN_QUOTES_SCORE * _is_in_quotes(words, positions, first, end)
-    return np.clip(score + REPORTED_SCORE * is_near(REPORTING_WORDS) + ADDRESSED_SCORE * is_near(ADDRESSING_WORDS), 0, 1)
+    score += REPORTED_SCORE * is_near(REPORTING_WORDS) + ADDRESSED_SCORE * is_near(ADDRESSING_WORDS)
+    return np.clip(score, 0, 1)
 
 
 def _is_in_quotes(words: Words, positions: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
 
     The number of a block is odd if its anchor has further blocks.
     """
-    segments = store(texts.mapInArrow(partial(_segments, window=window), "anchor bigint, doc_id bigint, start int, n_words int"))
+    cut = partial(_segments, window=window)
+    segments = store(texts.mapInArrow(cut, "anchor bigint, doc_id bigint, start int, n_words int"))
     counts = segments.groupBy("anchor").count().where("count > 1")
     anchors = store(counts.select("anchor", F.ceil(F.col("count") / SEGMENTS_PER_BLOCK).alias("n_blocks")))
     part = F.pmod(F.xxhash64("doc_id", "start"), "n_blocks")

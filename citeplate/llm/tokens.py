@@ -65,7 +65,8 @@ class Encoder:
             for place, ids in zip(places, new_ids):
                 encoded[place] = ids
             if len(self._remembered) < MAX_REMEMBERED_WORDS:
-                self._remembered.update(pair for pair in zip(new_words, new_ids) if len(pair[0]) <= MAX_REMEMBERED_CHARS)
+                pairs = zip(new_words, new_ids)
+                self._remembered.update((word, ids) for word, ids in pairs if len(word) <= MAX_REMEMBERED_CHARS)
         return encoded
 
     def _encode_words(self, words: list[str]) -> list[bytes]:

@@ -36,7 +36,8 @@ EVIDENCE = ("abuse", "misspelled", "quoted", "n_words")
 PRIOR_COEFFICIENTS = (-3.0, 7.0, 0.0, 0.0, 0.0)
 PRIOR_STRENGTH = (0.1, 0.1, 1.0, 1.0, 10.0)
 
-_SCORES = "score: double, predicted: int, hits: array<struct<position: bigint, term: string, edits: int, quotation: double>>"
+_HIT = "struct<position: bigint, term: string, edits: int, quotation: double>"
+_SCORES = f"score: double, predicted: int, hits: array<{_HIT}>"
 
 
 class Lexicon:
@@ -93,7 +94,8 @@ class ToxicityModel:
                 "edits": hits["edits"].astype(np.int32),
                 "quotation": hits["quotation"],
             }
-            lists = list_column(np.searchsorted(hits["position"], words.offsets), pa.record_batch(details).to_struct_array())
+            offsets = np.searchsorted(hits["position"], words.offsets)
+            lists = list_column(offsets, pa.record_batch(details).to_struct_array())
             return {"score": score, "predicted": (score >= threshold).astype(np.int32), "hits": lists}
 
         return with_fields(documents, text_function(scores, _SCORES)("text"))

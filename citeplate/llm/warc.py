@@ -69,7 +69,8 @@ def file_description(archive_name: str, filename: str, date: datetime) -> bytes:
         "WARC-Filename": filename,
         "Content-Type": "application/warc-fields",
     }
-    return serialize(headers, _lines({"format": "WARC File Format 1.1", "description": f"converted from {archive_name}"}))
+    fields = {"format": "WARC File Format 1.1", "description": f"converted from {archive_name}"}
+    return serialize(headers, _lines(fields))
 
 
 def from_capture(archive_name: str, capture: arc.Record, original: Original | None = None) -> bytes:
