@@ -23,7 +23,9 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A text that was null or empty before stays as it is.
     """
     edited = [name for name in docs.columns if name in ("doc_id", "text", "n_chars")]
-    cleaned = lines.remove_common_blocks(docs.select(*edited, F.struct(*map(quoted, docs.drop(*edited).columns)).alias("rest")))
+    # Inside a struct, the other columns can't be replaced by the operator's counts.
+    rest = F.struct(*map(quoted, docs.drop(*edited).columns)).alias("rest")
+    cleaned = lines.remove_common_blocks(docs.select(*edited, rest))
     staying = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     return staying.select(*edited, "rest.*").select(*map(quoted, docs.columns))
 
