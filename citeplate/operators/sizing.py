@@ -3,12 +3,16 @@
 "Small" means within ``spark.sql.autoBroadcastJoinThreshold``; with that set to -1 nothing is small.
 """
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
+from citeplate.session import session_settings
 from citeplate.workspace import materialize
 
 # Compressed bytes. Narrow rows such as edges take only a few each.
 INPUT_BYTES_PER_TASK = 4 * 1024 * 1024
+SMALL_BYTES_PER_TASK = 128 * 1024
 
 MAX_BROADCAST_ROWS = 3_000_000
 
@@ -53,6 +57,15 @@ def task_count(rows: DataFrame) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def few_partitions_if_small(rows: DataFrame) -> AbstractContextManager:
+    """For the many steps of an iteration over a small table, where planning and idle tasks outweigh the work."""
+    if not has_small_input(rows):
+        return nullcontext()
+    n_partitions = min(task_count(rows), 1 + input_bytes(rows) // SMALL_BYTES_PER_TASK)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": n_partitions}
+    return session_settings(rows.sparkSession, settings)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` is computed from, each counted once."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
