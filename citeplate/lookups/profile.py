@@ -43,7 +43,8 @@ def frequent_keys(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     groups = keys.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(record_key, {n_tracked}) AS sketch"), F.count("*").alias("n_lines")
     )
-    sketch = groups.agg(
+    # With a grouping, an empty input gives no row. Spark can't combine no sketches into one.
+    sketch = groups.groupBy((F.col("n_lines") > 0).alias("has_lines")).agg(
         F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.sum("n_lines").alias("n_lines")
     ).withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {n_reportable})"))
     return (

@@ -66,8 +66,11 @@ def _clusters_by_node(links: DataFrame, n_links: int, seed: int) -> DataFrame:
         min(n_links // MIN_LINKS_PER_TASK, task_count(links)),
     )
     both_ways = links.union(links.select("other", "node"))
-    salting = Salting.profile(both_ways, ["node"])
-    shares = salting.scatter(both_ways).repartition(n_tasks, *salting.join_key)
+    if n_tasks == 1:
+        shares = both_ways.coalesce(1)
+    else:
+        salting = Salting.profile(both_ways, ["node"])
+        shares = salting.scatter(both_ways).repartition(n_tasks, *salting.join_key)
     if 2 * n_links > MAX_ROWS_IN_MEMORY:
         # A chunk only shrinks the graph if it has a node's links together.
         shares = shares.sortWithinPartitions("node")
