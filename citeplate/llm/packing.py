@@ -3,7 +3,7 @@
 Each task keeps a fixed number of windows open. A piece goes to the window that it fits most tightly, and
 when none has room the fullest is emitted (Csirik and Johnson, "Bounded space on-line bin packing: best is
 better than first", Algorithmica 2001). The windows that are open at the end of the tasks are merged in
-further rounds, each with far fewer tasks. The corpus itself is never shuffled.
+further levels, each with far fewer tasks. The corpus itself is never shuffled.
 """
 
 import bisect
@@ -42,11 +42,11 @@ PIECES = pa.schema(
 
 # Compressed input per task. Long tasks leave fewer windows open, and meet fewer words for the first time.
 BYTES_PER_TASK = 128 * 1024 * 1024
-# Tasks whose open windows are merged by one task of the next round.
+# Tasks whose open windows are merged by one task of the next level.
 MERGE_FAN_IN = 256
 TOKENS_PER_BATCH = 1_000_000
 
-# A sequence's id is made of its round, its task and its number within the task.
+# A sequence's id is made of its level, its task and its number within the task.
 _TASK_BITS, _NUMBER_BITS = 27, 32
 
 
@@ -135,17 +135,17 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, packing: Packing = P
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
     n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(input_bytes(texts) / BYTES_PER_TASK))
     work = partial(_pack_texts, tokenizer=tokenizer, end_id=end_id, packing=packing)
-    rows, rounds = texts.coalesce(min(n_tasks, 2**_TASK_BITS)), []
+    rows, levels = texts.coalesce(min(n_tasks, 2**_TASK_BITS)), []
     while True:
         packed = rows.mapInArrow(work, from_arrow_schema(PIECES))
         placed, last_task = store_and_measure(packed, F.max(F.when(F.col("sequence_id").isNull(), F.col("task"))))
-        rounds.append(placed.where("sequence_id IS NOT NULL").drop("task"))
+        levels.append(placed.where("sequence_id IS NOT NULL").drop("task"))
         if last_task is None:
-            return reduce(DataFrame.union, rounds)
+            return reduce(DataFrame.union, levels)
         n_tasks = last_task // MERGE_FAN_IN + 1
         leftovers = placed.where("sequence_id IS NULL").repartitionById(n_tasks, "task")
         rows = leftovers.sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids")
-        work = partial(_merge_leftovers, round_no=len(rounds), packing=packing, is_last=n_tasks == 1)
+        work = partial(_merge_leftovers, level=len(levels), packing=packing, is_last=n_tasks == 1)
 
 
 def assemble(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -181,14 +181,14 @@ def _pack_texts(
 
 
 def _merge_leftovers(
-    batches: Iterator[pa.RecordBatch], round_no: int, packing: Packing, is_last: bool
+    batches: Iterator[pa.RecordBatch], level: int, packing: Packing, is_last: bool
 ) -> Iterator[pa.RecordBatch]:
     pieces = (Piece(**row) for batch in batches for row in batch.select(Piece._fields).to_pylist())
-    return _pack_pieces(pieces, round_no, packing, is_last)
+    return _pack_pieces(pieces, level, packing, is_last)
 
 
-def _pack_pieces(pieces: Iterable[Piece], round_no: int, packing: Packing, is_last: bool) -> Iterator[pa.RecordBatch]:
-    """One task's rows of ``PIECES``. The pieces that it leaves to the next round have no sequence."""
+def _pack_pieces(pieces: Iterable[Piece], level: int, packing: Packing, is_last: bool) -> Iterator[pa.RecordBatch]:
+    """One task's rows of ``PIECES``. The pieces that it leaves to the next level have no sequence."""
     task, windows = TaskContext.get().partitionId(), OpenWindows(packing)
 
     def sequences() -> Iterator[list[Piece]]:
@@ -197,7 +197,7 @@ def _pack_pieces(pieces: Iterable[Piece], round_no: int, packing: Packing, is_la
         if is_last:
             yield from windows.finish()
 
-    numbered = enumerate(sequences(), (round_no << _TASK_BITS | task) << _NUMBER_BITS)
+    numbered = enumerate(sequences(), (level << _TASK_BITS | task) << _NUMBER_BITS)
     for group in itertools.batched(numbered, max(1, TOKENS_PER_BATCH // packing.capacity)):
         rows = []
         for sequence_id, sequence in group:

@@ -77,7 +77,7 @@ def test_space_is_bounded_and_every_id_is_placed_once(lengths, n_open, max_gap):
     assert all(16 - max_gap <= sum(piece.length for piece in sequence) <= 16 for sequence in sequences[:-1])
 
 
-def test_documents_come_back_whole_after_several_rounds_of_merging(spark, definition, encode, monkeypatch):
+def test_documents_come_back_whole_after_several_levels_of_merging(spark, definition, encode, monkeypatch):
     monkeypatch.setattr(packing, "MERGE_FAN_IN", 2)
     texts = [*TRICKY, text("long", 30_000), *(text(n % 50, n % 50) for n in range(200))]
     table = build.with_clashing_columns(documents(spark, [*texts, (20, texts[20]), (None, "no id")])).repartition(4)
