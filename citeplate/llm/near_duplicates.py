@@ -6,19 +6,27 @@ shingles, and a document's sketch is its k smallest hashes.
 1. Documents with equal sets are replaced by one representative.
 2. Near duplicates share many sketch values, so they share one of the rarest few in each sketch. Only
    those go into the inverted lists, which keeps boilerplate out of them.
-3. Each list's members are paired with one pivot. The union's sketch filters these pairs, and the full
-   sets verify them. That settles a group of copies of any size with one pair per member.
-4. Where a list still spans several components, the members outside the pivot's are paired with all others
-   that exact bounds can't rule out, in tiles. So no list is capped, and no link between components is lost.
+3. Documents with too many shingles of their own can have no link, and drop out. The lists with the same
+   pivot, their most typical member, are merged into a neighbourhood.
+4. A neighbourhood is compared in one task: the union's sketch filters each pair, and the full sets verify
+   it. Only the links that connect something new leave the task.
+5. A crowded neighbourhood is cut into overlapping tiles, which connects a group of copies of any size in
+   linear time. Members that remain outside its main component are then compared with all others, tile by
+   tile. So no list is capped, and no link between components is lost.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.llm.corpus import filter_by_ids, identified_texts, one_row_per_id, store, store_and_count, with_fields
 from citeplate.llm.shingles import Similarity
 from citeplate.operators.components import connected_components
-from citeplate.operators.joins import lookup_join, tiled_join
+from citeplate.operators.joins import lookup_join, lookup_with_defaults
+from citeplate.operators.sizing import shuffle_partitions
+
+# A tile has about this many documents, or fewer if they have more than this many shingles together.
+DOCUMENTS_PER_TILE = 400
+SHINGLES_PER_TILE = 400_000
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -69,16 +77,17 @@ def _duplicates(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
 def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the representatives that have a link."""
     listed = store(_listed_values(sketches, similarity))
-    described = sketches.select("doc_id", "sketch").join(listed.hint("merge"), "doc_id")
-    candidates = store(filter_by_ids(texts, listed, "left_semi").join(described.hint("merge"), "doc_id"))
-    entries = _inverted_lists(candidates, similarity)
-
-    to_pivots = entries.where("doc_id != pivot_id").select("doc_id", F.col("pivot_id").alias("other_id"))
-    links = store(_verified(to_pivots, candidates, similarity))
-    components = connected_components(links)
-
-    open_pairs = _pairs_across_components(entries, components, similarity)
-    more_links, n_more = store_and_count(_verified(open_pairs, candidates, similarity))
+    candidates = store(filter_by_ids(texts, listed, "left_semi"))
+    members = store(_neighbourhoods(listed, candidates, similarity))
+    needed = members.groupBy("pivot_id").agg(F.ceil(F.sum("load")).alias("n_tiles"))
+    crowded, n_crowded = store_and_count(needed.where("n_tiles > 1"))
+
+    sized = lookup_with_defaults(members, crowded, "pivot_id", n_tiles=1)
+    components = connected_components(_links(_overlapping_tiles(sized), candidates, similarity))
+    if not n_crowded:
+        return components
+    rest = _tiles_across_components(lookup_join(members, crowded, "pivot_id", "left_semi"), components)
+    more_links, n_more = store_and_count(_links(rest, candidates, similarity))
     return connected_components(components.union(more_links)) if n_more else components
 
 
@@ -97,58 +106,64 @@ def _listed_values(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return by_document.where(n_listed > 0).withColumn("values", F.slice("values", 1, n_listed))
 
 
-def _inverted_lists(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """``value, doc_id, n_shingles, n_shared, pivot_id`` for each list's members that may have a link in it.
+def _neighbourhoods(listed: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """``pivot_id, doc_id, load`` for the members that may have a link in one of the pivot's inverted lists.
 
-    ``n_shared`` counts the shingles that any other candidate has too, which bounds every overlap. The
-    pivot is the member with the fewest shingles of its own, usually the original of edited copies.
+    The shingles that no other candidate has bound a document's overlaps. The pivot is the member with
+    the fewest of those, usually the original of edited copies. ``load`` is a member's share of a tile.
     """
     shingles = candidates.select("doc_id", F.explode(similarity.hashes(F.col("text"))).alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
     own = holders.where("n_holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
-    bounded = candidates.select("doc_id", "n_shingles", "values").join(own, "doc_id", "left").fillna({"n_own": 0})
     size, n_shared = F.col("n_shingles"), F.col("n_shingles") - F.col("n_own")
+    bounded = listed.join(own, "doc_id", "left").fillna({"n_own": 0})
     possible = store(bounded.where(similarity.is_reached(n_shared, size, n_shared)))
 
-    members = possible.withColumn("value", F.explode("values")).drop("values")
+    entries = possible.withColumn("value", F.explode("values")).drop("values")
     pivot = F.min(F.struct("n_own", "doc_id"))["doc_id"].alias("pivot_id")
-    lists = store(members.groupBy("value").agg(pivot, F.min(size).alias("smallest"), F.count("*").alias("n_members")))
-    entries = lookup_join(members, lists.where("n_members > 1"), "value")
-    viable = entries.where(similarity.is_reached(n_shared, size, F.greatest("smallest", n_shared)))
-    return store(viable.select("value", "doc_id", "n_shingles", n_shared.alias("n_shared"), "pivot_id"))
-
-
-def _pairs_across_components(entries: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id, other_id`` for members of one list that aren't connected yet and that the bounds allow."""
-
-    def with_component(rows: DataFrame, member: str, name: str) -> DataFrame:
-        labelled = lookup_join(rows, components.toDF(member, name), member, "left", profile=entries)
-        return labelled.withColumn(name, F.coalesce(name, member))
-
-    members = with_component(with_component(entries, "doc_id", "component"), "pivot_id", "main")
-    members = store(members.withColumn("is_outside", F.col("component") != F.col("main")).drop("main"))
-    others = members.select("value", *(F.col(name).alias(f"other_{name}") for name in members.drop("value").columns))
-    most_common = F.least("n_shared", "other_n_shared")
-    return (
-        tiled_join(members.where("is_outside"), others.where("other_doc_id != other_pivot_id"), ["value"])
-        .where("NOT other_is_outside OR component < other_component")
-        .where(similarity.is_reached(most_common, F.col("n_shingles"), F.col("other_n_shingles")))
-        .select("doc_id", F.col("other_doc_id").alias("other_id"))
+    lists = entries.groupBy("value").agg(pivot, F.min(size).alias("smallest"), F.count("*").alias("n_members"))
+    may_link = similarity.is_reached(n_shared, size, F.greatest("smallest", n_shared))
+    members = lookup_join(entries, store(lists.where("n_members > 1")), "value").where(may_link)
+    load = F.least(F.greatest(size / SHINGLES_PER_TILE, F.lit(1 / DOCUMENTS_PER_TILE)), F.lit(1.0))
+    return members.select("pivot_id", "doc_id", load.alias("load")).distinct()
+
+
+def _overlapping_tiles(members: DataFrame) -> DataFrame:
+    """Put each member in up to two of its neighbourhood's ``n_tiles``, and the pivot in all of them."""
+    drawn = F.array_distinct(F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(draw)), "n_tiles") for draw in range(2))))
+    numbers = F.when(F.col("doc_id") == F.col("pivot_id"), F.sequence(F.lit(0), F.col("n_tiles") - 1)).otherwise(drawn)
+    return members.withColumn("number", F.explode(numbers)).selectExpr(
+        "xxhash64(pivot_id, number) AS tile", "doc_id", "doc_id AS component", "true AS is_probe", "true AS is_target"
     )
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs that pass first the sketches' estimate and then the comparison of their full sets."""
+def _tiles_across_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Let the members outside their neighbourhood's main component meet each other and those inside.
+
+    The members are cut into parts, the outsiders' first. A tile pairs a part of outsiders with itself or a later one.
+    """
+    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    labelled = store(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+    loads = labelled.groupBy("pivot_id", "component").agg(F.sum("load").alias("load"))
+    plans = loads.groupBy("pivot_id").agg(
+        F.max_by("component", "load").alias("main"),
+        F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
+        F.ceil(F.max("load")).alias("n_inner"),
+    )
+    part = "if(component = main, n_outer + pmod(xxhash64(doc_id), n_inner), pmod(xxhash64(doc_id), n_outer))"
+    placed = lookup_join(labelled, store(plans.where("n_outer > 0")), "pivot_id").withColumn("part", F.expr(part))
+    partners = F.expr("sequence(0, n_outer + if(component = main, 0, n_inner) - 1)")
+    return placed.withColumn("partner", F.explode(partners)).selectExpr(
+        "xxhash64(pivot_id, least(part, partner), greatest(part, partner)) AS tile",
+        "doc_id",
+        "component",
+        "part <= partner AS is_probe",
+        "part >= partner AS is_target",
+    )
 
-    def passing(rows: DataFrame, column: str, test: Column) -> DataFrame:
-        stored, n_pairs = store_and_count(rows)
-        if not n_pairs:
-            return stored
-        values = candidates.select("doc_id", column)
-        with_own = lookup_join(stored, values.toDF("doc_id", "own"), "doc_id")
-        with_both = lookup_join(with_own, values.toDF("other_id", "other"), "other_id", profile=stored)
-        return with_both.where(test).select("doc_id", "other_id")
 
-    own, other = F.col("own"), F.col("other")
-    likely = passing(pairs.distinct(), "sketch", similarity.may_hold(own, other))
-    return passing(likely, "text", similarity.holds(own, other))
+def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    # The work lies in the comparisons, not in the bytes, so the partitions must not be merged by size.
+    n_partitions = shuffle_partitions(tiles.sparkSession)
+    filled = tiles.join(candidates, "doc_id").repartition(n_partitions, "tile").sortWithinPartitions("tile", "doc_id")
+    return filled.mapInArrow(similarity.links, "doc_id bigint, other_id bigint")

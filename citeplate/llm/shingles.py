@@ -1,4 +1,4 @@
-"""Word shingles, their bottom-k sketches, and the exact comparison of two texts' shingle sets.
+"""Word shingles, their bottom-k sketches, and the comparison of texts by estimate and then exactly.
 
 A text's set holds its distinct runs of ``n_words`` words, with A-Z in lower case. A shorter text is one
 shingle as a whole, and a text without words has none.
@@ -7,16 +7,15 @@ shingle as a whole, and a text without words has none.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from citeplate.functions import let
-from citeplate.llm.words import Words, list_column, offsets_of, ranges, span_hashes, text_function
+from citeplate.llm.words import Words, in_whole_groups, list_column, offsets_of, ranges, span_hashes, text_function
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class Similarity:
         if not self.min_shared_values:
             raise ValueError("the sketch is too small to find such pairs that surely")
 
-    @property
+    @cached_property
     def min_shared_values(self) -> int:
         """How many of the union's smallest hashes near duplicates share, but for ``miss_probability``."""
         size, share, tail = self.sketch_size, self.min_percent / 100, 0.0
@@ -64,33 +63,62 @@ class Similarity:
         lists = text_function(lambda texts: {"hashes": _lists(list(self._hashed_sets(texts)))}, "hashes: array<bigint>")
         return lists(text)["hashes"]
 
-    def may_hold(self, sketch: Column, other: Column) -> Column:
-        """Whether the estimate from the union's sketch, the share of it that is in both sets, is high enough."""
-        union_sketch = F.slice(F.sort_array(F.array_union(sketch, other)), 1, self.sketch_size)
-        both = F.array_intersect(sketch, other)
-        return let(
-            union_sketch,
-            lambda union: F.size(F.array_intersect(union, both)) * self.sketch_size
-            >= F.size(union) * self.min_shared_values,
-        )
-
     def is_reached(self, n_common, size, other_size):
         """Whether sets of these sizes with this many common shingles are similar. Takes numbers or columns."""
         return 100 * n_common >= self.min_percent * (size + other_size - n_common)
 
-    def holds(self, text: Column, other: Column) -> Column:
-        """Whether two texts are near duplicates, judged on their words and not on hashes."""
-
-        def compare(texts: pa.Array, others: pa.Array) -> dict[str, pa.Array]:
-            verdicts, previous = [], None
-            for own_text, other_text in zip(texts.to_pylist(), others.to_pylist()):
-                own = self._exact_set(own_text)
-                if other_text != previous:
-                    theirs, previous = self._exact_set(other_text), other_text
-                verdicts.append(self.is_reached(len(own & theirs), len(own), len(theirs)))
-            return {"holds": pa.array(verdicts, pa.bool_())}
-
-        return text_function(compare, "holds: boolean")(text, other)["holds"]
+    def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``doc_id, other_id``: enough links to connect all the near duplicates within each tile.
+
+        The rows are ``tile, doc_id, component, is_probe, is_target, text``, sorted by tile. Each probe is
+        compared with the targets that it isn't connected to yet, so a tile gives fewer links than it has rows.
+        """
+        for rows in in_whole_groups(batches, "tile"):
+            sets = list(self._hashed_sets(rows["text"]))
+            starts = np.unique(rows["tile"].to_numpy(), return_index=True)[1].tolist()
+            tiles = map(slice, starts, [*starts[1:], len(sets)])
+            pairs = [np.add(pair, tile.start) for tile in tiles for pair in self._connect(rows[tile], sets[tile])]
+            if pairs:
+                yield pa.record_batch([rows["doc_id"].take(end) for end in np.transpose(pairs)], ["doc_id", "other_id"])
+
+    def _connect(self, tile: pa.RecordBatch, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """Filter each probe's targets by the estimate, count their common hashes, and confirm on the words."""
+        components = np.array(tile["component"])
+        is_waiting = np.array(tile["is_target"])
+        sizes = np.fromiter(map(len, sets), np.int64)
+        starts = offsets_of(sizes)
+        distinct, ranks = np.unique(np.concatenate(sets), return_inverse=True)
+        for one in np.flatnonzero(tile["is_probe"]):
+            is_waiting[one] = False
+            others = np.flatnonzero(is_waiting & (components != components[one]))
+            if not len(others):
+                continue
+            own = ranks[starts[one] : starts[one + 1]]
+            is_own = np.zeros(len(distinct), bool)
+            is_own[own] = True
+            others = others[self._passes_estimate(own, is_own, ranks, starts[others], sizes[others])]
+            common = offsets_of(is_own[ranks[ranges(starts[others], sizes[others])]])
+            n_common = np.diff(common[offsets_of(sizes[others])])
+            for other in others[self.is_reached(n_common, sizes[one], sizes[others])]:
+                if components[other] != components[one] and self._holds(tile["text"][one], tile["text"][other]):
+                    components[components == components[other]] = components[one]
+                    yield one, other
+
+    def _passes_estimate(
+        self, own: np.ndarray, is_own: np.ndarray, ranks: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """For each other set, whether enough of the sketch of its union with ``own`` lies in both."""
+        places = np.arange(self.sketch_size)
+        sketches = ranks.take(starts[:, None] + places, mode="clip")
+        is_common = is_own[sketches] & (places < sizes[:, None])
+        place_in_union = places + np.searchsorted(own[: self.sketch_size], sketches) - is_common.cumsum(axis=1) + 1
+        n_common = (is_common & (place_in_union < self.sketch_size)).sum(axis=1)
+        n_union = np.minimum(len(own) + sizes - n_common, self.sketch_size)
+        return n_common * self.sketch_size >= n_union * self.min_shared_values
+
+    def _holds(self, text: pa.StringScalar, other: pa.StringScalar) -> bool:
+        own, theirs = self._exact_set(text.as_py()), self._exact_set(other.as_py())
+        return self.is_reached(len(own & theirs), len(own), len(theirs))
 
     def _exact_set(self, text: str) -> set[tuple[bytes, ...]]:
         words = text.encode().lower().split()

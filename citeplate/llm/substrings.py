@@ -24,7 +24,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeplate.llm.corpus import identified_texts, one_row_per_id, store, with_text
 from citeplate.llm.lempel_ziv import ReferenceBlock
-from citeplate.llm.words import Words, in_chunks, list_column, offsets_of, ranges, span_hashes, text_function
+from citeplate.llm.words import (
+    Words,
+    in_chunks,
+    in_whole_groups,
+    list_column,
+    offsets_of,
+    ranges,
+    span_hashes,
+    text_function,
+)
 from citeplate.operators.joins import lookup_join
 
 # An anchor is this share of a window. Shorter ones are shared by chance, and longer ones make more segments.
@@ -137,7 +146,7 @@ def _segment_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _parse_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``_FOUND``: the factors, without ``window``, and the distinct windows of the odd blocks."""
-    for segments in _whole_blocks(batches):
+    for segments in in_whole_groups(batches, "block"):
         is_spread = segments["block"].to_numpy() % 2 == 1
         for part, passes_on in ((segments.filter(~is_spread), False), (segments.filter(is_spread), True)):
             words = Words.of(part["text"])
@@ -150,19 +159,6 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
                 yield _found(part, words, starts, lengths, _joined(words, starts, lengths), is_repeated)
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup segments that are sorted by block into chunks that split no block."""
-    pending = []
-    for chunk in in_chunks(batches):
-        segments = pa.concat_batches([*pending, chunk])
-        blocks = segments["block"].to_numpy()
-        last_block = int(np.searchsorted(blocks, blocks[-1]))
-        pending = [segments[last_block:]]
-        if last_block:
-            yield segments[:last_block]
-    yield from pending
-
-
 def _found(segments: pa.RecordBatch, words: Words, starts: np.ndarray, lengths: np.ndarray, *rest) -> pa.RecordBatch:
     """Translate places in a block to places in documents."""
     rows = words.rows[starts]

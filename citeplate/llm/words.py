@@ -109,6 +109,19 @@ def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
 
 
+def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """``in_chunks`` for rows that are sorted by an integer ``key``, without splitting a group. Groups must be small."""
+    pending = []
+    for chunk in in_chunks(batches):
+        rows = pa.concat_batches([*pending, chunk])
+        keys = rows[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        pending = [rows[last_group:]]
+        if last_group:
+            yield rows[:last_group]
+    yield from pending
+
+
 def text_function(compute: Callable[..., Mapping[str, pa.Array | np.ndarray]], schema: str) -> Callable[..., Column]:
     """A struct-valued column function of a text and further columns. ``compute`` gets them in ``chunks``."""
 

@@ -5,7 +5,11 @@ import random
 import string
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from citeplate.llm import near_duplicates, plans
 from citeplate.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -45,12 +49,33 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert rows(near_duplicate_groups(documents(spark, texts))) == brute_force(texts, 5, 80)
 
 
-def test_salted_and_tiled_groups_equal_those_of_all_pairs_at_other_settings(spark, tiny_limits):
+def test_salted_and_tiled_groups_equal_those_of_all_pairs_at_other_settings(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "DOCUMENTS_PER_TILE", 3)
     texts = tangled_corpus()
     found = near_duplicate_groups(documents(spark, texts), Similarity(n_words=3, min_percent=90))
     assert rows(found) == brute_force(texts, 3, 90)
 
 
+def test_one_tile_gives_a_spanning_forest_of_the_true_links():
+    texts = [each for each in tangled_corpus() if words_of(each)]
+    ids, every = range(len(texts)), [True] * len(texts)
+    columns = {"doc_id": ids, "component": ids, "is_probe": every, "is_target": every, "text": texts}
+    [links] = Similarity().links([pa.record_batch({"tile": [0] * len(texts), **columns})])
+
+    groups = [group for _, _, group, _ in brute_force(texts, 5, 80)]
+    assert all(groups[link["doc_id"]] == groups[link["other_id"]] for link in links.to_pylist())
+    assert links.num_rows == len(texts) - len(set(groups))
+
+
+@settings(database=None, deadline=None)
+@given(st.sets(st.integers(0, 15), min_size=1), st.sets(st.integers(0, 15), min_size=1))
+def test_the_estimate_is_the_common_share_of_the_unions_sketch(own, other):
+    similarity, union_sketch = Similarity(sketch_size=8, miss_probability=0.05), set(sorted(own | other)[:8])
+    arrays = map(np.array, (sorted(own), [n in own for n in range(16)], sorted(other), [0], [len(other)]))
+    estimate = len(union_sketch & own & other) / len(union_sketch)
+    assert similarity._passes_estimate(*arrays).tolist() == [estimate >= similarity.min_shared_values / 8]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = [text("a", 104), text("a", 84), text("b", 104), text("b", 83), (None, text("a", 104)), (0, text("a", 104))]
     assert rows(near_duplicate_groups(documents(spark, texts))) == [
@@ -62,15 +87,15 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     ]
 
 
-def test_a_large_group_of_near_copies_takes_about_one_pair_per_member(spark):
+def test_a_large_group_of_near_copies_puts_each_member_in_two_tiles_at_most(spark):
     texts = [f"{text('hot', 100)} ending{n}" for n in range(1_500)] + [text("hot", 100)] * 500
     table = build.with_clashing_columns(documents(spark, [*texts, (0, texts[0]), (None, texts[0])]))
-    with patch.object(near_duplicates, "_verified", wraps=near_duplicates._verified) as verified:
+    with patch.object(near_duplicates, "_links", wraps=near_duplicates._links) as compared:
         kept = drop_near_duplicates(table)
 
     assert kept.columns == table.columns
     assert rows(kept.select("doc_id")) == [(None,), (0,)]
-    assert sum(call.args[0].distinct().count() for call in verified.call_args_list) < 2 * len(texts)
+    assert sum(call.args[0].count() for call in compared.call_args_list) < 2 * 1_500
 
 
 def test_an_empty_table_has_no_groups(spark):
