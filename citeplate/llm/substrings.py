@@ -38,8 +38,10 @@ from citeplate.operators.joins import lookup_join
 
 # An anchor is this share of a window. Shorter ones are shared by chance, and longer ones make more segments.
 ANCHOR_SHARE = 0.3
-# An anchor with more segments than this is spread over blocks of about this many.
-SEGMENTS_PER_BLOCK = 2_000
+# A text that repeats itself has one anchor again and again. A segment ends after this many.
+MAX_ANCHORS = 128
+# An anchor whose segments have more words than this is spread over blocks of about this many.
+WORDS_PER_BLOCK = 100_000
 
 _FOUND = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "window": pa.string(), "is_repeated": pa.bool_()}
@@ -91,9 +93,10 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
     The number of a block is odd if its anchor has further blocks.
     """
     cut = partial(_segments, window=window)
-    segments = store(texts.mapInArrow(cut, "anchor bigint, doc_id bigint, start int, n_words int"))
-    counts = segments.groupBy("anchor").count().where("count > 1")
-    anchors = store(counts.select("anchor", F.ceil(F.col("count") / SEGMENTS_PER_BLOCK).alias("n_blocks")))
+    segments = store(texts.mapInArrow(cut, "anchor bigint, doc_id bigint, start int, n_words int, n_anchors int"))
+    n_blocks = F.ceil(F.sum("n_words") / WORDS_PER_BLOCK).alias("n_blocks")
+    counts = segments.groupBy("anchor").agg(n_blocks, F.sum("n_anchors").alias("n_anchors"))
+    anchors = store(counts.where("n_anchors > 1").drop("n_anchors"))
     part = F.pmod(F.xxhash64("doc_id", "start"), "n_blocks")
     block = F.shiftleft(F.xxhash64("anchor", part), 1) + (F.col("n_blocks") > 1).cast("int")
     placed = F.struct(block.alias("block"), "start", "n_words")
@@ -101,9 +104,9 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Cut texts into runs of windows that have the same anchor at the same place.
+    """Cut texts into runs of windows with the same anchor, and count the places where each run has it.
 
-    No two windows of a segment are equal: they would have their anchor at the same distance from their starts.
+    Equal windows have their anchors at the same distance from their starts, so at two different places.
     """
     anchor_words = max(1, round(ANCHOR_SHARE * window))
     for batch in in_chunks(batches):
@@ -113,7 +116,10 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
             continue
         hashes = span_hashes(words.hashes(), np.arange(len(words.codes) - anchor_words + 1), anchor_words)
         places = _places_of_minima(hashes, window - anchor_words + 1)[windows]
-        firsts = np.flatnonzero(np.diff(places, prepend=-1))
+        is_new_place = np.diff(places, prepend=-1) != 0
+        is_first = (np.diff(words.rows[windows], prepend=-1) != 0) | (is_new_place.cumsum() % MAX_ANCHORS == 0)
+        is_first[1:] |= hashes[places[1:]] != hashes[places[:-1]]
+        firsts = np.flatnonzero(is_first & is_new_place)
         rows = words.rows[windows[firsts]]
         yield pa.record_batch(
             {
@@ -121,6 +127,7 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
                 "doc_id": batch["doc_id"].take(rows),
                 "start": (windows[firsts] - words.offsets[rows]).astype(np.int32),
                 "n_words": (np.diff(firsts, append=len(windows)) + window - 1).astype(np.int32),
+                "n_anchors": np.add.reduceat(is_new_place, firsts, dtype=np.int32),
             }
         )
 

@@ -50,12 +50,13 @@ def test_a_repeat_that_straddles_a_factors_end_is_found():
     assert [(start, length) for start, length in zip(starts, lengths) if start < 5] == [(0, 4), (2, 3)]
 
 
-@pytest.mark.parametrize("segments_per_block", [2_000, 2])
-def test_remainders_equal_those_of_counting_windows(spark, monkeypatch, segments_per_block):
-    monkeypatch.setattr(substrings, "SEGMENTS_PER_BLOCK", segments_per_block)
+@pytest.mark.parametrize("words_per_block", [100_000, 25])
+def test_remainders_equal_those_of_counting_windows(spark, monkeypatch, words_per_block):
+    monkeypatch.setattr(substrings, "WORDS_PER_BLOCK", words_per_block)
     passage, long = prose("passage", 30), prose("long", 400_000)
     lists = [prose(n // 2, n) + passage[n % 5 : 30 - n % 7] + prose(-n, 9) for n in range(40)]
     lists += [changed(passage, 9, 19), ["same"] * 11, ["alone"] * 10, prose("twice", 10) * 2, long, long[-12:]]
+    lists += [["again"] * 5_000, prose("cycle", 3) * 400 + prose("after", 20), prose("short cycle", 2) * 6]
     texts = [" ".join(each) for each in lists] + AWKWARD * 2
     found = rows(substrings.remove_duplicate_spans(documents(spark, texts), window=10))
 
@@ -65,6 +66,11 @@ def test_remainders_equal_those_of_counting_windows(spark, monkeypatch, segments
         assert covered or remainder == whole
 
 
+def test_a_text_of_one_repeated_word_is_not_copied_for_every_window():
+    [segments] = substrings._segments([pa.record_batch({"doc_id": [1], "text": ["again " * 100_000]})], window=35)
+    assert sum(segments["n_words"].to_pylist()) < 130_000
+
+
 def test_layout_and_other_columns_stay_and_repeated_or_missing_ids_are_no_copies(spark):
     own = text("own", 5)
     table = documents(spark, [(1, " Top\n\na b\tc end\n"), (2, "a b c"), (3, own), (3, own), (None, own)])
