@@ -2,7 +2,9 @@
 
 1. A rare line that two documents share shows that they overlap. A document is paired with the first
    holder of each of its rare lines, so the pairs grow with the lines and not with their square.
-2. Each pair is aligned with patience diff, on line hashes.
+   All its lines together count as one more, so that a copy always meets its original.
+2. Each pair is aligned with patience diff, on line hashes. The shorter document is sent to the longer one,
+   which is indexed once for a whole bundle of partners, so a pair costs what its shorter side does.
 3. A line that isn't rare is boilerplate. It points to no document in particular and needs no alignment:
    it counts as common in every document but its first.
 4. A block of consecutive common lines is deleted from the later document if it is long enough.
@@ -10,10 +12,13 @@
 Only hashes are joined and aligned. The texts are touched again just to delete the lines.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeplate.functions import let
 from citeplate.llm import patience
@@ -22,6 +27,11 @@ from citeplate.operators.joins import lookup_join
 
 PADDING = " \t\v\f\r"
 
+# The partners in one bundle have about this many lines together, or as many as the longer document if that is more.
+LINES_PER_BUNDLE = 50_000
+
+_ALIGNED = pa.schema({"doc_id": pa.int64(), "partner_id": pa.int64(), "ranks": pa.list_(pa.int32())})
+
 
 def common_blocks(documents: DataFrame, min_block_chars: int = 40, max_rare_holders: int = 500) -> DataFrame:
     """``doc_id, start, end, source_id``: the blocks to delete, in lines, and the earliest document they come from.
@@ -37,8 +47,8 @@ def common_blocks(documents: DataFrame, min_block_chars: int = 40, max_rare_hold
 def remove_common_blocks(documents: DataFrame, min_block_chars: int = 40, max_rare_holders: int = 500) -> DataFrame:
     """The documents without their ``common_blocks``, plus ``n_lines`` (before) and ``n_removed_lines``.
 
-    A null text stays null, with 0 lines. Of equal texts the one with the smallest id stays whole and the
-    others end up empty. Rows that repeat an id give one row, and a row without an id is unchanged.
+    A null text stays null, with 0 lines. Of equal texts that are long enough for a block, all but the one with
+    the smallest id end up blank. Rows that repeat an id give one row, and a row without an id is unchanged.
     Columns with the added names are replaced, and an empty table stays empty.
     """
     distinct = one_row_per_id(documents)
@@ -49,26 +59,20 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 40, max_ra
 
 def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int) -> DataFrame:
     outlines = store(texts.select("doc_id", _outline(F.col("text")).alias("lines")))
-    held = outlines.select("doc_id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    holders = held.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n_holders"))
-    is_rare = (F.col("n_holders") <= max_rare_holders).alias("is_rare")
-    shared = store(holders.where("n_holders > 1").select("hash", "source_id", is_rare))
+    seen_before = store(_lines_seen_before(outlines, max_rare_holders))
+    aligned = _aligned_lines(store(_pairs(seen_before.where("is_rare"))), outlines)
+    judged = seen_before.where("rank < n_lines").join(aligned, ["doc_id", "rank"], "left")
+    common = judged.where("NOT is_rare OR partner_id IS NOT NULL")
 
-    lines = outlines.select("doc_id", F.posexplode("lines").alias("rank", "line")).select("*", "line.hash")
-    seen_before = store(lookup_join(lines, shared, "hash").where("doc_id > source_id").drop("hash"))
-    pairs = store(seen_before.where("is_rare").select("doc_id", "source_id").distinct())
-    common = _aligned_lines(pairs, outlines).unionByName(seen_before.where("NOT is_rare").drop("is_rare"))
-
-    run = F.col("rank") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("rank"))
-    distinct = common.withColumn("run", run).groupBy("doc_id", "run", "line.number", "line.n_chars")
+    run = F.col("rank") - F.row_number().over(Window.partitionBy("doc_id").orderBy("rank"))
     return (
-        distinct.agg(F.min("source_id").alias("source_id"))
+        common.withColumn("run", run)
         .groupBy("doc_id", "run")
         .agg(
-            F.min("number").alias("start"),
-            (F.max("number") + 1).alias("end"),
-            F.min("source_id").alias("source_id"),
-            F.sum("n_chars").alias("n_chars"),
+            F.min("line.number").alias("start"),
+            (F.max("line.number") + 1).alias("end"),
+            F.expr("min(if(is_rare, partner_id, source_id)) AS source_id"),
+            F.sum("line.n_chars").alias("n_chars"),
         )
         .where(F.col("n_chars") >= min_block_chars)
         .drop("run", "n_chars")
@@ -85,21 +89,72 @@ def _outline(text: Column) -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line["n_chars"] > 0)
 
 
-def _aligned_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """``doc_id, rank, line, source_id`` for each line that aligns with one of the earlier document of its pair."""
-    sources = outlines.select(F.col("doc_id").alias("source_id"), F.col("lines.hash").alias("source_hashes"))
-    both = lookup_join(pairs, sources, "source_id").join(outlines, "doc_id")
-    ranks = F.arrow_udf(_aligned_ranks, "array<int>")("lines.hash", "source_hashes")
-    aligned = F.transform("ranks", lambda rank: F.struct(rank.alias("rank"), F.col("lines")[rank].alias("line")))
-    return both.withColumn("ranks", ranks).select("doc_id", F.inline(aligned), "source_id")
+def _lines_seen_before(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
+    """``doc_id, n_lines, rank, line, is_rare`` of the lines that have an earlier holder: ``source_id, source_lines``.
 
+    A document's lines as a whole have the rank ``n_lines``, and no ``line``.
+    """
+    hashes = F.array_append("lines.hash", F.xxhash64("lines.hash"))
+    hashed = outlines.withColumns({"n_lines": F.array_size("lines"), "hashes": hashes}).where("n_lines > 0")
+    holders = (
+        hashed.withColumn("hash", F.explode(F.array_distinct("hashes")))
+        .groupBy("hash")
+        .agg(
+            F.min("doc_id").alias("source_id"),
+            F.min_by("n_lines", "doc_id").alias("source_lines"),
+            F.count("*").alias("n_holders"),
+        )
+    )
+    is_rare = (F.col("n_holders") <= max_rare_holders).alias("is_rare")
+    shared = store(holders.where("n_holders > 1").select("hash", "source_id", "source_lines", is_rare))
+
+    ranked = hashed.select("*", F.posexplode("hashes").alias("rank", "hash"))
+    lines = ranked.select("doc_id", "n_lines", "rank", "hash", F.get("lines", "rank").alias("line"))
+    return lookup_join(lines, shared, "hash").where("doc_id > source_id").drop("hash")
 
-def _aligned_ranks(later: pa.Array, earlier: pa.Array) -> pa.Array:
-    def hashes(lines: pa.ListScalar) -> list[int]:
-        return np.asarray(lines.values).tolist()
 
-    alignments = (patience.align(hashes(own), hashes(theirs)) for own, theirs in zip(later, earlier))
-    return pa.array(([rank for rank, _ in pairs] for pairs in alignments), pa.list_(pa.int32()))
+def _pairs(rare_lines: DataFrame) -> DataFrame:
+    """``longer_id, shorter_id, load`` for each pair to align. ``load`` is the pair's share of a bundle."""
+    return rare_lines.selectExpr(
+        "if(n_lines > source_lines, doc_id, source_id) AS longer_id",
+        "if(n_lines > source_lines, source_id, doc_id) AS shorter_id",
+        f"least(n_lines, source_lines) / greatest(n_lines, source_lines, {LINES_PER_BUNDLE}) AS load",
+    ).distinct()
+
+
+def _aligned_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``doc_id, rank, partner_id``: the lines that align with an earlier partner's, and the earliest such partner."""
+    hashes = outlines.select("doc_id", "lines.hash")
+    sizes = store(pairs.groupBy("longer_id").agg(F.ceil(F.sum("load")).alias("n_bundles")))
+    longer = sizes.join(hashes.toDF("longer_id", "hashes"), "longer_id")
+    longer = longer.selectExpr("longer_id", "hashes", "explode(sequence(0, n_bundles - 1)) AS bundle")
+
+    dealt = lookup_join(pairs, sizes, "longer_id").withColumn("bundle", F.pmod(F.xxhash64("shorter_id"), "n_bundles"))
+    shorter = lookup_join(dealt, hashes.toDF("shorter_id", "hashes"), "shorter_id", profile=pairs)
+    partners = F.collect_list(F.struct("shorter_id", "hashes")).alias("partners")
+    bundles = shorter.groupBy("longer_id", "bundle").agg(partners).join(longer.hint("merge"), ["longer_id", "bundle"])
+
+    aligned = bundles.mapInArrow(_align_bundles, from_arrow_schema(_ALIGNED)).withColumn("rank", F.explode("ranks"))
+    return aligned.groupBy("doc_id", "rank").agg(F.min("partner_id").alias("partner_id"))
+
+
+def _align_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bundles = zip(batch["longer_id"].to_pylist(), batch["hashes"], batch["partners"])
+        if rows := [row for bundle in bundles for row in _align_bundle(*bundle)]:
+            yield pa.record_batch(list(zip(*rows)), schema=_ALIGNED)
+
+
+def _align_bundle(longer_id: int, hashes: pa.ListScalar, partners: pa.ListScalar) -> Iterator[tuple]:
+    """A row of ``_ALIGNED`` for each partner: the later document, the earlier one, and the later's aligned ranks."""
+    index = patience.Index(np.asarray(hashes.values).tolist())
+    for partner in partners:
+        shorter_id, shorter = partner["shorter_id"].as_py(), np.asarray(partner["hashes"].values).tolist()
+        ranks, excerpt = index.excerpt_for(shorter)
+        if shorter_id > longer_id:
+            yield shorter_id, longer_id, [rank for rank, _ in patience.align(shorter, excerpt)]
+        else:
+            yield longer_id, shorter_id, [ranks[place] for place, _ in patience.align(excerpt, shorter)]
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

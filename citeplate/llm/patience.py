@@ -1,10 +1,29 @@
 """Patience diff: aligning two sequences on the items that each of them has exactly once."""
 
 import bisect
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
 
 
+class Index:
+    """A long sequence, prepared for being aligned with many short ones without a pass over it for each."""
+
+    def __init__(self, items: Sequence[Hashable]):
+        self._items = items
+        self._places = defaultdict(list)
+        for place, item in enumerate(items):
+            self._places[item].append(place)
+
+    def excerpt_for(self, other: Sequence[Hashable]) -> tuple[list[int], list[Hashable]]:
+        """The places and items of a subsequence that aligns with ``other`` exactly as the whole does.
+
+        Items that ``other`` lacks only keep their neighbours apart, so the first of a run stands for all of it.
+        """
+        common = [place for item in set(other) for place in self._places.get(item, ())]
+        places = sorted({0, *common, *(place + 1 for place in common)} - {len(self._items)})
+        return places, [self._items[place] for place in places]
+
+
 def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int]]:
     """Pairs of positions with equal items, increasing on both sides.
 

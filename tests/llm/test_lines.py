@@ -35,6 +35,15 @@ def test_repeated_items_are_aligned_from_the_unique_ones():
     assert patience.align("x}a}b}y", "}}a}b}}") == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.text("abcdwxyz", max_size=30), st.text("abcde", max_size=8))
+def test_an_excerpt_aligns_like_the_whole_sequence(longer, shorter):
+    places, excerpt = patience.Index(longer).excerpt_for(shorter)
+    assert [(places[own], other) for own, other in patience.align(excerpt, shorter)] == patience.align(longer, shorter)
+    assert [(own, places[other]) for own, other in patience.align(shorter, excerpt)] == patience.align(shorter, longer)
+    assert len(excerpt) <= 2 * sum(item in shorter for item in longer) + 1
+
+
 @pytest.mark.parametrize("max_rare_holders", [500, 1], ids=["rare", "boilerplate"])
 def test_a_common_block_goes_from_the_later_document_however_common_it_is(spark, max_rare_holders):
     cases = [
@@ -57,6 +66,22 @@ def test_blocks_name_their_source_and_a_moved_line_is_not_aligned(spark):
     assert rows(lines.common_blocks(table)) == [(9, 2, 4, 7)]
 
 
+def test_a_copy_goes_although_its_lines_first_stood_elsewhere_in_another_order(spark):
+    table = documents(spark, ["\n".join(order) for order in ([A, B, C], [C, A, B], [C, A, B])])
+    assert [row[1] for row in rows(lines.remove_common_blocks(table))] == [f"{A}\n{B}\n{C}", C, ""]
+
+
+def test_long_documents_that_share_a_line_with_each_of_thousands_of_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_BUNDLE", 100)
+    n_short = 20_000
+    sayings = [f"saying number {n}, which is long enough to be a block" for n in range(n_short)]
+    short = [f"heading {n}\n{saying}\nending {n}" for n, saying in enumerate(sayings)]
+    table = documents(spark, ["\n".join(sayings[::2]), *short, "\n".join(sayings[1::2])])
+
+    quoting_the_first = [(n + 1, 1, 2, 0) for n in range(0, n_short, 2)]
+    assert rows(lines.common_blocks(table)) == [*quoting_the_first, (n_short + 1, 0, n_short // 2, 2)]
+
+
 def test_hot_lines_long_texts_odd_ids_and_clashing_columns(spark, tiny_limits):
     long = "\n".join(f"line {n}" for n in range(50_000))
     texts = [f"{A}\nown {n}" for n in range(600)] + [long, f"{long}\nend", (0, f"{A}\nown 0"), (None, A)]
