@@ -4,6 +4,7 @@ A file starts with a ``filedesc://`` record that names the version. Every record
 space-separated fields, the last of which is the length of the bytes that follow.
 """
 
+import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -35,13 +36,32 @@ class Damage(NamedTuple):
     reason: str
 
 
-def read(stream: BinaryIO) -> Iterator[Record | Damage]:
+class _Rereadable:
+    """A stream that can't seek, with a way to put back what was read last."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._returned = stream, io.BytesIO()
+
+    def put_back(self, data: bytes) -> None:
+        self._returned = io.BytesIO(data + self._returned.read())
+
+    def read(self, size: int) -> bytes:
+        return self._returned.read(size) or self._stream.read(size)
+
+    def readline(self, size: int) -> bytes:
+        line = self._returned.readline(size)
+        return line if line.endswith(b"\n") else line + self._stream.readline(size - len(line))
+
+
+def read(file: BinaryIO) -> Iterator[Record | Damage]:
     """A decompressed file's captures, in order.
 
     Lines that are no header are reported once and skipped up to the next header. A record that the
-    file's end or its next line contradicts in length is reported instead of returned. Several files may
-    follow each other in one stream, each in its own version.
+    file's end or its next line contradicts in length is reported instead of returned, and the search goes on
+    right after its header, so that too great a length doesn't swallow the records behind it. Several files
+    may follow each other in one stream, each in its own version.
     """
+    stream = _Rereadable(file)
     version, number, is_lost = None, 0, False
     while line := stream.readline(MAX_LINE_BYTES):
         if not line.strip():
@@ -59,8 +79,10 @@ def read(stream: BinaryIO) -> Iterator[Record | Damage]:
         if is_description:
             version, is_lost = {b"1 ": 1, b"2 ": 2}.get(block[:2]), False
             continue
-        is_lost = len(block) < int(header["length"]) or stream.read(1) not in b"\r\n"
+        ending = stream.read(1)
+        is_lost = len(block) < int(header["length"]) or ending not in b"\r\n"
         if is_lost:
+            stream.put_back(block + ending)
             yield Damage(number, "wrong declared length")
         else:
             url, ip, content_type = (_text(header[name]) for name in ("url", "ip", "content_type"))

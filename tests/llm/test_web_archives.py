@@ -59,6 +59,14 @@ def test_damage_is_reported_and_the_next_record_is_still_read():
     assert entries(capture(b"one")) == [arc.Damage(0, "no description of a known version")]
 
 
+@pytest.mark.parametrize("length", [20, 100, 10**17])
+def test_too_great_a_length_does_not_swallow_the_records_behind_it(length):
+    damaged = capture(b"short", length=length)
+    found = entries(description(), damaged, capture(b"one"), damaged, capture(b"two\nlines"), capture(b"three"))
+    wrong_length = "wrong declared length"
+    assert [entry[-1] for entry in found] == [wrong_length, b"one", wrong_length, b"two\nlines", b"three"]
+
+
 def test_a_capture_gets_the_equivalent_warc_headers():
     [entry] = entries(description(), capture(HTTP + b"abc", "http://a.example/a b"))
     [(headers, _)] = warc.read(io.BytesIO(warc.from_capture("old.arc", entry)))
