@@ -54,6 +54,7 @@ _DENIALS = """
 -                   incompatible  incompatible with the (?:gnu )?(?:a?gpl|lgpl|general public|mit|apache|bsd)
 -                   compatible    (?:a?gpl|lgpl|apache|bsd) compatible
 -                   domain        not (?:yet )?in the public domain
+-                   conveying     gpl 2 conveying modified versions
 """
 
 _WORDINGS = """
@@ -63,13 +64,15 @@ x11                 consortium    the name of the x consortium shall not be used
 isc                 hereby        this software for any purpose with or without fee is hereby granted provided
 0bsd                hereby        with or without fee is hereby granted the software is provided
 bsd                 redistribution redistribution and use in source and binary forms with or without modification
+bsd-2-clause        materials     other materials provided with the distribution this software is provided
 bsd-3-clause        endorse       may be used to endorse or promote products derived from this software
 bsd-4-clause        advertising   all advertising materials mentioning features or use of this software
 bsd-3-clause-clear  patent        no express or implied <license>s to any party s patent rights are granted
-apache-2.0          compliance    you may not use this file except in compliance with the <license>
+apache-2.0          compliance    apache <license> <v>2 0 the <license> you may not use this file except in compliance
 apache-2.0          apache        <license>d to the apache software foundation asf under one or more contributor
 apache-2.0          apache        apache org <license>s <license> 2 0
 apache-1.1          apache        this product includes software developed by the apache group
+mpl-1.1             mozilla       contents of this file are subject to the mozilla public <license> <v>1 1
 mpl-2.0             mpl           if a copy of the mpl was not distributed with this file
 mpl-2.0             mozilla       mozilla org mpl 2 0
 epl-1.0             eclipse       eclipse org legal epl v10
@@ -94,6 +97,8 @@ postgresql          agreement     for any purpose without fee and without a writ
 hpnd                supporting    copyright notice and this permission notice appear in supporting documentation
 fsfap               royalty       are permitted in any medium without royalty provided the copyright notice
 fsful               unlimited     gives unlimited permission to copy (?:and or )?distribute
+artistic-1.0        package       this document is to state the conditions under which a package may be copied
+artistic-2.0        package       establishes the terms under which a given free software package may be copied
 artistic            perl          under the same terms as perl(?: 5)? itself
 ruby                ruby          under the same terms as ruby
 gfdl                invariant     with no invariant sections no front cover texts
@@ -276,6 +281,7 @@ ncsa                ncsa          ncsa open source <license>
 nasa                nasa          nasa open source agreement
 python              python        python software foundation <license>
 python              psf           psf <license>
+cnri-python         cnri          cnri (?:s )?(?:python (?:1 6 )?|open source )<license>
 php                 php           php <license>
 ruby                ruby          ruby <license>
 postgresql          postgresql    postgresql <license>

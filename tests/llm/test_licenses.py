@@ -48,6 +48,19 @@ def test_the_most_specific_detection_stands_and_base_labels_stay(spark):
     assert rows(found.where("doc_id = 2").select("detections")) == [([("lgpl", 1, 5)],)]
 
 
+def test_wording_that_several_licences_share_does_not_mix_them_up(spark):
+    compliance = '(the "License"); you may not use this file except in compliance with the License.'
+    cases = [
+        (f"Licensed under the Apache License, Version 2.0 {compliance}", "apache,apache-2.0"),
+        (f"The contents of this file are subject to the Mozilla Public License Version 1.1 {compliance}", "mpl-1.1"),
+        ("and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED", "bsd-2-clause"),
+        ("and/or other materials provided with the distribution.\n3. Neither the name", ""),
+        ("without being bound by section 3 of the GNU GPL.\n\n2. Conveying Modified Versions.", ""),
+    ]
+    found = scan_licenses(documents(spark, [case[0] for case in cases]))
+    assert [row[1:] for row in rows(found.select("doc_id", "text", "labels"))] == cases
+
+
 def test_suppression_equals_comparing_all_detections(spark):
     patterns = ["a", "a b", "a (?:b|c)", "b a", "a b c", "c a a", "(?:a )?a a", "b b a c"]
     signatures = [Signature(f"s{n}", "a", pattern, Priority(n % 3 // 2 + 1)) for n, pattern in enumerate(patterns)]
