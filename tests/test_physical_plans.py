@@ -116,4 +116,7 @@ def test_one_pass_finds_the_hot_patents_of_both_ends(spark, sample_data, as_if_l
 
 def test_sketches_are_merged_in_groups_before_they_meet_in_one_task(spark, sample_data):
     plan = physical_plan(profile.frequent_keys(load(spark, sample_data, "record_lines")))
-    assert plan.index("hashpartitioning(group") < plan.index("SinglePartition")
+    per_split, per_group, last = plan.split("hashpartitioning(")
+    assert "approx_top_k_accumulate" in per_split and "approx_top_k_combine" not in per_split
+    assert per_group.startswith("group#") and "approx_top_k_combine" in per_group
+    assert "approx_top_k_estimate" in last and "approx_top_k_accumulate" not in last
