@@ -7,10 +7,15 @@ of the benchmark and of the corpus are joined, and the words around each hit are
 
 The benchmark's seeds are broadcast in blocks of a bounded size, and the corpus is scanned once per block.
 Only hits are shuffled.
+
+A seed that many items share, as those of a prompt template do, is crowded. It gives one hit for all of them,
+and the windows around that hit are hashed again under every mask that ignores just the allowed number of
+words. Equal hashes then are overlaps, so the work grows with the documents plus the items, not their product.
 """
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.functions import let
-from citeplate.llm.corpus import filter_by_ids, identified_texts, one_row_per_id, store, store_and_count
+from citeplate.llm.corpus import (
+    filter_by_ids,
+    identified_texts,
+    one_row_per_id,
+    store,
+    store_and_count,
+    store_and_measure,
+)
 from citeplate.operators.joins import lookup_join
 
 # Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
@@ -27,6 +39,8 @@ BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
 SEEDS_PER_BLOCK = 3_000_000
 # Items are cut into passages of this many windows, so verifying a hit takes the same time for any item.
 WINDOWS_PER_PASSAGE = 64
+# A seed that the benchmark has at more places than this is crowded.
+MAX_PLACES_PER_SEED = 16
 
 
 def _ones(mask: str) -> list[int]:
@@ -59,7 +73,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     Together the spans cover every overlapping window, and they may overlap each other. An item shorter
     than a window must appear whole and unchanged; one shorter than every mask is too short to tell, and
-    a null one has no words. Items that have a passage in common are reported as the smallest of their ids.
+    a null one has no words. Items that have a passage in common are reported as the smallest of their ids,
+    and so are items that a window matches in the same words, if all the seeds of those words are crowded.
     """
     return _overlaps(identified_texts(one_row_per_id(documents)), benchmark, overlap)
 
@@ -68,8 +83,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
     """``doc_id, contaminated, n_overlap_words, n_items, first_item_id`` for every document.
 
     A null or empty text is clean, and so is everything if the benchmark is empty. Rows that repeat an id
-    give one row, and a row without an id is clean. Repeated items count once. Other columns of either
-    table are ignored, and an empty corpus gives no rows.
+    give one row, and a row without an id is clean. ``n_items`` counts the items that ``find_overlaps`` reports,
+    so repeated ones count once. Other columns of either table are ignored, and an empty corpus gives no rows.
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     spans = _overlaps(identified_texts(texts), benchmark, overlap)
@@ -92,19 +107,39 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     passages = store(_passages(benchmark, overlap))
-    seeds, n_seeds = store_and_count(_with_seeds(passages, overlap, "offset").select("seed", "passage", "offset"))
-    n_blocks = max(1, math.ceil(n_seeds / SEEDS_PER_BLOCK))
-    block_no = F.pmod(F.xxhash64("passage", "offset"), F.lit(n_blocks))
+    places = _with_seeds(passages, overlap, "offset").select("seed", "passage", "offset")
+    counts = places.groupBy("seed").count()
+    crowded, n_crowded = store_and_count(counts.where(F.col("count") > MAX_PLACES_PER_SEED).select("seed"))
+    seeds = lookup_join(places, crowded, "seed", "left_anti").unionByName(crowded, allowMissingColumns=True)
+    hits = _hits(texts, seeds, overlap)
+
+    spans = _agreeing_spans(F.col("words"), F.col("excerpt"), F.col("shift"), overlap)
+    verified = lookup_join(hits, passages, "passage").select("doc_id", "item_id", F.inline(spans))
+    if not n_crowded:
+        return verified
+    windows = _windows_around(lookup_join(places, crowded, "seed", "left_semi"), passages, overlap)
+    return verified.union(_agreeing_windows(hits.where("passage IS NULL"), windows, overlap))
+
 
+def _hits(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """``doc_id, passage, shift, excerpt`` for each alignment of a passage with a text that a seed suggests.
+
+    A crowded seed names no passage. All such hits in one stretch of a text share an excerpt with their windows.
+    """
     corpus = _with_seeds(texts.select("doc_id", _word_hashes(F.col("text")).alias("words")), overlap, "position")
-    shift = F.col("position") - F.col("offset")
-    excerpt = F.slice("words", F.greatest(shift, F.lit(0)) + 1, WINDOWS_PER_PASSAGE + overlap.window - 1)
-    hits = (corpus.join(F.broadcast(seeds.where(block_no == block)), "seed") for block in range(n_blocks))
+    position, margin = F.col("position"), overlap.window - 1
+    shift = F.coalesce(position - F.col("offset"), position - position % WINDOWS_PER_PASSAGE - margin)
+    excerpt = F.slice("words", F.greatest(shift, F.lit(0)) + 1, WINDOWS_PER_PASSAGE + 2 * margin)
+    hits = (corpus.join(block, "seed") for block in _blocks(seeds, F.coalesce("passage", "seed")))
     aligned = (block.select("doc_id", "passage", shift.alias("shift"), excerpt.alias("excerpt")) for block in hits)
-    alignments = store(reduce(DataFrame.union, aligned).distinct())
+    return reduce(DataFrame.union, (store(block.distinct()) for block in aligned))
 
-    spans = _agreeing_spans(F.col("words"), F.col("excerpt"), F.col("shift"), overlap)
-    return lookup_join(alignments, passages, "passage").select("doc_id", "item_id", F.inline(spans))
+
+def _blocks(seeds: DataFrame, key: Column) -> Iterator[DataFrame]:
+    """Cut seeds into blocks to broadcast, by the hash ``key``. Store each block's result before taking the next."""
+    stored, n_seeds = store_and_count(seeds)
+    n_blocks = max(1, math.ceil(n_seeds / SEEDS_PER_BLOCK))
+    return (F.broadcast(stored.where(F.pmod(key, F.lit(n_blocks)) == number)) for number in range(n_blocks))
 
 
 def _word_hashes(text: Column) -> Column:
@@ -156,3 +191,46 @@ def _agreeing_spans(passage: Column, excerpt: Column, shift: Column, overlap: Ov
 
     spans = let(F.array_prepend(differing, first - 1), between)
     return F.filter(spans, lambda span: span["end"] - span["start"] >= F.least(F.size(passage), F.lit(overlap.window)))
+
+
+def _windows_around(places: DataFrame, passages: DataFrame, overlap: Overlap) -> DataFrame:
+    """``words, item_id``: the distinct windows that can hold a seed at one of these places. A short item is one."""
+    reach = overlap.window - min(map(len, overlap.masks))
+    starts = F.sequence(F.greatest(F.col("offset") - reach, F.lit(0)), "offset")
+    windows = places.select("passage", F.explode(starts).alias("start")).distinct().join(passages, "passage")
+    fitting = windows.where(F.col("start") <= F.greatest(F.size("words") - overlap.window, F.lit(0)))
+    words = F.slice("words", F.col("start") + 1, overlap.window).alias("words")
+    return fitting.groupBy(words).agg(F.min("item_id").alias("item_id"))
+
+
+def _agreeing_windows(hits: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """``doc_id, item_id, start, end`` for the windows of the hits' excerpts that overlap one of ``windows``."""
+    theirs, shortest = store_and_measure(windows, F.min(F.size("words")))
+    seeds = _with_whole_seeds(theirs, overlap).groupBy("seed").agg(F.min("item_id").alias("item_id"))
+    own = (
+        hits.withColumn("place", F.expr("explode(sequence(0, size(excerpt)))"))
+        .withColumn("length", F.explode(F.sequence(F.lit(shortest or overlap.window), F.lit(overlap.window))))
+        .where("place + length <= size(excerpt)")
+        .withColumn("start", F.expr("greatest(shift, 0) + place"))
+        .selectExpr("doc_id", "start", "start + length AS end", "slice(excerpt, place + 1, length) AS words")
+    )
+    matches = (_with_whole_seeds(own, overlap).join(block, "seed") for block in _blocks(seeds, F.col("seed")))
+    spans = (block.select("doc_id", "item_id", "start", "end") for block in matches)
+    return reduce(DataFrame.union, (store(block.distinct()) for block in spans))
+
+
+def _with_whole_seeds(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """One row with a ``seed`` for each way to ignore ``max_substitutions`` of a window's ``words``.
+
+    The hash is an exclusive or of one term per word, so ignoring a word takes one step. Of fewer words than
+    a window, none is ignored.
+    """
+    terms = F.transform("words", lambda word, place: F.xxhash64(word, place, F.size("words")))
+    whole = F.aggregate("terms", F.lit(0).cast("bigint"), lambda total, term: total.bitwiseXOR(term))
+    choices = F.lit(list(map(list, itertools.combinations(range(overlap.window), overlap.max_substitutions))))
+    ignored = F.explode_outer(F.when(F.size("terms") == overlap.window, choices))
+    seed = F.col("whole")
+    for number in range(overlap.max_substitutions):
+        seed = seed.bitwiseXOR(F.zeroifnull(F.get("terms", F.get("ignored", number))))
+    hashed = windows.withColumn("terms", terms).withColumn("whole", whole)
+    return hashed.withColumn("ignored", ignored).withColumn("seed", seed)

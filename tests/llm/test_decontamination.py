@@ -29,9 +29,12 @@ def overlapping_words(whole, item):
     }
 
 
-@pytest.mark.parametrize("seeds_per_block", [3_000_000, 250])
-def test_spans_cover_exactly_the_overlapping_windows(spark, monkeypatch, seeds_per_block):
+@pytest.mark.parametrize(
+    ("seeds_per_block", "max_places"), [(3_000_000, 16), (250, 16), (8_000, 0)], ids=["one block", "blocks", "crowded"]
+)
+def test_spans_cover_exactly_the_overlapping_windows(spark, monkeypatch, seeds_per_block, max_places):
     monkeypatch.setattr(decontamination, "SEEDS_PER_BLOCK", seeds_per_block)
+    monkeypatch.setattr(decontamination, "MAX_PLACES_PER_SEED", max_places)
     chance, items, texts = random.Random(0), [text(n, size) for n, size in enumerate([150, 30, 13, 9, 5])], []
     for n in range(80):
         item = chance.choice(items).split()
@@ -52,6 +55,34 @@ def test_spans_cover_exactly_the_overlapping_windows(spark, monkeypatch, seeds_p
     assert {item_id for _, item_id, _ in expected} == {0, 1, 2, 3}
 
 
+def test_a_template_that_many_items_share_is_not_matched_once_per_item(spark):
+    template = prose("template", 18)
+    items = [" ".join(template + prose(n, 12)) for n in range(300)] + [" ".join(template[4:12])]
+    texts = [
+        " ".join(prose("before", 55) + changed(template, 3, 9) + prose("after", 5)),
+        " ".join(changed(items[250].split(), 20)),
+        " ".join(template[3:13]),
+        " ".join(changed(template, 5, 8, 11)),
+    ]
+    spans = rows(find_overlaps(documents(spark, texts), benchmark(spark, items)))
+
+    expected = {
+        (doc_id, item_id, place)
+        for doc_id, whole in enumerate(texts)
+        for item_id, item in enumerate(items)
+        for place in overlapping_words(whole, item)
+    }
+    found = {(doc_id, item_id, place) for doc_id, item_id, start, end in spans for place in range(start, end)}
+
+    def first_items(words):
+        return {(doc_id, place): item_id for doc_id, item_id, place in sorted(words, reverse=True)}
+
+    assert found <= expected
+    assert first_items(found) == first_items(expected)
+    assert {(0, 0), (1, 250), (2, 300)} <= {span[:2] for span in spans}
+    assert len(spans) < 40
+
+
 def test_flags_ignore_case_and_punctuation_and_cover_odd_rows(spark, either_size):
     item = prose("item", 20)
     texts = [
