@@ -2,13 +2,18 @@
 
 import itertools
 import os
+import string
+import struct
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from citeplate.llm.words import Words, offsets_of, ranges
+from citeplate.llm.words import Words, offsets_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
@@ -19,6 +24,12 @@ MAX_REMEMBERED_CHARS = 40
 # Words that go to the tokenizer in one string, each followed by a rare sign that marks its end among the ids.
 WORDS_PER_CALL = 256
 WORD_END = "~"
+# A plain word is a stem of these letters, those of Latin-1, followed by any ASCII punctuation.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+
+# Words that show whether a tokenizer allows the shortcuts.
+_PROBES = ["An", "odd", "line,", "isn't", "it", "42", "?!", "été"]
+_PLAIN_PROBES = ["The", "camelCase", "OK?!", "so...", LETTERS, *(f"end{mark}" for mark in string.punctuation)]
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
@@ -30,7 +41,8 @@ class Encoder:
     """Encodes without special tokens, truncation or padding.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is
-    then encoded only once, which is several times faster than encoding the texts.
+    then encoded only once, which is several times faster than encoding the texts. If it also ignores case and
+    splits off punctuation, the forms of a plain word share one stem, which goes straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
@@ -39,43 +51,62 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probes = ["An", "odd", "line,", "isn't", "it", "42", "?!", "été"]
-        spaced = "".join(word + gap for word, gap in zip(probes, [" ", "\n", "\t", "  ", "\r\n", "\v", "\f", " "]))
-        self._is_by_word = self._encode([spaced])[0].tolist() == self._encode(probes)[0].tolist()
         self._word_end = self._encode([WORD_END])[0]
-        self._remembered: dict[str, bytes] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_signs = {ord(letter): as_bytes(letter)[0][0] for letter in LETTERS}
+        self._is_by_word = self._drops_white_space()
+        self._is_by_stem = self._is_by_word and self._separates_stems()
+        self._remembered: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and each text's number of ids. A null text has none."""
         if not self._is_by_word:
             return self._encode(texts.fill_null("").to_pylist())
         words = Words.of(texts)
-        encoded = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        n_ids = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        lengths = words.each(n_ids)
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(words.each(offsets_of(n_ids)), lengths)]
-        return ids, words.totals(lengths)
+        if self._is_by_stem:
+            stems, rests = _stems_and_rests(words.vocabulary)
+            parts = self._look_up(stems, self._encode_stems), self._look_up(rests, self._encode_words)
+            by_vocabulary = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+        else:
+            by_vocabulary = self._look_up(words.vocabulary, self._encode_words)
+        encoded = by_vocabulary.take(words.codes)
+        lengths = words.totals(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
+        return np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, lengths.sum()), lengths
+
+    def _drops_white_space(self) -> bool:
+        spaced = "".join(word + gap for word, gap in zip(_PROBES, [" ", "\n", "\t", "  ", "\r\n", "\v", "\f", " "]))
+        return np.array_equal(self._encode([spaced])[0], self._encode(_PROBES)[0])
+
+    def _separates_stems(self) -> bool:
+        if any(token.content[:1] in LETTERS for token in self._tokenizer.get_added_tokens_decoder().values()):
+            return False
+        stems, rests = (part.to_pylist() for part in _stems_and_rests(pa.array(_PLAIN_PROBES)))
+        joined = map(b"".join, zip(self._encode_stems(stems), self._encode_words(rests)))
+        return list(joined) == self._encode_words(_PLAIN_PROBES)
 
-    def _look_up(self, vocabulary: list[str]) -> list[bytes]:
+    def _look_up(self, words: pa.Array, encode: Callable[[Sequence[str]], list[bytes]]) -> pa.Array:
         """Each word's ids as bytes. Frequent words come early, so a full memory simply takes no more."""
-        encoded = list(map(self._remembered.get, vocabulary))
-        for places in itertools.batched((place for place, ids in enumerate(encoded) if ids is None), WORDS_PER_CALL):
-            new_words = [vocabulary[place] for place in places]
-            new_ids = self._encode_words(new_words)
-            for place, ids in zip(places, new_ids):
-                encoded[place] = ids
-            if len(self._remembered) < MAX_REMEMBERED_WORDS:
-                pairs = zip(new_words, new_ids)
-                self._remembered.update((word, ids) for word, ids in pairs if len(word) <= MAX_REMEMBERED_CHARS)
-        return encoded
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, distinct)), pa.large_binary())
+        new_words = distinct[np.asarray(known.is_null())].tolist()
+        new_ids = list(itertools.chain.from_iterable(map(encode, itertools.batched(new_words, WORDS_PER_CALL))))
+        short = ((word, ids) for word, ids in zip(new_words, new_ids) if len(word) <= MAX_REMEMBERED_CHARS)
+        self._remembered.update(itertools.islice(short, MAX_REMEMBERED_WORDS - len(self._remembered)))
+        return pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, known.type)).take(numbered.indices)
+
+    def _encode_stems(self, stems: Sequence[str]) -> list[bytes]:
+        spellings = (stem if stem.isascii() else stem.translate(self._byte_signs) for stem in stems)
+        tokenized = map(self._tokenizer.model.tokenize, spellings)
+        return [struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]) for tokens in tokenized]
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         ids, _ = self._encode([f" {WORD_END} ".join([*words, ""])])
         ends = np.flatnonzero(ids == self._word_end[0]) if len(self._word_end) == 1 else []
         if len(ends) == len(words):
             starts = np.append(0, ends[:-1] + 1)
         else:
-            ids, lengths = self._encode(words)
+            ids, lengths = self._encode(list(words))
             starts, ends = offsets_of(lengths)[:-1], np.cumsum(lengths)
         data = ids.tobytes()
         return [data[start:end] for start, end in (np.column_stack([starts, ends]) * ID_TYPE.itemsize).tolist()]
@@ -83,3 +114,11 @@ class Encoder:
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), np.int64)
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each plain word's stem in lower case, and its punctuation. Any other word is all rest."""
+    rests = pc.utf8_ltrim(words, LETTERS)
+    is_plain = pc.equal(pc.ascii_trim(rests, string.punctuation), "")
+    stems = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation))
+    return pc.if_else(is_plain, stems, ""), pc.if_else(is_plain, rests, words)

@@ -1,6 +1,7 @@
 """Packing, as an exact round trip against encoding each text by itself."""
 
 import itertools
+import string
 import zlib
 from collections import defaultdict
 
@@ -55,6 +56,32 @@ def test_encoding_equals_the_tokenizers_own(name):
         assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_stems_and_their_punctuation_are_encoded_like_the_whole_text(definition, encode):
+    encoder = tokens.Encoder(definition)
+    unusual = [" ", "\n", "'s", "'ll", "<|endoftext|>", "İ", "Σ", "\u0301", "\u0338", "\xa0", "×", "7", "the"]
+    signs = st.one_of(*map(st.sampled_from, [tokens.LETTERS, string.punctuation, unusual, " a"]))
+
+    @settings(database=None, deadline=None, max_examples=300)
+    @given(st.lists(signs, min_size=10, max_size=60).map("".join))
+    def check(whole):
+        assert encoder.encode(pa.array([whole]))[0].tolist() == encode(whole)[:-1]
+
+    check()
+
+
+@pytest.mark.parametrize("change", ["keeps case", "added token"])
+def test_a_tokenizer_that_reads_stems_differently_gets_whole_words(definition, monkeypatch, change):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 3)
+    tokenizer = Tokenizer.from_str(definition)
+    if change == "keeps case":
+        tokenizer.normalizer = None
+    else:
+        tokenizer.add_tokens(["kamo."])
+    encoder, whole = tokens.Encoder(tokenizer.to_str()), "Kamo kamo. KAMO, kamo Étang!"
+    for _ in range(2):
+        assert encoder.encode(pa.array([whole]))[0].tolist() == tokenizer.encode(whole, add_special_tokens=False).ids
+
+
 def test_a_piece_goes_where_it_fits_best_and_the_fullest_window_makes_room():
     windows = OpenWindows(Packing(capacity=10, n_open=2, max_gap=0))
     emitted = [sequence for piece in pieces_of([6, 7, 2, 8]) for sequence in windows.add(piece)]
