@@ -1,7 +1,8 @@
 """Writing and reading WARC 1.1 records (ISO 28500), and the WARC form of an ARC capture."""
 
-import base64
+import functools
 import hashlib
+import itertools
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -19,6 +20,8 @@ HTTP_RESPONSE = "application/http; msgtype=response"
 UNKNOWN_ADDRESSES = ("0.0.0.0", "0", "-")
 UNKNOWN_TYPES = ("no-type", "unknown", "-", "")
 
+# The base 32 alphabet of RFC 4648, in pairs: the signs for each value of ten bits.
+_BASE_32_PAIRS = list(map("".join, itertools.product("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", repeat=2)))
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _UNFIT_IN_URI = re.compile(r'[\x00-\x20\x7f"<>]')
 
@@ -39,9 +42,12 @@ class Original(NamedTuple):
 
 def digest(data: bytes) -> str:
     """SHA-1 in upper-case base 32, without the label that headers put before it."""
-    return base64.b32encode(hashlib.sha1(data).digest()).decode()
+    # ``base64.b32encode`` takes longer than hashing a typical page.
+    bits = int.from_bytes(hashlib.sha1(data).digest())
+    return "".join([_BASE_32_PAIRS[bits >> shift & 1023] for shift in range(150, -1, -10)])
 
 
+@functools.lru_cache(maxsize=16)
 def record_id(*name: object) -> str:
     """An identifier that depends only on ``name``, so a repeated conversion gives the same one."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(map(str, name)))}>"
@@ -131,6 +137,7 @@ def _lines(fields: Mapping[str, str | None]) -> bytes:
     return "".join(f"{name}: {value.replace('\r', ' ').replace('\n', ' ')}\r\n" for name, value in given).encode()
 
 
+@functools.lru_cache(maxsize=16)
 def _timestamp(date: datetime) -> str:
     return "{:04}-{:02}-{:02}T{:02}:{:02}:{:02}Z".format(*date.utctimetuple())
 

@@ -6,7 +6,6 @@ task holds one record at a time. Identifiers and file names depend only on the i
 name once it is whole, so a retried task is harmless.
 """
 
-import gzip
 import io
 import itertools
 import re
@@ -67,6 +66,8 @@ RECORDS = pa.schema(
 )
 
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
+BUFFER_BYTES = 1024 * 1024
 BYTES_PER_BATCH = 8 * 1024 * 1024
 ROWS_PER_BATCH = 2_000
 # Archives are large and can't be split, so a task gets one, unless there are more than this many per core.
@@ -153,12 +154,47 @@ def _read_each(files: DataFrame, n_tasks: int, read: Callable[[str], Iterator[tu
     return files.repartition(n_tasks).mapInArrow(read_all, from_arrow_schema(schema))
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members, which zero bytes may separate.
+
+    An archive has a member per record. ``gzip.GzipFile`` reads each one's header in Python; here zlib does.
+    """
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._member, self._unread = file, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            compressed = self._unread or self._file.read(io.DEFAULT_BUFFER_SIZE)
+            if self._member is None:
+                if not compressed:
+                    return 0
+                self._unread = compressed.lstrip(b"\0")
+                self._member = zlib.decompressobj(GZIP_WINDOW_BITS) if self._unread else None
+                continue
+            content = self._member.decompress(compressed, len(buffer))
+            if self._member.eof:
+                self._member, self._unread = None, self._member.unused_data
+            elif compressed or content:
+                self._unread = self._member.unconsumed_tail
+            else:
+                raise EOFError("the file ends inside a gzip member")
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+
+
 @contextmanager
 def _decompressed(path: str) -> Iterator[BinaryIO]:
     system, location = open_on_executor(path)
     with system.open_input_stream(location, compression=None) as file:
-        stream = io.BufferedReader(file, 1024 * 1024)
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(GZIP_MAGIC) else stream
+        stream = io.BufferedReader(file, BUFFER_BYTES)
+        if stream.peek(2).startswith(GZIP_MAGIC):
+            stream = io.BufferedReader(_GzipMembers(stream), BUFFER_BYTES)
+        yield stream
 
 
 def _arc_entries(path: str) -> Iterator[arc.Record | arc.Damage]:
@@ -169,7 +205,7 @@ def _arc_entries(path: str) -> Iterator[arc.Record | arc.Damage]:
             for entry in arc.read(stream):
                 number = entry.number
                 yield entry
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+        except (EOFError, zlib.error):
             yield arc.Damage(number + 1, "broken compression")
 
 
@@ -205,10 +241,10 @@ def _convert_file(source: str, revisits: Iterator[tuple[int, warc.Original]], fo
     report = {"source": source, "path": path, "n_records": 0, "n_revisits": 0, "n_damaged": 0}
     system, location = open_on_executor(path)
     draft = f"{location}.{uuid.uuid4().hex}.open"
-    with system.open_output_stream(draft, compression=None, buffer_size=1024 * 1024) as file:
+    with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as file:
 
         def write(record: bytes) -> None:
-            file.write(gzip.compress(record, level, mtime=0))
+            file.write(zlib.compress(record, level, GZIP_WINDOW_BITS))
 
         number, original = next(revisits, (None, None))
         for entry in _arc_entries(source):

@@ -1,6 +1,8 @@
 """ARC to WARC conversion. The captures are made up for the tests, and some files are damaged on purpose."""
 
+import base64
 import gzip
+import hashlib
 import io
 import zlib
 from datetime import UTC, datetime
@@ -142,3 +144,14 @@ def test_a_conversion_is_repeatable_and_small_payloads_can_stay_whole(spark, cra
 def test_an_empty_folder_gives_no_files(spark, tmp_path):
     assert rows(web_archives.convert_arc(spark, str(tmp_path), str(tmp_path / "warc"))) == []
     assert rows(web_archives.read_warc(spark, str(tmp_path / "warc"))) == []
+
+
+def test_gzip_members_of_any_size_are_read_across_zero_padding(spark, tmp_path):
+    # Made-up payloads: none, one that outgrows the read buffer, and one that doesn't compress.
+    payloads = [b"", b"ab" * 2_000_000, hashlib.shake_128().digest(300_000), b"last"]
+    members = [gzip.compress(warc.serialize({"WARC-Type": "resource"}, payload)) for payload in payloads]
+    (tmp_path / "padded.warc.gz").write_bytes(members[0] + bytes(20_000).join(members[1:]) + bytes(3))
+
+    expected = [(len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()) for payload in payloads]
+    records = web_archives.read_warc(spark, str(tmp_path))
+    assert rows(records.select("payload_bytes", "payload_digest")) == sorted(expected)
