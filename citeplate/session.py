@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job has more generated classes than the default of 100, so its repeated steps would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # An application has one user. With isolation, executors ask the session for every name that generated code tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
