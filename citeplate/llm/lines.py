@@ -5,6 +5,8 @@
    All its lines together count as one more, so that a copy always meets its original.
 2. Each pair is aligned with patience diff, on line hashes. The shorter document is sent to the longer one,
    which is indexed once for a whole bundle of partners, so a pair costs what its shorter side does.
+   A rare line that doesn't align is tried with the first holder in which it stayed too, and then with all
+   its earlier holders. It stays only if it aligns with none.
 3. A line that isn't rare is boilerplate. It points to no document in particular and needs no alignment:
    it counts as common in every document but its first.
 4. A block of consecutive common lines is deleted from the later document if it is long enough.
@@ -22,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeplate.functions import let
 from citeplate.llm import patience
-from citeplate.llm.corpus import identified_texts, one_row_per_id, store, with_text
+from citeplate.llm.corpus import filter_by_ids, identified_texts, one_row_per_id, store, store_and_measure, with_text
 from citeplate.operators.joins import lookup_join
 
 PADDING = " \t\v\f\r"
@@ -34,12 +36,12 @@ _ALIGNED = pa.schema({"doc_id": pa.int64(), "partner_id": pa.int64(), "ranks": p
 
 
 def common_blocks(documents: DataFrame, min_block_chars: int = 40, max_rare_holders: int = 500) -> DataFrame:
-    """``doc_id, start, end, source_id``: the blocks to delete, in lines, and the earliest document they come from.
+    """``doc_id, start, end, source_id``: the blocks to delete, in lines, and the first holder of any of their lines.
 
     Earlier means a smaller ``doc_id``. Lines are compared without the white space around them, and
     blank lines neither count nor break a block. A block needs ``min_block_chars`` characters, so a
     shared heading or bracket alone stays. A line is rare if at most ``max_rare_holders`` documents have it.
-    Lines that one document repeats by itself stay, and so do rare lines that were moved out of order.
+    Lines that one document repeats by itself stay, and so do rare lines that align with no earlier document.
     """
     return _blocks(identified_texts(one_row_per_id(documents)), min_block_chars, max_rare_holders)
 
@@ -59,10 +61,9 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 40, max_ra
 
 def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int) -> DataFrame:
     outlines = store(texts.select("doc_id", _outline(F.col("text")).alias("lines")))
-    seen_before = store(_lines_seen_before(outlines, max_rare_holders))
-    aligned = _aligned_lines(store(_pairs(seen_before.where("is_rare"))), outlines)
-    judged = seen_before.where("rank < n_lines").join(aligned, ["doc_id", "rank"], "left")
-    common = judged.where("NOT is_rare OR partner_id IS NOT NULL")
+    seen_before = store(_lines_seen_before(outlines))
+    unaligned = _unaligned_lines(seen_before.where(F.col("n_holders") <= max_rare_holders), outlines)
+    common = seen_before.where("rank < n_lines").join(unaligned, ["doc_id", "rank"], "left_anti")
 
     run = F.col("rank") - F.row_number().over(Window.partitionBy("doc_id").orderBy("rank"))
     return (
@@ -71,7 +72,7 @@ def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int) -> Da
         .agg(
             F.min("line.number").alias("start"),
             (F.max("line.number") + 1).alias("end"),
-            F.expr("min(if(is_rare, partner_id, source_id)) AS source_id"),
+            F.min("source_id").alias("source_id"),
             F.sum("line.n_chars").alias("n_chars"),
         )
         .where(F.col("n_chars") >= min_block_chars)
@@ -89,8 +90,8 @@ def _outline(text: Column) -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line["n_chars"] > 0)
 
 
-def _lines_seen_before(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
-    """``doc_id, n_lines, rank, line, is_rare`` of the lines that have an earlier holder: ``source_id, source_lines``.
+def _lines_seen_before(outlines: DataFrame) -> DataFrame:
+    """``doc_id, n_lines, rank, line, hash, n_holders`` of lines with an earlier holder: ``source_id, source_lines``.
 
     A document's lines as a whole have the rank ``n_lines``, and no ``line``.
     """
@@ -105,17 +106,54 @@ def _lines_seen_before(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
             F.count("*").alias("n_holders"),
         )
     )
-    is_rare = (F.col("n_holders") <= max_rare_holders).alias("is_rare")
-    shared = store(holders.where("n_holders > 1").select("hash", "source_id", "source_lines", is_rare))
+    shared = store(holders.where("n_holders > 1"))
 
     ranked = hashed.select("*", F.posexplode("hashes").alias("rank", "hash"))
     lines = ranked.select("doc_id", "n_lines", "rank", "hash", F.get("lines", "rank").alias("line"))
-    return lookup_join(lines, shared, "hash").where("doc_id > source_id").drop("hash")
+    return lookup_join(lines, shared, "hash").where("doc_id > source_id")
 
 
-def _pairs(rare_lines: DataFrame) -> DataFrame:
+def _unaligned_lines(seen_before: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The lines of ``seen_before`` that align with none of their earlier holders."""
+    left, most_holders = _left_after(seen_before.where("rank < n_lines"), seen_before, outlines)
+    if most_holders:
+        left, most_holders = _left_after(left, _with_sources(left, _first_holders(left)), outlines)
+    if most_holders:
+        left, _ = _left_after(left, _with_sources(left, store(_holders(left, outlines))), outlines)
+    return left
+
+
+def _left_after(lines: DataFrame, candidates: DataFrame, outlines: DataFrame) -> tuple[DataFrame, int]:
+    """The ``lines`` that no pair of ``candidates`` aligns, and the most holders that one of them has."""
+    aligned = _aligned_lines(store(_pairs(candidates)), outlines)
+    left = lines.join(aligned.hint("merge"), ["doc_id", "rank"], "left_anti")
+    return store_and_measure(left, F.coalesce(F.max("n_holders"), F.lit(0)))
+
+
+def _first_holders(lines: DataFrame) -> DataFrame:
+    """``hash, source_id, source_lines``: the earliest document that has each line among ``lines``."""
+    first = F.min("doc_id").alias("source_id"), F.min_by("n_lines", "doc_id").alias("source_lines")
+    return store(lines.groupBy("hash").agg(*first))
+
+
+def _holders(lines: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``hash, source_id, source_lines, n_holders`` for every document that has one of ``lines``."""
+    held = outlines.selectExpr(
+        "doc_id AS source_id", "size(lines.hash) AS source_lines", "explode(array_distinct(lines.hash)) AS hash"
+    )
+    return lookup_join(held, store(lines.select("hash", "n_holders").distinct()), "hash")
+
+
+def _with_sources(lines: DataFrame, holders: DataFrame) -> DataFrame:
+    """``doc_id, n_lines, source_id, source_lines``: each line's document with the earlier ones of its ``holders``."""
+    own = lines.select("hash", "doc_id", "n_lines").distinct()
+    theirs = holders.select("hash", "source_id", "source_lines")
+    return lookup_join(own, theirs, "hash", profile=lines).where("doc_id > source_id").drop("hash")
+
+
+def _pairs(candidates: DataFrame) -> DataFrame:
     """``longer_id, shorter_id, load`` for each pair to align. ``load`` is the pair's share of a bundle."""
-    return rare_lines.selectExpr(
+    return candidates.selectExpr(
         "if(n_lines > source_lines, doc_id, source_id) AS longer_id",
         "if(n_lines > source_lines, source_id, doc_id) AS shorter_id",
         f"least(n_lines, source_lines) / greatest(n_lines, source_lines, {LINES_PER_BUNDLE}) AS load",
@@ -123,8 +161,9 @@ def _pairs(rare_lines: DataFrame) -> DataFrame:
 
 
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """``doc_id, rank, partner_id``: the lines that align with an earlier partner's, and the earliest such partner."""
-    hashes = outlines.select("doc_id", "lines.hash")
+    """``doc_id, rank``: the lines that align with an earlier partner's."""
+    paired = pairs.select(F.explode(F.array("longer_id", "shorter_id")).alias("doc_id")).distinct()
+    hashes = filter_by_ids(outlines.select("doc_id", "lines.hash"), paired, "left_semi")
     sizes = store(pairs.groupBy("longer_id").agg(F.ceil(F.sum("load")).alias("n_bundles")))
     longer = sizes.join(hashes.toDF("longer_id", "hashes"), "longer_id")
     longer = longer.selectExpr("longer_id", "hashes", "explode(sequence(0, n_bundles - 1)) AS bundle")
@@ -135,7 +174,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     bundles = shorter.groupBy("longer_id", "bundle").agg(partners).join(longer.hint("merge"), ["longer_id", "bundle"])
 
     aligned = bundles.mapInArrow(_align_bundles, from_arrow_schema(_ALIGNED)).withColumn("rank", F.explode("ranks"))
-    return aligned.groupBy("doc_id", "rank").agg(F.min("partner_id").alias("partner_id"))
+    return aligned.select("doc_id", "rank").distinct()
 
 
 def _align_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

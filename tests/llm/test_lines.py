@@ -1,6 +1,7 @@
 """Patience diff, and the removal of common blocks of lines."""
 
 import itertools
+import random
 from collections import defaultdict
 
 import pytest
@@ -15,6 +16,33 @@ from tests.support import rows
 A, B, C, D = (text(name, 12) for name in "ABCD")
 
 
+def aligned_with_every_earlier_holder(texts):
+    """``doc_id, text`` without the common blocks, by brute force over texts that are in the order of their ids."""
+    outlines = {doc_id: [line.strip() for line in whole.split("\n") if line.strip()] for doc_id, whole in texts.items()}
+    holders = defaultdict(set)
+    for doc_id, own in outlines.items():
+        for line in own:
+            holders[line].add(doc_id)
+
+    def goes(block):
+        return sum(map(len, block)) >= 40
+
+    for doc_id, own in outlines.items():
+        split = texts[doc_id].split("\n")
+        numbers = [number for number, line in enumerate(split) if line.strip()]
+        sources = {source for line in own for source in holders[line] if source < doc_id}
+        common = {rank for source in sources for rank, _ in patience.align(own, outlines[source])}
+        runs = [list(run) for is_common, run in itertools.groupby(range(len(own)), common.__contains__) if is_common]
+        blocks = [run for run in runs if goes([own[rank] for rank in run])]
+        gone = {number for run in blocks for number in range(numbers[run[0]], numbers[run[-1]] + 1)}
+        yield doc_id, "\n".join(line for number, line in enumerate(split) if number not in gone)
+
+
+def remainders(spark, outlines, **options):
+    found = lines.remove_common_blocks(documents(spark, ["\n".join(own) for own in outlines]), **options)
+    return [row[1].splitlines() for row in rows(found)]
+
+
 @settings(database=None, deadline=None)
 @given(st.text("abcdef", max_size=12), st.text("abcdef", max_size=12))
 def test_an_alignment_pairs_equal_items_in_order(left, right):
@@ -71,6 +99,19 @@ def test_a_copy_goes_although_its_lines_first_stood_elsewhere_in_another_order(s
     assert [row[1] for row in rows(lines.remove_common_blocks(table))] == [f"{A}\n{B}\n{C}", C, ""]
 
 
+def test_a_line_that_misses_its_first_holder_is_aligned_with_later_ones(spark):
+    moved = [[A, B, C], [C, A, B, "x"], [C, A, B, "y"]]
+    repeated = [[D], [D, "p", D], [D, "q", D]]
+    assert remainders(spark, moved + repeated) == [[A, B, C], [C, "x"], ["y"], [D], ["p", D], ["q"]]
+
+
+def test_shuffled_lines_equal_aligning_with_every_earlier_holder(spark):
+    chance, stock = random.Random(0), [text(n, 12) for n in range(12)]
+    texts = {n: "\n".join(chance.choices(stock, k=chance.randint(1, 9))) for n in range(60)}
+    found = lines.remove_common_blocks(documents(spark, list(texts.items())))
+    assert rows(found.select("doc_id", "text")) == list(aligned_with_every_earlier_holder(texts))
+
+
 def test_long_documents_that_share_a_line_with_each_of_thousands_of_short_ones(spark, monkeypatch):
     monkeypatch.setattr(lines, "LINES_PER_BUNDLE", 100)
     n_short = 20_000
@@ -102,19 +143,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_sample_equals_aligning_one_document_at_a_time(spark, sample_data):
     texts = dict(build.connect(sample_data).sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall())
-    outlines, holders, expected = {}, defaultdict(list), []
-    for doc_id, whole in texts.items():
-        split = whole.split("\n")
-        numbers = [number for number, line in enumerate(split) if line.strip()]
-        own = outlines[doc_id] = [split[number].strip() for number in numbers]
-        sources = {holders[line][0] for line in own if holders[line]}
-        common = {rank for source in sources for rank, _ in patience.align(own, outlines[source])}
-        runs = [list(run) for is_common, run in itertools.groupby(range(len(own)), common.__contains__) if is_common]
-        blocks = [run for run in runs if sum(len(own[rank]) for rank in run) >= 40]
-        gone = {number for run in blocks for number in range(numbers[run[0]], numbers[run[-1]] + 1)}
-        expected.append((doc_id, "\n".join(line for number, line in enumerate(split) if number not in gone)))
-        for line in own:
-            holders[line].append(doc_id)
+    expected = list(aligned_with_every_earlier_holder(texts))
 
     assert expected != list(texts.items())
     assert rows(plans.deduplicated_lines(spark, sample_data).select("doc_id", "text")) == expected
