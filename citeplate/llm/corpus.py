@@ -20,6 +20,11 @@ TABLES = {
 
 # The characters that separate words, for use inside a regular expression's character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
+# Likewise the scripts that are written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF"
+    r"\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
+)
 
 STORING_SETTINGS = {
     # The shuffles behind a stored table can be as large as the corpus and are never read again.

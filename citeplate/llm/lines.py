@@ -9,7 +9,8 @@
    its earlier holders. It stays only if it aligns with none.
 3. A line that isn't rare is boilerplate. It points to no document in particular and needs no alignment:
    it counts as common in every document but its first.
-4. A block of consecutive common lines is deleted from the later document if it is long enough.
+4. A block of consecutive common lines is deleted from the later document unless it could be shared by
+   chance, which is when it is short and has no line of several words that many documents hold.
 
 Only hashes are joined and aligned. The texts are touched again just to delete the lines.
 """
@@ -24,7 +25,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeplate.functions import let
 from citeplate.llm import patience
-from citeplate.llm.corpus import filter_by_ids, identified_texts, one_row_per_id, store, store_and_measure, with_text
+from citeplate.llm.corpus import (
+    UNSPACED,
+    filter_by_ids,
+    identified_texts,
+    one_row_per_id,
+    store,
+    store_and_measure,
+    with_text,
+)
 from citeplate.operators.joins import lookup_join
 
 PADDING = " \t\v\f\r"
@@ -32,21 +41,28 @@ PADDING = " \t\v\f\r"
 # The partners in one bundle have about this many lines together, or as many as the longer document if that is more.
 LINES_PER_BUNDLE = 50_000
 
+_SEVERAL_WORDS = rf"[\pL\pN][^\pL\pN\h]*+\h[^\pL\pN]*+[\pL\pN]|(?:[{UNSPACED}&&\pL]\pM*+){{4}}"
+
 _ALIGNED = pa.schema({"doc_id": pa.int64(), "partner_id": pa.int64(), "ranks": pa.list_(pa.int32())})
 
 
-def common_blocks(documents: DataFrame, min_block_chars: int = 40, max_rare_holders: int = 500) -> DataFrame:
+def common_blocks(
+    documents: DataFrame, min_block_chars: int = 40, max_rare_holders: int = 500, min_phrase_holders: int = 5
+) -> DataFrame:
     """``doc_id, start, end, source_id``: the blocks to delete, in lines, and the first holder of any of their lines.
 
     Earlier means a smaller ``doc_id``. Lines are compared without the white space around them, and
-    blank lines neither count nor break a block. A block needs ``min_block_chars`` characters, so a
-    shared heading or bracket alone stays. A line is rare if at most ``max_rare_holders`` documents have it.
+    blank lines neither count nor break a block. A block goes if it has ``min_block_chars`` characters, or a
+    line of several words that at least ``min_phrase_holders`` documents hold. So a one-word heading or a
+    bracket alone stays. A line is rare if at most ``max_rare_holders`` documents have it.
     Lines that one document repeats by itself stay, and so do rare lines that align with no earlier document.
     """
-    return _blocks(identified_texts(one_row_per_id(documents)), min_block_chars, max_rare_holders)
+    return _blocks(identified_texts(one_row_per_id(documents)), min_block_chars, max_rare_holders, min_phrase_holders)
 
 
-def remove_common_blocks(documents: DataFrame, min_block_chars: int = 40, max_rare_holders: int = 500) -> DataFrame:
+def remove_common_blocks(
+    documents: DataFrame, min_block_chars: int = 40, max_rare_holders: int = 500, min_phrase_holders: int = 5
+) -> DataFrame:
     """The documents without their ``common_blocks``, plus ``n_lines`` (before) and ``n_removed_lines``.
 
     A null text stays null, with 0 lines. Of equal texts that are long enough for a block, all but the one with
@@ -54,13 +70,13 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 40, max_ra
     Columns with the added names are replaced, and an empty table stays empty.
     """
     distinct = one_row_per_id(documents)
-    blocks = _blocks(identified_texts(distinct), min_block_chars, max_rare_holders)
+    blocks = _blocks(identified_texts(distinct), min_block_chars, max_rare_holders, min_phrase_holders)
     numbers = F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))
     return with_text(distinct, store(blocks.groupBy("doc_id").agg(numbers.alias("lines"))), _without_lines)
 
 
-def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int) -> DataFrame:
-    outlines = store(texts.select("doc_id", _outline(F.col("text")).alias("lines")))
+def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int, min_phrase_holders: int) -> DataFrame:
+    outlines = store(texts.select("doc_id", _outline(F.col("text"), min_block_chars).alias("lines")))
     seen_before = store(_lines_seen_before(outlines))
     unaligned = _unaligned_lines(seen_before.where(F.col("n_holders") <= max_rare_holders), outlines)
     common = seen_before.where("rank < n_lines").join(unaligned, ["doc_id", "rank"], "left_anti")
@@ -74,17 +90,23 @@ def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int) -> Da
             (F.max("line.number") + 1).alias("end"),
             F.min("source_id").alias("source_id"),
             F.sum("line.n_chars").alias("n_chars"),
+            F.bool_or(F.col("line.is_phrase") & (F.col("n_holders") >= min_phrase_holders)).alias("is_widespread"),
         )
-        .where(F.col("n_chars") >= min_block_chars)
-        .drop("run", "n_chars")
+        .where((F.col("n_chars") >= min_block_chars) | F.col("is_widespread"))
+        .drop("run", "n_chars", "is_widespread")
     )
 
 
-def _outline(text: Column) -> Column:
-    """``number, n_chars, hash`` of each line that isn't blank. A line's place among these is its rank."""
+def _outline(text: Column, min_block_chars: int) -> Column:
+    """``number, n_chars, is_phrase, hash`` of each line that isn't blank. A line's place among these is its rank.
+
+    A phrase is a line of several words that is too short to be a block by its length.
+    """
 
     def describe(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.length(line).alias("n_chars"), F.xxhash64(line).alias("hash"))
+        n_chars = F.length(line)
+        is_phrase = ((n_chars < min_block_chars) & line.rlike(_SEVERAL_WORDS)).alias("is_phrase")
+        return F.struct(number.alias("number"), n_chars.alias("n_chars"), is_phrase, F.xxhash64(line).alias("hash"))
 
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
     return F.filter(F.transform(trimmed, describe), lambda line: line["n_chars"] > 0)

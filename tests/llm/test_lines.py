@@ -24,8 +24,11 @@ def aligned_with_every_earlier_holder(texts):
         for line in own:
             holders[line].add(doc_id)
 
+    def is_widespread_phrase(line):
+        return len(holders[line]) >= 5 and sum(any(map(str.isalnum, word)) for word in line.split()) > 1
+
     def goes(block):
-        return sum(map(len, block)) >= 40
+        return sum(map(len, block)) >= 40 or any(map(is_widespread_phrase, block))
 
     for doc_id, own in outlines.items():
         split = texts[doc_id].split("\n")
@@ -112,6 +115,18 @@ def test_shuffled_lines_equal_aligning_with_every_earlier_holder(spark):
     assert rows(found.select("doc_id", "text")) == list(aligned_with_every_earlier_holder(texts))
 
 
+def test_a_short_line_goes_if_it_has_several_words_and_many_holders(spark):
+    going = [("All rights reserved.", 5), ("返回首页", 5)]
+    staying = [("See you soon", 4), ("Introduction", 9), ("} else {", 9)]
+    outlines, expected = [], []
+    for line, n_holders in going + staying:
+        for n in range(n_holders):
+            own = f"own {len(outlines)}"
+            outlines.append([own, line])
+            expected.append([own] if n and (line, n_holders) in going else [own, line])
+    assert remainders(spark, outlines) == expected
+
+
 def test_long_documents_that_share_a_line_with_each_of_thousands_of_short_ones(spark, monkeypatch):
     monkeypatch.setattr(lines, "LINES_PER_BUNDLE", 100)
     n_short = 20_000
