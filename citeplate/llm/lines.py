@@ -1,14 +1,13 @@
 """Removing blocks of lines that a document has in common with an earlier one, by pairwise alignment.
 
-1. A rare line that two documents share shows that they overlap. A document is paired with the first
-   holder of each of its rare lines, so the pairs grow with the lines and not with their square.
+1. A line that two documents share shows that they may overlap. A document is paired with the first
+   holder of each of its lines, so these pairs grow with the lines and not with their square.
    All its lines together count as one more, so that a copy always meets its original.
 2. Each pair is aligned with patience diff, on line hashes. The shorter document is sent to the longer one,
    which is indexed once for a whole bundle of partners, so a pair costs what its shorter side does.
-   A rare line that doesn't align is tried with the first holder in which it stayed too, and then with all
-   its earlier holders. It stays only if it aligns with none.
-3. A line that isn't rare is boilerplate. It points to no document in particular and needs no alignment:
-   it counts as common in every document but its first.
+3. A line that doesn't align is tried with the first holder in which it stayed too, and then with all its
+   earlier holders: a rare line with all at once, a frequent one with growing shares of them until it aligns.
+   The common lines are therefore those that aligning each document with every earlier one would give.
 4. A block of consecutive common lines is deleted from the later document unless it could be shared by
    chance, which is when it is short and has no line of several words that many documents hold.
 
@@ -40,6 +39,8 @@ PADDING = " \t\v\f\r"
 
 # The partners in one bundle have about this many lines together, or as many as the longer document if that is more.
 LINES_PER_BUNDLE = 50_000
+# Each pass multiplies by this the number of holders that a frequent line has been tried with.
+GROWTH_PER_PASS = 8
 
 _SEVERAL_WORDS = rf"[\pL\pN][^\pL\pN\h]*+\h[^\pL\pN]*+[\pL\pN]|(?:[{UNSPACED}&&\pL]\pM*+){{4}}"
 
@@ -54,8 +55,9 @@ def common_blocks(
     Earlier means a smaller ``doc_id``. Lines are compared without the white space around them, and
     blank lines neither count nor break a block. A block goes if it has ``min_block_chars`` characters, or a
     line of several words that at least ``min_phrase_holders`` documents hold. So a one-word heading or a
-    bracket alone stays. A line is rare if at most ``max_rare_holders`` documents have it.
-    Lines that one document repeats by itself stay, and so do rare lines that align with no earlier document.
+    bracket alone stays. Lines that one document repeats by itself stay, and so do moved lines that align
+    with no earlier document. A line is rare if at most ``max_rare_holders`` documents have it, which decides
+    how the work is divided, but not the result.
     """
     return _blocks(identified_texts(one_row_per_id(documents)), min_block_chars, max_rare_holders, min_phrase_holders)
 
@@ -78,7 +80,7 @@ def remove_common_blocks(
 def _blocks(texts: DataFrame, min_block_chars: int, max_rare_holders: int, min_phrase_holders: int) -> DataFrame:
     outlines = store(texts.select("doc_id", _outline(F.col("text"), min_block_chars).alias("lines")))
     seen_before = store(_lines_seen_before(outlines))
-    unaligned = _unaligned_lines(seen_before.where(F.col("n_holders") <= max_rare_holders), outlines)
+    unaligned = _unaligned_lines(seen_before, outlines, max_rare_holders)
     common = seen_before.where("rank < n_lines").join(unaligned, ["doc_id", "rank"], "left_anti")
 
     run = F.col("rank") - F.row_number().over(Window.partitionBy("doc_id").orderBy("rank"))
@@ -135,13 +137,21 @@ def _lines_seen_before(outlines: DataFrame) -> DataFrame:
     return lookup_join(lines, shared, "hash").where("doc_id > source_id")
 
 
-def _unaligned_lines(seen_before: DataFrame, outlines: DataFrame) -> DataFrame:
+def _unaligned_lines(seen_before: DataFrame, outlines: DataFrame, max_rare_holders: int) -> DataFrame:
     """The lines of ``seen_before`` that align with none of their earlier holders."""
     left, most_holders = _left_after(seen_before.where("rank < n_lines"), seen_before, outlines)
     if most_holders:
         left, most_holders = _left_after(left, _with_sources(left, _first_holders(left)), outlines)
-    if most_holders:
-        left, _ = _left_after(left, _with_sources(left, store(_holders(left, outlines))), outlines)
+    if not most_holders:
+        return left
+
+    # Turns are drawn by hash. In the order of the ids, a run of unsuitable holders would delay every line after it.
+    holders = store(_holders(left, outlines).withColumn("turn", F.pmod(F.xxhash64("source_id", "hash"), "n_holders")))
+    start, end = 0, max(max_rare_holders, 1)
+    while start < most_holders:
+        candidates = _with_sources(left, holders.where(F.col("turn").between(start, end - 1)))
+        left, most_holders = _left_after(left, candidates, outlines)
+        start, end = end, end * GROWTH_PER_PASS
     return left
 
 

@@ -102,16 +102,19 @@ def test_a_copy_goes_although_its_lines_first_stood_elsewhere_in_another_order(s
     assert [row[1] for row in rows(lines.remove_common_blocks(table))] == [f"{A}\n{B}\n{C}", C, ""]
 
 
-def test_a_line_that_misses_its_first_holder_is_aligned_with_later_ones(spark):
+@pytest.mark.parametrize("max_rare_holders", [500, 1], ids=["rare", "boilerplate"])
+def test_a_line_that_misses_its_first_holder_is_aligned_with_later_ones(spark, max_rare_holders):
     moved = [[A, B, C], [C, A, B, "x"], [C, A, B, "y"]]
     repeated = [[D], [D, "p", D], [D, "q", D]]
-    assert remainders(spark, moved + repeated) == [[A, B, C], [C, "x"], ["y"], [D], ["p", D], ["q"]]
+    found = remainders(spark, moved + repeated, max_rare_holders=max_rare_holders)
+    assert found == [[A, B, C], [C, "x"], ["y"], [D], ["p", D], ["q"]]
 
 
-def test_shuffled_lines_equal_aligning_with_every_earlier_holder(spark):
+@pytest.mark.parametrize("max_rare_holders", [500, 1], ids=["rare", "boilerplate"])
+def test_shuffled_lines_equal_aligning_with_every_earlier_holder(spark, max_rare_holders):
     chance, stock = random.Random(0), [text(n, 12) for n in range(12)]
     texts = {n: "\n".join(chance.choices(stock, k=chance.randint(1, 9))) for n in range(60)}
-    found = lines.remove_common_blocks(documents(spark, list(texts.items())))
+    found = lines.remove_common_blocks(documents(spark, list(texts.items())), max_rare_holders=max_rare_holders)
     assert rows(found.select("doc_id", "text")) == list(aligned_with_every_earlier_holder(texts))
 
 
