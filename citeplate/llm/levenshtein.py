@@ -4,8 +4,12 @@ Each word has a nondeterministic automaton that accepts the strings within k edi
 in one integer per number of edits (Wu and Manber, "Fast text searching allowing errors", CACM 1992).
 The trie is walked once for all words together: every edge feeds its letter to the automata that are
 still alive, and a branch is left as soon as none is.
+
+A short term is one edit away from many ordinary words. Its only misspellings are therefore those that
+mask one letter with a sign or a digit, and these are few enough to be looked up.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -13,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Signs that stand in for letters.
+MASKING_SIGNS = "*@$!#%"
 # Terms of at least these lengths may be misspelled by one and by two edits.
 EDIT_LENGTHS = (5, 9)
 # The states of the longest word that can match must fit in 32 bits.
@@ -25,6 +31,14 @@ def allowed_edits(term: str) -> int:
     return sum(len(term) >= length for length in EDIT_LENGTHS)
 
 
+def _masked_forms(term: str) -> list[str]:
+    """The spellings of a term without ``allowed_edits`` that have one letter masked and at least one left."""
+    places = [place for place, letter in enumerate(term) if letter.isalpha()]
+    if allowed_edits(term) or len(places) < 2:
+        return []
+    return [term[:place] + sign + term[place + 1 :] for place in places for sign in MASKING_SIGNS + string.digits]
+
+
 @dataclass
 class _Node:
     children: dict[int, "_Node"] = field(default_factory=dict)
@@ -44,18 +58,21 @@ class Trie:
         self._shortest = min((len(term) - allowed_edits(term) for term in terms), default=1)
         self._longest = max((len(term) + allowed_edits(term) for term in terms), default=0)
         self._root = _Node()
+        self._masked: dict[str, list[int]] = {}
         for number, term in enumerate(terms):
             node = self._root
             for letter in np.searchsorted(self._letters, list(map(ord, term))).tolist():
                 node = node.children.setdefault(letter, _Node())
                 node.edits = max(node.edits, allowed_edits(term))
             node.term = number
+            for form in _masked_forms(term):
+                self._masked.setdefault(form, []).append(number)
 
     def search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``word, term, edits`` for every word and term that are within the term's ``allowed_edits``."""
+        """``word, term, edits`` for every word and term that are within the term's ``allowed_edits``, or masked."""
         lengths = pc.utf8_length(words).to_numpy()
         candidates = np.flatnonzero((lengths >= self._shortest) & (lengths <= self._longest))
-        found = [np.empty((3, 0), np.int64)]
+        found = [self.search_masked(words)]
         group_size = MAX_MASKS // (len(self._letters) + 1)
         for first in range(0, len(candidates), group_size):
             group = candidates[first : first + group_size]
@@ -63,6 +80,13 @@ class Trie:
                 found.append(np.stack([group[matched], np.full(len(matched), term), edits]))
         return tuple(np.concatenate(found, axis=1))
 
+    def search_masked(self, words: pa.Array) -> np.ndarray:
+        """``word, term, edits`` for every word that is a short term with one letter masked."""
+        places = np.flatnonzero(np.asarray(pc.is_in(words, pa.array(list(self._masked), words.type))))
+        forms = zip(places, words.take(places).to_pylist())
+        found = [(place, term, 1) for place, form in forms for term in self._masked[form]]
+        return np.array(found, np.int64).reshape(-1, 3).T
+
     def _walk(self, words: pa.Array, lengths: np.ndarray):
         """Bit i of ``states[e]`` says that the letters fed so far are within e edits of the word's first i."""
         masks = self._letter_masks(words, lengths)

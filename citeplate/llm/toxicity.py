@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.llm.corpus import labelled_sample, store, with_fields
-from citeplate.llm.levenshtein import MAX_TERM_CHARS, Trie
+from citeplate.llm.levenshtein import MASKING_SIGNS, MAX_TERM_CHARS, Trie
 from citeplate.llm.odds import probability
 from citeplate.llm.quotation import quotation_scores
 from citeplate.llm.words import Words, in_chunks, list_column, offsets_of, ranges, text_function
 from citeplate.workspace import materialize_and_measure
 
-# Signs that stand in for letters. Inside a word they are part of it; any other punctuation splits it.
-MASKING_SIGNS = "*@$!#%"
+# At the edge of a word these signs mask no letter: they make an exclamation, a tag or a percentage.
+EDGE_PUNCTUATION = "!#%"
 
 # A term is learned if its use in toxic texts is at least this much likelier than chance, as a log-likelihood ratio.
 MIN_SIGNIFICANCE = 8.0
@@ -54,7 +54,8 @@ class Lexicon:
     def hits(self, words: Words) -> dict[str, np.ndarray]:
         """``position, term, edits, weight, quotation`` for each token that is a term or misspells one."""
         tokens = _Tokens.of(words)
-        token, term, edits = self.trie.search(tokens.vocabulary)
+        matches = self.trie.search(tokens.vocabulary), self.trie.search_masked(tokens.spellings)
+        token, term, edits = np.concatenate(matches, axis=1)
         weight = np.where(edits == 0, self._exact[term], self._misspelled[term] * WEIGHT_PER_EDIT**edits)
         is_ordinary = np.asarray(pc.is_in(tokens.vocabulary.take(token), self.lookalikes))
         closest_first = np.lexsort((term, -weight, edits))
@@ -132,9 +133,14 @@ def fit(
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The lower-case parts of words between their punctuation, each with its word's position."""
+    """The lower-case parts of words between their punctuation, each with its word's position.
+
+    Masking signs inside a word are part of it; any other punctuation splits it.
+    """
 
     vocabulary: pa.Array
+    spellings: pa.Array
+    """Each entry of ``vocabulary`` with the masking signs at its edges. It has an entry for each such spelling."""
     codes: np.ndarray
     positions: np.ndarray
 
@@ -142,13 +148,14 @@ class _Tokens:
     def of(cls, words: Words) -> "_Tokens":
         spaced = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), rf"[^\pL\pN\pM{MASKING_SIGNS}]+", " ")
         parts = pc.ascii_split_whitespace(spaced)
-        trimmed = pc.ascii_trim(parts.flatten(), MASKING_SIGNS)
-        is_token = pc.binary_length(trimmed).to_numpy() > 0
-        encoded = trimmed.filter(is_token).dictionary_encode()
+        is_token = pc.binary_length(pc.ascii_trim(parts.flatten(), MASKING_SIGNS)).to_numpy() > 0
+        encoded = parts.flatten().filter(is_token).dictionary_encode()
         n_parts = np.bincount(pc.list_parent_indices(parts).to_numpy()[is_token], minlength=len(words.vocabulary))
         counts = words.each(n_parts)
         codes = encoded.indices.to_numpy()[ranges(words.each(offsets_of(n_parts)), counts)]
-        return cls(encoded.dictionary, codes, np.repeat(np.arange(len(counts)), counts))
+        vocabulary = pc.ascii_trim(encoded.dictionary, MASKING_SIGNS)
+        spellings = pc.ascii_trim(encoded.dictionary, EDGE_PUNCTUATION)
+        return cls(vocabulary, spellings, codes, np.repeat(np.arange(len(counts)), counts))
 
 
 def _evidence(words: Words, hits: dict[str, np.ndarray]) -> dict[str, np.ndarray]:

@@ -69,6 +69,14 @@ def test_misspellings_are_caught_and_quotation_is_told_from_abuse(spark):
     assert rows(informed.score(documents(spark, [cases[-1][0]])).select("predicted")) == [(0,)]
 
 
+def test_a_short_term_is_caught_with_a_masked_letter_but_not_with_another_edit(spark):
+    masked = ["z*rg", "Z0RG!", "zo#g", "$org", "zor*", "**z*rg**"]
+    ordinary = ["zarg", "zor", "zor!", "#org", "*org*", "zorgs", "z*ng"]
+    found = ToxicityModel(Lexicon({"zorg": 1.0})).score(documents(spark, [f"you {word}" for word in masked + ordinary]))
+    expected = [(1, [(1, "zorg", 1, 0.0)])] * len(masked) + [(0, [])] * len(ordinary)
+    assert [row[1:] for row in rows(found.select("doc_id", "predicted", "hits"))] == expected
+
+
 def test_a_lexicon_is_learned_without_the_words_of_copied_texts(spark):
     def sample(n):
         words, chance = prose(n, 60), random.Random(n)
