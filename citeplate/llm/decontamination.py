@@ -3,7 +3,8 @@
 After Ma, Tromp and Li, "PatternHunter" (2002), and Kucherov, Noé and Roytberg, "Multiseed lossless
 filtration" (2005). A mask hashes the words under its ones and ignores those under its zeros, so a seed
 survives substitutions there. The masks are chosen such that every overlap contains an intact seed. Seeds
-of the benchmark and of the corpus are joined, and the words around each hit are compared.
+of the benchmark and of the corpus are joined, and the words around each hit are compared. Items that are
+shorter than a window get a lighter mask, which the corpus is hashed under only if there are such items.
 
 The benchmark's seeds are broadcast in blocks of a bounded size, and the corpus is scanned once per block.
 Only hits are shuffled.
@@ -14,8 +15,9 @@ words. Equal hashes then are overlaps, so the work grows with the documents plus
 """
 
 import itertools
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from citeplate.functions import let
 from citeplate.llm.corpus import (
+    UNSPACED,
     filter_by_ids,
     identified_texts,
     one_row_per_id,
@@ -33,8 +36,12 @@ from citeplate.llm.corpus import (
 )
 from citeplate.operators.joins import lookup_join
 
+logger = logging.getLogger(__name__)
+
 # Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
 BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
+# In a script without spaces, each letter or digit with its marks is a word.
+UNSPACED_WORD = rf"[{UNSPACED}&&[\pL\pN]]\pM*"
 
 SEEDS_PER_BLOCK = 3_000_000
 # Items are cut into passages of this many windows, so verifying a hit takes the same time for any item.
@@ -47,9 +54,21 @@ def _ones(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "1"]
 
 
+def _missed(masks: Sequence[str], n_words: int, n_substitutions: int) -> tuple[int, ...] | None:
+    """Places of substitutions that leave no seed of ``n_words`` intact, if there are any."""
+    placements = [
+        {shift + place for place in _ones(mask)} for mask in masks for shift in range(n_words - len(mask) + 1)
+    ]
+    choices = itertools.combinations(range(n_words), n_substitutions)
+    return next((changed for changed in choices if not any(ones.isdisjoint(changed) for ones in placements)), None)
+
+
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as an overlap: ``window`` aligned words of which at most ``max_substitutions`` differ."""
+    """What counts as an overlap: ``window`` aligned words of which at most ``max_substitutions`` differ.
+
+    A shorter item must appear whole, with proportionally fewer substitutions.
+    """
 
     window: int = 13
     max_substitutions: int = 2
@@ -58,22 +77,28 @@ class Overlap:
     def __post_init__(self):
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
             raise ValueError("a mask is made of ones and zeros, and starts and ends with a one")
-        placements = [
-            {shift + place for place in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in itertools.combinations(range(self.window), self.max_substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"these masks miss an overlap with substitutions at {changed}")
+        if (changed := _missed(self.masks, self.window, self.max_substitutions)) is not None:
+            raise ValueError(f"these masks miss an overlap with substitutions at {changed}")
+
+    def substitutions_in(self, n_words: int) -> int:
+        return self.max_substitutions * min(n_words, self.window) // self.window
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """The masks for an item that has words. A short one gets the heaviest periodic mask that misses nothing."""
+        if n_words >= self.window:
+            return self.masks
+        lengths = range(1, n_words + 1)
+        periodic = sorted({(("1" * run + "0") * n_words)[:span].rstrip("0") for run in lengths for span in lengths})
+        lossless = (mask for mask in periodic if _missed([mask], n_words, self.substitutions_in(n_words)) is None)
+        return (max(lossless, key=lambda mask: mask.count("1")),)
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """``doc_id, item_id, start, end``: the documents' spans of words that overlap an item of ``item_id, text``.
 
     Together the spans cover every overlapping window, and they may overlap each other. An item shorter
-    than a window must appear whole and unchanged; one shorter than every mask is too short to tell, and
-    a null one has no words. Items that have a passage in common are reported as the smallest of their ids,
+    than a window must appear whole, however short it is. One without words can't be searched, and a warning
+    says how many there are. Items that have a passage in common are reported as the smallest of their ids,
     and so are items that a window matches in the same words, if all the seeds of those words are crowded.
     """
     return _overlaps(identified_texts(one_row_per_id(documents)), benchmark, overlap)
@@ -106,27 +131,31 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    passages = store(_passages(benchmark, overlap))
-    places = _with_seeds(passages, overlap, "offset").select("seed", "passage", "offset")
+    passages, lengths = store_and_measure(_passages(_items(benchmark), overlap), F.collect_set(_window_length(overlap)))
+    masks_by_length = {length: overlap.masks_for(length) for length in lengths or [overlap.window]}
+    masks = sorted(set().union(*masks_by_length.values()))
+    is_used = F.lit([[mask in masks_by_length.get(n, ()) for mask in masks] for n in range(overlap.window + 1)])
+    seeded = _with_seeds(passages, masks, "offset").where(is_used[_window_length(overlap)][F.col("mask")])
+    places = seeded.select("seed", "passage", "offset")
     counts = places.groupBy("seed").count()
     crowded, n_crowded = store_and_count(counts.where(F.col("count") > MAX_PLACES_PER_SEED).select("seed"))
     seeds = lookup_join(places, crowded, "seed", "left_anti").unionByName(crowded, allowMissingColumns=True)
-    hits = _hits(texts, seeds, overlap)
+    hits = _hits(texts, seeds, masks, overlap)
 
     spans = _agreeing_spans(F.col("words"), F.col("excerpt"), F.col("shift"), overlap)
     verified = lookup_join(hits, passages, "passage").select("doc_id", "item_id", F.inline(spans))
     if not n_crowded:
         return verified
-    windows = _windows_around(lookup_join(places, crowded, "seed", "left_semi"), passages, overlap)
+    windows = _windows_around(lookup_join(places, crowded, "seed", "left_semi"), passages, masks, overlap)
     return verified.union(_agreeing_windows(hits.where("passage IS NULL"), windows, overlap))
 
 
-def _hits(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
+def _hits(texts: DataFrame, seeds: DataFrame, masks: Sequence[str], overlap: Overlap) -> DataFrame:
     """``doc_id, passage, shift, excerpt`` for each alignment of a passage with a text that a seed suggests.
 
     A crowded seed names no passage. All such hits in one stretch of a text share an excerpt with their windows.
     """
-    corpus = _with_seeds(texts.select("doc_id", _word_hashes(F.col("text")).alias("words")), overlap, "position")
+    corpus = _with_seeds(texts.select("doc_id", _word_hashes(F.col("text")).alias("words")), masks, "position")
     position, margin = F.col("position"), overlap.window - 1
     shift = F.coalesce(position - F.col("offset"), position - position % WINDOWS_PER_PASSAGE - margin)
     excerpt = F.slice("words", F.greatest(shift, F.lit(0)) + 1, WINDOWS_PER_PASSAGE + 2 * margin)
@@ -143,20 +172,34 @@ def _blocks(seeds: DataFrame, key: Column) -> Iterator[DataFrame]:
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), ""), lambda word: F.xxhash64(word))
+    spaced = F.regexp_replace(F.lower(text), UNSPACED_WORD, " $0 ")
+    return F.transform(F.array_remove(F.split(spaced, BETWEEN_WORDS), ""), lambda word: F.xxhash64(word))
+
+
+def _window_length(overlap: Overlap) -> Column:
+    return F.least(F.size("words"), F.lit(overlap.window))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """``item_id, words`` of the items that have words."""
+    hashed = benchmark.select("item_id", _word_hashes(F.col("text")).alias("words"))
+    has_words = F.zeroifnull(F.array_size("words")) > 0
+    items, n_empty = store_and_measure(hashed, F.count_if(~has_words))
+    if n_empty:
+        logger.warning("%d benchmark items have no words and could not be searched", n_empty)
+    return items.where(has_words)
 
 
-def _passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _passages(items: DataFrame, overlap: Overlap) -> DataFrame:
     """``passage, words, item_id``: distinct stretches of the items, such that each window lies in one of them."""
-    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("words"))
     last_window = F.greatest(F.array_size("words") - overlap.window, F.lit(0))
     starts = items.withColumn("start", F.explode(F.sequence(F.lit(0), last_window, F.lit(WINDOWS_PER_PASSAGE))))
     words = F.slice("words", F.col("start") + 1, WINDOWS_PER_PASSAGE + overlap.window - 1).alias("words")
     return starts.groupBy(words).agg(F.min("item_id").alias("item_id")).withColumn("passage", F.xxhash64("words"))
 
 
-def _with_seeds(rows: DataFrame, overlap: Overlap, position: str) -> DataFrame:
-    """One row with a ``seed`` for each position in ``words`` and each mask that fits there.
+def _with_seeds(rows: DataFrame, masks: Sequence[str], position: str) -> DataFrame:
+    """One row with a ``seed`` for each position in ``words`` and each ``mask``, by number, that fits there.
 
     Generated code streams these rows into the join without copying ``words``.
     """
@@ -167,8 +210,8 @@ def _with_seeds(rows: DataFrame, overlap: Overlap, position: str) -> DataFrame:
         return F.when(at + len(mask) <= F.size(words), hashed)
 
     positions = rows.withColumn(position, F.explode(F.sequence(F.lit(0), F.array_size(words))))
-    seeds = F.array(*itertools.starmap(seed, enumerate(overlap.masks)))
-    return positions.withColumn("seed", F.explode(seeds)).where("seed IS NOT NULL")
+    seeds = F.array(*itertools.starmap(seed, enumerate(masks)))
+    return positions.select("*", F.posexplode(seeds).alias("mask", "seed")).where("seed IS NOT NULL")
 
 
 def _agreeing_spans(passage: Column, excerpt: Column, shift: Column, overlap: Overlap) -> Column:
@@ -178,8 +221,8 @@ def _agreeing_spans(passage: Column, excerpt: Column, shift: Column, overlap: Ov
     """
     first = F.greatest(-shift, F.lit(0))
     end = F.least(F.size(passage), first + F.size(excerpt))
-    is_short = F.size(passage) < overlap.window
-    n_allowed = F.when(is_short, 0).otherwise(overlap.max_substitutions)
+    length = F.least(F.size(passage), F.lit(overlap.window))
+    n_allowed = F.lit(list(map(overlap.substitutions_in, range(overlap.window + 1))))[length]
     differing = F.filter(F.sequence(first, end - 1), lambda place: passage[place] != excerpt[place - first])
 
     def between(borders: Column) -> Column:
@@ -190,12 +233,12 @@ def _agreeing_spans(passage: Column, excerpt: Column, shift: Column, overlap: Ov
         return F.transform(borders, span)
 
     spans = let(F.array_prepend(differing, first - 1), between)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= F.least(F.size(passage), F.lit(overlap.window)))
+    return F.filter(spans, lambda span: span["end"] - span["start"] >= length)
 
 
-def _windows_around(places: DataFrame, passages: DataFrame, overlap: Overlap) -> DataFrame:
+def _windows_around(places: DataFrame, passages: DataFrame, masks: Sequence[str], overlap: Overlap) -> DataFrame:
     """``words, item_id``: the distinct windows that can hold a seed at one of these places. A short item is one."""
-    reach = overlap.window - min(map(len, overlap.masks))
+    reach = overlap.window - min(map(len, masks))
     starts = F.sequence(F.greatest(F.col("offset") - reach, F.lit(0)), "offset")
     windows = places.select("passage", F.explode(starts).alias("start")).distinct().join(passages, "passage")
     fitting = windows.where(F.col("start") <= F.greatest(F.size("words") - overlap.window, F.lit(0)))
@@ -220,15 +263,15 @@ def _agreeing_windows(hits: DataFrame, windows: DataFrame, overlap: Overlap) ->
 
 
 def _with_whole_seeds(windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row with a ``seed`` for each way to ignore ``max_substitutions`` of a window's ``words``.
+    """One row with a ``seed`` for each way to ignore as many of a window's ``words`` as may be substituted.
 
-    The hash is an exclusive or of one term per word, so ignoring a word takes one step. Of fewer words than
-    a window, none is ignored.
+    The hash is an exclusive or of one term per word, so ignoring a word takes one step.
     """
     terms = F.transform("words", lambda word, place: F.xxhash64(word, place, F.size("words")))
     whole = F.aggregate("terms", F.lit(0).cast("bigint"), lambda total, term: total.bitwiseXOR(term))
-    choices = F.lit(list(map(list, itertools.combinations(range(overlap.window), overlap.max_substitutions))))
-    ignored = F.explode_outer(F.when(F.size("terms") == overlap.window, choices))
+    choices = (itertools.combinations(range(n), overlap.substitutions_in(n)) for n in range(overlap.window + 1))
+    # No word has the place -1. It keeps an empty choice a list of integers.
+    ignored = F.explode(F.lit([[list(choice) or [-1] for choice in each] for each in choices])[F.size("terms")])
     seed = F.col("whole")
     for number in range(overlap.max_substitutions):
         seed = seed.bitwiseXOR(F.zeroifnull(F.get("terms", F.get("ignored", number))))

@@ -19,12 +19,12 @@ def benchmark(spark, items):
 
 def overlapping_words(whole, item):
     own, theirs = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (whole, item))
-    window, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), 0)
+    window, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), int(len(theirs) >= 7))
     return {
         start + step
         for start in range(len(own) - window + 1)
         for other in range(len(theirs) - window + 1)
-        if window >= 7 and sum(a != b for a, b in zip(own[start : start + window], theirs[other:])) <= allowed
+        if sum(a != b for a, b in zip(own[start : start + window], theirs[other:])) <= allowed
         for step in range(window)
     }
 
@@ -52,7 +52,7 @@ def test_spans_cover_exactly_the_overlapping_windows(spark, monkeypatch, seeds_p
     }
     found = {(doc_id, item_id, place) for doc_id, item_id, start, end in spans for place in range(start, end)}
     assert found == expected
-    assert {item_id for _, item_id, _ in expected} == {0, 1, 2, 3}
+    assert {item_id for _, item_id, _ in expected} == {0, 1, 2, 3, 4}
 
 
 def test_a_template_that_many_items_share_is_not_matched_once_per_item(spark):
@@ -83,6 +83,21 @@ def test_a_template_that_many_items_share_is_not_matched_once_per_item(spark):
     assert len(spans) < 40
 
 
+@pytest.mark.parametrize("max_places", [16, 0], ids=["plain", "crowded"])
+def test_short_and_unspaced_items_are_found_and_empty_ones_counted(spark, monkeypatch, caplog, max_places):
+    monkeypatch.setattr(decontamination, "MAX_PLACES_PER_SEED", max_places)
+    items = [[f"w{size}n{place}" for place in range(size)] for size in range(1, 13)]
+    cases = [(item, len(item)) for item in items] + [(changed(item, 0, 3), 0) for item in items]
+    cases += [(changed(item, place), len(item) * (len(item) >= 7)) for item in items for place in range(len(item))]
+    # The question, and its copy with one character changed, are made up for the test.
+    question, copy = "小明每天早上骑车去学校要用多少分钟", "请问小红每天早上骑车去学校要用多少分钟呢"
+    table = documents(spark, [" ".join(["before", *words, "after"]) for words, _ in cases] + [copy])
+    found = flag_contaminated(table, benchmark(spark, [*map(" ".join, items), question, "?!", None]))
+
+    assert [row[2] for row in rows(found)] == [n_words for _, n_words in cases] + [len(question)]
+    assert "2 benchmark items have no words" in caplog.text
+
+
 def test_flags_ignore_case_and_punctuation_and_cover_odd_rows(spark, either_size):
     item = prose("item", 20)
     texts = [
