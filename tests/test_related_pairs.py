@@ -13,6 +13,7 @@ from citeplate.citations import related
 from citeplate.functions.geo import EARTH_RADIUS_KM
 from citeplate.plates.places import seen_together
 from tests.builders import at, frame, gps, scan
+from tests.costs import stages_of
 from tests.support import assert_same_rows, rows
 
 
@@ -47,6 +48,19 @@ def test_two_huge_reference_lists_are_counted_without_being_expanded(spark):
     assert rows(related.co_cited_pairs(huge.union(short))) == [(7, 8, 3, 0.75)]
 
 
+def test_pairs_are_counted_without_being_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAGE_ENTRIES", 70, raising=False)
+    chance = random.Random(4)
+    lists = [chance.sample(range(3_000), 150 if citing % 10 == 0 else 60) for citing in range(300)]
+    shared = Counter(pair for entries in lists for pair in itertools.combinations(sorted(entries), 2))
+    edges = [(-citing, cited) for citing, entries in enumerate(lists, start=1) for cited in entries]
+
+    with stages_of(spark) as stages:
+        found = rows(related.co_cited_pairs(frame(spark, edges, schemas.CITATIONS)).drop("jaccard"))
+    assert found == sorted((*pair, count) for pair, count in shared.items() if count >= 3)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * len(edges)
+
+
 @pytest.mark.parametrize(("min_jaccard", "min_references"), [(0.5, 4), (1.0, 1)])
 def test_similar_lists_at_other_thresholds(spark, citations, min_jaccard, min_references):
     citations = citations + [(citing + 100, cited) for citing, cited in citations if citing < 105]
