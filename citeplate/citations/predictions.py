@@ -7,6 +7,7 @@ from citeplate.citations import graph
 from citeplate.functions.text import null_if_empty
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.logistic import fit_probability
+from citeplate.operators.sizing import bounded_tasks
 from citeplate.workspace import materialize
 
 # Patents whose number this divides are held out of training.
@@ -61,12 +62,18 @@ def predicted_categories(patents: DataFrame, citations: DataFrame) -> DataFrame:
     The target's owner adds one vote, split over the categories of its other patents. Without any vote
     the most common category is predicted.
     """
+    with bounded_tasks(patents, citations):
+        return materialize(_elect_categories(patents, citations))
+
+
+def _elect_categories(patents: DataFrame, citations: DataFrame) -> DataFrame:
     known = materialize(graph.nodes(patents, null_if_empty("cat").alias("cat"), graph.owner()))
     is_target = F.col("cat").isNull() | is_held_out("ipatent")
     targets, labelled = known.where(is_target).withColumnRenamed("cat", "true_cat"), known.where(~is_target)
 
     votes = _neighbour_votes(targets, labelled, citations).unionByName(_owner_votes(targets, labelled))
-    tallies = votes.groupBy("ipatent", "cat").agg(F.round(F.sum("weight"), 9).alias("weight"))
+    # An owner multiplies its targets by its categories, so the votes are spread anew before a task tallies them.
+    tallies = votes.repartition("ipatent").groupBy("ipatent", "cat").agg(F.round(F.sum("weight"), 9).alias("weight"))
     winners = tallies.groupBy("ipatent").agg(F.max(F.struct("weight", "cat"))["cat"].alias("winner"))
     most_common = labelled.agg(F.mode("cat", deterministic=True)).scalar()
     return targets.join(winners, "ipatent", "left").select(
