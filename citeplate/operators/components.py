@@ -21,9 +21,10 @@ from citeplate.operators.sizing import task_count
 from citeplate.workspace import materialize, materialize_and_measure
 
 MIN_LINKS_PER_TASK = 20_000
-LINKS_PER_TASK = 1_500_000
+LINKS_PER_TASK = 200_000
 # A task that gets more rows than this merges them in several chunks, each as if it were a task of its own.
-MAX_ROWS_IN_MEMORY = 4_000_000
+# A row takes about 100 bytes while it is merged, in a Python process for every core.
+MAX_ROWS_IN_MEMORY = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import defaultdict
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -189,6 +191,19 @@ def test_a_task_merges_a_large_share_in_bounded_chunks(spark, tiny_limits, monke
     assert found.select("component").distinct().count() == 500
 
 
+def test_merging_millions_of_links_takes_little_memory():
+    starts = (np.arange(first, first + 10_000) for first in range(0, 2_000_000, 10_000))
+    batches = (pa.record_batch([nodes, nodes + 1, nodes, nodes + 1], names=list("abcd")) for nodes in starts)
+    tracemalloc.start()
+    try:
+        n_members = sum(batch.num_rows for batch in components._merge_share(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_members > 2_000_000
+    assert peak < 64 * 1024 * 1024
+
+
 def test_a_walk_can_skip_what_it_has_visited(spark):
     edges = frame(spark, [(0, 1), (0, 2), (1, 2), (2, 3), (3, 0)], "node int, target int")
     with EdgeCache(edges) as cache:
