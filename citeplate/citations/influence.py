@@ -1,12 +1,18 @@
 """What passes along chains of citations: influence, descent and depth. Numbers needn't be known patents."""
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeplate.citations import graph
+from citeplate.operators.blocks import Block, BlockGraph, Part, as_rows, deal, edge_parts, home_of, map_parts
 from citeplate.operators.joins import lookup_join
 from citeplate.operators.walks import EdgeCache, follow_chains, walk
-from citeplate.workspace import checkpoint, materialize
+from citeplate.workspace import checkpoint, materialize, materialize_and_measure
 
 
 def pagerank(citations: DataFrame, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -15,20 +21,22 @@ def pagerank(citations: DataFrame, n_iterations: int = 20, damping: float = 0.85
     In every iteration, what isn't passed along a citation is shared equally by all nodes, so a score is
     a weighted sum of what reaches the node over 0, 1, 2, ... citations. One unit is therefore sent out
     from every node and followed step by step, and the steps are weighted afterwards. Few chains of
-    citations are long, so the later steps shuffle only a small part of the graph.
+    citations are long, so the later steps send mostly zeros, which take next to no room in a shuffle.
     """
-    edges = materialize(graph.edges(citations).toDF("node", "target"))
-    ends = edges.select("node", F.lit(1).alias("n_out")).union(edges.select("target", F.lit(0)))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("n_out").alias("n_out")))
-
-    with EdgeCache(lookup_join(edges, nodes, "node"), profile=edges) as cache:
-        passed_on = F.sum(F.col("amount") * damping / F.col("n_out")).alias("amount")
-        units = nodes.select("node", F.lit(1.0).alias("amount"))
-        steps = walk(units, lambda held: cache.send(held).groupBy("node").agg(passed_on), n_iterations)
-
-    step_totals = dict(steps.groupBy("step_no").sum("amount").take(n_iterations + 1))
-    weight = F.get(F.lit(_step_weights(step_totals, n_iterations)), "step_no")
-    return steps.groupBy(F.col("node").alias("ipatent")).agg(F.sum(F.col("amount") * weight).alias("score"))
+    with BlockGraph(edge_parts(graph.edges(citations).select("cited", "citing"))) as matrix:
+        offer, receive = partial(_shares, damping=damping), partial(_received, n_blocks=matrix.n_blocks)
+        held, steps, step_totals = matrix.at_home(lambda nodes, _: [nodes, np.ones(len(nodes))]), [], {}
+        held = map_parts(held, lambda units: [units._replace(total=len(units.arrays[0]))])
+        for step_no in range(n_iterations + 1):
+            held, found = materialize_and_measure(held, total=F.sum("total"))
+            steps.append(held.withColumn("sender", F.lit(step_no)))
+            if not found["total"]:
+                break
+            step_totals[step_no] = found["total"]
+            held = matrix.pull(held, offer, receive)
+        weigh = partial(_weighted_sum, weights=_step_weights(step_totals, n_iterations))
+        scores = matrix.by_block(reduce(DataFrame.union, steps), weigh)
+        return materialize(as_rows(scores, ipatent=pa.int64(), score=pa.float64()))
 
 
 def generations(patents: DataFrame, citations: DataFrame, n_roots: int = 5) -> DataFrame:
@@ -99,6 +107,29 @@ def _citers(citations: DataFrame) -> DataFrame:
     return graph.backward_edges(citations).select(F.col("cited").alias("node"), F.col("citing").alias("target"))
 
 
+def _shares(nodes: np.ndarray, n_out: np.ndarray, held: list[Part], damping: float) -> list[np.ndarray]:
+    """What each node passes along each of its citations, given parts of ``node, amount``."""
+    amounts = np.zeros(len(nodes))
+    for holders, amount in (part.arrays for part in held):
+        amounts[np.searchsorted(nodes, holders)] += amount
+    return [np.divide(amounts * damping, n_out, out=np.zeros(len(nodes)), where=n_out > 0)]
+
+
+def _received(block: Block, shares: np.ndarray, n_blocks: int) -> Iterator[Part]:
+    amounts = np.bincount(block.rows, shares[block.slots] * block.weights)
+    nodes, amounts = block.nodes[amounts != 0], amounts[amounts != 0]
+    return deal(home_of(nodes, n_blocks), block.number, nodes, amounts, total=amounts.sum())
+
+
+def _weighted_sum(steps: list[Part], weights: list[float]) -> Iterator[Part]:
+    """One home's scores. A part's sender is the number of its step, and step 0 has all the nodes."""
+    nodes = steps[0].arrays[0]
+    scores = np.zeros(len(nodes))
+    for step in steps:
+        scores[np.searchsorted(nodes, step.arrays[0])] += step.arrays[1] * weights[step.sender]
+    yield Part(steps[0].block, 0, [nodes, scores])
+
+
 def _step_weights(step_totals: dict[int, float], n_iterations: int) -> list[float]:
     """The weight of step k is the equal share that every node was given k iterations before the end.
 
