@@ -174,6 +174,8 @@ def _pack_texts(
         encoder, end = Encoder(tokenizer), np.array(end_id, ID_TYPE).tobytes()
         for batch in in_chunks(batches):
             ids, lengths = encoder.encode(batch["text"])
+            # Arrow would keep the freed working arrays, also while the worker is idle afterwards.
+            pa.default_memory_pool().release_unused()
             for doc_id, start, length in zip(batch["doc_id"].to_pylist(), offsets_of(lengths), lengths.tolist()):
                 yield Piece(doc_id, 0, length + 1, length + 1, ids[start : start + length].tobytes() + end)
 
