@@ -1,16 +1,19 @@
 """The supplier's text deliveries, and the stored tables that they update."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeplate import schemas
 from citeplate.citations import graph, locality
 from citeplate.operators.dedupe import last_per_key
-from citeplate.operators.joins import lookup_join
+from citeplate.operators.sizing import bounded_tasks
 from citeplate.operators.upsert import upsert
 from citeplate.sources.stored import StoredTable, keep_latest
 from citeplate.sources.text import parse_delimited
-from citeplate.workspace import materialize
+from citeplate.workspace import materialize, materialize_and_measure
+
+# Holds for the ``_compared_records`` that only one of the two versions has.
+_IS_MOVED = "old_copies = 0 OR new_copies = 0"
 
 
 def parse_patent_lines(lines: DataFrame) -> DataFrame:
@@ -81,16 +84,18 @@ class Store:
         """What to add to the ``old`` versions' counts to equal a full recount of the ``new`` ones.
 
         Only two kinds of citation are joined again: the added ones, and the old ones of patents whose
-        domestic state has changed, which are taken out as they were and put back as they are.
+        domestic state has changed. One join serves both versions: a citation weighs what it counts now,
+        less what it counted before.
         """
-        old_records = _counted_records(self.patents.read(old["patents"]))
-        new_records = _counted_records(self.patents.read(new["patents"]))
-        moved = materialize(_moved_patents(self.patents.updates_between(old["patents"], new["patents"]), old_records))
-        affected = materialize(_citations_of(self.citations.read(old["citations"]), moved))
-        added = self.citations.updates_between(old["citations"], new["citations"])
+        compared = _compared_records(self.patents.read(old["patents"]), self.patents.read(new["patents"]))
+        records, found = materialize_and_measure(compared, n_moved=F.count_if(F.expr(_IS_MOVED)))
+        changed = self.citations.updates_between(old["citations"], new["citations"]).withColumn("is_old", F.lit(False))
+        if found["n_moved"]:
+            affected = _citations_of(self.citations.read(old["citations"]), _moved_patents(records))
+            changed = changed.unionByName(affected.withColumn("is_old", F.lit(True)))
 
-        taken_out = locality.count_pairings(affected, old_records).selectExpr("state", "-total", "-same")
-        return locality.count_pairings(affected.unionByName(added), new_records).union(taken_out)
+        gain = "citing_new_copies * cited_new_copies - if(is_old, citing_old_copies * cited_old_copies, 0)"
+        return locality.count_pairings(changed, records, weight=gain)
 
 
 def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -106,20 +111,26 @@ def _fill(table: StoredTable, rows: DataFrame) -> None:
     table.replace(rows)
 
 
-def _counted_records(patents: DataFrame) -> DataFrame:
+def _counted_records(patents: DataFrame, *aggregates: Column) -> DataFrame:
     """The domestic records. In the stored counts an empty state is no state."""
-    return locality.domestic_records(patents.withColumn("postate", graph.state()))
+    return locality.domestic_records(patents.withColumn("postate", graph.state()), *aggregates)
+
+
+def _compared_records(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``ipatent, postate, old_copies, new_copies``: the counted records of two versions of the patents."""
+    both = old.withColumn("version", F.lit("old")).unionByName(new.withColumn("version", F.lit("new")))
+    copies = (F.count_if(F.col("version") == version).alias(f"{version}_copies") for version in ("old", "new"))
+    return _counted_records(both, *copies).drop("copies")
 
 
-def _moved_patents(delivered: DataFrame, old_records: DataFrame) -> DataFrame:
-    """The delivered numbers that now count under another state than before, or newly, or no longer."""
-    before = old_records.join(delivered, "ipatent", "left_semi")
-    both = before.union(_counted_records(delivered)).groupBy("ipatent", "postate").count()
-    return graph.nodes(both.where("count = 1"))
+def _moved_patents(compared_records: DataFrame) -> DataFrame:
+    """The numbers that now count under another state than before, or newly, or no longer."""
+    return graph.nodes(compared_records.where(_IS_MOVED))
 
 
 def _citations_of(citations: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The citations that have one of ``numbers`` at either end, each once."""
-    made = lookup_join(citations, graph.as_end(numbers, "citing"), "citing", "left_semi")
-    received = lookup_join(citations, graph.as_end(numbers, "cited"), "cited", "left_semi")
-    return made.unionByName(received).distinct()
+    """The citations that have one of the distinct ``numbers`` at either end, stored. One pass looks at both ends."""
+    listed = materialize(numbers.withColumn("listed", F.lit(True)))
+    with bounded_tasks(citations):
+        marked = graph.join_ends(citations, listed, citing="left", cited="left")
+        return materialize(marked.where("citing_listed OR cited_listed").select(*citations.columns))

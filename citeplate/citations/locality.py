@@ -20,6 +20,8 @@ from citeplate.workspace import materialize
 
 STATE_COUNTS = "state string, total bigint, same bigint"
 STATE_FIELD = list(PATENT_FIELDS).index("postate")
+# The combinations of the copies of a citation's two records.
+N_PAIRINGS = "citing_copies * cited_copies"
 
 
 def count_matches(rows: DataFrame, is_match: Column, *group: ColumnOrName) -> DataFrame:
@@ -36,19 +38,20 @@ def add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("state").agg(F.sum("total").alias("total"), F.sum("same").alias("same"))
 
 
-def domestic_records(patents: DataFrame) -> DataFrame:
-    """``ipatent, postate, copies``: the domestic patent records, with repeats counted."""
+def domestic_records(patents: DataFrame, *aggregates: Column) -> DataFrame:
+    """``ipatent, postate, copies``: the domestic patent records, with repeats counted, and any other ``aggregates``."""
     domestic = patents.where(graph.is_domestic() & F.col("ipatent").isNotNull())
-    return domestic.groupBy("ipatent", "postate").agg(F.count("*").alias("copies"))
+    return domestic.groupBy("ipatent", "postate").agg(F.count("*").alias("copies"), *aggregates)
 
 
-def count_pairings(citations: DataFrame, records: DataFrame) -> DataFrame:
+def count_pairings(citations: DataFrame, records: DataFrame, weight: str = N_PAIRINGS) -> DataFrame:
     """``state, total, same`` by cited state, over the citations between ``domestic_records``.
 
     A citation counts once for every combination of its two patents' records. Copies are multiplied out
-    as weights, so that a much-repeated record doesn't multiply rows.
+    as weights, so that a much-repeated record doesn't multiply rows. ``weight`` is SQL over a citation
+    and the ``citing_*`` and ``cited_*`` columns of its records. It may be negative, to count a change.
     """
-    return _weigh_pairings(graph.join_ends(citations, records).withColumn("count", F.lit(1)))
+    return _weigh_pairings(graph.join_ends(citations, records), F.expr(weight))
 
 
 def count_pairings_of_variants(citations: DataFrame, records: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ def count_pairings_of_variants(citations: DataFrame, records: DataFrame) -> Data
 
     class_records = classified.select(F.col("class").alias("ipatent"), F.inline("variants")).distinct()
     with_cited = between_classes.join(graph.as_end(class_records, "cited"), "cited")
-    return _weigh_pairings(with_cited.join(graph.as_end(class_records, "citing"), "citing"))
+    with_both = with_cited.join(graph.as_end(class_records, "citing"), "citing")
+    return _weigh_pairings(with_both, F.expr(f"count * {N_PAIRINGS}"))
 
 
 def same_state_percent(patents: DataFrame, citations: DataFrame, has_variants: bool = False) -> DataFrame:
@@ -116,11 +120,10 @@ def citations_as_text(citation_lines: DataFrame) -> DataFrame:
     return citation_lines.select(citing.alias("citing"), cited.alias("cited"))
 
 
-def _weigh_pairings(pairings: DataFrame) -> DataFrame:
-    weight = F.col("count") * F.col("citing_copies") * F.col("cited_copies")
+def _weigh_pairings(pairings: DataFrame, weight: Column) -> DataFrame:
     counts = pairings.groupBy(F.col("cited_postate").alias("state")).agg(
         F.sum(F.when(F.col("cited_postate").isNotNull(), weight)).alias("total"),
         F.sum(F.when(graph.is_same("postate"), weight).otherwise(0)).alias("same"),
     )
     # A filter on the state would be pushed into one of the two joins, which then couldn't share their lookup.
-    return counts.where("total > 0")
+    return counts.where("total IS NOT NULL")

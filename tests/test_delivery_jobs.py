@@ -7,7 +7,8 @@ import pytest
 from citeplate import schemas
 from citeplate.citations.deliveries import Store
 from citeplate.jobs import deliveries as jobs
-from tests.builders import patent, patent_line, write_parquet, write_text_files
+from tests.builders import frame, patent, patent_line, write_parquet, write_text_files
+from tests.costs import stages_of
 from tests.support import Stopped, rows, stopped_before_publishing
 
 
@@ -104,3 +105,45 @@ def test_counts_follow_late_corrected_and_departed_patents(spark, store, deliver
     with stopped_before_publishing("same_state_counts"), pytest.raises(Stopped):
         refreshed()
     assert refreshed() == [("CA", 4, 3)]
+
+
+def counted_store(spark, path, patents, citations):
+    tables = Store(spark, str(path))
+    tables.import_patents(frame(spark, patents, schemas.PATENTS))
+    tables.import_citations(frame(spark, citations, schemas.CITATIONS))
+    tables.refresh_counts()
+    return tables
+
+
+def test_a_refresh_searches_both_ends_of_the_old_citations_together(spark, tmp_path, as_if_large):
+    patents = [patent(number, postate="CA") for number in range(100)]
+    citations = list(itertools.product(range(100), repeat=2))
+    tables = counted_store(spark, tmp_path, patents, citations[1:])
+
+    tables.patents.merge(frame(spark, [patent(7, postate="NY")], schemas.PATENTS))
+    with stages_of(spark) as stages:
+        assert rows(tables.refresh_counts()) == [("CA", 9899, 9800), ("NY", 100, 1)]
+    # One pass finds the hot patents, and one joins.
+    assert sum(stage.inputRecords() for stage in stages) < 2.5 * len(citations)
+
+    tables.citations.merge(frame(spark, citations[:1], schemas.CITATIONS))
+    with stages_of(spark) as stages:
+        assert rows(tables.refresh_counts()) == [("CA", 9900, 9801), ("NY", 100, 1)]
+    # No patent has moved, so the old citations aren't read at all.
+    assert sum(stage.inputRecords() for stage in stages) < 0.5 * len(citations)
+
+
+def test_counts_follow_stateless_and_conflicting_records(spark, tmp_path, either_size):
+    patents = [patent(1, postate="CA"), patent(2, postate="NY"), patent(3), patent(4, postate=""), patent(5, None)]
+    patents += [patent(None, postate="CA"), patent(6, postate="TX"), patent(6, postate="TX", claims=1)]
+    patents += [patent(7, postate="CA"), patent(7, postate="NY")]
+    citations = [(2, 1), (3, 1), (4, 1), (5, 1), (1, 3), (1, 4), (2, 2), (2, 2), (2, 6), (1, 7), (None, 1), (1, None)]
+    tables = counted_store(spark, tmp_path, patents, citations)
+    assert rows(tables.counts.read()) == [("CA", 4, 1), ("NY", 2, 1), ("TX", 2, 0)]
+
+    def corrected(*records):
+        tables.patents.merge(frame(spark, list(records), schemas.PATENTS))
+        return rows(tables.refresh_counts())
+
+    assert corrected(patent(3, postate="CA"), patent(7)) == [("CA", 4, 2), ("NY", 1, 1), ("TX", 2, 0)]
+    assert corrected(patent(2, postate="TX"), *[patent(6, postate="TX")] * 2) == [("CA", 4, 2), ("TX", 2, 2)]
