@@ -20,7 +20,7 @@ from citeplate.sources.sinks import write_table
 from citeplate.sources.stored import StoredTable
 from citeplate.sources.tables import read_table
 from citeplate.streaming import results
-from citeplate.workspace import materialize
+from citeplate.workspace import materialize, materialize_and_measure
 
 
 def merge_scans(
@@ -70,14 +70,16 @@ def expire_scans(
     """
     table, log, moment = results.index_items(spark, store), read_table(spark, scans, schemas.SCANS), _instant(before)
     is_expired = F.ifnull(F.col("uploaded_at") < moment, F.lit(False))
-    old, expired = materialize(_read_existing(table)), materialize(log.where(is_expired).select("seq"))
-    new = old
-    if not old.join(expired, "seq", "left_semi").isEmpty():
+    items, expired = _read_existing(table), materialize(log.where(is_expired).select("seq").distinct())
+    # This copy outlasts the old files, so the result can still be read once they are gone.
+    marked, found = materialize_and_measure(indexes.mark_expired(items, expired), n_expired=F.count_if("is_expired"))
+    renewed = marked.drop("is_expired").limit(0)
+    if found["n_expired"]:
         remaining = materialize(sightings(log.where(~is_expired), threshold).select(*SIGHTING_COLUMNS))
-        table.replace(indexes.without_scans(old, expired, remaining))
-        new = table.read()
+        renewed = materialize(indexes.renewals(marked, remaining))
+        table.replace(indexes.without_scans(marked, renewed))
     upkeep.drop_history(table)
-    return indexes.moves(old, new)
+    return indexes.moves(marked, renewed)
 
 
 def export_stream_table(spark: SparkSession, store: str, table: str, output: str) -> DataFrame:

@@ -68,9 +68,17 @@ def with_preceding(
     return running.select(*rows.columns, *columns)
 
 
-def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number each group's rows from 0, without gaps."""
-    return with_preceding(rows, key, order, **{name: Preceding.count()})
+def with_position(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], name: str, **subsets: Column
+) -> DataFrame:
+    """Number each group's rows from 0, without gaps.
+
+    Each of ``subsets`` adds a column from the same sort. It numbers only the rows that meet its condition,
+    and is null for the others.
+    """
+    counts = {subset: Preceding.sum(condition.cast("int")) for subset, condition in subsets.items()}
+    placed = with_preceding(rows, key, order, **{name: Preceding.count()}, **counts)
+    return placed.withColumns({subset: F.when(condition, F.col(subset)) for subset, condition in subsets.items()})
 
 
 def _carries(blocks: DataFrame, columns: dict[str, Preceding]) -> DataFrame:

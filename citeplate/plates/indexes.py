@@ -8,14 +8,13 @@ usable as any other. All indexes share the columns ``index_name, index_key, entr
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeplate.operators.dedupe import lowest_pair_per_key
-from citeplate.operators.joins import lookup_join
+from citeplate.operators.joins import Salting, lookup_join
 from citeplate.operators.ordering import with_position
 from citeplate.sources.sinks import write_table
-from citeplate.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -45,6 +44,8 @@ INDEXES = (PLATES_BY_DIGEST, PLATES_BY_NAME, DIGESTS_BY_PLATE, NAMES_BY_PLATE)
 
 LIST_KEY = ["index_name", "index_key"]
 ITEM_KEY = [*LIST_KEY, "entry", "confidence"]
+# The same columns for a sort, which is quickest if the first one tells most rows apart.
+ITEM_SORT_KEY = ["index_key", "entry", "index_name", "confidence"]
 ITEMS = "index_name string, index_key string, entry string, confidence double, seq bigint, pos int"
 LISTS = "index_name string, index_key string, list_pos int, entry string, confidence double, first_seq bigint"
 
@@ -73,10 +74,14 @@ def index_items(sightings: DataFrame, indexes: Sequence[Index] = INDEXES) -> Dat
     return first_appearances(postings(sightings, "seq", "pos", indexes=indexes))
 
 
-def to_lists(items: DataFrame) -> DataFrame:
-    """Number each list's items from 0, newest first, as ``LISTS``."""
-    placed = with_position(items, LIST_KEY, [F.desc("seq"), F.desc("pos")], "list_pos")
-    return placed.selectExpr(*LIST_KEY, "int(list_pos) AS list_pos", "entry", "confidence", "seq AS first_seq")
+def to_lists(items: DataFrame, **subsets: Column) -> DataFrame:
+    """Number each list's items from 0, newest first, as ``LISTS``.
+
+    Each of ``subsets`` adds the place that an item has among those that meet a condition, or null.
+    """
+    placed = with_position(items, LIST_KEY, [F.desc("seq"), F.desc("pos")], "list_pos", **subsets)
+    list_pos, *other_places = (f"int({name}) AS {name}" for name in ["list_pos", *subsets])
+    return placed.selectExpr(*LIST_KEY, list_pos, "entry", "confidence", "seq AS first_seq", *other_places)
 
 
 def build_lists(sightings: DataFrame, indexes: Sequence[Index] = INDEXES) -> DataFrame:
@@ -84,22 +89,38 @@ def build_lists(sightings: DataFrame, indexes: Sequence[Index] = INDEXES) -> Dat
     return to_lists(index_items(sightings, indexes))
 
 
-def without_scans(items: DataFrame, expired: DataFrame, remaining: DataFrame) -> DataFrame:
-    """The ``ITEMS`` as if the scans with the ``seq`` values of ``expired`` had never been indexed.
+def mark_expired(items: DataFrame, expired: DataFrame) -> DataFrame:
+    """Add ``is_expired``: whether an item first appeared in a scan with one of the distinct ``seq`` of ``expired``."""
+    # A seq has only the items of one report, so there are no hot keys to look for.
+    marked = lookup_join(items, expired.withColumn("is_expired", F.lit(True)), "seq", "left", Salting(["seq"]))
+    return marked.select(*items.columns, "is_expired").fillna({"is_expired": False})
 
-    Only the items that first appeared in such a scan are looked for among the ``remaining`` sightings.
-    """
+
+def renewals(marked: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The expired items that the ``remaining`` sightings put back, as ``ITEMS`` of their first appearance there."""
     # Inside a struct, null confidences are equal to each other.
-    item = F.struct(*ITEM_KEY).alias("item")
-    affected = materialize(lookup_join(items, expired, "seq", "left_semi").select(item))
-    renewed = lookup_join(postings(remaining, "seq", "pos").select("*", item), affected, "item", "left_semi")
-    return first_appearances(renewed).unionByName(lookup_join(items, expired, "seq", "left_anti"))
+    wrapped = F.struct("confidence")
+    expired = marked.where("is_expired").select(*ITEM_KEY).withColumn("confidence", wrapped)
+    sighted = postings(remaining, "seq", "pos").withColumn("confidence", wrapped)
+    found = lookup_join(sighted, expired, ITEM_SORT_KEY, "left_semi")
+    return first_appearances(found.withColumn("confidence", F.col("confidence.confidence")))
 
 
-def moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each of the items ``before`` with its ``old_pos``, and its ``new_pos`` among those ``after`` or null."""
-    old, new = (to_lists(items).select(F.struct(*ITEM_KEY).alias("item"), "list_pos") for items in (before, after))
-    both = old.toDF("item", "old_pos").join(new.toDF("item", "new_pos"), "item", "left").select("item.*", "*")
+def without_scans(marked: DataFrame, renewed: DataFrame) -> DataFrame:
+    """The ``ITEMS`` as if the expired scans had never been indexed."""
+    return renewed.unionByName(marked.where("NOT is_expired").drop("is_expired"))
+
+
+def moves(marked: DataFrame, renewed: DataFrame) -> DataFrame:
+    """Each of the ``marked`` items with its ``old_pos``, and its ``new_pos`` after the expiry or null.
+
+    One sort gives both places. A renewed item is in it twice: where it was, and where it is now.
+    """
+    added = renewed.withColumns({"is_expired": F.lit(False), "is_renewal": F.lit(True)})
+    appearances = marked.withColumn("is_renewal", F.lit(False)).unionByName(added)
+    placed = to_lists(appearances, old_pos=~F.col("is_renewal"), new_pos=~F.col("is_expired"))
+    same_item = Window.partitionBy(*ITEM_SORT_KEY)
+    both = placed.withColumn("new_pos", F.max("new_pos").over(same_item)).where("old_pos IS NOT NULL")
     return both.select(*LIST_KEY, "old_pos", "entry", "confidence", "new_pos")
 
 

@@ -13,6 +13,7 @@ from citeplate.plates.photo_index import PhotoIndex
 from citeplate.plates.sightings import sightings
 from citeplate.streaming import results
 from tests.builders import START, at, frame, scan, write_parquet
+from tests.costs import stages_of
 from tests.support import Stopped, assert_same_rows, connect, rows, stopped_before_publishing, text_lines
 
 SCANS = [
@@ -159,6 +160,48 @@ def test_expiry_leaves_no_removed_item_in_any_file_and_can_be_stopped_and_repeat
     assert table.manifest().version == 2
 
 
+def indexed(spark, folder, log):
+    scans, store = write_parquet(folder / "log.parquet", log, schemas.SCANS), str(folder / "store")
+    stores.merge_scans(spark, scans, store)
+    return store, scans
+
+
+def test_expiry_marks_and_numbers_the_stored_items_once(spark, tmp_path, as_if_large):
+    log = [scan(n, *((f"P{n}-{k}", 90) for k in range(10)), uploaded_at=at(days=n)) for n in range(50)]
+    store, scans = indexed(spark, tmp_path, log)
+
+    with stages_of(spark) as stages:
+        moves = rows(stores.expire_scans(spark, store, scans, at(days=5).isoformat()))
+    assert (len(moves), sum(new_pos is None for *_, new_pos in moves)) == (2000, 200)
+    # One pass each marks, renews and rewrites the items, and numbering them takes five.
+    assert sum(stage.inputRecords() for stage in stages) < 9 * len(moves)
+
+
+def test_expiry_takes_repeated_scans_null_times_and_scans_that_were_never_indexed(spark, tmp_path, either_size):
+    def of_photo(seq, *candidates, **others):
+        return scan(seq, *candidates, digest="d", **others)
+
+    log = [of_photo(1, ("A", 90), ("B", 90), ("", 90)), of_photo(2, ("C", 90), uploaded_at=None)] * 2
+    log += [of_photo(3, ("A", 90), ("B", 95), uploaded_at=at(days=2)), of_photo(4, text="unreadable")]
+    store, _ = indexed(spark, tmp_path, log)
+    unindexed = of_photo(5, ("NEW", 90), uploaded_at=at(days=2))
+    scans = write_parquet(tmp_path / "longer.parquet", [*log, unindexed], schemas.SCANS)
+
+    moves = rows(stores.expire_scans(spark, store, scans, "2025-04-01"))
+    assert [move[2:] for move in moves if move[0] == "plates_by_digest"] == [
+        (0, "B", 95, 0),
+        (1, "C", 90, 2),
+        (2, "", 90, None),
+        (3, "B", 90, None),
+        (4, "A", 90, 1),
+    ]
+    assert {move[1]: move[-1] for move in moves if move[0] == "digests_by_plate"} == {"": None, "A": 0, "B": 0, "C": 0}
+
+    unmoved = [(name, key, new, entry, confidence, new) for name, key, _, entry, confidence, new in moves]
+    again = stores.expire_scans(spark, store, scans, "2025-04-01")
+    assert_same_rows(rows(again), [move for move in unmoved if move[-1] is not None])
+
+
 def test_slices_include_their_end_and_count_negatives_from_the_tail(spark, lists):
     expected = {(0, -1): "cba", (0, 1): "cb", (-5, 0): "c", (-2, 2**31 - 1): "ba", (2, 1): "", (3, 9): "", (-9, -4): ""}
     asked = request_rows(*(("names_by_plate", "P1", *bounds) for bounds in [*expected, (None, None)]))
