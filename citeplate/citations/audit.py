citation_graph_audit: count repeats in the joins' own shuffles

Symptom: With a patent table too large to broadcast, the audit shuffled every citation three times: once to count its copies and once for each end.
Evidence: On 0.04 GB the query wrote 176 MB of shuffle, of which those three shuffles took 48, 52 and 53 MB; counting the copies removed under 1% of the rows.
Fix: The two salted joins add up the copies in the sorts that they need anyway, first per salt and then per pair, so a much-repeated pair is still spread over tasks; nothing more is broadcast.
Effect: at 1 GB of input CPU 1010 -> 884 s, shuffle 2.29 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 537 -> 101 MB; at 6 GB of input CPU 3487 -> 2620 s, shuffle 12.95 -> 9.40 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 780 -> 729 s, shuffle 2.05 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 470 -> 101 MB.

@@ -29,10 +29,9 @@ def faulty_citations(patents: DataFrame, citations: DataFrame) -> DataFrame:
 
     ``failed`` maps each failed check to the number of the row's copies that fail it.
     """
-    counted = citations.groupBy("citing", "cited").agg(F.count("*").alias("copies"))
     known = graph.nodes(patents, "gdate", F.lit(True).alias("known"))
-    joined = graph.join_ends(counted, known, citing="left", cited="left", profile=citations)
-    return _failing(joined, CITATION_CHECKS).select(*counted.columns, "failed")
+    joined = graph.counted_with_ends(citations, known)
+    return _failing(joined, CITATION_CHECKS).select("citing", "cited", "copies", "failed")
 
 
 def faulty_patents(patents: DataFrame) -> DataFrame:

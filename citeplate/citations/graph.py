@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from citeplate.functions import ColumnOrName
 from citeplate.functions.text import null_if_empty
-from citeplate.operators.joins import Salting, lookup_join
-from citeplate.operators.sizing import fits_broadcast, measured
+from citeplate.operators.joins import CountingSalting, Salting, lookup_join
+from citeplate.operators.sizing import fits_broadcast, is_stored, measured
 
 # A patent is domestic if its country contains this text. Case matters: "AUS" qualifies and "us" doesn't.
 HOME_COUNTRY = "US"
@@ -69,18 +69,38 @@ def join_ends(
     patent_nodes: DataFrame,
     citing: str = "inner",
     cited: str = "inner",
-    profile: DataFrame | None = None,
+    profile: DataFrame | dict[str, Salting] | None = None,
 ) -> DataFrame:
     """Attach the attributes of both patents to each citation, as ``citing_*`` and ``cited_*``.
 
     ``citing`` and ``cited`` are the join types: ``inner`` drops a citation whose patent at that end
     isn't among the nodes, ``left`` keeps it. When the joins shuffle, the nodes are computed once, and one
-    pass finds the patents with the most rows in ``profile``, by default in ``citations`` itself.
+    pass finds the patents with the most rows in ``profile``, by default in ``citations`` itself. ``profile``
+    may also be a salting for each end, in the order in which to join them.
     """
-    patent_nodes, saltings = measured(patent_nodes), {}
-    if not fits_broadcast(patent_nodes):
-        saltings = Salting.profile_each(citations if profile is None else profile, ["citing", "cited"])
+    patent_nodes, how = measured(patent_nodes), {"cited": cited, "citing": citing}
     # An inner join goes first, so that fewer rows are left for the other.
-    for end, how in sorted([("cited", cited), ("citing", citing)], key=lambda join: join[1] != "inner"):
-        citations = lookup_join(citations, as_end(patent_nodes, end), end, how, saltings.get(end))
+    ends, saltings = sorted(how, key=lambda end: how[end] != "inner"), {}
+    if isinstance(profile, dict):
+        ends, saltings = list(profile), profile
+    elif not fits_broadcast(patent_nodes):
+        saltings = Salting.profile_each(citations if profile is None else profile, ["citing", "cited"])
+    for end in ends:
+        citations = lookup_join(citations, as_end(patent_nodes, end), end, how[end], saltings.get(end))
     return citations
+
+
+def counted_with_ends(citations: DataFrame, patent_nodes: DataFrame) -> DataFrame:
+    """The distinct citations with their ``copies``, left-joined to the nodes at both ends. Nulls are equal.
+
+    Joins that shuffle a stored table count its copies on the way, which saves a third shuffle of all citations.
+    """
+    pairs, patent_nodes = citations.select("citing", "cited"), measured(patent_nodes)
+    if fits_broadcast(patent_nodes) or not is_stored(citations):
+        counted, saltings = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("copies")), None
+    else:
+        hot = Salting.profile_each(pairs, pairs.columns)
+        counted = pairs.withColumn("copies", F.lit(1).cast("bigint"))
+        # A patent's references tend to be stored together, and then compress best when shuffled by that end first.
+        saltings = {end: CountingSalting.of(hot[end], is_final=end == "cited") for end in ("citing", "cited")}
+    return join_ends(counted, patent_nodes, citing="left", cited="left", profile=saltings)

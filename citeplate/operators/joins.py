@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -92,6 +92,34 @@ class Salting:
         return salted.drop("_key_hash", "_n_salts")
 
 
+@dataclass(frozen=True)
+class CountingSalting(Salting):
+    """A salting that also merges equal rows and adds up their ``copies``, in the join's own shuffle and sort.
+
+    The rows of a hot key are spread by their position, so they must come straight from a stored table, and
+    the copies of one are merged to a row per salt. A later join that ``is_final`` gives those few rows the
+    same salt, and so completes the count.
+    """
+
+    is_final: bool = False
+
+    @classmethod
+    def of(cls, salting: Salting, is_final: bool = False) -> "CountingSalting":
+        return cls(salting.key, salting.key_types, salting.hot_keys, is_final)
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*self.key, "copies")]
+        spread_by = others if self.is_final else [F.monotonically_increasing_id()]
+        salted = self._with_salt(rows, F.pmod(F.hash(*spread_by), "_n_salts"))
+        # Narrow rows compress well, so partitions that were merged by their bytes would make large sorts.
+        spread = salted.repartition(shuffle_partitions(rows.sparkSession), *self.join_key)
+        # The join key comes first, so that the join needs no sort of its own.
+        equal = Window.partitionBy(*self.join_key, *others).orderBy("copies")
+        total = F.sum("copies").over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        counted = spread.withColumns({"_copy": F.row_number().over(equal), "copies": total})
+        return counted.where("_copy = 1").drop("_copy")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

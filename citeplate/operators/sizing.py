@@ -43,6 +43,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_table or looks_small(rows) else materialize(rows)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes straight from files, so that a retried task reads it in the same order."""
+    return rows._jdf.queryExecution().optimizedPlan().children().isEmpty() and len(rows._jdf.inputFiles()) > 0
+
+
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that ``rows`` is computed from is so small that no key can hold a task up."""
     return input_bytes(rows) <= _small_bytes(rows.sparkSession)

@@ -4,12 +4,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from citeplate import schemas
-from citeplate.citations import locality, samples
+from citeplate.citations import audit, locality, samples
 from citeplate.citations.staging import Stage
 from citeplate.jobs import locality as jobs
 from citeplate.jobs.quarantine import BadInput
 from citeplate.sources.text import read_csv
+from citeplate.workspace import materialize
 from tests.builders import frame, patent, patent_line, write_parquet, write_text_files
+from tests.costs import stages_of
 from tests.support import Stopped, assert_same_rows, rows, stopped_before_publishing, text_lines
 
 # Foreign, stateless and unknown patents, a self-citation and a repeated citation.
@@ -172,3 +174,35 @@ def test_the_audit_writes_each_offending_row_with_its_checks(spark, tables, out)
         (1, 98): {"unknown_cited": 1},
     }
     assert rows(spark.read.parquet(f"{out}/patents")) == [(6, "US", None, 1, [("us_without_state", 1)])]
+
+
+def test_the_audit_shuffles_the_citations_once_for_each_end(spark, as_if_large):
+    patents = frame(spark, [patent(number) for number in range(100)], schemas.PATENTS)
+    citations = materialize(spark.range(10_000).selectExpr("id div 100 AS citing", "id % 100 AS cited"))
+
+    with stages_of(spark) as stages:
+        assert len(rows(audit.faulty_citations(patents, citations))) == 100
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 10_000
+
+
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.parametrize("limits", [None, "as_if_large", "tiny_limits"])
+def test_the_audit_counts_all_copies_of_hot_null_and_ambiguous_citations(spark, request, limits, stored):
+    if limits:
+        request.getfixturevalue(limits)
+    patents = [patent(1, gdate=10), *[patent(2, gdate=20)] * 2, patent(3), patent(3, gdate=30), patent(None, gdate=5)]
+    citations = [(1, 2), (None, None), (9, None), (2, 2)] * 40 + [(2, 1), (None, 1), (1, 3), (3, 1), (3, 1)]
+    spread = frame(spark, citations, schemas.CITATIONS).repartition(7)
+
+    assert_same_rows(
+        rows(audit.faulty_citations(frame(spark, patents, schemas.PATENTS), materialize(spread) if stored else spread)),
+        [
+            (1, 2, 40, [("repeated_citation", 39), ("cites_later_patent", 40)]),
+            (None, None, 40, [("null_end", 40), ("repeated_citation", 39)]),
+            (9, None, 40, [("null_end", 40), ("repeated_citation", 39), ("unknown_citing", 40)]),
+            (2, 2, 40, [("self_citation", 40), ("repeated_citation", 39)]),
+            (None, 1, 1, [("null_end", 1)]),
+            (1, 3, 1, [("cites_later_patent", 1)]),
+            *[(3, 1, 2, [("repeated_citation", 1)])] * 2,
+        ],
+    )

@@ -57,6 +57,14 @@ def test_lookup_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark, skewed
     assert largest_partition_share(joins.lookup_join(skewed.select("key"), lookup, "key")) < 0.35
 
 
+def test_copies_of_a_hot_row_in_one_partition_are_counted_in_several_tasks(skewed):
+    copies = skewed.coalesce(1).select("key", F.lit(1).alias("copies"))
+    counted = joins.CountingSalting.of(joins.Salting.profile(copies, ["key"])).scatter(copies)
+    per_task = [total for _, total in counted.groupBy(F.spark_partition_id()).sum("copies").collect()]
+    assert sum(per_task) == 200_000
+    assert max(per_task) < 0.35 * 200_000
+
+
 def test_every_one_of_many_hubs_is_spread(spark, tiny_limits):
     edges = spark.range(500 * 40).selectExpr("id % 500 AS node", "id AS target")
     with EdgeCache(edges) as cache:
